@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.graph.propagation import network
+from footfall.graph.propagation import both_ways, network, with_loops
 from footfall.operators import navigation
 from footfall.operators.joins import lookup
-from footfall.runtime import cut_lineage, materialize
+from footfall.runtime import materialize, materialize_and_measure
 
 _HOPS_PER_CONTRACTION = 6
 
@@ -22,13 +22,14 @@ def components(edges: DataFrame) -> DataFrame:
     is one-to-one, so two components can never share a label.
     """
     pages = materialize(navigation.pages(edges).withColumn("id", F.monotonically_increasing_id()))
-    pairs = materialize(navigation.links(edges).select("prev", "curr"))
-    labels, pairs = _contract(pairs, pages.select("page", F.xxhash64("id")).toDF("node", "label"))
-    merges = [labels]
-    while not pairs.isEmpty():
-        nodes = pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct()
-        labels, pairs = _contract(pairs, nodes.withColumn("label", F.xxhash64("node")))
+    pairs = navigation.links(edges).select("prev", "curr")
+    labels = pages.select("page", F.xxhash64("id")).toDF("node", "label")
+    merges, unmerged = [], True
+    while unmerged:
+        labels, pairs, unmerged = _contract(pairs, labels)
         merges.append(labels)
+        nodes = pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct()
+        labels = nodes.withColumn("label", F.xxhash64("node"))
 
     members = materialize(
         pages.join(_final_labels(merges).withColumnRenamed("node", "page"), "page", "left").select(
@@ -41,19 +42,17 @@ def components(edges: DataFrame) -> DataFrame:
     return lookup(members, named, ["passes", "label"], "inner").drop("passes", "label")
 
 
-def _contract(pairs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The label that each paired node ends up with, and the pairs that remain between labels."""
-    one, other = (F.col(name) for name in pairs.columns)
-    both_ways = pairs.select(F.stack(F.lit(2), one, other, other, one).alias("src", "dst"))
-    loops = both_ways.select("src").distinct().select("src", "src")
+def _contract(pairs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Each paired node's last label, the pairs that remain between labels, and their number."""
     least = F.min("label").alias("label")
-    with network(both_ways.union(loops)) as graph:
+    with network(materialize(with_loops(both_ways(pairs)))) as graph:
         for _ in range(_HOPS_PER_CONTRACTION):
             labels = graph.gather(labels, least)
-        labels = cut_lineage(labels)
+        labels = materialize(labels)
         heard = graph.send(labels).select("node", F.col("label").alias("neighbour")).distinct()
         borders = heard.join(labels, "node").where(F.col("neighbour") < F.col("label"))
-        return labels, cut_lineage(borders.select("neighbour", "label").distinct())
+        pairs, (count,) = materialize_and_measure(borders.drop("node").distinct(), F.count("*"))
+    return labels, pairs, count
 
 
 def _final_labels(merges: list[DataFrame]) -> DataFrame:

@@ -15,11 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import stack
-from footfall.runtime import cut_lineage, settings
+from footfall.runtime import materialize, materialize_and_measure, settings
 
 FEWEST_ARCS_PER_TASK = 10_000
 MOST_ARCS_PER_TASK = 2_000_000
 
+# Let all hops share one compiled class, and spare the optimizer the constraints of a long chain.
+_REPEATED_STAGES = {
+    "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.constraintPropagation.enabled": False,
+}
+
 
 @dataclass(frozen=True)
 class Network:
@@ -68,6 +74,7 @@ def network(arcs: DataFrame) -> Iterator[Network]:
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": partitions,
+        **_REPEATED_STAGES,
     }
     with settings(spark, fixed_layout):
         placed = arcs.repartition(partitions, *keys).persist()
@@ -77,29 +84,34 @@ def network(arcs: DataFrame) -> Iterator[Network]:
             placed.unpersist()
 
 
-def cheapest_paths(arcs: DataFrame, starts: DataFrame, extend: Column, hops: int = 5) -> DataFrame:
+def with_loops(arcs: DataFrame) -> DataFrame:
+    """Add an arc from every node to itself, over which it keeps its own state."""
+    nodes = arcs.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    return stack(arcs, nodes.withColumn("dst", F.col("src")))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Two opposite arcs for each pair in the first two columns; further columns go with both."""
+    one, other, *rest = map(F.col, pairs.columns)
+    return pairs.select(F.stack(F.lit(2), one, other, other, one).alias("src", "dst"), *rest)
+
+
+def cheapest_paths(arcs: DataFrame, starts: DataFrame, extend: Column, hops: int = 8) -> DataFrame:
     """The least ``cost`` at which each ``node`` is reached from the starts, over any distance.
 
     ``extend`` gives a path's cost after one more arc, and must never lower it. Only nodes that have
-    just improved send anything. The search is checkpointed, and tested for its end, every ``hops``.
+    just improved send anything on. The state is stored, and tested for its end, every few ``hops``.
     """
-    cost = F.col("cost")
-    offered = F.min(extend).alias("cost")
-    improves = F.col("known").isNull() | (cost < F.col("known"))
-    passed_on = F.min(F.when(~F.col("pending"), cost))
-    outcome = [
-        F.min(cost).alias("cost"),
-        F.coalesce(F.min(cost) < passed_on, F.lit(True)).alias("pending"),
-    ]
-    with network(arcs) as graph:
-        best = cut_lineage(starts.withColumn("pending", F.lit(True)).repartition("node"))
-        while not best.where("pending").isEmpty():
-            known = best.select("node", cost.alias("known")).hint("shuffle_hash")
-            frontier = best.where("pending").drop("pending")
-            found = [best.withColumn("pending", F.lit(False))]
-            for hop in range(1, hops + 1):
-                offers = graph.gather(frontier, offered)
-                frontier = offers.join(known, "node", "left").where(improves).drop("known")
-                found.append(frontier.withColumn("pending", F.lit(hop == hops)))
-            best = cut_lineage(stack(*found).groupBy("node").agg(*outcome))
-    return best.drop("pending")
+    cost, on_loop = F.col("cost"), F.col("src") == F.col("node")
+    cheapest = F.min(F.when(on_loop, cost).otherwise(extend))
+    improved = F.coalesce(cheapest < F.min(F.when(on_loop, cost)), F.lit(True))
+    outcome = [cheapest.alias("cost"), improved.alias("improved")]
+    worth_sending = on_loop | F.col("improved")
+
+    best, unsettled = starts.withColumn("improved", F.lit(True)), True
+    with network(materialize(with_loops(arcs))) as graph:
+        while unsettled:
+            for _ in range(hops):
+                best = graph.send(best).where(worth_sending).groupBy("node").agg(*outcome)
+            best, (unsettled,) = materialize_and_measure(best, F.count_if("improved"))
+    return stack(best, starts).groupBy("node").agg(F.min(cost).alias("cost"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.graph.propagation import network
 from footfall.operators.joins import stack
 from footfall.operators.navigation import EXIT_MARKER
-from footfall.runtime import cut_lineage, materialize
+from footfall.runtime import materialize, materialize_and_measure
 
 # The node that holds the score to be spread evenly; a marker's name, which no page can have.
 _POOL = EXIT_MARKER
@@ -26,19 +26,19 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ends = F.stack(
         F.lit(2), F.col("prev"), F.col("weight"), F.col("curr"), F.lit(None).cast("bigint")
     )
-    sizes = Observation()
-    pages = materialize(
+    pages, (page_count, linking) = materialize_and_measure(
         links.select(ends.alias("page", "outbound"))
         .groupBy("page")
         .agg(
             F.count_if(F.col("outbound").isNull()).alias("in_links"),
             F.count("outbound").alias("out_links"),
             F.sum("outbound").alias("outbound"),
-        )
-        .observe(sizes, F.count("*").alias("pages"), F.count("outbound").alias("linking"))
+        ),
+        F.count("*"),
+        F.count("outbound"),
     )
-    even_share = 1 / max(sizes.get["pages"], 1)
-    dead_ends = 1 - sizes.get["linking"] * even_share
+    even_share = 1 / max(page_count, 1)
+    dead_ends = 1 - linking * even_share
 
     pool = links.sparkSession.range(1).select(F.lit(_POOL).alias("page"))
     scores = stack(
@@ -50,8 +50,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         for hop in range(1, iterations + 1):
             scores = graph.gather(scores, received)
             if hop % _HOPS_PER_CHECKPOINT == 0 or hop == iterations:
-                scores = cut_lineage(scores)
-    ranked = pages.join(scores.withColumnRenamed("node", "page").hint("merge"), "page")
+                scores = materialize(scores)
+    ranked = pages.join(scores.withColumnRenamed("node", "page"), "page")
     return ranked.select("page", "score", "in_links", "out_links")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from footfall.graph.propagation import cheapest_paths, network
 from footfall.operators import navigation
-from footfall.operators.joins import lookup, stack
+from footfall.operators.joins import lookup
 from footfall.operators.navigation import EXIT_MARKER, is_page
-from footfall.runtime import cut_lineage, materialize
+from footfall.runtime import materialize
 
 
 def entry_pages(edges: DataFrame, k: int) -> list[str]:
@@ -26,7 +26,7 @@ def favourite_goal(funnels: DataFrame) -> str | None:
 
 
 def _link_arcs(edges: DataFrame) -> DataFrame:
-    return materialize(navigation.links(edges).toDF("src", "dst", "weight"))
+    return navigation.links(edges).toDF("src", "dst", "weight")
 
 
 def _nodes(edges: DataFrame, titles: list[str]) -> DataFrame:
@@ -48,7 +48,7 @@ def click_depth(edges: DataFrame, entries: int = 15) -> DataFrame:
         (cost / entries).cast("int").alias("depth"),
         F.get(F.lit(titles).cast("array<string>"), (cost % entries).cast("int")).alias("entry_page"),
     )
-    return navigation.pages(edges).join(reached.hint("merge"), "page", "left")
+    return navigation.pages(edges).join(reached, "page", "left")
 
 
 def widest_funnels(edges: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def goal_reach(edges: DataFrame, goal: str | None, clicks: int = 10) -> DataFram
     with network(arcs) as graph:
         for _ in range(clicks):
             state = graph.gather(state, *received)
-        state = cut_lineage(state)
+        state = materialize(state)
     return state.select(
         F.col("node").alias("page"), goal_page.alias("goal_page"), "probability", "min_clicks"
     )

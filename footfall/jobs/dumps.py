@@ -6,12 +6,12 @@ import hashlib
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.raw import Load, append_rows
 from footfall.operators import dashboards, dumps
-from footfall.runtime import materialize
+from footfall.runtime import materialize, materialize_and_measure
 from footfall.sources import files, text_files
 
 log = logging.getLogger(__name__)
@@ -99,11 +99,11 @@ def navigation_dashboard(
 
 
 def _validated(lines: DataFrame) -> LoadedDumps:
-    failures = Observation()
-    summary = [F.count("*").alias("files"), F.min("source_file").alias("first")]
-    failed = materialize(dumps.failed_files(lines).observe(failures, *summary))
-    if failures.get["files"]:
-        log.warning("%(files)d dumps have invalid lines, among them %(first)s", failures.get)
+    failed, (count, first) = materialize_and_measure(
+        dumps.failed_files(lines), F.count("*"), F.min("source_file")
+    )
+    if count:
+        log.warning("%d dumps have invalid lines and were left out, among them %s", count, first)
     return LoadedDumps(dumps.sound_edges(lines, failed), failed)
 
 

@@ -1,4 +1,4 @@
-"""Gap-free time series."""
+"""Ranges of numbers and instants, and gap-free time series."""
 
 from __future__ import annotations
 
@@ -13,26 +13,32 @@ from footfall.functions import times
 _STEPS_PER_STRETCH = 10_000
 
 
-def each_step(
-    rows: DataFrame, first: Column, last: Column, step: timedelta, name: str
+def each_number(
+    rows: DataFrame, first: Column, last: Column, name: str, stride: int = 1
 ) -> DataFrame:
-    """Repeat each row for every instant from ``first`` to ``last``, one ``step`` apart.
+    """Repeat each row for every ``stride``-th integer from ``first`` to ``last``.
 
-    Long ranges unfold in stretches, so that a stray date never builds a huge array.
+    Long ranges unfold in stretches, so that an outlier never builds a huge array.
     """
-    stride = times.micros(step)
-    stretch = stride * _STEPS_PER_STRETCH
-    stretches = F.sequence(F.unix_micros(first), F.col("_last"), F.lit(stretch))
-    steps = F.sequence(F.col("_at"), F.least(F.col("_at") + (stretch - 1), "_last"), F.lit(stride))
+    stretch, at = stride * _STEPS_PER_STRETCH, F.col(name)
+    stretches = F.sequence(first.cast("bigint"), F.col("_last"), F.lit(stretch))
+    steps = F.sequence(at, F.least(at + (stretch - 1), "_last"), F.lit(stride))
     return (
-        rows.withColumn("_last", F.unix_micros(last))
-        .withColumn("_at", F.explode(stretches))
-        .withColumn("_at", F.explode(steps))
-        .withColumn(name, F.timestamp_micros("_at"))
-        .drop("_at", "_last")
+        rows.withColumn("_last", last)
+        .withColumn(name, F.explode(stretches))
+        .withColumn(name, F.explode(steps))
+        .drop("_last")
     )
 
 
+def each_step(
+    rows: DataFrame, first: Column, last: Column, step: timedelta, name: str
+) -> DataFrame:
+    """Repeat each row for every instant from ``first`` to ``last``, one ``step`` apart."""
+    spread = each_number(rows, F.unix_micros(first), F.unix_micros(last), name, times.micros(step))
+    return spread.withColumn(name, F.timestamp_micros(name))
+
+
 def fill_gaps(series: DataFrame, by: Sequence[str], time: str, step: timedelta) -> DataFrame:
     """Add zero rows for the missing periods between each group's first and last one.
 

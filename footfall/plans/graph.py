@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.graph import components, rank, reach, similarity
+from footfall.graph import communities, components, embeddings, rank, reach, similarity
 from footfall.operators import navigation
 from footfall.plans.sql_terms import LINKS
 from footfall.sources.datasets import read_table
@@ -40,6 +40,16 @@ def navigation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.components(read_table(spark, data_dir, "nav_edges"))
 
 
+def navigation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages grouped into subject communities within which readers mostly stay."""
+    return communities.communities(read_table(spark, data_dir, "nav_edges"))
+
+
+def page_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector for each linked page, close to those of the pages used in similar journeys."""
+    return embeddings.page_embeddings(_links(spark, data_dir))
+
+
 def similar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of pages that readers reach from nearly the same pages."""
     return similarity.similar_pages(_links(spark, data_dir))

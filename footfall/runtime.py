@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from footfall.sources import files
 
@@ -81,18 +81,16 @@ def save(rows: DataFrame, path: str | None) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a scratch table, for a plan that reads them several times.
+    """Compute rows once, into a scratch table, to read them several times or to cut lineage.
 
-    Spark also learns their true size this way, and broadcasts them only if it is under the
-    session's threshold.
+    The table survives the loss of any executor. Spark also learns the rows' true size this way,
+    and broadcasts them only if it is under the session's threshold.
     """
     return save(rows, None)
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Checkpoint the state of an iteration to the shared folder, keeping its partitioning."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, also giving some aggregates of the rows without a second pass."""
+    observation = Observation()
+    named = (measure.alias(f"measure_{index}") for index, measure in enumerate(measures))
+    return materialize(rows.observe(observation, *named)), list(observation.get.values())
