@@ -6,7 +6,7 @@ import logging
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.json_values import Json
@@ -14,6 +14,7 @@ from footfall.operators import messages, raw
 from footfall.operators.messages import PARTITION, POSITION
 from footfall.runtime import materialize
 from footfall.sources.tables import RawTable
+from footfall.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +60,20 @@ def replace_sources(raw_rows: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def merge_topic(
+    spark: SparkSession, topic: Topic, table_name: str, message_cap: int | None = None
+) -> DataFrame:
+    """Replay a topic into the raw table, inserting only what it lacks.
+
+    A cap ends the replay after so many messages with a payload.
+    """
+    replayed = topic.read(spark)
+    if message_cap is not None:
+        capped = messages.stop_after(messages.unwrap(replayed), message_cap, messages.has_payload())
+        replayed = capped.select(*replayed.columns)
+    return merge_messages(replayed, table_name)
+
+
 def merge_messages(topic_messages: DataFrame, table_name: str) -> DataFrame:
     """Stage the payloads whose position the table lacks, and report on every partition."""
     spark, table = topic_messages.sparkSession, RawTable(table_name)

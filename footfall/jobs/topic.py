@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import consumers, messages
 from footfall.runtime import materialize
+from footfall.sources.text_files import folder_value
 from footfall.sources.topics import Start, Topic
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,8 @@ def export_topic(
 
 def read_export(spark: SparkSession, output: str) -> DataFrame:
     """The messages of an export, as typed columns."""
-    return messages.parse_export(spark.read.schema("line string, topic string").text(output))
+    lines = spark.read.text(output, recursiveFileLookup=True).select(folder_value("topic"), "value")
+    return messages.parse_export(lines.toDF("topic", "line"))
 
 
 def resume_groups(commits: DataFrame, topic_messages: DataFrame, commit_log: str) -> DataFrame:

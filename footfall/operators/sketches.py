@@ -57,10 +57,11 @@ def heavy_pages(records: DataFrame, share: float = 0.002) -> DataFrame:
             F.count("*").alias("records"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant yields no row, instead of an unreadable sketch, for empty input.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("records").alias("total_records"),
-    ).where(F.col("total_records") > 0)
+    )
     most = F.lit(math.ceil(2 / share))
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
     return merged.select(

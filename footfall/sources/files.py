@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exact_pattern(path: str) -> str:
+    """A pattern that matches just this path, whatever characters are in it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from footfall.runtime import materialize
 from footfall.sources import files
 
-_PARTS_FOLDER = "/source_file="
-
 
 def read_lines(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
     """The lines of a source, or of ``only`` some of its paths.
@@ -67,8 +65,13 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
     return listing.select(_file_name(spark, source).alias("source_file"), "path")
 
 
+def folder_value(key: str) -> Column:
+    """The ``VALUE`` of the folder ``key=VALUE`` that a scanned file lies under."""
+    return _unescaped(F.substring_index(F.substring_index(_path(), f"/{key}=", -1), "/", 1))
+
+
 def _scan(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
-    paths = [source] if only is None else list(only)
+    paths = [source] if only is None else list(map(files.exact_pattern, only))
     return spark.read.text(paths, recursiveFileLookup=True).select(
         _file_name(spark, source).alias("source_file"),
         F.col("_metadata.file_path").alias("_path"),
@@ -78,17 +81,19 @@ def _scan(spark: SparkSession, source: str, only: Sequence[str] | None = None) -
 
 
 def _file_name(spark: SparkSession, source: str) -> Column:
-    root = files.qualify(spark, source)
-    path = _unescaped(F.col("_metadata.file_path"))
-    parts_of = F.substring_index(F.substring_index(path, _PARTS_FOLDER, -1), "/", 1)
+    root, path = files.qualify(spark, source), _path()
     return (
-        F.when(path.contains(_PARTS_FOLDER), _unescaped(parts_of))
+        F.when(path.contains("/source_file="), folder_value("source_file"))
         .when(path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
         .when(path == root, source)
         .otherwise(path)
     )
 
 
+def _path() -> Column:
+    return _unescaped(F.col("_metadata.file_path"))
+
+
 def _unescaped(text: Column) -> Column:
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), decoded).otherwise(text)
