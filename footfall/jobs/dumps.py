@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs.raw import Load, append_rows
 from footfall.operators import dashboards, dumps
-from footfall.runtime import materialize, materialize_and_measure
+from footfall.runtime import WRITE_SETTINGS, materialize, materialize_and_measure, settings
 from footfall.sources import files, text_files
 
 log = logging.getLogger(__name__)
@@ -94,14 +94,16 @@ def navigation_dashboard(
     if cache is not None and row_cap is None:
         edges = load_cached(spark, source, cache)
     else:
-        edges = materialize(read_dumps(spark, source, row_cap).edges)
+        with settings(spark, text_files.EVEN_TASKS):
+            edges = materialize(read_dumps(spark, source, row_cap).edges)
     return dashboards.navigation_dashboard(edges, steps)
 
 
 def _validated(lines: DataFrame) -> LoadedDumps:
-    failed, (count, first) = materialize_and_measure(
-        dumps.failed_files(lines), F.count("*"), F.min("source_file")
-    )
+    with settings(lines.sparkSession, text_files.EVEN_TASKS):
+        failed, (count, first) = materialize_and_measure(
+            dumps.failed_files(lines), F.count("*"), F.min("source_file")
+        )
     if count:
         log.warning("%d dumps have invalid lines and were left out, among them %s", count, first)
     return LoadedDumps(dumps.sound_edges(lines, failed), failed)
@@ -110,4 +112,5 @@ def _validated(lines: DataFrame) -> LoadedDumps:
 def _store(edges: DataFrame, target: str) -> None:
     files.make_folder(edges.sparkSession, target)
     writer = edges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("source_file").parquet(target)
+    with settings(edges.sparkSession, text_files.EVEN_TASKS | WRITE_SETTINGS):
+        writer.partitionBy("source_file").parquet(target)

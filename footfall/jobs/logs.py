@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs.raw import Load, append_rows, replace_sources
 from footfall.operators import logs, messages, profiles
-from footfall.runtime import save
+from footfall.runtime import save, settings
 from footfall.sources import text_files
 from footfall.sources.topics import Topic
 
@@ -34,7 +34,8 @@ def read_logs(spark: SparkSession, source: str, record_cap: int | None = None) -
 def profile_logs(spark: SparkSession, source: str, record_cap: int | None = None) -> DataFrame:
     """The profile of all files of a source, taken together."""
     if record_cap is None:
-        return profiles.profile(logs.parse_lines(text_files.read_lines(spark, source)))
+        with settings(spark, text_files.EVEN_TASKS):
+            return profiles.profile(logs.parse_lines(text_files.read_lines(spark, source)))
     capped = read_logs(spark, source, record_cap)
     return profiles.profile(capped.withColumnRenamed("line_number", "line_pos"))
 

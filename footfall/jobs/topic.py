@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import consumers, messages
-from footfall.runtime import materialize
+from footfall.runtime import WRITE_SETTINGS, materialize, settings
 from footfall.sources.text_files import folder_value
 from footfall.sources.topics import Start, Topic
 
@@ -43,9 +43,9 @@ def export_topic(
         F.count("value").alias("messages"),
         F.collect_set(F.concat_ws(":", *messages.PARTITION)).alias("partitions"),
     )
-    messages.export_lines(counted).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("topic").text(output)
+    writer = messages.export_lines(counted).write.option("partitionOverwriteMode", "static")
+    with settings(spark, WRITE_SETTINGS):
+        writer.mode("overwrite").partitionBy("topic").text(output)
 
     seen = (entry.rpartition(":") for entry in counters.get["partitions"])
     exported = Exported(counters.get["messages"], sorted((name, int(n)) for name, _, n in seen))

@@ -16,7 +16,7 @@ def lookup(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "
     a plain join would reuse the aggregate's partitioning instead. Joining on a hash of the keys as
     well gives that side a shuffle of its own. It costs nothing when Spark broadcasts the table.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.hash(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
         .join(totals.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)

@@ -23,8 +23,15 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Shredding stores a member's numbers in one type per file, which would turn 7 into 7.0.
-EXACT_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
+WRITE_SETTINGS = {
+    # Shredding stores a member's numbers in one type per file, which would turn 7 into 7.0.
+    "spark.sql.variant.inferShreddingSchema": "false",
+    # A task that writes only a few table partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
+# Row groups are the unit of splitting; small ones let many tasks share what one task wrote.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -75,8 +82,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def save(rows: DataFrame, path: str | None) -> DataFrame:
     """Write rows to a new Parquet folder, or to scratch, and return them as read from there."""
     path = path or f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    with settings(rows.sparkSession, EXACT_VARIANTS):
-        rows.write.parquet(path)
+    with settings(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import files
@@ -31,8 +33,6 @@ SCHEMAS = {
     "funnel_defs": "funnel_id bigint, steps array<string>",
 }
 
-_ROW_GROUP_BYTES = 32 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -45,15 +45,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose rows cost far more to parse than to read.
+    """Scan a table whose rows cost far more to parse than to read."""
+    rows = read_table(spark, data_dir, name)
+    return deal_out(rows, rows.inputFiles())
 
-    Parquet splits only between row groups, so a table with fewer of them than there are cores is
-    dealt out first. Larger tables are not shuffled.
+
+def deal_out(rows: DataFrame, parquet_files: Sequence[str]) -> DataFrame:
+    """Spread rows over all cores if a scan of their files would leave half of them idle.
+
+    Parquet splits only between row groups. Tables that have enough of them are not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if files.total_bytes(spark, table_path(data_dir, name)) < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores)
+    if 0 < len(parquet_files) <= cores / 2:
+        tasks = len(parquet_files) * files.row_groups(spark, parquet_files[0])
+        if tasks <= cores / 2:
+            return rows.repartition(cores)
     return rows
 
 

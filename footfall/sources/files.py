@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -35,10 +36,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in a Parquet file, read from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, location = _locate(spark, unquote(uri))
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import times
-from footfall.runtime import EXACT_VARIANTS, scratch_folder, settings
+from footfall.runtime import WRITE_SETTINGS, scratch_folder, settings
 
 DIRECT_LOAD = "direct"
 """The ``load_id`` of rows that no stream wrote."""
@@ -87,7 +87,7 @@ class Table:
         spark = rows.sparkSession
         missing = {name: fill for name, fill in self.defaults().items() if name not in rows.columns}
         conformed = rows.withColumns(missing).select(*spark.table(self.name).columns)
-        with settings(spark, {**EXACT_VARIANTS, _OVERWRITE_MODE: overwrite or "static"}):
+        with settings(spark, {**WRITE_SETTINGS, _OVERWRITE_MODE: overwrite or "static"}):
             conformed.write.insertInto(self.name, overwrite=overwrite is not None)
 
 

@@ -14,9 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.runtime import materialize
+from footfall.runtime import materialize, settings
 from footfall.sources import files
 
+EVEN_TASKS = {"spark.sql.files.openCostInBytes": "128k"}
+"""Settings under which to run a scan of lines.
+
+Parsing costs far more than opening a file, so tasks should get equal bytes. Spark's default would
+give them equal numbers of small files, and all the largest of those to the same task.
+"""
+
 
 def read_lines(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
     """The lines of a source, or of ``only`` some of its paths.
@@ -39,9 +46,9 @@ def read_numbered_lines(spark: SparkSession, source: str, counts: Column) -> Dat
     table also splits, which lets many tasks share the parsing of one large gzip file.
     """
     split = ["source_file", "_path", "_split"]
-    lines = materialize(
-        _scan(spark, source).where(counts).withColumn("_serial", F.monotonically_increasing_id())
-    )
+    counted = _scan(spark, source).where(counts)
+    with settings(spark, EVEN_TASKS):
+        lines = materialize(counted.withColumn("_serial", F.monotonically_increasing_id()))
     lines_so_far = F.sum("_lines").over(Window.partitionBy("source_file").orderBy(*split))
     corrections = materialize(
         lines.groupBy(*split)

@@ -50,12 +50,15 @@ class KafkaTopic:
     client_options: Mapping[str, str] = field(default_factory=dict)
     """Further settings of the Kafka client, such as ``security.protocol``."""
 
-    def source_options(self, start: Start, batch_size: int | None = None) -> dict[str, str]:
-        """The options of Spark's Kafka source."""
+    def source_options(
+        self, start: Start, tasks: int, batch_size: int | None = None
+    ) -> dict[str, str]:
+        """The options of Spark's Kafka source, which cuts even a few partitions into ``tasks``."""
         options = {
             **self._client(),
             "subscribe": self.name,
             "includeHeaders": "true",
+            "minPartitions": str(tasks),
             "startingOffsets": start if isinstance(start, str) else json.dumps(start),
         }
         if batch_size is not None:
@@ -69,12 +72,13 @@ class KafkaTopic:
     def read(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         if start == "latest":
             return self.read(spark).limit(0)
-        return from_kafka(spark.read.load(format="kafka", **self.source_options(start)))
+        options = self.source_options(start, spark.sparkContext.defaultParallelism)
+        return from_kafka(spark.read.load(format="kafka", **options))
 
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
     ) -> DataFrame:
-        options = self.source_options(start, batch_size)
+        options = self.source_options(start, spark.sparkContext.defaultParallelism, batch_size)
         return from_kafka(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> None:
@@ -117,8 +121,10 @@ class FolderTopic:
     partitions: int = 3
 
     def read(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        messages = spark.read.schema(_STORED_MESSAGES).parquet(self.path, recursiveFileLookup=True)
-        return messages.limit(0) if start == "latest" else _starting_at(messages, start)
+        messages = self._scan(spark)
+        if start == "latest":
+            return messages.limit(0)
+        return datasets.deal_out(_starting_at(messages, start), messages.inputFiles())
 
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
@@ -128,7 +134,7 @@ class FolderTopic:
             start = self._end_at_first_start(spark, checkpoint)
         batch_bytes = None if batch_size is None else batch_size * _STORED_BYTES_PER_MESSAGE
         messages = datasets.stream_parquet(spark, self.path, _STORED_MESSAGES, batch_bytes)
-        return _starting_at(messages, start)
+        return datasets.deal_out(_starting_at(messages, start), self._scan(spark).inputFiles())
 
     def publish(self, messages: DataFrame) -> None:
         """Offsets follow time, file and line. Messages without a key go to any partition."""
@@ -159,10 +165,13 @@ class FolderTopic:
     def end_offsets(self, spark: SparkSession) -> Offsets:
         """Where the next message of each partition will be."""
         ends: dict[str, dict[int, int]] = {}
-        for topic, partition, end in consumers.end_offsets(self.read(spark)).collect():
+        for topic, partition, end in consumers.end_offsets(self._scan(spark)).collect():
             ends.setdefault(topic, {})[partition] = end
         return ends
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_STORED_MESSAGES).parquet(self.path, recursiveFileLookup=True)
+
     def _end_at_first_start(self, spark: SparkSession, checkpoint: str) -> Offsets:
         note = f"{checkpoint}/start_offsets.json"
         if not files.exists(spark, note):

@@ -32,7 +32,8 @@ def watch_log_folder(spark: SparkSession, folder: str, table_name: str, run: Run
         table.replace_all(batch.carry_on(totals))
 
     records = logs.records(text_files.stream_lines(spark, folder))
-    return launch(records.select("source_file", "project", "views", "bytes"), run, add_files)
+    counts = records.select("source_file", "project", "views", "bytes")
+    return launch(counts, run, add_files, text_files.EVEN_TASKS)
 
 
 def refresh_funnels(

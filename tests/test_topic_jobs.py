@@ -92,13 +92,14 @@ def test_an_unknown_start_is_refused(spark, stored):
 def test_kafka_options():
     kafka = topics.KafkaTopic("broker.example:9092", "views", {"security.protocol": "SSL"})
     client = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.security.protocol": "SSL"}
-    assert kafka.source_options({"views": {0: 5}}, batch_size=500) == client | {
+    assert kafka.source_options({"views": {0: 5}}, tasks=64, batch_size=500) == client | {
         "subscribe": "views",
         "includeHeaders": "true",
+        "minPartitions": "64",
         "startingOffsets": '{"views": {"0": 5}}',
         "maxOffsetsPerTrigger": "500",
     }
-    assert kafka.source_options("latest")["startingOffsets"] == "latest"
+    assert kafka.source_options("latest", tasks=1)["startingOffsets"] == "latest"
     assert kafka.sink_options() == client | {
         "topic": "views",
         "kafka.acks": "all",
