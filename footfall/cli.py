@@ -83,7 +83,7 @@ _REQUIRED = {
     "source": {"help": "a text file, a folder of them or a pattern"},
     "folder": {"help": "the folder in which log files arrive"},
     "target": {"help": "the folder for the Parquet data sets"},
-    "output": {"help": "the folder of the export; its earlier content is replaced"},
+    "output": {"help": "the folder that holds the exports"},
     "table_name": {"help": "the table to write, created if missing"},
     "raw_table": {"help": "the raw table's name"},
     "session_table": {"help": "the session table's name"},

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import evaluated_once
+
 FIELD_NAMES = ("project", "page", "views", "bytes")
 
 
@@ -74,11 +76,6 @@ class Json:
         }
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep later filters from being pushed below an expensive column, which would repeat it."""
-    return F.explode(F.array(value))
-
-
 def parse_strictly(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add a column for :meth:`Json.parsed` that is null unless the text is one whole JSON value.
 

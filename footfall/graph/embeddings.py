@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.json_values import evaluated_once
+from footfall.functions.columns import evaluated_once
 from footfall.graph.propagation import both_ways, network
 from footfall.operators.joins import stack
 from footfall.runtime import materialize, materialize_and_measure

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import sum_or_zero
 from footfall.operators.joins import stack
 from footfall.runtime import materialize, materialize_and_measure, settings
 
@@ -60,7 +61,7 @@ def network(arcs: DataFrame) -> Iterator[Network]:
     """
     spark = arcs.sparkSession
     degrees = arcs.groupBy("src").count()
-    size, widest = degrees.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    size, widest = degrees.agg(sum_or_zero("count"), F.zeroifnull(F.max("count"))).first()
     useful = min(spark.sparkContext.defaultParallelism, math.ceil(size / FEWEST_ARCS_PER_TASK))
     partitions = max(1, useful, math.ceil(size / MOST_ARCS_PER_TASK))
 

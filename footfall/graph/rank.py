@@ -40,7 +40,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     even_share = 1 / max(page_count, 1)
     dead_ends = 1 - linking * even_share
 
-    pool = links.sparkSession.range(1).select(F.lit(_POOL).alias("page"))
+    pool = links.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL).alias("page"))
     scores = stack(
         pages.select("page", F.lit(even_share).alias("score")),
         pool.withColumn("score", F.lit(1 - damping + damping * dead_ends)),
@@ -77,9 +77,9 @@ def _arcs(
     stranded = F.when(F.col("out_links") == 0, share * damping)
     names = ("src", "dst", "share")
     over_links = F.stack(F.lit(2), prev, F.col("curr"), share, prev, to_pool, stranded)
-    by_jumps = F.stack(F.lit(2), to_pool, page, F.lit(even_share), page, to_pool, F.lit(1 - damping))
+    jumps = F.stack(F.lit(2), to_pool, page, F.lit(even_share), page, to_pool, F.lit(1 - damping))
     return stack(
         followed.select(over_links.alias(*names)).where(share.isNotNull()),
-        pages.select(by_jumps.alias(*names)),
+        pages.select(jumps.alias(*names)),
         pool.select(page, page, F.lit(damping * dead_ends)).toDF(*names),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.graph.propagation import cheapest_paths, network
@@ -29,9 +29,13 @@ def _link_arcs(edges: DataFrame) -> DataFrame:
     return navigation.links(edges).toDF("src", "dst", "weight")
 
 
+def _listed(titles: list[str]) -> Column:
+    return F.lit(titles).cast("array<string>")
+
+
 def _nodes(edges: DataFrame, titles: list[str]) -> DataFrame:
-    listed = F.posexplode(F.lit(titles).cast("array<string>")).alias("index", "node")
-    return edges.sparkSession.range(0, 1, 1, 1).select(listed)
+    one_row = edges.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.posexplode(_listed(titles)).alias("index", "node"))
 
 
 def click_depth(edges: DataFrame, entries: int = 15) -> DataFrame:
@@ -46,7 +50,7 @@ def click_depth(edges: DataFrame, entries: int = 15) -> DataFrame:
     reached = cheapest_paths(_link_arcs(edges), starts, cost + entries).select(
         F.col("node").alias("page"),
         (cost / entries).cast("int").alias("depth"),
-        F.get(F.lit(titles).cast("array<string>"), (cost % entries).cast("int")).alias("entry_page"),
+        F.get(_listed(titles), (cost % entries).cast("int")).alias("entry_page"),
     )
     return navigation.pages(edges).join(reached, "page", "left")
 

@@ -15,6 +15,9 @@ from footfall.operators import running
 from footfall.operators.joins import lookup, stack
 from footfall.runtime import materialize
 
+# A huge set is sorted in blocks, and equally common referrers are hashed into this many.
+_BLOCKS_PER_TIE = 1024
+
 
 def similar_pages(
     links: DataFrame, threshold: Fraction = Fraction(1, 2), min_referrers: int = 5
@@ -68,14 +71,15 @@ def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:
     of each set to make up the overlap that they need.
     """
     uses = elements.groupBy("referrer").agg(F.count("*").alias("uses"))
+    size, left = F.col("size"), F.col("size") - F.col("rarer")
+    rarity = F.col("uses") * _BLOCKS_PER_TIE + F.pmod(F.hash("referrer"), F.lit(_BLOCKS_PER_TIE))
     ordered = running.over_earlier_rows(
         materialize(lookup(elements, uses, ["referrer"], "inner")),
         ["set"],
-        F.struct("uses", "referrer"),
+        F.struct(rarity, "referrer"),
         {"rarer": running.total(F.lit(1))},
-        block=F.struct("uses", F.pmod(F.hash("referrer"), F.lit(1024))),
+        block=F.when(running.block_of(size) > 0, rarity).otherwise(0),
     )
-    size, left = F.col("size"), F.col("size") - F.col("rarer")
     prefixes = materialize(
         ordered.where(_at_least(left, threshold, size)).select(
             "referrer", "set", size, left.alias("left")

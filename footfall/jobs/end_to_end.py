@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import times
+from footfall.functions.columns import sum_or_zero
 from footfall.jobs.logs import publish_logs
 from footfall.operators import raw
 from footfall.operators.joins import stack
@@ -32,7 +33,8 @@ def logs_to_sessions(
 ) -> DataFrame:
     """Publish logs, drain the topic into both tables side by side, and reconcile the two.
 
-    Each message is timed at the hour in its file's name, or at ``undated`` if there is none.
+    A folder topic times each message at the hour in its file's name, or at ``undated`` if there
+    is none. Kafka times it as it is sent.
     """
     sent_at = F.coalesce(times.file_hour("source_file"), F.lit(undated))
     publish_logs(spark, source, topic, sent_at=sent_at)
@@ -52,7 +54,7 @@ def reconcile(raw_rows: DataFrame, sessions: DataFrame) -> DataFrame:
         .agg(
             F.count("line_number").alias("raw_rows"),
             F.count("session_start").alias("sessions"),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in MEASURES),
+            *(sum_or_zero(name).alias(name) for name in MEASURES),
             F.max("session_end").alias("last_session_end"),
         )
     )

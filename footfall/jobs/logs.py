@@ -70,7 +70,7 @@ def stage_logs(spark: SparkSession, source: str, table_name: str) -> Load:
 
 
 def restage_logs(spark: SparkSession, source: str, table_name: str) -> DataFrame:
-    """Load redelivered files in place of their earlier rows. One without records changes nothing."""
+    """Load redelivered files in place of their earlier rows, unless they hold no record."""
     return replace_sources(logs.to_raw_rows(read_logs(spark, source)), table_name)
 
 

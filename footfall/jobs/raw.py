@@ -99,7 +99,6 @@ def merge_messages(topic_messages: DataFrame, table_name: str) -> DataFrame:
         ),
         F.sum(Json.parsed("payload")["views"].integer()).alias("inserted_views"),
     )
-    stored = raw.topic_rows(table.read(spark)).groupBy(*PARTITION)
-    return report.join(stored.agg(F.count("*").alias("rows_after")), list(PARTITION), "left").fillna(
-        0, ["inserted_views", "rows_after"]
-    )
+    stored = raw.topic_rows(table.read(spark))
+    sizes = stored.groupBy(*PARTITION).agg(F.count("*").alias("rows_after"))
+    return report.join(sizes, list(PARTITION), "left").fillna(0, ["inserted_views", "rows_after"])

@@ -17,8 +17,9 @@ log = logging.getLogger(__name__)
 
 
 class Exported(NamedTuple):
-    """How many messages an export holds, and which partitions of which topics were read."""
+    """Where an export lies, how many messages it holds, and which topic partitions were read."""
 
+    path: str
     messages: int
     partitions: list[tuple[str, int]]
 
@@ -30,9 +31,10 @@ def export_topic(
     start: Start = "earliest",
     message_cap: int | None = None,
 ) -> Exported:
-    """Write a topic as JSON Lines, in place of an earlier export at ``output``.
+    """Write a topic as JSON Lines, in place of its earlier export.
 
-    Messages that are not JSON are skipped. A cap keeps those that arrived first.
+    The export is the folder ``<name>.jsonl`` in ``output``; nothing else there is touched. Messages
+    that are not JSON are skipped. A cap keeps those that arrived first.
     """
     decoded = messages.decode(topic.read(spark, start))
     if message_cap is not None:
@@ -43,19 +45,20 @@ def export_topic(
         F.count("value").alias("messages"),
         F.collect_set(F.concat_ws(":", *messages.PARTITION)).alias("partitions"),
     )
+    path = f"{output}/{topic.name}.jsonl"
     writer = messages.export_lines(counted).write.option("partitionOverwriteMode", "static")
     with settings(spark, WRITE_SETTINGS):
-        writer.mode("overwrite").partitionBy("topic").text(output)
+        writer.mode("overwrite").partitionBy("topic").text(path)
 
     seen = (entry.rpartition(":") for entry in counters.get["partitions"])
-    exported = Exported(counters.get["messages"], sorted((name, int(n)) for name, _, n in seen))
-    log.info("Exported %d messages from the partitions %s", *exported)
-    return exported
+    partitions = sorted((name, int(number)) for name, _, number in seen)
+    log.info("Exported %d messages from the partitions %s", counters.get["messages"], partitions)
+    return Exported(path, counters.get["messages"], partitions)
 
 
-def read_export(spark: SparkSession, output: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The messages of an export, as typed columns."""
-    lines = spark.read.text(output, recursiveFileLookup=True).select(folder_value("topic"), "value")
+    lines = spark.read.text(path, recursiveFileLookup=True).select(folder_value("topic"), "value")
     return messages.parse_export(lines.toDF("topic", "line"))
 
 

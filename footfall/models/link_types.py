@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import sum_or_zero
 from footfall.operators import navigation
 from footfall.operators.joins import lookup
 from footfall.runtime import materialize, materialize_and_measure
@@ -35,12 +36,12 @@ def link_features(edges: DataFrame) -> DataFrame:
 
     ways_back = links.select("curr", "prev", F.lit(1.0)).toDF("prev", "curr", "mutual")
     counts = ["weight", "rows", "peak", "prev_links", "prev_weight", "curr_links", "curr_weight"]
-    features = F.array(*map(F.log1p, counts), F.zeroifnull("mutual"))
+    features = F.array(*map(F.log1p, counts), F.zeroifnull("mutual")).alias("features")
     return (
         links.join(ways_back, ["prev", "curr"], "left")
         .transform(lookup, around("prev"), ["prev"])
         .transform(lookup, around("curr"), ["curr"])
-        .select("prev", "curr", "weight", "first_edge_id", "is_hyperlink", features.alias("features"))
+        .select("prev", "curr", "weight", "first_edge_id", "is_hyperlink", features)
     )
 
 
@@ -51,13 +52,14 @@ def hyperlink_probability(links: DataFrame, unseen: Column) -> DataFrame:
     """
     label = F.when(~unseen, F.col("is_hyperlink")).cast("double")
     links, (examples, hyperlinks) = materialize_and_measure(
-        links.withColumn("label", label), F.count("label"), F.zeroifnull(F.sum("label"))
+        links.withColumn("label", label), F.count("label"), sum_or_zero("label")
     )
     probability = F.lit((hyperlinks + 1) / (examples + 2))
     if 0 < hyperlinks < examples:
         vectors = links.select("label", array_to_vector(F.col("features")).alias("features"))
         model = LogisticRegression(maxIter=30, regParam=1e-3, tol=1e-4).fit(vectors.dropna())
-        terms = (F.col("features")[i] * slope for i, slope in enumerate(model.coefficients.toArray()))
+        slopes = model.coefficients.toArray().tolist()
+        terms = (F.col("features")[index] * slope for index, slope in enumerate(slopes))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return links.where(unseen).select(
         "prev",

@@ -79,7 +79,8 @@ def evaluate_on_held_out(edges: DataFrame, one_in: int = 10) -> DataFrame:
 def _by_popularity(targets: DataFrame) -> DataFrame:
     """Add each page's ``place``, from 0, when the most linked-to come first."""
     block = F.struct(-F.col("popularity"), F.pmod(F.hash("other"), F.lit(1024)))
-    return running.over_earlier_rows(targets, [], "other", {"place": running.total(F.lit(1))}, block)
+    place = {"place": running.total(F.lit(1))}
+    return running.over_earlier_rows(targets, [], "other", place, block)
 
 
 def _pair_class() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from footfall.functions import text
+from footfall.functions.columns import evaluated_once
 from footfall.functions.json_values import Json, evaluated_once
 
 EDGE_SCHEMA = StructType(

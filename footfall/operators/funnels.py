@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators import navigation
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, stack
 from footfall.operators.ranking import top_k
 from footfall.runtime import materialize
 
@@ -150,3 +150,32 @@ def best_three_step_funnels(edges: DataFrame, k: int = 100) -> DataFrame:
         .select(*steps, *weights, F.least(*weights).alias("completions"))
     )
     return top_k(found, k, [F.desc("completions"), *steps])
+
+
+def unknown_steps(funnels: DataFrame, edges: DataFrame) -> DataFrame:
+    """The saved steps that no edge mentions, with the funnels that they leave without traffic.
+
+    The ``suggestion`` is the busiest known name that differs only in case, in outer spaces, or in
+    having underscores for spaces; null if there is none.
+    """
+
+    def folded(name: str) -> Column:
+        return F.lower(F.replace(F.trim(name), F.lit(" "), F.lit("_"))).alias("folded")
+
+    uses = funnels.select(F.explode(F.array_distinct("steps")).alias("step"), "funnel_id")
+    mentions = edges.select(F.explode(F.array("prev", "curr")).alias("step"), "n")
+    names = materialize(
+        stack(uses, mentions)
+        .where(F.col("step").isNotNull())
+        .groupBy("step")
+        .agg(
+            F.count("funnel_id").alias("funnels"),
+            F.min("funnel_id").alias("first_funnel_id"),
+            F.sum("n").alias("traffic"),
+        )
+        .select("*", folded("step"))
+    )
+    known = F.col("traffic").isNotNull()
+    busiest = F.min(F.struct(-F.col("traffic"), "step"))["step"].alias("suggestion")
+    suggestions = names.where(known).groupBy("folded").agg(busiest)
+    return lookup(names.where(~known), suggestions, ["folded"]).drop("folded", "traffic")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import text
-from footfall.functions.json_values import FIELD_NAMES, Json, evaluated_once, parse_strictly
+from footfall.functions.columns import evaluated_once, sum_or_zero
+from footfall.functions.json_values import FIELD_NAMES, Json, parse_strictly
 from footfall.operators import running
 from footfall.operators.ranking import top_k
 from footfall.runtime import materialize
@@ -151,7 +152,7 @@ def progress_under_caps(parsed: DataFrame, caps: Sequence[int]) -> DataFrame:
             F.count_if(is_record()).alias("records"),
             F.count_if(is_reject()).alias("parse_errors"),
             F.count_if(F.col("outcome") != "blank").alias("lines_read"),
-            F.zeroifnull(F.sum("views")).alias("total_views"),
+            sum_or_zero("views").alias("total_views"),
             F.max_by("page", F.when(is_record(), F.col("line_pos"))).alias("last_page"),
         )
     )

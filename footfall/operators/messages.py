@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import text, times
-from footfall.functions.json_values import Json, evaluated_once, kind_of_text, parse_strictly
+from footfall.functions.columns import evaluated_once
+from footfall.functions.json_values import Json, kind_of_text, parse_strictly
 from footfall.operators import logs, running
 
 PARTITION = ("topic", "msg_partition")
@@ -18,12 +19,17 @@ POSITION = (*PARTITION, "msg_offset")
 TOPIC_SOURCE_PREFIX = "kafka:"
 
 
+def key_for(page: Column, title: Column) -> Column:
+    """A record's message key: its page, else its title, passing over empty ones."""
+    return F.coalesce(text.non_empty(page), text.non_empty(title))
+
+
 def encode(parsed: DataFrame, sent_at: Column) -> DataFrame:
-    """One message per record of numbered, parsed log lines, keyed by its page or else its title.
+    """One message per record of numbered, parsed log lines.
 
     The headers say which file and line it came from.
     """
-    key = F.coalesce(text.non_empty(F.col("page")), text.non_empty(logs.document()["title"].text()))
+    key = key_for(F.col("page"), logs.document()["title"].text())
     headers = (
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in ("source_file", "line_number")

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import sum_or_zero
 from footfall.operators.ranking import top_k
 from footfall.operators.running import leading_rows
 
@@ -75,7 +76,7 @@ def _headline_figures() -> list[Column]:
     return [
         F.count_distinct("curr").alias("pages"),
         F.count_distinct("prev").alias("referrers"),
-        F.zeroifnull(F.sum("n")).alias("transitions"),
+        sum_or_zero("n").alias("transitions"),
     ]
 
 

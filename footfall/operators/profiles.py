@@ -1,12 +1,14 @@
-"""What parsed pageview logs hold, and how complete their fields are."""
+"""What parsed pageview logs hold, and how complete their fields and deliveries are."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions import times
+from footfall.functions.columns import evaluated_once, sum_or_zero
 from footfall.functions.json_values import FIELD_NAMES
-from footfall.operators import logs
+from footfall.operators import logs, series
 from footfall.operators.joins import stack
 from footfall.operators.ranking import top_k
 from footfall.runtime import materialize
@@ -43,7 +45,7 @@ def profile(parsed: DataFrame, projects: int = 5, pages: int = 10) -> DataFrame:
         .agg(
             F.count("*").alias("records"),
             F.min("seen").alias("seen"),
-            F.zeroifnull(F.sum("bytes")).alias("bytes"),
+            sum_or_zero("bytes").alias("bytes"),
             *(F.count_if(name).alias(name) for name in presence),
         )
     )
@@ -54,7 +56,7 @@ def profile(parsed: DataFrame, projects: int = 5, pages: int = 10) -> DataFrame:
         return ranked.select("section", "position", "label", amount)
 
     totals = counts.where(F.col("section") == "project").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "bytes", *presence))
+        *(sum_or_zero(name).alias(name) for name in ("records", "bytes", *presence))
     )
     figures = F.array(
         _figure("records", F.col("records")),
@@ -101,3 +103,32 @@ def field_quality(parsed: DataFrame) -> DataFrame:
         .select("source_file", F.inline("fields"))
         .withColumns({"present_pct": _percent(F.col("present")), "usable_pct": _percent(usable)})
     )
+
+
+def feed_coverage(parsed: DataFrame, thin_share: float = 0.25) -> DataFrame:
+    """Every hour of every feed from its first file to its last, and what was delivered for it.
+
+    A feed is the folder part of a file's name. An hour is ``missing`` without a file, ``unusable``
+    without a record, and ``thin`` with less than ``thin_share`` of the feed's median records.
+    """
+    per_file = parsed.groupBy("source_file").agg(
+        F.count_if(logs.is_record()).alias("records"), F.count_if(logs.is_reject()).alias("rejects")
+    )
+    hours = (
+        per_file.groupBy(
+            F.regexp_replace("source_file", r"/?[^/]*\z", "").alias("feed"),
+            times.file_hour("source_file").alias("hour_start"),
+        )
+        .agg(F.count("*").alias("files"), *(F.sum(n).alias(n) for n in ("records", "rejects")))
+        .withColumn("hour_start", evaluated_once(F.col("hour_start")))
+        .where(F.col("hour_start").isNotNull())
+    )
+    records = F.col("records")
+    usual = F.median(F.when(records > 0, records)).over(Window.partitionBy("feed"))
+    status = (
+        F.when(F.col("files") == 0, "missing")
+        .when(records == 0, "unusable")
+        .when(records < usual * thin_share, "thin")
+        .otherwise("ok")
+    )
+    return series.fill_gaps(hours, ["feed"], "hour_start", times.HOUR).withColumn("status", status)

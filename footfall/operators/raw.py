@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from footfall.functions import times
-from footfall.functions.json_values import Json, evaluated_once, parse_strictly
+from footfall.functions.columns import evaluated_once, sum_or_zero
+from footfall.functions.json_values import FIELD_NAMES, Json, parse_strictly
 from footfall.operators import messages, running
 from footfall.operators.joins import lookup, stack
 from footfall.operators.messages import PARTITION, POSITION, TOPIC_SOURCE_PREFIX
@@ -60,8 +61,8 @@ def load_summary(raw_rows: DataFrame, ingested_at: datetime) -> DataFrame:
         F.count_if(~added).alias("rows_before"),
         F.count_if(added).alias("rows_added"),
         F.max("line_number").alias("max_line_number"),
-        F.zeroifnull(F.sum(raw["views"].integer())).alias("total_views"),
-        F.zeroifnull(F.sum(F.when(added, raw.member_count()))).alias("members_added"),
+        sum_or_zero(raw["views"].integer()).alias("total_views"),
+        sum_or_zero(F.when(added, raw.member_count())).alias("members_added"),
     )
 
 
@@ -72,7 +73,7 @@ def load_audit(
 
     def totals(positions: Column) -> list[Column]:
         return [
-            F.zeroifnull(F.sum("rows_loaded")).alias("rows_loaded"),
+            sum_or_zero("rows_loaded").alias("rows_loaded"),
             F.max("max_offset").alias("max_offset"),
             F.zeroifnull(positions).alias("positions"),
             F.max("last_load").alias("last_load"),
@@ -195,3 +196,42 @@ def offset_gaps(topic_messages: DataFrame, raw_rows: DataFrame) -> DataFrame:
         .withColumn("kind", F.when(F.col("next_staged").isNull(), "pending").otherwise("lost"))
         .drop("next_staged")
     )
+
+
+def reconcile_logs(records: DataFrame, raw_rows: DataFrame) -> DataFrame:
+    """Compare the numbered records of each log file, line by line, with its staged rows.
+
+    A record is ``matching`` if every row staged at its line has its fields, ``differing`` if one
+    has not, and ``unstaged`` without any. ``surplus_rows`` are further copies and the rows at lines
+    that hold no record. The advice is to ``stage`` the file, to ``restage`` it, or ``none``.
+    """
+    content = F.xxhash64(F.to_json(F.struct(*FIELD_NAMES)))
+    from_files = raw_rows.where(~F.col("source_file").startswith(TOPIC_SOURCE_PREFIX))
+    line = ["source_file", "line_number"]
+    lines = (
+        stack(
+            records.select(*line, content.alias("delivered")),
+            typed_rows(from_files).select(*line, content.alias("staged")),
+        )
+        .groupBy(*line)
+        .agg(
+            F.count("delivered").alias("records"),
+            F.count("staged").alias("rows"),
+            F.max("delivered").between(F.max("staged"), F.min("staged")).alias("same"),
+        )
+    )
+    in_order = (F.col("matching") == F.col("records")) & (F.col("surplus_rows") == 0)
+    untouched = (F.col("unstaged") == F.col("records")) & (F.col("surplus_rows") == 0)
+    advice = F.when(in_order, "none").when(untouched, "stage").otherwise("restage")
+    return (
+        lines.groupBy("source_file")
+        .agg(
+            F.sum("records").alias("records"),
+            F.count_if("same").alias("matching"),
+            F.count_if(~F.col("same")).alias("differing"),
+            F.count_if(F.col("rows") == 0).alias("unstaged"),
+            F.sum(F.greatest(F.col("rows") - F.col("records"), F.lit(0))).alias("surplus_rows"),
+        )
+        .where(F.col("records") > 0)
+        .withColumn("advice", advice)
+    )

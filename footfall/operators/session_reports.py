@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import times
+from footfall.functions.columns import sum_or_zero
 from footfall.operators import running, series, spans
 from footfall.operators.joins import stack
 from footfall.operators.ranking import top_k
@@ -36,7 +37,7 @@ def recent(sessions: DataFrame, now: datetime, hours: int = 24, limit: int = 500
 def _totals(counted: Column) -> list[Column]:
     return [
         F.count_if(counted).alias("sessions"),
-        *(F.zeroifnull(F.sum(F.when(counted, F.col(name)))).alias(name) for name in MEASURES),
+        *(sum_or_zero(F.when(counted, F.col(name))).alias(name) for name in MEASURES),
     ]
 
 
@@ -116,7 +117,7 @@ def concurrency(sessions: DataFrame) -> DataFrame:
         stack(busy.select(ends.alias("at", "change")), hours.withColumnRenamed("hour_start", "at"))
         .groupBy("at")
         .agg(
-            F.zeroifnull(F.sum("change")).alias("change"),
+            sum_or_zero("change").alias("change"),
             F.max("active_projects").alias("active_projects"),
         )
     )
@@ -133,3 +134,27 @@ def concurrency(sessions: DataFrame) -> DataFrame:
         )
         .where(F.col("active_projects").isNotNull())
     )
+
+
+def write_delays(sessions: DataFrame, allowance: timedelta = timedelta(minutes=20)) -> DataFrame:
+    """Per day on which sessions ended: how long after that they were first written, and how often.
+
+    The watermark delay is the least that the stream can manage; rows that took longer than
+    ``allowance`` are ``overdue``, and point to a stalled stream or a later backfill.
+    """
+    delay = F.col("delay_ms")
+    return (
+        sessions.groupBy(*SESSION_COLUMNS)
+        .agg(
+            F.count("*").alias("writes"),
+            F.min(times.millis_between("session_end", "loaded_at")).alias("delay_ms"),
+        )
+        .groupBy(times.utc_day("session_end").alias("end_day"))
+        .agg(
+            F.count("*").alias("sessions"),
+            F.sum(F.col("writes") - 1).alias("retried_writes"),
+            F.count_if(delay > allowance // times.MILLISECOND).alias("overdue"),
+            F.avg(delay).alias("mean_delay_ms"),
+            F.max(delay).alias("max_delay_ms"),
+        )
+    )

@@ -1,16 +1,19 @@
-"""Audits of a topic: how its partitions are filled, and how far out of order it arrives."""
+"""Audits of a topic: how it is partitioned and keyed, and how steadily and orderly it arrives."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import times
-from footfall.operators import running
+from footfall.functions.columns import sum_or_zero
+from footfall.functions.json_values import Json
+from footfall.operators import running, series
 from footfall.operators.joins import lookup
-from footfall.operators.messages import PARTITION, key_text
+from footfall.operators.messages import PARTITION, has_payload, key_for, key_text, unwrap
 from footfall.runtime import materialize
 
 
@@ -59,10 +62,62 @@ def lateness_profile(events: DataFrame, delay_minutes: Sequence[int]) -> DataFra
     def under(delay: int) -> Column:
         return F.struct(
             F.lit(delay).alias("delay_minutes"),
-            F.zeroifnull(F.sum("events")).alias("events"),
-            F.zeroifnull(F.sum(f"events_{delay}")).alias("late_events"),
-            F.zeroifnull(F.sum(f"views_{delay}")).alias("late_views"),
+            sum_or_zero("events").alias("events"),
+            sum_or_zero(f"events_{delay}").alias("late_events"),
+            sum_or_zero(f"views_{delay}").alias("late_views"),
             F.count_if(F.col(f"events_{delay}") > 0).alias("late_projects"),
         )
 
     return per_project.agg(F.array(*map(under, late)).alias("delays")).select(F.inline("delays"))
+
+
+def key_audit(messages: DataFrame) -> DataFrame:
+    """Per partition and day: whether payloads carry the key that the publisher should give them.
+
+    A wrong or missing key sends a page's messages to several partitions, which loses their order.
+    """
+    key, due = F.col("key"), F.col("due")
+    payload = Json.parsed("payload")
+    stageable = unwrap(messages).where(has_payload())
+    keyed = stageable.select(
+        *PARTITION,
+        times.utc_day("arrived_at").alias("arrival_day"),
+        "msg_offset",
+        key_text().alias("key"),
+        key_for(payload["page"].text(), payload["title"].text()).alias("due"),
+    )
+    return keyed.groupBy(*PARTITION, "arrival_day").agg(
+        F.count("*").alias("payloads"),
+        F.count_if(key.eqNullSafe(due)).alias("right_keys"),
+        F.count_if(key.isNull() & due.isNotNull()).alias("missing_keys"),
+        F.count_if(key.isNotNull() & ~key.eqNullSafe(due)).alias("wrong_keys"),
+        F.min(F.when(~key.eqNullSafe(due), F.col("msg_offset"))).alias("first_bad_offset"),
+    )
+
+
+def outages(
+    messages: DataFrame, period: timedelta = timedelta(minutes=15), quiet_share: float = 0.2
+) -> DataFrame:
+    """The runs of periods in which a topic got less than ``quiet_share`` of its median traffic.
+
+    Stragglers keep arriving during an outage, so waiting for complete silence would miss it. The
+    first and last period are only partly covered, and are not judged.
+    """
+    counts = messages.groupBy("topic", times.floor_to("arrived_at", period).alias("start")).count()
+    topic, start = Window.partitionBy("topic"), F.col("start")
+    covered = (start > F.min(start).over(topic)) & (start < F.max(start).over(topic))
+    return (
+        series.fill_gaps(counts, ["topic"], "start", period)
+        .withColumn("usual", F.median("count").over(topic))
+        .withColumn("quiet", covered & (F.col("count") < F.col("usual") * quiet_share))
+        .withColumn("run", F.count_if(~F.col("quiet")).over(topic.orderBy(start)))
+        .where("quiet")
+        .groupBy("topic", "run")
+        .agg(
+            F.min(start).alias("outage_start"),
+            times.shift(F.max(start), period).alias("outage_end"),
+            F.sum("count").alias("messages"),
+            F.sum("usual").alias("usual_messages"),
+        )
+        .drop("run")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import times
-from footfall.functions.json_values import evaluated_once
+from footfall.functions.columns import evaluated_once, sum_or_zero
 from footfall.operators import navigation
 from footfall.operators.joins import stack
 from footfall.operators.ranking import top_k
@@ -20,7 +20,7 @@ def _with_hour(records: DataFrame) -> DataFrame:
 
 
 def _sum(name: str, alias: str) -> Column:
-    return F.zeroifnull(F.sum(name)).alias(alias)
+    return sum_or_zero(name).alias(alias)
 
 
 def rollup(records: DataFrame) -> DataFrame:

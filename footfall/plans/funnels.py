@@ -77,3 +77,23 @@ FROM (SELECT a.prev AS first_page, a.curr AS second_page, b.curr AS third_page,
       FROM links a JOIN links b ON a.curr = b.prev AND a.prev <> b.curr
       ORDER BY completions DESC, first_page, second_page, third_page LIMIT 100)
 """
+
+
+def funnel_unknown_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved steps that no dump knows, each with the title that was probably meant."""
+    return funnels.unknown_steps(*_inputs(spark, data_dir))
+
+
+FUNNEL_UNKNOWN_STEPS_SQL = """
+WITH known AS (
+    SELECT name, sum(n) AS traffic FROM (SELECT unnest([prev, curr]) AS name, n FROM nav_edges)
+    GROUP BY name),
+unknown AS (
+    SELECT step, count(DISTINCT funnel_id) AS funnels, min(funnel_id) AS first_funnel_id
+    FROM (SELECT funnel_id, unnest(steps) AS step FROM funnel_defs) ANTI JOIN known ON name = step
+    WHERE step IS NOT NULL GROUP BY step)
+SELECT unknown.*, first(name ORDER BY traffic DESC, name) AS suggestion
+FROM unknown LEFT JOIN known
+  ON lower(replace(trim(step, ' '), ' ', '_')) = lower(replace(trim(name, ' '), ' ', '_'))
+GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.json_values import FIELD_NAMES
 from footfall.jobs.logs import quarantine_rejects
 from footfall.operators import logs, profiles, sketches, traffic
-from footfall.plans.sql_terms import ENTRY_MARKERS, LOG_LINES, MARKERS
+from footfall.plans.sql_terms import ENTRY_MARKERS, FILE_HOUR, LOG_LINES, MARKERS
 from footfall.runtime import save
 from footfall.sources.datasets import read_for_parsing, read_table
 
@@ -116,6 +116,30 @@ FROM typed GROUP BY source_file, field_name
 """
 
 
+def log_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log feed's hours, with those marked that are missing, unusable or unusually thin."""
+    return profiles.feed_coverage(_parsed(spark, data_dir))
+
+
+LOG_FEED_COVERAGE_SQL = f"""
+WITH {LOG_LINES},
+delivered AS (
+    SELECT regexp_replace(source_file, '/?[^/]*$', '') AS feed, {FILE_HOUR} AS hour_start,
+           source_file, is_record
+    FROM pageview_lines LEFT JOIN log_lines USING (source_file, line_pos)),
+hours AS (
+    SELECT feed,
+           unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+    FROM delivered GROUP BY feed)
+SELECT *, CASE WHEN files = 0 THEN 'missing' WHEN records = 0 THEN 'unusable'
+               WHEN records < median(nullif(records, 0)) OVER (PARTITION BY feed) / 4 THEN 'thin'
+               ELSE 'ok' END AS status
+FROM (SELECT feed, hour_start, count(DISTINCT source_file) AS files,
+             count(*) FILTER (is_record) AS records, count(*) FILTER (NOT is_record) AS rejects
+      FROM hours LEFT JOIN delivered USING (feed, hour_start) GROUP BY ALL)
+"""
+
+
 def pageview_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the traffic table to ``output``: by project and hour, day or all time, and in total."""
     return save(traffic.rollup(_records(spark, data_dir)), output)

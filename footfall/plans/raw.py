@@ -4,8 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import raw
-from footfall.plans.sql_terms import MESSAGES, RAW_ROWS, TOPIC_ROWS, lenient_member, value_kind
+from footfall.operators import logs, raw
+from footfall.plans.sql_terms import (
+    LOG_LINES,
+    MESSAGES,
+    RAW_ROWS,
+    TOPIC_ROWS,
+    integer_member,
+    lenient_member,
+    value_kind,
+)
 from footfall.runtime import save
 from footfall.sources.datasets import read_for_parsing, read_table
 
@@ -99,3 +107,27 @@ SELECT topic, msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS
        count(*) AS messages, if(ahead > 0, 'lost', 'pending') AS kind
 FROM marked WHERE staged IS NULL GROUP BY topic, msg_partition, ahead
 """
+
+
+def raw_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each log file, whether the raw table holds exactly its records, and what to do if not."""
+    records = logs.records(logs.number_lines(read_table(spark, data_dir, "pageview_lines")))
+    return raw.reconcile_logs(records, read_for_parsing(spark, data_dir, "pageviews_raw"))
+
+
+RAW_LOG_RECONCILIATION_SQL = f"""
+WITH {LOG_LINES}, {RAW_ROWS},
+compared AS (
+    SELECT source_file, line_number, bool_and(
+               (project, page, views, bytes) IS NOT DISTINCT FROM (
+                   r.doc ->> '$.project', r.doc ->> '$.page', {integer_member("r.doc", "views")},
+                   {integer_member("r.doc", "bytes")})) FILTER (raw IS NOT NULL) AS same
+    FROM log_records LEFT JOIN raw_rows r USING (source_file, line_number) GROUP BY ALL),
+staged AS (SELECT source_file, count(*) AS size FROM pageviews_raw GROUP BY ALL)
+SELECT source_file, count(*) AS records, count(*) FILTER (same) AS matching,
+       count(*) FILTER (NOT same) AS differing, count(*) - count(same) AS unstaged,
+       coalesce(size, 0) - count(same) AS surplus_rows,
+       CASE WHEN size IS NULL THEN 'stage' WHEN size = matching AND size = records THEN 'none'
+            ELSE 'restage' END AS advice
+FROM compared LEFT JOIN staged USING (source_file) GROUP BY source_file, size
+"""

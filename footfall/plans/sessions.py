@@ -212,6 +212,23 @@ FROM active JOIN levels ON date_trunc('hour', instant) = hour_start GROUP BY ALL
 """
 
 
+def session_write_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long finished sessions took to reach the table, and how many were rewritten."""
+    return session_reports.write_delays(read_table(spark, data_dir, "session_metrics"))
+
+
+SESSION_WRITE_DELAYS_SQL = """
+SELECT session_end::DATE AS end_day, count(*) AS sessions,
+       sum(writes - 1)::BIGINT AS retried_writes,
+       count(*) FILTER (delay_ms > 20 * 60000) AS overdue, avg(delay_ms) AS mean_delay_ms,
+       max(delay_ms) AS max_delay_ms
+FROM (SELECT * EXCLUDE (loaded_at), count(*) AS writes,
+             min(epoch_ms(loaded_at) - epoch_ms(session_end)) AS delay_ms
+      FROM session_metrics GROUP BY ALL)
+GROUP BY end_day
+"""
+
+
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's estimated median and tail of session length, events and views."""
     return sketches.session_quantiles(read_table(spark, data_dir, "session_metrics"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 ENTRY_MARKERS = "('other-search', 'other-empty', 'other-external', 'other-internal')"
 MARKERS = "('other-search', 'other-empty', 'other-external', 'other-internal', 'other-other')"
 WHITE_SPACE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
+FILE_HOUR = """try_strptime(regexp_extract(source_file, '([0-9]{8}-[0-9]{2})0000[.]gz$', 1),
+    '%Y%m%d-%H') AT TIME ZONE 'UTC' """
 
 
 def strict_json(text: str) -> str:
@@ -91,8 +93,7 @@ judged_lines AS (
 log_lines AS (
     SELECT source_file, line_pos, line_number, line, doc, outcome, len(t) AS tokens,
            outcome IN ('json', 'positional') AS is_record,
-           try_strptime(regexp_extract(source_file, '([0-9]{{8}}-[0-9]{{2}})0000[.]gz$', 1),
-                        '%Y%m%d-%H') AT TIME ZONE 'UTC' AS file_hour,
+           {FILE_HOUR} AS file_hour,
            if(plain, if(t[1] LIKE '"%', nullif(trim(t[1], '"'), ''), t[1]),
               doc ->> '$.project') AS project,
            if(plain, array_to_string(t[2:-3], ' '), doc ->> '$.page') AS page,

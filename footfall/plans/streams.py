@@ -27,7 +27,8 @@ def _catch_up(
 ) -> DataFrame:
     table_name = f"{scratch_schema(spark)}.output"
     run = Run(checkpoint=scratch_folder(spark, "checkpoint"))
-    job(spark, retained_topic(data_dir), table_name=table_name, run=run, **inputs).awaitTermination()
+    query = job(spark, retained_topic(data_dir), table_name=table_name, run=run, **inputs)
+    query.awaitTermination()
     return read_current(spark, table_name).drop("load_id")
 
 

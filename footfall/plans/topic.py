@@ -53,8 +53,7 @@ FROM messages ANTI JOIN typed_events USING (topic, msg_partition, msg_offset)
 def topic_export_jsonl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the topic to ``output`` as JSON Lines, and read the export back."""
     output = output or scratch_folder(spark, "export")
-    export_topic(spark, retained_topic(data_dir), output)
-    return read_export(spark, output)
+    return read_export(spark, export_topic(spark, retained_topic(data_dir), output).path)
 
 
 TOPIC_EXPORT_JSONL_SQL = f"""
@@ -83,6 +82,50 @@ GROUP BY topic, msg_partition
 """
 
 
+def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition and day, how many payloads are not keyed by their own page or title."""
+    return topic_health.key_audit(read_for_parsing(spark, data_dir, "topic_messages"))
+
+
+TOPIC_KEY_AUDIT_SQL = f"""
+WITH {MESSAGES}
+SELECT topic, msg_partition, arrived_at::DATE AS arrival_day, count(*) AS payloads,
+       count(*) FILTER (NOT bad) AS right_keys,
+       count(*) FILTER (bad AND key_text IS NULL) AS missing_keys,
+       count(key_text) FILTER (bad) AS wrong_keys, min(msg_offset) FILTER (bad) AS first_bad_offset
+FROM (SELECT *, key_text IS DISTINCT FROM coalesce(nullif(payload ->> '$.page', ''),
+                                                   nullif(payload ->> '$.title', '')) AS bad
+      FROM messages WHERE payload IS NOT NULL)
+GROUP BY ALL
+"""
+
+
+def topic_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when the topic received less than a fifth of its usual traffic."""
+    return topic_health.outages(read_table(spark, data_dir, "topic_messages"))
+
+
+TOPIC_OUTAGES_SQL = """
+WITH arrivals AS (
+    SELECT topic, time_bucket(INTERVAL 15 MINUTE, arrived_at) AS began, msg_offset
+    FROM topic_messages),
+periods AS (
+    SELECT topic, [min(began), max(began)] AS edges,
+           unnest(generate_series(min(began), max(began), INTERVAL 15 MINUTE)) AS began
+    FROM arrivals GROUP BY topic),
+quiet AS (
+    SELECT topic, began, count(msg_offset) AS arrived,
+           median(count(msg_offset)) OVER (PARTITION BY topic) AS usual
+    FROM periods LEFT JOIN arrivals USING (topic, began) GROUP BY topic, began, edges
+    QUALIFY arrived < usual * 0.2 AND NOT list_contains(edges, began))
+SELECT topic, min(began) AS outage_start, max(began) + INTERVAL 15 MINUTE AS outage_end,
+       sum(arrived)::BIGINT AS messages, sum(usual) AS usual_messages
+FROM (SELECT *, epoch(began) / 900 - rank() OVER (PARTITION BY topic ORDER BY began) AS run
+      FROM quiet)
+GROUP BY topic, run
+"""
+
+
 def topic_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much traffic each of several watermark delays would leave behind."""
     events = messages.events(read_for_parsing(spark, data_dir, "topic_messages"), "arrived_at")

@@ -29,6 +29,8 @@ _STORED_BYTES_PER_MESSAGE = 32
 class Topic(Protocol):
     """A partitioned log of keyed messages."""
 
+    name: str
+
     def read(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         """The messages from ``start`` to the present end."""
 

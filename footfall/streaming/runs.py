@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
-from footfall.runtime import settings
+from footfall.runtime import is_single_machine, settings
 from footfall.sources import files
 from footfall.sources.topics import Start, Topic
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -107,8 +115,15 @@ def launch(
     handle: Callable[[Batch], None],
     options: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
-    """Start a stream in append mode under extra session ``options``, handing over each batch."""
+    """Start a stream in append mode under extra session ``options``, handing over each batch.
+
+    On a cluster, state is kept in RocksDB unless the session has chosen a store, because Spark's
+    default holds all of it in the executors' memory.
+    """
     spark = stream.sparkSession
+    options = dict(options or {})
+    if not is_single_machine(spark) and not spark.conf.get(f"{_STATE_STORE}.providerClass", None):
+        options |= _STATE_ON_DISK
     adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
 
     def handle_as_batch_job(rows: DataFrame, number: int) -> None:
@@ -121,7 +136,7 @@ def launch(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=times.duration(run.interval))
-    with settings(spark, options or {}):
+    with settings(spark, options):
         return writer.foreachBatch(handle_as_batch_job).start()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
-from footfall.functions.json_values import evaluated_once
+from footfall.functions.columns import evaluated_once
 from footfall.operators import messages
 from footfall.operators.sessions import GAP, SESSION_COLUMNS, WATERMARK_DELAY
 from footfall.sources.tables import SessionTable, StreamTable

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import SparkSession, Window
+from pyspark.sql import Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,8 +62,10 @@ def alert_on_silence(
                 "load_id": F.when(ongoing, ONGOING).otherwise(batch.load_id),
             }
         )
-        table.drop_partition(batch.spark, {"load_id": ONGOING})
-        table.replace_partitions(alerts)
+        written = Observation()
+        table.replace_partitions(alerts.observe(written, F.count_if(ongoing).alias("ongoing")))
+        if not written.get["ongoing"]:
+            table.drop_partition(batch.spark, {"load_id": ONGOING})
 
     activity = sessions.event_spans(messages.events(run.messages(spark, topic)), patience)
     return launch(activity.select("project", "session_start", "session_end"), run, update_alerts)

@@ -18,7 +18,7 @@ from footfall.streaming.runs import Batch, Run, launch
 
 
 def watch_log_folder(spark: SparkSession, folder: str, table_name: str, run: Run) -> StreamingQuery:
-    """Keep each project's totals over the log files that arrive in a folder. No file is too late."""
+    """Keep each project's totals over the log files that arrive in a folder, however late."""
     table = Table(
         table_name,
         "project string, files bigint, records bigint, total_views bigint, total_bytes bigint, "

@@ -52,7 +52,7 @@ def upsert_sessions(
 
 
 def last_written(spark: SparkSession, table_name: str, checkpoint: str) -> DataFrame:
-    """The sessions that the latest batch wrote, with their new events and the rows they replaced."""
+    """The sessions that the latest batch wrote, with their new events and replaced rows."""
     change = _read_journal(spark, SessionTable(table_name), checkpoint)
     inserted = change.where(F.col("action") == "insert")
     return inserted.select(*SESSION_COLUMNS, "new_events", "replaced_rows")

@@ -22,8 +22,8 @@ MIDNIGHT = datetime(2024, 1, 31, tzinfo=UTC)
 
 TITLES = [
     *["Home", "home", "Cart", "Pay", "Done", "NaN", "null", "-", "1987", "other-thing"],
-    *['"Hi"_there', "back\\slash", "two words", "two_words", "café", "café"],
-    *["\U0001f600", "～", ',"value":'],
+    *['"Hi"_there', "back\\slash", "two words", "two_words", "caf\u00e9", "cafe\u0301"],
+    *["\U0001f600", "\uff5e", ',"value":'],
 ]
 PROJECTS = ["en", "en", "en", "EN", "de.m", "", "unknown", "\U0001f600"]
 COUNTS = [0, 1, 2, 7, -3, 2**40, 2**63, 2.5, -2.5, 4.0, "7", "+1.5", "1e3", " 7", "n/a", True, None]
@@ -33,10 +33,10 @@ BROKEN_JSON = [
     *["1,2", "1] x", "null", "42", "-0.5e3", "true", "[1, 2]", '"hello"', "{}", "007", '"a" "b"'],
 ]
 ODD_LOG_LINES = [
-    *["", " \t　", "en Short 5", "en Bad x 7", "en Bad 1_000 7", "en Bad ٣ 7"],
+    *["", " \t\u3000", "en Short 5", "en Bad x 7", "en Bad 1_000 7", "en Bad \u0663 7"],
     *["en Big 9223372036854775808 1", '"" Orphan 1 0', '""" Orphan 2 0', 'e"n" Home 1 1'],
     *['"de" New   York City 3 30', "12 Num -3 +020", "\x1cen\x1fHome\x851 2\x0b"],
-    *["en zero​width 1 2", "x" * 150 + " \U0001f600" * 2, ' {"title":"Alt"}\t'],
+    *["en zero\u200bwidth 1 2", "x" * 150 + " \U0001f600" * 2, ' {"title":"Alt"}\t'],
 ]
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -125,7 +125,7 @@ def _log_lines(draw: random.Random) -> list[tuple]:
     files["all-odd.gz"] = BROKEN_JSON + ODD_LOG_LINES
     files["blank.gz"] = ["", " "]
     files["error-page.gz"] = ["<html>", "</html>"]
-    files["marked.gz"] = ["﻿en Home 1 1"]
+    files["marked.gz"] = ["\ufeffen Home 1 1"]
     return _numbered(files, draw)
 
 
@@ -205,7 +205,7 @@ def _raw_rows(draw: random.Random, messages: list[tuple]) -> list[tuple]:
 def _sessions(draw: random.Random) -> list[tuple]:
     rows = [("lone", at(-30_000), at(-29_000), 1, None, None, at(0))]
     for _ in range(900):
-        start = 5 * draw.choice([draw.randint(-300, 12), draw.randint(-290, 0), -draw.randint(0, 3000)])
+        start = 5 * draw.randint(*draw.choice([(-300, 12), (-290, 0), (-3000, 0)]))
         end = start + draw.choice([10, 10, 10, 15, 60, 2, 0, -20])
         events = draw.choice([1, 1, 2, 3, 0]) + 500 * (draw.random() < 0.01)
         sums = draw.choices([None, 0, 5, -1], k=2)

@@ -94,7 +94,8 @@ def test_a_cap_must_be_positive(spark, log_folder, job):
 def test_profile(spark, log_folder):
     rows = rows_of(logs.profile_logs(spark, log_folder))
     assert section(rows, "records") == [(None, 7)]
-    assert [amount for _, amount in section(rows, "completeness")] == [600 / 7, 500 / 7, 100, 600 / 7]
+    completeness = {"project": 600 / 7, "page": 500 / 7, "views": 100, "bytes": 600 / 7}
+    assert section(rows, "completeness") == list(completeness.items())
     assert section(rows, "project") == [(None, 3), ("en", 2), ("de", 1), ("12", 1)]
     assert section(rows, "bytes") == [(None, 200 / 7)]
     pages = [row[1:3] for row in rows if row[0] == "page"]
@@ -104,7 +105,8 @@ def test_profile(spark, log_folder):
 def test_a_record_cap_runs_through_the_files_in_order(spark, tmp_path, log_folder, small_blocks):
     write_gzip(tmp_path / "logs" / "earlier.gz", ["en First 1 1", "junk"])
     read = logs.read_logs(spark, log_folder, record_cap=5).select("source_file", "line_number")
-    assert_rows(read, [("earlier.gz", 1), ("earlier.gz", 2), *(("hour.gz", n) for n in range(1, 7))])
+    second_file = [("hour.gz", number) for number in range(1, 7)]
+    assert_rows(read, [("earlier.gz", 1), ("earlier.gz", 2), *second_file])
     assert section(rows_of(logs.profile_logs(spark, log_folder, 5)), "records") == [(None, 5)]
 
 
@@ -112,9 +114,8 @@ def test_publishing_keys_messages_and_continues_the_offsets(spark, tmp_path, log
     topic = FolderTopic(str(tmp_path / "topic"))
     assert logs.publish_logs(spark, log_folder, topic) == (11, 7, 4)
     sent = {row[1]: row[2:4] for row in rows_of(messages.published_records(topic.read(spark)))}
-    assert [key for key, _ in sent.values()] == [
-        *["Home", "Orphan", "New York City", "Home", "Alt", None, "Num"]
-    ]
+    keys = [key for key, _ in sent.values()]
+    assert keys == ["Home", "Orphan", "New York City", "Home", "Alt", None, "Num"]
     assert json.loads(sent[2][1]) == {"project": None, "page": "Orphan", "views": 1, "bytes": 0}
     assert sent[6][1] == LOG[6]
 

@@ -27,8 +27,10 @@ def settle(values, links, offer):
     while changed:
         changed = False
         for (prev, curr), weight in links.items():
-            if prev in values and (curr not in values or offer(values[prev], weight) < values[curr]):
-                values[curr], changed = offer(values[prev], weight), True
+            if prev in values:
+                offered = offer(values[prev], weight)
+                if curr not in values or offered < values[curr]:
+                    values[curr], changed = offered, True
     return values
 
 
@@ -114,8 +116,8 @@ def test_communities_recover_planted_subjects(spark):
     inside = [(a, b) for pages in subjects for a in pages for b in pages if a < b]
     bridges = [("a0", "b0"), ("b0", "c0"), ("c0", "d0")]
     odd = [("lone", "lone"), (None, "a1"), ("other-search", "b1")]
-    found = defaultdict(list)
-    for page, *community in rows_of(communities.communities(edges_of(spark, inside + bridges + odd))):
+    edges, found = edges_of(spark, inside + bridges + odd), defaultdict(list)
+    for page, *community in rows_of(communities.communities(edges)):
         found[tuple(community)].append(page)
     assert sorted(found.values()) == [*subjects, ["lone"]]
     assert {("a0", 6, 15 / 16), ("d0", 6, 1.0), ("lone", 1, None)} <= set(found)
@@ -136,7 +138,8 @@ def test_readers_mostly_stay_within_communities(spark, sample_dir):
 
 def test_embeddings_place_held_out_links_close_together(spark, sample_dir):
     links, draw = Site(sample_dir).links, random.Random(0)
-    hidden = {pair for pair in sorted({tuple(sorted(link)) for link in links}) if draw.random() < 0.1}
+    pairs = sorted({tuple(sorted(link)) for link in links})
+    hidden = {pair for pair in pairs if draw.random() < 0.1}
     shown = [(*link, w) for link, w in links.items() if tuple(sorted(link)) not in hidden]
     training = spark.createDataFrame(shown, "prev string, curr string, weight bigint")
     vectors = dict(rows_of(embeddings.page_embeddings(training)))

@@ -169,7 +169,7 @@ def assert_heavy_pages(rows, counts):
 
 
 def test_heavy_pages_of_the_logs(spark, data_dir):
-    sql = f"WITH {LOG_LINES} SELECT page, count(*) FROM log_records WHERE page NOTNULL GROUP BY page"
+    sql = f"WITH {LOG_LINES} SELECT page, count(*) FROM log_records WHERE page NOTNULL GROUP BY 1"
     found = rows_of(logs.approx_heavy_pages(spark, data_dir))
     assert_heavy_pages(found, dict(sql_rows(sql, data_dir)))
 

@@ -15,7 +15,7 @@ from footfall.operators import logs
 from tests import brute_force, odd_tables
 from tests.comparison import assert_rows
 
-FRAGMENTS = [*'{}[]",: \t 　\x1c\\-+.e0127', "null", '"page"', '"views"', "en", "\U0001f600"]
+FRAGMENTS = [*'{}[]",: \t \u3000\x1c\\-+.e0127', "null", '"page"', '"views"', "en", "\U0001f600"]
 SCRAMBLED = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 SCALARS = st.none() | st.booleans() | st.integers() | st.text(max_size=5)
 OBJECTS = st.dictionaries(st.sampled_from(FIELD_NAMES), SCALARS).map(json.dumps)
@@ -46,7 +46,7 @@ def test_arbitrary_lines_parse_as_in_plain_python(spark, lines):
 
 
 def test_json_must_be_exactly_one_value(spark):
-    values = [*odd_tables.BROKEN_JSON, "", " ", "1,4]", " [] ", "﻿{}", '"\t"', "[[1],[2]]"]
+    values = [*odd_tables.BROKEN_JSON, "", " ", "1,4]", " [] ", "\ufeff{}", '"\t"', "[[1],[2]]"]
     parsed = parse_strictly(texts(spark, values), F.col("line_text"), "value")
     assert_rows(
         parsed.select("line_text", F.col("value").isNotNull()),

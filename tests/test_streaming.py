@@ -96,7 +96,8 @@ def test_each_message_is_staged_once_and_the_rest_are_counted(spark, odd_dir, fe
     query = staging.stage_topic(spark, feed.topic, table, small_batches)
     query.awaitTermination()
 
-    expected = rows_of(raw.typed_rows(messages.to_raw_rows(messages.unwrap(feed.topic.read(spark)))))
+    in_one_batch = messages.to_raw_rows(messages.unwrap(feed.topic.read(spark)))
+    expected = rows_of(raw.typed_rows(in_one_batch))
     assert_rows(raw.typed_rows(read_current(spark, table)), expected)
     counters = [progress.observedMetrics["staging"] for progress in query.recentProgress]
     assert [counter.staged + counter.skipped for counter in counters] == list(map(len, parts))
@@ -124,6 +125,7 @@ def test_sessions_in_arrival_order_drop_late_events(spark, odd_dir, feed, table,
 
 def test_late_events_are_exactly_those_that_sessions_lose(spark, feed, new_table, tmp_path):
     closed, late = new_table(), new_table()
+    jobs = {closed: sessions.sessionize_topic, late: sessions.capture_late_events}
     for events in [
         [("en", 0), ("en", 10), ("de", 5)],
         [("en", 40)],
@@ -131,7 +133,7 @@ def test_late_events_are_exactly_those_that_sessions_lose(spark, feed, new_table
         [("zz", 120)],
     ]:
         feed.send(*events)
-        for job, name in ((sessions.sessionize_topic, closed), (sessions.capture_late_events, late)):
+        for name, job in jobs.items():
             job(spark, feed.topic, name, Run(str(tmp_path / name))).awaitTermination()
 
     expected = [("de", 5, 15, 1), ("en", 0, 20, 2), ("en", 18, 28, 1), ("en", 40, 50, 1)]
@@ -165,6 +167,16 @@ def test_a_running_stream_writes_nothing_until_a_session_closes(spark, feed, tab
     assert_rows(spans(spark, table), [("en", at(0), at(2), 1)])
 
 
+def test_on_a_cluster_open_sessions_are_kept_on_disk(spark, feed, table, run, monkeypatch):
+    monkeypatch.setattr("footfall.streaming.runs.is_single_machine", lambda _: False)
+    for events in ([("en", 0)], [("en", 10), ("de", 60)]):
+        feed.send(*events)
+        query = sessions.sessionize_topic(spark, feed.topic, table, run)
+        query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert_rows(spans(spark, table), [("en", at(0), at(20), 2)])
+
+
 def test_an_alert_is_raised_first_and_completed_later(spark, feed, table, run):
     def alerts_after(*events):
         feed.send(*events)

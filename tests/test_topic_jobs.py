@@ -35,14 +35,16 @@ def stored(feed):
 
 
 def exported(folder):
-    lines = (line for path in folder.glob("topic=views/part-*") for line in path.open())
+    lines = (line for path in folder.glob("*.jsonl/topic=views/part-*") for line in path.open())
     return sorted(map(json.loads, lines), key=lambda entry: entry["timestamp"])
 
 
 def test_an_export_keeps_nulls_and_replaces_the_earlier_one(spark, stored, tmp_path):
     output = tmp_path / "export"
+    output.mkdir()
+    (output / "notes.txt").touch()
     report = topic.export_topic(spark, stored, str(output))
-    assert report == (4, [("views", 0), ("views", 1), ("views", 2)])
+    assert report[1:] == (4, [("views", 0), ("views", 1), ("views", 2)])
     entries = exported(output)
     assert {tuple(entry) for entry in entries} == {
         ("partition", "offset", "timestamp", "key", "value")
@@ -54,8 +56,9 @@ def test_an_export_keeps_nulls_and_replaces_the_earlier_one(spark, stored, tmp_p
     assert exported(output) == entries[:2]
     assert topic.export_topic(spark, stored, str(output), {"views": {0: 1, 1: 2}}).messages == 1
     assert exported(output) == entries[3:]
-    assert topic.export_topic(spark, stored, str(output), "latest") == (0, [])
+    assert topic.export_topic(spark, stored, str(output), "latest")[1:] == (0, [])
     assert exported(output) == []
+    assert (output / "notes.txt").exists()
 
 
 def test_a_merge_inserts_only_what_is_missing(spark, stored, new_table):
