@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -39,14 +40,17 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+def run_query(spark: SparkSession, name: str, data_dir: str, **options: object) -> DataFrame:
     """Run a named query on a data folder."""
-    return named_queries()[name](spark, data_dir)
+    query = named_queries()[name]
+    for option in options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"The query {name} takes no --{option}")
+    return query(spark, data_dir, **options)
 
 
 # Each command is a function with the names of the arguments that it takes after the session.
 COMMANDS: dict[str, tuple[Callable, str]] = {
-    "query": (run_query, "name data_dir"),
+    "query": (run_query, "name data_dir output now day"),
     "load-dumps": (dumps.load_dumps, "source target"),
     "stage-dumps": (dumps.stage_dumps, "source table_name"),
     "navigation-dashboard": (dumps.navigation_dashboard, "source row_cap steps cache"),
@@ -55,7 +59,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "stage-logs": (logs.stage_logs, "source table_name"),
     "restage-logs": (logs.restage_logs, "source table_name"),
     "watch-logs": (totals.watch_log_folder, "folder table_name run"),
-    "export-topic": (topic.export_topic, "topic output start message_cap"),
+    "export-topic": (topic.export_topic, "topic target start message_cap"),
     "stage-topic": (staging.stage_topic, "topic table_name run"),
     "merge-topic": (raw.merge_topic, "topic table_name message_cap"),
     "sessionize": (sessionize_topic, "topic table_name run gap delay"),
@@ -82,8 +86,7 @@ _REQUIRED = {
     "data_dir": {"help": "a folder of <table>.parquet"},
     "source": {"help": "a text file, a folder of them or a pattern"},
     "folder": {"help": "the folder in which log files arrive"},
-    "target": {"help": "the folder for the Parquet data sets"},
-    "output": {"help": "the folder that holds the exports"},
+    "target": {"help": "the folder to write into"},
     "table_name": {"help": "the table to write, created if missing"},
     "raw_table": {"help": "the raw table's name"},
     "session_table": {"help": "the session table's name"},
@@ -104,7 +107,9 @@ _OPTIONAL = {
     "seed_from": {"metavar": "RAW_TABLE", "help": "backfill from this table before streaming"},
     "hours": {"type": int, "help": "the lookback (24)"},
     "limit": {"type": int, "help": "the most sessions to cover (500)"},
-    "now": {"type": _instant, "help": "the present as an ISO time; by default the clock"},
+    "now": {"type": _instant, "help": "the ISO time that a report takes for the present"},
+    "day": {"type": _instant, "help": "the ISO date to forecast"},
+    "output": {"help": "where a query that writes a table keeps it; by default in scratch"},
     "batch_size": {"type": int, "help": "the most messages per micro-batch"},
     "interval": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
 }

@@ -1,8 +1,10 @@
-"""Batch jobs on a topic: export it, and restart its consumer groups."""
+"""Batch jobs on a topic: export it, and read it on behalf of consumer groups."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import consumers, messages
 from footfall.runtime import WRITE_SETTINGS, materialize, settings
+from footfall.sources import datasets, files
 from footfall.sources.text_files import folder_value
 from footfall.sources.topics import Start, Topic
 
@@ -27,13 +30,13 @@ class Exported(NamedTuple):
 def export_topic(
     spark: SparkSession,
     topic: Topic,
-    output: str,
+    target: str,
     start: Start = "earliest",
     message_cap: int | None = None,
 ) -> Exported:
     """Write a topic as JSON Lines, in place of its earlier export.
 
-    The export is the folder ``<name>.jsonl`` in ``output``; nothing else there is touched. Messages
+    The export is the folder ``<name>.jsonl`` in ``target``; nothing else there is touched. Messages
     that are not JSON are skipped. A cap keeps those that arrived first.
     """
     decoded = messages.decode(topic.read(spark, start))
@@ -45,7 +48,7 @@ def export_topic(
         F.count("value").alias("messages"),
         F.collect_set(F.concat_ws(":", *messages.PARTITION)).alias("partitions"),
     )
-    path = f"{output}/{topic.name}.jsonl"
+    path = f"{target}/{topic.name}.jsonl"
     writer = messages.export_lines(counted).write.option("partitionOverwriteMode", "static")
     with settings(spark, WRITE_SETTINGS):
         writer.mode("overwrite").partitionBy("topic").text(path)
@@ -62,6 +65,27 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return messages.parse_export(lines.toDF("topic", "line"))
 
 
+def read_commits(spark: SparkSession, commit_log: str) -> DataFrame:
+    """The commits in a folder, which is made if it is missing."""
+    files.make_folder(spark, commit_log)
+    return spark.read.schema(datasets.SCHEMAS["group_offsets"]).parquet(commit_log)
+
+
+@contextmanager
+def consume(
+    spark: SparkSession, topic: Topic, group: str, commit_log: str, reset_policy: str = "latest"
+) -> Iterator[DataFrame]:
+    """Give a block the messages that a group has not read, and commit them if the block succeeds.
+
+    ``reset_policy`` says where to begin in a partition for which the group has no stored offset.
+    """
+    retained = topic.read(spark)
+    commits = read_commits(spark, commit_log)
+    ranges = materialize(consumers.unread_ranges(commits, retained, group, reset_policy))
+    yield consumers.within(retained, ranges)
+    ranges.drop("start").write.mode("append").parquet(commit_log)
+
+
 def resume_groups(commits: DataFrame, topic_messages: DataFrame, commit_log: str) -> DataFrame:
     """Restart every group, append the positions reached to a commit log, and say what was read."""
     resumed = materialize(consumers.resume(commits, topic_messages))

@@ -36,6 +36,35 @@ def end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("end_offset"))
 
 
+def unread_ranges(commits: DataFrame, messages: DataFrame, group: str, policy: str) -> DataFrame:
+    """The offsets from ``start`` up to ``next_offset`` that one group has yet to read."""
+    if policy not in RESET_POLICIES:
+        raise ValueError(f"A reset policy is one of {RESET_POLICIES}, not {policy!r}")
+    stored = stored_offsets(commits.where(F.col("group_name") == group))
+    fallback = F.col("end_offset") if policy == "latest" else F.lit(0)
+    return (
+        end_offsets(messages)
+        .join(stored, list(PARTITION), "left")
+        .select(
+            F.lit(group).alias("group_name"),
+            *PARTITION,
+            F.coalesce("stored_offset", fallback).alias("start"),
+            F.greatest("stored_offset", "end_offset").alias("next_offset"),
+            _after_last_commit().alias("committed_at"),
+        )
+    )
+
+
+def within(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages that lie in the ranges of :func:`unread_ranges`."""
+    wanted = F.col("msg_offset").between(F.col("start"), F.col("next_offset") - 1)
+    return messages.join(ranges, list(PARTITION)).where(wanted).select(*messages.columns)
+
+
+def _after_last_commit() -> Column:
+    return F.greatest(F.current_timestamp(), times.shift("committed_at", times.MILLISECOND))
+
+
 def group_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How many offsets each group is behind now, and how many it was at its worst commit."""
     moments = materialize(
@@ -159,9 +188,8 @@ def caught_up_commits(commits: DataFrame, resumed: DataFrame) -> DataFrame:
     Both policies leave a group at the end of the partition, which is where ``earliest`` got to.
     """
     reached = F.coalesce(F.col("last_offset") + 1, "stored_offset")
-    newer = F.greatest(F.current_timestamp(), times.shift("committed_at", times.MILLISECOND))
     return (
         resumed.where(F.col("reset_policy") == "earliest")
         .join(stored_offsets(commits).drop("stored_offset"), list(_READER), "left")
-        .select(*_READER, reached.alias("next_offset"), newer.alias("committed_at"))
+        .select(*_READER, reached.alias("next_offset"), _after_last_commit().alias("committed_at"))
     )

@@ -29,7 +29,7 @@ def _catch_up(
     run = Run(checkpoint=scratch_folder(spark, "checkpoint"))
     query = job(spark, retained_topic(data_dir), table_name=table_name, run=run, **inputs)
     query.awaitTermination()
-    return read_current(spark, table_name).drop("load_id")
+    return read_current(spark, table_name).drop("load_id", "day")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

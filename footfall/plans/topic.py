@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs.topic import export_topic, read_export, resume_groups
+from footfall.jobs.topic import export_topic, read_commits, read_export, resume_groups
 from footfall.operators import consumers, messages, sketches, topic_health
 from footfall.plans.sql_terms import MESSAGES, integer_member, value_kind
 from footfall.runtime import save, scratch_folder
-from footfall.sources import files
-from footfall.sources.datasets import SCHEMAS, read_for_parsing, read_table, table_path
+from footfall.sources.datasets import read_for_parsing, read_table, table_path
 from footfall.sources.topics import FolderTopic
 
 DELAY_MINUTES = (1, 5, 15, 60, 360, 1440)
@@ -180,9 +179,7 @@ def topic_resume_from_offsets(
     The positions reached are committed to ``output``, and count in later runs with that folder.
     """
     output = output or scratch_folder(spark, "commits")
-    files.make_folder(spark, output)
-    since = spark.read.schema(SCHEMAS["group_offsets"]).parquet(output)
-    commits = read_table(spark, data_dir, "group_offsets").unionByName(since)
+    commits = read_table(spark, data_dir, "group_offsets").unionByName(read_commits(spark, output))
     return resume_groups(commits, read_for_parsing(spark, data_dir, "topic_messages"), output)
 
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -33,6 +34,8 @@ WRITE_SETTINGS = {
 # Row groups are the unit of splitting; small ones let many tasks share what one task wrote.
 _ROW_GROUP_BYTES = 16 * 1024 * 1024
 
+_short_lived: ContextVar[list[files.TemporaryFolder]] = ContextVar("short_lived")
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on any of them."""
@@ -42,7 +45,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the earlier ones back."""
+    """Apply session settings for the length of a block, then put the earlier ones back.
+
+    They hold for the whole session, so jobs that run side by side in threads each need their own,
+    from ``spark.newSession()``.
+    """
     earlier = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
@@ -80,10 +87,24 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder in the shared folder. It is removed when the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/footfall-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    folder = files.TemporaryFolder(spark, path)
+    _short_lived.get([]).append(folder)
     return path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within a block as it ends, as an endless stream must."""
+    folders: list[files.TemporaryFolder] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def save(rows: DataFrame, path: str | None) -> DataFrame:
     """Write rows to a new Parquet folder, or to scratch, and return them as read from there."""
     path = path or f"{scratch_folder(rows.sparkSession, 'step')}/rows"

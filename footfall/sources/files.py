@@ -62,13 +62,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A newly made folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

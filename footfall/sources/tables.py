@@ -10,7 +10,7 @@ from __future__ import annotations
 import atexit
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 
 from pyspark import SparkContext
@@ -23,8 +23,6 @@ from footfall.runtime import WRITE_SETTINGS, scratch_folder, settings
 DIRECT_LOAD = "direct"
 """The ``load_id`` of rows that no stream wrote."""
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
 
 def read_current(spark: SparkSession, name: str) -> DataFrame:
     """Read a table by name, including what streams and other sessions have written since."""
@@ -42,7 +40,7 @@ class Table:
 
     def defaults(self) -> dict[str, Column]:
         """Values for the columns that written rows may leave out."""
-        return {}
+        return {"load_id": F.lit(DIRECT_LOAD)}
 
     def create(self, spark: SparkSession) -> None:
         """Create the table and its schema where they are missing."""
@@ -61,15 +59,31 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._insert(rows)
+        with settings(rows.sparkSession, WRITE_SETTINGS):
+            self._conformed(rows).write.insertInto(self.name)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._insert(rows, overwrite="static")
+        with _overwriting(rows.sparkSession, "static"):
+            self._conformed(rows).write.insertInto(self.name, overwrite=True)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into. No rows means no change."""
-        self._insert(rows, overwrite="dynamic")
+        with _overwriting(rows.sparkSession, "dynamic"):
+            self._conformed(rows).write.insertInto(self.name, overwrite=True)
+
+    def replace_load(self, rows: DataFrame, load_id: str) -> None:
+        """Make the rows all that the table holds under a ``load_id``. No rows means no files.
+
+        The catalog is asked for that load's partitions only, however many the table has.
+        """
+        spec = ", ".join("load_id = ?" if name == "load_id" else name for name in self.partition_by)
+        with _overwriting(rows.sparkSession, "static"):
+            rows.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE IDENTIFIER(?) PARTITION ({spec}) SELECT * FROM {{rows}}",
+                [self.name, load_id],
+                rows=self._conformed(rows).drop("load_id"),
+            )
 
     def drop_partition(self, spark: SparkSession, values: Mapping[str, object]) -> None:
         """Take one partition out of the table, if it has it."""
@@ -83,19 +97,24 @@ class Table:
         """Empty the table."""
         spark.sql("TRUNCATE TABLE IDENTIFIER(?)", [self.name])
 
-    def _insert(self, rows: DataFrame, overwrite: str | None = None) -> None:
-        spark = rows.sparkSession
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         missing = {name: fill for name, fill in self.defaults().items() if name not in rows.columns}
-        conformed = rows.withColumns(missing).select(*spark.table(self.name).columns)
-        with settings(spark, {**WRITE_SETTINGS, _OVERWRITE_MODE: overwrite or "static"}):
-            conformed.write.insertInto(self.name, overwrite=overwrite is not None)
+        return rows.withColumns(missing).select(*rows.sparkSession.table(self.name).columns)
+
+
+def _overwriting(spark: SparkSession, mode: str) -> AbstractContextManager[None]:
+    return settings(spark, {**WRITE_SETTINGS, "spark.sql.sources.partitionOverwriteMode": mode})
 
 
 class StreamTable(Table):
-    """A table that a stream appends to, one partition per micro-batch."""
+    """A table that a stream appends to, laid out by the ``day`` of one of its timestamps."""
 
-    def __init__(self, name: str, columns: str) -> None:
-        super().__init__(name, f"{columns}, load_id string", ["load_id"])
+    def __init__(self, name: str, columns: str, dated_by: str) -> None:
+        super().__init__(name, f"{columns}, load_id string, day date", ["load_id", "day"])
+        self.dated_by = dated_by
+
+    def defaults(self) -> dict[str, Column]:
+        return {**super().defaults(), "day": times.utc_day(self.dated_by)}
 
 
 class RawTable(Table):
@@ -105,15 +124,15 @@ class RawTable(Table):
         super().__init__(
             name,
             "raw variant, source_partition bigint, line_number bigint, ingested_at timestamp, "
-            "source_file string, load_id string",
-            ["source_file", "load_id"],
+            "load_id string, source_file string",
+            ["load_id", "source_file"],
         )
 
     def defaults(self) -> dict[str, Column]:
         return {
+            **super().defaults(),
             "source_partition": F.lit(None).cast("bigint"),
             "ingested_at": F.current_timestamp(),
-            "load_id": F.lit(DIRECT_LOAD),
         }
 
 
@@ -125,15 +144,15 @@ class SessionTable(Table):
             name,
             "project string, session_start timestamp, session_end timestamp, events bigint, "
             "total_views bigint, total_bytes bigint, loaded_at timestamp, origin string, "
-            "session_day date, load_id string",
-            ["session_day", "load_id"],
+            "load_id string, session_day date",
+            ["load_id", "session_day"],
         )
 
     def defaults(self) -> dict[str, Column]:
         return {
+            **super().defaults(),
             "loaded_at": F.current_timestamp(),
             "session_day": times.utc_day("session_start"),
-            "load_id": F.lit(DIRECT_LOAD),
         }
 
     def read_days_from(self, spark: SparkSession, instant: datetime) -> DataFrame:

@@ -29,7 +29,7 @@ def drop_resends(
     kept; so even a flood of copies leaves one row per period to compare. Batches must follow the
     order of arrival.
     """
-    table = StreamTable(table_name, datasets.MESSAGES)
+    table = StreamTable(table_name, datasets.MESSAGES, dated_by="arrived_at")
     table.create(spark)
 
     def keep_originals(batch: Batch) -> None:
@@ -54,6 +54,6 @@ def drop_resends(
         original = F.col("all_new") & F.coalesce(forgotten, F.lit(True))
         decided = batch.carry_on(periods.withColumn("original", original))
         kept = decided.where("original").select(*_CONTENT, "first.*")
-        table.replace_partitions(batch.stamped(kept))
+        table.replace_load(kept, batch.load_id)
 
     return launch(run.messages(spark, topic).drop("headers"), run, keep_originals)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
-from footfall.runtime import is_single_machine, settings
+from footfall.runtime import is_single_machine, settings, short_lived_scratch
 from footfall.sources import files
 from footfall.sources.topics import Start, Topic
 
@@ -34,7 +34,7 @@ class Run:
     start: Start = "earliest"
     """Where a new checkpoint begins in the topic."""
     batch_size: int | None = None
-    """The most messages per micro-batch; by default a batch takes all that are waiting."""
+    """The most topic messages per micro-batch; by default a batch takes all that are waiting."""
     interval: timedelta | None = None
     """The time between micro-batches. Without one, the run ends once it has caught up."""
 
@@ -80,14 +80,11 @@ class Batch:
         query_id = json.loads(files.read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
         return f"{query_id}-{self.number}"
 
-    def stamped(self, rows: DataFrame) -> DataFrame:
-        """The rows with this batch's ``load_id``."""
-        return rows.withColumn("load_id", F.lit(self.load_id))
-
     def carried_in(self, schema: str) -> DataFrame:
         """What the batch before passed to :meth:`carry_on`; nothing for the first batch."""
         if self.number == 0:
-            return self.spark.range(0).select(F.inline(F.from_json(F.lit("[]"), _rows(schema))))
+            no_rows = F.lit(None).cast(f"array<struct<{schema}>>")
+            return self.spark.range(0).select(F.inline(no_rows))
         return self.spark.read.schema(schema).parquet(self._carried(self.number - 1))
 
     def carry_on(self, rows: DataFrame) -> DataFrame:
@@ -105,10 +102,6 @@ class Batch:
         return f"{self.checkpoint}/carried/{number % 2}"
 
 
-def _rows(schema: str) -> str:
-    return f"array<struct<{schema}>>"
-
-
 def launch(
     stream: DataFrame,
     run: Run,
@@ -128,7 +121,7 @@ def launch(
 
     def handle_as_batch_job(rows: DataFrame, number: int) -> None:
         # Stateful streams switch adaptive execution off; the batch work on their output needs it.
-        with settings(rows.sparkSession, adaptive):
+        with settings(rows.sparkSession, adaptive), short_lived_scratch():
             handle(Batch(rows, number, run.checkpoint))
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", run.checkpoint)

@@ -59,7 +59,7 @@ def sessionize_topic(
     A run that takes a whole backlog as one batch merges events into partial sessions before the
     shuffle, so that a busy project does not land in one task. Spark would then test those partial
     sessions for lateness instead of the events, so late events are dropped beforehand; such a run
-    has a single watermark, known when it starts. Other runs keep their batches small instead.
+    has a single watermark, known when it starts. Other runs should bound their ``batch_size``.
     """
     table = SessionTable(table_name)
     table.create(spark)
@@ -69,7 +69,7 @@ def sessionize_topic(
     return launch(
         closed_sessions(events, gap, delay).withColumn("origin", F.lit("stream")),
         run,
-        lambda batch: table.replace_partitions(batch.stamped(batch.rows)),
+        lambda batch: table.replace_load(batch.rows, batch.load_id),
         {_MERGE_BEFORE_SHUFFLE: run.is_single_batch},
     )
 
@@ -88,6 +88,7 @@ def capture_late_events(
         "topic string, msg_partition bigint, msg_offset bigint, project string, "
         "event_ts timestamp, views bigint, watermark timestamp, behind_ms bigint, "
         "msg_key binary, msg_value binary",
+        dated_by="watermark",
     )
     table.create(spark)
 
@@ -98,7 +99,7 @@ def capture_late_events(
         late = met.where(is_late(F.col("watermark"), gap)).withColumn(
             "behind_ms", times.millis_between("event_ts", "watermark")
         )
-        table.replace_partitions(batch.stamped(late))
+        table.replace_load(late, batch.load_id)
 
     events = messages.events(run.messages(spark, topic), "msg_key", "msg_value")
     return launch(

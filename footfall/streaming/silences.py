@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Observation, SparkSession, Window
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +38,9 @@ def alert_on_silence(
     turns up from before the latest spell revises nothing.
     """
     table = StreamTable(
-        table_name, "project string, silent_since timestamp, resumed_at timestamp, silent_ms bigint"
+        table_name,
+        "project string, silent_since timestamp, resumed_at timestamp, silent_ms bigint",
+        dated_by="silent_since",
     )
     table.create(spark)
     in_order = Window.partitionBy("project").orderBy("session_start")
@@ -56,16 +58,9 @@ def alert_on_silence(
             .withColumn("silent_since", times.shift("session_end", -patience))
         )
         watermark = spells.agg(times.shift(F.max("silent_since"), -delay)).scalar()
-        alerts = spells.where(~ongoing | (F.col("session_end") < watermark)).withColumns(
-            {
-                "silent_ms": times.millis_between("silent_since", "resumed_at"),
-                "load_id": F.when(ongoing, ONGOING).otherwise(batch.load_id),
-            }
-        )
-        written = Observation()
-        table.replace_partitions(alerts.observe(written, F.count_if(ongoing).alias("ongoing")))
-        if not written.get["ongoing"]:
-            table.drop_partition(batch.spark, {"load_id": ONGOING})
+        alerts = spells.withColumn("silent_ms", times.millis_between("silent_since", "resumed_at"))
+        table.replace_load(alerts.where(~ongoing), batch.load_id)
+        table.replace_load(alerts.where(ongoing & (F.col("session_end") < watermark)), ONGOING)
 
     activity = sessions.event_spans(messages.events(run.messages(spark, topic)), patience)
     return launch(activity.select("project", "session_start", "session_end"), run, update_alerts)

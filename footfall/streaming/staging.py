@@ -36,7 +36,7 @@ def stage_topic(spark: SparkSession, topic: Topic, table_name: str, run: Run) ->
     return launch(
         messages.to_raw_rows(unwrapped),
         run,
-        lambda batch: table.replace_partitions(batch.stamped(batch.rows)),
+        lambda batch: table.replace_load(batch.rows, batch.load_id),
     )
 
 
@@ -59,6 +59,7 @@ def watch_staging(
         table_name,
         "topic string, msg_partition bigint, msg_offset bigint, arrived_at timestamp, "
         "latency_ms bigint",
+        dated_by="arrived_at",
     )
     table.create(spark)
     arrivals = (
@@ -86,7 +87,7 @@ def watch_staging(
     return launch(
         stack(arrivals, matches),
         run,
-        lambda batch: table.replace_partitions(batch.stamped(batch.rows)),
+        lambda batch: table.replace_load(batch.rows, batch.load_id),
     )
 
 

@@ -73,9 +73,14 @@ def _plan_change(batch: Batch, table: SessionTable, gap: timedelta, compacted: b
         stored.where(partition.isin([row[0] for row in losing]))
     ).withColumn("action", F.when(F.col("replaced"), "delete").otherwise("keep"))
     inserted = upsert.written.withColumns(
-        {**table.defaults(), "origin": F.lit("upsert"), "action": F.lit("insert")}
+        {
+            **table.defaults(),
+            "load_id": F.lit(batch.load_id),
+            "origin": F.lit("upsert"),
+            "action": F.lit("insert"),
+        }
     )
-    return stack(batch.stamped(inserted), rewritten.drop("replaced"))
+    return stack(inserted, rewritten.drop("replaced"))
 
 
 def _apply(change: DataFrame, table: SessionTable) -> None:

@@ -29,6 +29,7 @@ def hourly_traffic(
         table_name,
         "project string, hour_start timestamp, events bigint, total_views bigint, "
         "total_bytes bigint, pages bigint",
+        dated_by="hour_start",
     )
     table.create(spark)
     per_page = (
@@ -46,7 +47,7 @@ def hourly_traffic(
         hours = batch.rows.groupBy("project", F.col("window.start").alias("hour_start")).agg(
             *(F.sum(name).alias(name) for name in MEASURES), F.count("page").alias("pages")
         )
-        table.replace_partitions(batch.stamped(hours))
+        table.replace_load(hours, batch.load_id)
 
     return launch(per_page, run, store)
 
@@ -68,6 +69,7 @@ def sliding_top_pages(
     table = StreamTable(
         table_name,
         "window_start timestamp, position int, page string, events bigint, total_views bigint",
+        dated_by="window_start",
     )
     table.create(spark)
     per_page = (
@@ -81,6 +83,6 @@ def sliding_top_pages(
     def store(batch: Batch) -> None:
         named = batch.rows.where(F.col("page").isNotNull())
         leaders = top_k(named, k, [F.desc("total_views"), "page"], ["window_start"])
-        table.replace_partitions(batch.stamped(leaders))
+        table.replace_load(leaders, batch.load_id)
 
     return launch(per_page, run, store)

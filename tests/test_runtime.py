@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from footfall import runtime
+from footfall.sources import files
 
 
 def session_without_shared_folder(master):
@@ -25,6 +26,15 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(folder.removeprefix("file:") in path for path in written)
 
 
+def test_a_block_removes_only_the_scratch_that_it_made(spark):
+    lasting = runtime.scratch_folder(spark, "lasting")
+    with runtime.short_lived_scratch():
+        passing = runtime.scratch_folder(spark, "passing")
+        assert files.exists(spark, passing)
+    assert files.exists(spark, lasting)
+    assert not files.exists(spark, passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session_without_shared_folder("yarn"))

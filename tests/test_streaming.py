@@ -41,7 +41,7 @@ def thirds(data_dir, order, name="topic_messages"):
     return [rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3] for part in range(3)]
 
 
-def replay(parts, deliver, start, write="replace_partitions"):
+def replay(parts, deliver, start, write="replace_load"):
     """Run a job after each delivery. The second run dies after its write, and is started again."""
     for number, part in enumerate(parts):
         deliver(part)
@@ -68,7 +68,7 @@ def spans(spark, table):
 )
 def test_batches_and_retries_do_not_matter(spark, odd_dir, feed, table, run, job, order, sql):
     replay(thirds(odd_dir, order), feed.add, lambda: job(spark, feed.topic, table, run))
-    extras = ["load_id", "loaded_at", "origin", "session_day", "msg_key", "msg_value"]
+    extras = ["load_id", "day", "loaded_at", "origin", "session_day", "msg_key", "msg_value"]
     assert_matches_sql(read_current(spark, table).drop(*extras), sql, odd_dir)
 
 
@@ -76,7 +76,7 @@ def test_kept_messages_are_unchanged(spark, odd_dir, feed, table, run):
     sent = sql_rows("SELECT * FROM topic_messages", odd_dir)
     feed.add(sent)
     resends.drop_resends(spark, feed.topic, table, run).awaitTermination()
-    assert set() < set(rows_of(read_current(spark, table).drop("load_id"))) < set(sent)
+    assert set() < set(rows_of(read_current(spark, table).drop("load_id", "day"))) < set(sent)
 
 
 def test_a_dropped_twin_renews_the_memory(spark, feed, table, run):
@@ -91,7 +91,7 @@ def test_each_message_is_staged_once_and_the_rest_are_counted(spark, odd_dir, fe
     for part in parts:
         feed.add(part)
     small_batches = replace(run, batch_size=1)
-    with crash_after(Table, "replace_partitions"):
+    with crash_after(Table, "replace_load"):
         staging.stage_topic(spark, feed.topic, table, small_batches).awaitTermination()
     query = staging.stage_topic(spark, feed.topic, table, small_batches)
     query.awaitTermination()
@@ -181,7 +181,7 @@ def test_an_alert_is_raised_first_and_completed_later(spark, feed, table, run):
     def alerts_after(*events):
         feed.send(*events)
         silences.alert_on_silence(spark, feed.topic, table, run).awaitTermination()
-        return rows_of(read_current(spark, table).drop("load_id"))
+        return rows_of(read_current(spark, table).drop("load_id", "day"))
 
     assert alerts_after(("en", 0), ("de", 75)) == []
     assert alerts_after(("de", 76)) == [("en", at(0), None, None)]
@@ -193,6 +193,7 @@ def test_live_sessions_end_up_as_the_batch_ones(spark, odd_dir, feed, table, run
         thirds(odd_dir, BY_ARRIVAL),
         feed.add,
         lambda: upserts.upsert_sessions(spark, feed.topic, table, run, compacted=True),
+        "replace_partitions",
     )
     sql = f"""WITH {sql_terms.SESSIONS}
               SELECT *, session_end > {sql_terms.FINAL_WATERMARK} AS is_open FROM sessions"""

@@ -78,6 +78,23 @@ def test_a_second_restart_consumes_nothing(spark, odd_dir, tmp_path):
     assert second.where("consumed = 0 AND stored_offset IS NOT NULL").count() == first.count()
 
 
+@pytest.mark.parametrize(("policy", "backlog"), [("earliest", [(0,), (1,)]), ("latest", [])])
+def test_a_group_commits_only_what_it_has_handled(spark, feed, tmp_path, policy, backlog):
+    def consume():
+        return topic.consume(spark, feed.topic, "audit", str(tmp_path / "commits"), policy)
+
+    feed.send(("en", 0), ("en", 1))
+    with consume() as unread:
+        assert_rows(unread.select("msg_offset"), backlog)
+
+    feed.send(("en", 2))
+    with pytest.raises(ZeroDivisionError), consume():
+        raise ZeroDivisionError
+    for expected in ([(2,)], []):
+        with consume() as unread:
+            assert_rows(unread.select("msg_offset"), expected)
+
+
 def test_dead_letters_and_events_are_all_the_messages(spark, odd_dir, tmp_path):
     plans.topic_dead_letters(spark, odd_dir, str(tmp_path / "quarantine"))
     everything = read_table(spark, odd_dir, "topic_messages")
