@@ -75,8 +75,9 @@ def _settled(earlier: Centres, later: Centres) -> bool:
 
 
 def _literal(centres: Centres) -> Column:
-    by_name = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
-    return by_name.cast("map<int, array<double>>")
+    entries = json.dumps([{"key": cluster, "value": mean} for cluster, mean in centres.items()])
+    schema = "array<struct<key: int, value: array<double>>>"
+    return F.map_from_entries(F.from_json(F.lit(entries), schema))
 
 
 def _distance_from(centre: Column) -> Column:

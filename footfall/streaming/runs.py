@@ -16,6 +16,7 @@ from footfall.runtime import is_single_machine, settings, short_lived_scratch
 from footfall.sources import files
 from footfall.sources.topics import Start, Topic
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -108,15 +109,8 @@ def launch(
     handle: Callable[[Batch], None],
     options: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
-    """Start a stream in append mode under extra session ``options``, handing over each batch.
-
-    On a cluster, state is kept in RocksDB unless the session has chosen a store, because Spark's
-    default holds all of it in the executors' memory.
-    """
+    """Start a stream in append mode under extra session ``options``, handing over each batch."""
     spark = stream.sparkSession
-    options = dict(options or {})
-    if not is_single_machine(spark) and not spark.conf.get(f"{_STATE_STORE}.providerClass", None):
-        options |= _STATE_ON_DISK
     adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
 
     def handle_as_batch_job(rows: DataFrame, number: int) -> None:
@@ -129,10 +123,22 @@ def launch(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=times.duration(run.interval))
-    with settings(spark, options):
+    with settings(spark, {**_state_settings(spark), **(options or {})}):
         return writer.foreachBatch(handle_as_batch_job).start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """Fit the state store to where the stream runs.
+
+    On one machine, more state partitions than cores only add checkpoint files. On a cluster, state
+    goes to RocksDB unless the session has chosen a store, as the default one keeps it in memory.
+    """
+    if is_single_machine(spark):
+        partitions = int(spark.conf.get(_PARTITIONS))
+        return {_PARTITIONS: min(partitions, spark.sparkContext.defaultParallelism)}
+    return {} if spark.conf.get(f"{_STATE_STORE}.providerClass", None) else _STATE_ON_DISK
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, the others are stopped."""
     try:
