@@ -6,10 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from footfall.functions.columns import evaluated_once
 
-FIELD_NAMES = ("project", "page", "views", "bytes")
+PAGEVIEW_SCHEMA = StructType(
+    [
+        StructField("project", StringType()),
+        StructField("page", StringType()),
+        StructField("views", LongType()),
+        StructField("bytes", LongType()),
+    ]
+)
+FIELD_NAMES = tuple(PAGEVIEW_SCHEMA.names)
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,14 +75,10 @@ class Json:
         """The number of an object's top-level members, null-valued ones included."""
         return F.array_size(F.map_keys(self.members()))
 
-    def fields(self) -> dict[str, Column]:
-        """The four typed fields of a pageview, by name."""
-        return {
-            "project": self["project"].text(),
-            "page": self["page"].text(),
-            "views": self["views"].integer(),
-            "bytes": self["bytes"].integer(),
-        }
+    def fields(self, schema: StructType = PAGEVIEW_SCHEMA) -> dict[str, Column]:
+        """The members that a schema declares, by name. A mistyped count spoils only itself."""
+        readers = {StringType(): Json.text, LongType(): Json.integer}
+        return {field.name: readers[field.dataType](self[field.name]) for field in schema}
 
 
 def parse_strictly(rows: DataFrame, text: Column, name: str) -> DataFrame:

@@ -68,18 +68,15 @@ def _arcs(
     The pool takes the jumping part of every score, and the damped part of whatever is on its way
     to a dead end, be it over a link or from the pool itself.
     """
-    followed = (
-        links.join(pages.select(F.col("page").alias("prev"), "outbound"), "prev")
-        .join(pages.select(F.col("page").alias("curr"), "out_links"), "curr")
-        .withColumn("share", F.col("weight") / F.col("outbound") * damping)
-    )
-    prev, page, share, to_pool = F.col("prev"), F.col("page"), F.col("share"), F.lit(_POOL)
-    stranded = F.when(F.col("out_links") == 0, share * damping)
-    names = ("src", "dst", "share")
-    over_links = F.stack(F.lit(2), prev, F.col("curr"), share, prev, to_pool, stranded)
-    jumps = F.stack(F.lit(2), to_pool, page, F.lit(even_share), page, to_pool, F.lit(1 - damping))
-    return stack(
-        followed.select(over_links.alias(*names)).where(share.isNotNull()),
-        pages.select(jumps.alias(*names)),
-        pool.select(page, page, F.lit(damping * dead_ends)).toDF(*names),
+    sources = pages.select(F.col("page").alias("prev"), "outbound")
+    sinks = pages.where(F.col("out_links") == 0).select(F.col("page").alias("curr"))
+    stranded = links.join(sinks, "curr").groupBy("prev").agg(F.sum("weight").alias("weight"))
+    followed = F.col("weight") / F.col("outbound") * damping
+    pooled = 1 - damping + F.zeroifnull(followed) * damping
+    parts = (
+        links.join(sources, "prev").select("prev", "curr", followed),
+        sources.join(stranded, "prev", "left").select("prev", F.lit(_POOL), pooled),
+        pages.select(F.lit(_POOL), "page", F.lit(even_share)),
+        pool.select("page", "page", F.lit(damping * dead_ends)),
     )
+    return stack(*(part.toDF("src", "dst", "share") for part in parts))

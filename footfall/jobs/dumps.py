@@ -74,7 +74,8 @@ def load_cached(
     unread = [row.path for row in requested.where(~F.col("from_cache")).collect()]
     if unread:
         _store(_validated(text_files.read_lines(spark, source, only=unread)).edges, shelf)
-    return read_stored(spark, shelf).join(requested.drop("path").distinct(), "source_file")
+    origins = requested.select("source_file", "from_cache").distinct()
+    return read_stored(spark, shelf).join(origins, "source_file")
 
 
 def stage_dumps(spark: SparkSession, source: str, table_name: str) -> Load:

@@ -101,10 +101,5 @@ def to_raw_rows(numbered: DataFrame) -> DataFrame:
 
 def from_raw_rows(raw_rows: DataFrame) -> DataFrame:
     """Staged edges as typed columns again, with their lineage."""
-    edge = Json(F.col("raw"))
-    return raw_rows.select(
-        "source_file",
-        "line_number",
-        *(edge[name].text().alias(name) for name in ("prev", "curr", "type")),
-        edge["n"].integer().alias("n"),
-    )
+    typed = raw_rows.withColumns(Json(F.col("raw")).fields(EDGE_SCHEMA))
+    return typed.select("source_file", "line_number", *EDGE_SCHEMA.names)

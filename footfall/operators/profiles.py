@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions import times
 from footfall.functions.columns import evaluated_once, sum_or_zero
-from footfall.functions.json_values import FIELD_NAMES
+from footfall.functions.json_values import FIELD_NAMES, PAGEVIEW_SCHEMA
 from footfall.operators import logs, series
 from footfall.operators.joins import stack
 from footfall.operators.ranking import top_k
 from footfall.runtime import materialize
 
-_FIELD_TYPES = {"project": "STRING", "page": "STRING", "views": "BIGINT", "bytes": "BIGINT"}
+_FIELD_TYPES = {field.name: field.dataType.simpleString().upper() for field in PAGEVIEW_SCHEMA}
 
 
 def _member_type(name: str) -> Column:

@@ -5,6 +5,9 @@ Spans that share an instant certainly belong to one chain. Each span is therefor
 the shuffle. What is left to sort per project is one *piece* per grid step, a number that depends
 on the length of the history and not on how busy the project is.
 
+The grid is one session gap wide, so every session reaches it. Shorter spans are chained correctly
+as well, but are sorted one by one.
+
 Spans are rows with ``session_start`` and ``session_end``, the end not before the start.
 """
 

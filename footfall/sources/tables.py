@@ -8,6 +8,7 @@ replaces its partitions instead of doubling its rows.
 from __future__ import annotations
 
 import atexit
+import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions import times
 from footfall.runtime import WRITE_SETTINGS, scratch_folder, settings
+from footfall.sources.topics import Offsets
 
 DIRECT_LOAD = "direct"
 """The ``load_id`` of rows that no stream wrote."""
 
+_APPLIED_OFFSETS = "footfall.applied_offsets"
+
 
 def read_current(spark: SparkSession, name: str) -> DataFrame:
     """Read a table by name, including what streams and other sessions have written since."""
@@ -155,6 +159,22 @@ class SessionTable(Table):
             "session_day": times.utc_day("session_start"),
         }
 
+    def applied_offsets(self, spark: SparkSession) -> dict[str, Offsets]:
+        """How far each stream that upserts into the table has got in its topic."""
+        properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [self.name])
+        return json.loads(dict(properties.collect()).get(_APPLIED_OFFSETS, "{}"))
+
+    def set_applied_offsets(self, spark: SparkSession, offsets: dict[str, Offsets]) -> None:
+        """Replace what :meth:`applied_offsets` gives."""
+        spark.sql(
+            f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ('{_APPLIED_OFFSETS}' = ?)",
+            [self.name, json.dumps(offsets)],
+        )
+
+    def truncate(self, spark: SparkSession) -> None:
+        super().truncate(spark)
+        self.set_applied_offsets(spark, {})
+
     def read_days_from(self, spark: SparkSession, instant: datetime) -> DataFrame:
         """Skip the partitions of earlier days, if the table or view is laid out by day."""
         rows = self.read(spark)

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.runtime import materialize, settings
+from footfall.operators.running import block_of
+from footfall.runtime import materialize, materialize_and_measure, settings
 from footfall.sources import files
 
 EVEN_TASKS = {"spark.sql.files.openCostInBytes": "128k"}
@@ -24,31 +25,42 @@ Parsing costs far more than opening a file, so tasks should get equal bytes. Spa
 give them equal numbers of small files, and all the largest of those to the same task.
 """
 
+_TOLERATED_BYTES = 4 * 1024 * 1024
+_TOLERATED_LINES = 200_000
+# Spark's increasing ids count a task's rows in their lower 33 bits.
+_SERIALS_PER_TASK = 2**33
+
 
 def read_lines(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
     """The lines of a source, or of ``only`` some of its paths.
 
     ``line_pos`` sorts a file's lines into their order, but is no number and holds within one
-    scan only. :func:`read_numbered_lines` gives lasting numbers.
+    scan only; :func:`read_numbered_lines` gives lasting numbers. If one file outweighs the others,
+    the lines are dealt out, so that its task only has to decompress it.
     """
-    return _scan(spark, source, only).select(
-        "source_file",
-        F.struct("_path", "_split", F.monotonically_increasing_id()).alias("line_pos"),
-        "line_text",
-    )
+    lines = _scan(spark, source, only).withColumn("_serial", F.monotonically_increasing_id())
+    sizes = list_files(spark, source).agg(F.max("length"), F.sum("length")).first()
+    if _is_lopsided(spark, *sizes, tolerated=_TOLERATED_BYTES):
+        lines = lines.repartition("_path", block_of("_serial"))
+    line_pos = F.struct("_path", "_split", "_serial").alias("line_pos")
+    return lines.select("source_file", line_pos, "line_text")
 
 
 def read_numbered_lines(spark: SparkSession, source: str, counts: Column) -> DataFrame:
     """The lines for which ``counts`` holds, with a ``line_number`` from 1 in each file.
 
     A task numbers the lines of a split consecutively, so all that is missing is one correction
-    per split. The lines are decompressed once, into a scratch table, and never shuffled. That
-    table also splits, which lets many tasks share the parsing of one large gzip file.
+    per split. The lines are decompressed once, into a scratch table. They are shuffled only if it
+    turns out that one task got far more than its share.
     """
     split = ["source_file", "_path", "_split"]
     counted = _scan(spark, source).where(counts)
     with settings(spark, EVEN_TASKS):
-        lines = materialize(counted.withColumn("_serial", F.monotonically_increasing_id()))
+        lines, sizes = materialize_and_measure(
+            counted.withColumn("_serial", F.monotonically_increasing_id()),
+            F.max(F.col("_serial") % _SERIALS_PER_TASK),
+            F.count("*"),
+        )
     lines_so_far = F.sum("_lines").over(Window.partitionBy("source_file").orderBy(*split))
     corrections = materialize(
         lines.groupBy(*split)
@@ -56,20 +68,33 @@ def read_numbered_lines(spark: SparkSession, source: str, counts: Column) -> Dat
         .select(*split, (lines_so_far - F.col("_last")).alias("_correction"))
     )
     line_number = (F.col("_serial") + F.col("_correction")).alias("line_number")
-    return lines.join(corrections, split).select("source_file", line_number, "line_text")
+    numbered = lines.join(corrections, split).select("source_file", line_number, "line_text")
+    if _is_lopsided(spark, *sizes, tolerated=_TOLERATED_LINES):
+        return numbered.repartition("source_file", block_of("line_number"))
+    return numbered
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that arrive in a folder. Each file must be moved in whole."""
-    return spark.readStream.text(folder, recursiveFileLookup=True).select(
+    """The lines of the files that arrive in a folder. Each file must be moved in whole.
+
+    A batch is often a single gzip file, so its lines are always dealt out.
+    """
+    lines = spark.readStream.text(folder, recursiveFileLookup=True).select(
         _file_name(spark, folder).alias("source_file"), F.col("value").alias("line_text")
     )
+    return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
-    """The ``source_file`` and ``path`` of each file of a source. No file is opened."""
+    """The ``source_file``, ``path`` and ``length`` of each file of a source. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    return listing.select(_file_name(spark, source).alias("source_file"), "path")
+    return listing.select(_file_name(spark, source).alias("source_file"), "path", "length")
+
+
+def _is_lopsided(spark: SparkSession, largest: int | None, total: int, tolerated: int) -> bool:
+    """Whether the largest piece of work is sizeable, and over twice a core's fair share."""
+    cores = spark.sparkContext.defaultParallelism
+    return largest is not None and largest > max(tolerated, 2 * total / cores)
 
 
 def folder_value(key: str) -> Column:

@@ -126,7 +126,7 @@ class FolderTopic:
         messages = self._scan(spark)
         if start == "latest":
             return messages.limit(0)
-        return datasets.deal_out(_starting_at(messages, start), messages.inputFiles())
+        return datasets.deal_out(starting_at(messages, start), messages.inputFiles())
 
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
@@ -136,13 +136,13 @@ class FolderTopic:
             start = self._end_at_first_start(spark, checkpoint)
         batch_bytes = None if batch_size is None else batch_size * _STORED_BYTES_PER_MESSAGE
         messages = datasets.stream_parquet(spark, self.path, _STORED_MESSAGES, batch_bytes)
-        return datasets.deal_out(_starting_at(messages, start), self._scan(spark).inputFiles())
+        return datasets.deal_out(starting_at(messages, start), self._scan(spark).inputFiles())
 
     def publish(self, messages: DataFrame) -> None:
         """Offsets follow time, file and line. Messages without a key go to any partition."""
         spark = messages.sparkSession
         files.make_folder(spark, self.path)
-        first_free = _offset_in(self.end_offsets(spark))
+        first_free = _offset_in(end_offsets(self._scan(spark)))
         route = F.when(F.col("msg_key").isNull(), F.hash("source_file", "line_number"))
         partition = F.pmod(route.otherwise(F.hash("msg_key")), F.lit(self.partitions))
         routed = materialize(messages.withColumn("msg_partition", partition.cast("bigint")))
@@ -164,24 +164,37 @@ class FolderTopic:
             "headers",
         ).write.mode("append").parquet(self.path)
 
-    def end_offsets(self, spark: SparkSession) -> Offsets:
-        """Where the next message of each partition will be."""
-        ends: dict[str, dict[int, int]] = {}
-        for topic, partition, end in consumers.end_offsets(self._scan(spark)).collect():
-            ends.setdefault(topic, {})[partition] = end
-        return ends
-
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(_STORED_MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
     def _end_at_first_start(self, spark: SparkSession, checkpoint: str) -> Offsets:
         note = f"{checkpoint}/start_offsets.json"
         if not files.exists(spark, note):
-            files.write_text(spark, note, json.dumps(self.end_offsets(spark)))
+            files.write_text(spark, note, json.dumps(end_offsets(self._scan(spark))))
         return json.loads(files.read_text(spark, note))
 
 
-def _starting_at(messages: DataFrame, start: Start) -> DataFrame:
+def end_offsets(messages: DataFrame) -> Offsets:
+    """The offset after the last of the messages in each partition."""
+    ends: dict[str, dict[int, int]] = {}
+    for topic, partition, end in consumers.end_offsets(messages).collect():
+        ends.setdefault(topic, {})[partition] = end
+    return ends
+
+
+def furthest(*several: Offsets) -> Offsets:
+    """The greatest offset that any of the mappings gives each partition."""
+    merged: dict[str, dict[int, int]] = {}
+    for offsets in several:
+        for topic, partitions in offsets.items():
+            known = merged.setdefault(topic, {})
+            for partition, offset in partitions.items():
+                known[int(partition)] = max(offset, known.get(int(partition), 0))
+    return merged
+
+
+def starting_at(messages: DataFrame, start: Start) -> DataFrame:
+    """The messages from given offsets on, or all of them for ``earliest``."""
     if start == "earliest":
         return messages
     if isinstance(start, str):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -16,6 +17,8 @@ from footfall.runtime import is_single_machine, settings, short_lived_scratch
 from footfall.sources import files
 from footfall.sources.topics import Start, Topic
 
+log = logging.getLogger(__name__)
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -75,11 +78,15 @@ class Batch:
         """The stream's own session."""
         return self.rows.sparkSession
 
+    @property
+    def stream_id(self) -> str:
+        """A name that no other checkpoint has, even one that is later made in the same place."""
+        return json.loads(files.read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
+
     @property
     def load_id(self) -> str:
-        """A name that no batch of another checkpoint has, even of one later made in its place."""
-        query_id = json.loads(files.read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
-        return f"{query_id}-{self.number}"
+        """A name that no other batch has."""
+        return f"{self.stream_id}-{self.number}"
 
     def carried_in(self, schema: str) -> DataFrame:
         """What the batch before passed to :meth:`carry_on`; nothing for the first batch."""
@@ -140,10 +147,18 @@ def _state_settings(spark: SparkSession) -> dict[str, object]:
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, the others are stopped."""
+    """Wait until all streams have ended, and log their last batches. A failure stops them all."""
     try:
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
+    for query in queries:
+        for progress in query.recentProgress:
+            counts = {"read": progress.numInputRows}
+            for operator in progress.stateOperators:
+                counts[f"late for {operator.operatorName}"] = operator.numRowsDroppedByWatermark
+            for observed in progress.observedMetrics.values():
+                counts |= observed.asDict()
+            log.info("Batch %d: %s", progress.batchId, counts)

@@ -63,9 +63,10 @@ def sessionize_topic(
     """
     table = SessionTable(table_name)
     table.create(spark)
-    events = messages.events(run.messages(spark, topic))
+    events = messages.events(run.messages(spark, topic)).drop("page", *messages.POSITION)
     if run.is_single_batch:
-        events = events.where(~is_late(run.watermark(spark), gap))
+        late = is_late(run.watermark(spark), gap)
+        events = events.observe("events", F.count_if(late).alias("late")).where(~late)
     return launch(
         closed_sessions(events, gap, delay).withColumn("origin", F.lit("stream")),
         run,

@@ -17,7 +17,7 @@ from footfall.operators import messages, sessions
 from footfall.operators.joins import stack
 from footfall.operators.sessions import GAP, SESSION_COLUMNS
 from footfall.runtime import materialize
-from footfall.sources import files
+from footfall.sources import files, topics
 from footfall.sources.tables import SessionTable
 from footfall.sources.topics import Topic
 from footfall.streaming.runs import Batch, Run, launch
@@ -33,6 +33,9 @@ def upsert_sessions(
 ) -> StreamingQuery:
     """Fold each event into the session table once, extending or joining the sessions it touches.
 
+    The table remembers the offsets that it has taken in, so applying the same messages again
+    changes nothing even under a new checkpoint.
+
     ``compacted`` promises that no two stored rows of a project touch, as holds for a table that
     only this job writes. A batch then reads just the sessions that end after its oldest event.
     """
@@ -40,15 +43,17 @@ def upsert_sessions(
     table.create(spark)
 
     def upsert(batch: Batch) -> None:
-        journal = _journal_path(batch.checkpoint)
-        if not _is_written(batch, journal):
-            change = _plan_change(batch, table, gap, compacted)
-            change.withColumn("batch", F.lit(batch.number)).write.option(
-                "partitionOverwriteMode", "static"
-            ).parquet(journal, mode="overwrite", partitionBy="batch")
+        applied = table.applied_offsets(batch.spark)
+        own = applied.pop(batch.stream_id, {})
+        if not _is_journaled(batch):
+            unseen = topics.starting_at(batch.rows, topics.furthest(*applied.values()))
+            fresh = materialize(sessions.sessionize(messages.events(unseen), gap))
+            _write_journal(batch, _plan_change(fresh, table, batch.load_id, gap, compacted))
         _apply(_read_journal(batch.spark, table, batch.checkpoint), table)
+        applied[batch.stream_id] = topics.furthest(own, topics.end_offsets(batch.rows))
+        table.set_applied_offsets(batch.spark, applied)
 
-    return launch(messages.events(run.messages(spark, topic)).drop("page"), run, upsert)
+    return launch(run.messages(spark, topic).drop("msg_key", "arrived_at", "headers"), run, upsert)
 
 
 def last_written(spark: SparkSession, table_name: str, checkpoint: str) -> DataFrame:
@@ -58,10 +63,11 @@ def last_written(spark: SparkSession, table_name: str, checkpoint: str) -> DataF
     return inserted.select(*SESSION_COLUMNS, "new_events", "replaced_rows")
 
 
-def _plan_change(batch: Batch, table: SessionTable, gap: timedelta, compacted: bool) -> DataFrame:
+def _plan_change(
+    fresh: DataFrame, table: SessionTable, load_id: str, gap: timedelta, compacted: bool
+) -> DataFrame:
     """The rows to insert, and those to keep or delete in the partitions that lose any."""
-    fresh = materialize(sessions.sessionize(batch.rows, gap))
-    stored = nearby = table.read(batch.spark)
+    stored = nearby = table.read(fresh.sparkSession)
     if compacted:
         oldest = F.lit(fresh.agg(F.min(F.unix_micros("session_start"))).first()[0])
         nearby = stored.where(F.col("session_end") >= F.timestamp_micros(oldest.cast("bigint")))
@@ -75,7 +81,7 @@ def _plan_change(batch: Batch, table: SessionTable, gap: timedelta, compacted: b
     inserted = upsert.written.withColumns(
         {
             **table.defaults(),
-            "load_id": F.lit(batch.load_id),
+            "load_id": F.lit(load_id),
             "origin": F.lit("upsert"),
             "action": F.lit("insert"),
         }
@@ -95,8 +101,16 @@ def _journal_path(checkpoint: str) -> str:
     return f"{checkpoint}/journal"
 
 
-def _is_written(batch: Batch, journal: str) -> bool:
-    return {"_SUCCESS", f"batch={batch.number}"} <= set(files.list_names(batch.spark, journal))
+def _write_journal(batch: Batch, change: DataFrame) -> None:
+    writer = change.withColumn("batch", F.lit(batch.number)).write.partitionBy("batch")
+    writer.option("partitionOverwriteMode", "static").parquet(
+        _journal_path(batch.checkpoint), mode="overwrite"
+    )
+
+
+def _is_journaled(batch: Batch) -> bool:
+    entries = files.list_names(batch.spark, _journal_path(batch.checkpoint))
+    return {"_SUCCESS", f"batch={batch.number}"} <= set(entries)
 
 
 def _read_journal(spark: SparkSession, table: SessionTable, checkpoint: str) -> DataFrame:

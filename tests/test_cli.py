@@ -32,12 +32,15 @@ def test_a_named_query_is_shown_or_saved(spark, odd_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
 
 
-def test_logs_go_through_a_topic_into_a_table(spark, tmp_path, new_table):
+def test_logs_go_through_a_topic_into_a_table(spark, tmp_path, new_table, caplog):
+    caplog.set_level("INFO", logger="footfall")
     table, topic = new_table(), ["--topic-folder", tmp_path / "topic", "--topic", "views"]
     source = write_gzip(tmp_path / "hour.gz", ["en A 1 1", "en B 1 1", "en C 1 1"])
     call(spark, "publish-logs", source, *topic, "--record-cap", 2)
     call(spark, "stage-topic", table, *topic, "--checkpoint", tmp_path / "state")
     assert_rows(read_current(spark, table).select("source_file"), [("kafka:views",)] * 2)
+    assert "2 records sent" in caplog.text
+    assert "'staged': 2, 'skipped': 0" in caplog.text
 
 
 def test_durations_are_given_in_minutes(spark, feed, tmp_path, new_table):

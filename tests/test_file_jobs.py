@@ -79,6 +79,21 @@ def test_lines_keep_their_order_across_splits_and_parts(spark, tmp_path):
     assert_rows(lines, [(f, n, str(n)) for f, size in sizes.items() for n in range(1, size + 1)])
 
 
+def test_one_large_gzip_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch, small_blocks):
+    monkeypatch.setattr(text_files, "_TOLERATED_BYTES", 100)
+    monkeypatch.setattr(text_files, "_TOLERATED_LINES", 100)
+    texts = [str(number) for number in range(500)]
+    source = write_gzip(tmp_path / "large.gz", texts)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        for lines in (
+            text_files.read_lines(spark, source),
+            text_files.read_numbered_lines(spark, source, log_lines.has_content()),
+        ):
+            rows = sorted(lines.selectExpr("*", "spark_partition_id() AS task").collect())
+            assert [row.line_text for row in rows] == texts
+            assert len({row.task for row in rows}) == 3
+
+
 @pytest.mark.parametrize("job", [logs.profile_logs, logs.read_logs, dumps.navigation_dashboard])
 def test_a_missing_source_is_an_error(spark, tmp_path, job):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

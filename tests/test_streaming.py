@@ -216,9 +216,10 @@ def test_an_upsert_touches_only_the_rows_that_new_events_reach(spark, feed, tabl
 
     feed.send(("en", -5))
     joined = ("en", at(-25), at(15), 8, 7, 17)
-    for _ in range(2):
-        upserts.upsert_sessions(spark, feed.topic, table, run).awaitTermination()
-        assert_rows(upserts.last_written(spark, table, run.checkpoint), [(*joined, 1, 4)])
+    afresh = Run(f"{run.checkpoint}-new")
+    for attempt, written in ((run, [(*joined, 1, 4)]), (run, [(*joined, 1, 4)]), (afresh, [])):
+        upserts.upsert_sessions(spark, feed.topic, table, attempt).awaitTermination()
+        assert_rows(upserts.last_written(spark, table, attempt.checkpoint), written)
         rows = target.read(spark)
         assert_rows(rows.where("project = 'en'").select(*SESSION_COLUMNS), [joined])
         assert_rows(rows.where("project = 'de'").select(*seed.columns), stored[-2:])
