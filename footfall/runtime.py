@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.sources import files
 
@@ -104,6 +105,11 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that, unlike one made from an empty list, starts no Python worker."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+
+
 def save(rows: DataFrame, path: str | None) -> DataFrame:
     """Write rows to a new Parquet folder, or to scratch, and return them as read from there."""
     path = path or f"{scratch_folder(rows.sparkSession, 'step')}/rows"

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import times
-from footfall.runtime import WRITE_SETTINGS, scratch_folder, settings
+from footfall.runtime import WRITE_SETTINGS, no_rows, scratch_folder, settings
+from footfall.sources import files
 from footfall.sources.topics import Offsets
 
 DIRECT_LOAD = "direct"
@@ -51,14 +52,22 @@ class Table:
         schema = self.name.rpartition(".")[0]
         if schema:
             spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({self.columns}) USING parquet {layout}",
-            [self.name],
-        )
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({self.columns}) USING parquet"
+        if self.partition_by:
+            statement += f" PARTITIONED BY ({', '.join(self.partition_by)})"
+
+        folder = self._forgotten_folder(spark)
+        if folder is None:
+            spark.sql(statement, [self.name])
+            return
+        spark.sql(f"{statement} LOCATION ?", [self.name, folder])
+        if self.partition_by:
+            spark.catalog.recoverPartitions(self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's present rows."""
+        if self._forgotten_folder(spark):
+            self.create(spark)
         return read_current(spark, self.name)
 
     def append(self, rows: DataFrame) -> None:
@@ -81,25 +90,44 @@ class Table:
 
         The catalog is asked for that load's partitions only, however many the table has.
         """
-        spec = ", ".join("load_id = ?" if name == "load_id" else name for name in self.partition_by)
-        with _overwriting(rows.sparkSession, "static"):
-            rows.sparkSession.sql(
-                f"INSERT OVERWRITE TABLE IDENTIFIER(?) PARTITION ({spec}) SELECT * FROM {{rows}}",
-                [self.name, load_id],
-                rows=self._conformed(rows).drop("load_id"),
-            )
+        self._replace_where(rows, {"load_id": load_id})
 
     def drop_partition(self, spark: SparkSession, values: Mapping[str, object]) -> None:
-        """Take one partition out of the table, if it has it."""
-        spec = ", ".join(f"{column} = ?" for column in values)
+        """Drop a partition. It is emptied first, as an external table would keep its files."""
+        self._replace_where(no_rows(spark, self.columns), values)
         spark.sql(
-            f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS PARTITION ({spec})",
-            [self.name, *map(str, values.values())],
+            f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS PARTITION ({self._spec(values)})",
+            [self.name, *self._spec_values(values)],
         )
 
     def truncate(self, spark: SparkSession) -> None:
-        """Empty the table."""
-        spark.sql("TRUNCATE TABLE IDENTIFIER(?)", [self.name])
+        """Empty the table. Unlike ``TRUNCATE TABLE``, this also works on an external one."""
+        self.replace_all(no_rows(spark, self.columns))
+
+    def _replace_where(self, rows: DataFrame, values: Mapping[str, object]) -> None:
+        target = f"IDENTIFIER(?) PARTITION ({self._spec(values)})"
+        with _overwriting(rows.sparkSession, "static"):
+            rows.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}",
+                [self.name, *self._spec_values(values)],
+                rows=self._conformed(rows).drop(*values),
+            )
+
+    def _spec(self, values: Mapping[str, object]) -> str:
+        return ", ".join(f"{name} = ?" if name in values else name for name in self.partition_by)
+
+    def _spec_values(self, values: Mapping[str, object]) -> list[str]:
+        return [str(values[name]) for name in self.partition_by if name in values]
+
+    def _forgotten_folder(self, spark: SparkSession) -> str | None:
+        """The table's folder from an earlier process, which an in-memory catalog has forgotten."""
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            return None
+        schema, table = f"default.{self.name}".lower().split(".")[-2:]
+        within = table if schema == "default" else f"{schema}.db/{table}"
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/{within}"
+        is_forgotten = files.exists(spark, folder) and not spark.catalog.tableExists(self.name)
+        return folder if is_forgotten else None
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         missing = {name: fill for name, fill in self.defaults().items() if name not in rows.columns}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
-from footfall.runtime import is_single_machine, settings, short_lived_scratch
+from footfall.runtime import is_single_machine, no_rows, settings, short_lived_scratch
 from footfall.sources import files
 from footfall.sources.topics import Start, Topic
 
@@ -91,8 +91,7 @@ class Batch:
     def carried_in(self, schema: str) -> DataFrame:
         """What the batch before passed to :meth:`carry_on`; nothing for the first batch."""
         if self.number == 0:
-            no_rows = F.lit(None).cast(f"array<struct<{schema}>>")
-            return self.spark.range(0).select(F.inline(no_rows))
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self._carried(self.number - 1))
 
     def carry_on(self, rows: DataFrame) -> DataFrame:
