@@ -45,7 +45,7 @@ def components(edges: DataFrame) -> DataFrame:
 def _contract(pairs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Each paired node's last label, the pairs that remain between labels, and their number."""
     least = F.min("label").alias("label")
-    with network(materialize(with_loops(both_ways(pairs)))) as graph:
+    with network(with_loops(both_ways(pairs))) as graph:
         for _ in range(_HOPS_PER_CONTRACTION):
             labels = graph.gather(labels, least)
         labels = materialize(labels)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import evaluated_once
 from footfall.graph.propagation import both_ways, network
 from footfall.operators.joins import stack
-from footfall.runtime import materialize, materialize_and_measure
+from footfall.runtime import materialize_and_measure
 
 # The weight of a page's own vector beside its neighbours'. Without it, chains would oscillate.
 _INERTIA = 0.3
@@ -26,14 +26,13 @@ def page_embeddings(
     """
     arcs = both_ways(links.select("prev", "curr", F.log1p("weight").alias("weight")))
     loops = arcs.groupBy("src").agg((F.sum("weight") * _INERTIA).alias("weight"))
-    arcs = materialize(stack(arcs, loops.withColumn("dst", F.col("src"))))
 
     axes = [f"x{index}" for index in range(dimensions)]
-    points = arcs.where(F.col("src") == F.col("dst")).selectExpr(
-        "src AS node", *(f"xxhash64({seed:d}, '{x}', src) / {2.0**63} AS {x}" for x in axes)
-    )
+    at_random = [f"xxhash64({seed:d}, '{x}', src) / {2.0**63} AS {x}" for x in axes]
     weighted_means = [F.expr(f"sum({x} * weight) / sum(weight) AS {x}") for x in axes]
-    with network(arcs) as graph:
+    with network(stack(arcs, loops.withColumn("dst", F.col("src")))) as graph:
+        pages = graph.arcs.where(F.col("src") == F.col("dst"))
+        points = pages.selectExpr("src AS node", *at_random)
         for _ in range(hops):
             points = graph.gather(points, *weighted_means)
         points, (centre,) = materialize_and_measure(points, F.array(*map(F.avg, axes)))

@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import sum_or_zero
 from footfall.operators.joins import stack
-from footfall.runtime import materialize, materialize_and_measure, settings
+from footfall.runtime import materialize_and_measure, settings
 
 FEWEST_ARCS_PER_TASK = 10_000
 MOST_ARCS_PER_TASK = 2_000_000
@@ -53,21 +52,24 @@ class Network:
 
 @contextmanager
 def network(arcs: DataFrame) -> Iterator[Network]:
-    """Lay out arcs, which must be cheap to scan, for the length of a block.
+    """Store arcs and lay them out for the length of a block.
 
     Inside it the number of shuffle partitions is fixed to the arcs' own and nothing is broadcast,
     so that a chain of hops is one job whose stages all line up. A hub is a node with more arcs than
-    fit one partition, so there are fewer hubs than partitions.
+    fit one partition, so there are fewer hubs than partitions. They are not looked for in a graph
+    too small to occupy all cores.
     """
     spark = arcs.sparkSession
-    degrees = arcs.groupBy("src").count()
-    size, widest = degrees.agg(sum_or_zero("count"), F.zeroifnull(F.max("count"))).first()
-    useful = min(spark.sparkContext.defaultParallelism, math.ceil(size / FEWEST_ARCS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    arcs, (size,) = materialize_and_measure(arcs, F.count("*"))
+    useful = min(cores, math.ceil(size / FEWEST_ARCS_PER_TASK))
     partitions = max(1, useful, math.ceil(size / MOST_ARCS_PER_TASK))
 
     hubs, keys = [], ["src"]
-    if widest > size / partitions:
-        hubs = [row.src for row in degrees.where(F.col("count") > size / partitions).collect()]
+    if partitions >= cores:
+        oversized = arcs.groupBy("src").count().where(F.col("count") > size / partitions)
+        hubs = [row.src for row in oversized.collect()]
+    if hubs:
         shard = F.when(F.col("src").isin(hubs), F.pmod(F.hash("dst"), F.lit(partitions)))
         arcs, keys = arcs.withColumn("shard", shard.otherwise(0)), ["src", "shard"]
 
@@ -110,7 +112,7 @@ def cheapest_paths(arcs: DataFrame, starts: DataFrame, extend: Column, hops: int
     worth_sending = on_loop | F.col("improved")
 
     best, unsettled = starts.withColumn("improved", F.lit(True)), True
-    with network(materialize(with_loops(arcs))) as graph:
+    with network(with_loops(arcs)) as graph:
         while unsettled:
             for _ in range(hops):
                 best = graph.send(best).where(worth_sending).groupBy("node").agg(*outcome)

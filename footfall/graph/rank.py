@@ -46,7 +46,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         pool.withColumn("score", F.lit(1 - damping + damping * dead_ends)),
     ).toDF("node", "score")
     received = F.sum(F.col("score") * F.col("share")).alias("score")
-    with network(materialize(_arcs(links, pages, pool, even_share, dead_ends, damping))) as graph:
+    with network(_arcs(links, pages, pool, even_share, dead_ends, damping)) as graph:
         for hop in range(1, iterations + 1):
             scores = graph.gather(scores, received)
             if hop % _HOPS_PER_CHECKPOINT == 0 or hop == iterations:

@@ -98,7 +98,7 @@ def goal_reach(edges: DataFrame, goal: str | None, clicks: int = 10) -> DataFram
     )
     arrived = _nodes(edges, [] if goal is None else [goal])
     loop = arrived.select("node", "node", F.lit(1.0), F.lit(0))
-    arcs = materialize(backwards.union(loop).toDF("src", "dst", "share", "length"))
+    arcs = backwards.union(loop).toDF("src", "dst", "share", "length")
 
     state = arrived.select("node", F.lit(1.0).alias("probability"), F.lit(0).alias("min_clicks"))
     received = [

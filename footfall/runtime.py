@@ -19,7 +19,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +26,8 @@ SESSION_DEFAULTS = {
 WRITE_SETTINGS = {
     # Shredding stores a member's numbers in one type per file, which would turn 7 into 7.0.
     "spark.sql.variant.inferShreddingSchema": "false",
+    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes only a few table partitions need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.sources import files
 
@@ -33,6 +34,9 @@ SCHEMAS = {
     "funnel_defs": "funnel_id bigint, steps array<string>",
 }
 
+# Rows are dealt out in runs of 128, which needs no sort and keeps neighbours together.
+_RUN_BITS = 7
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -51,7 +55,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def deal_out(rows: DataFrame, parquet_files: Sequence[str]) -> DataFrame:
-    """Spread rows over all cores if a scan of their files would leave half of them idle.
+    """Spread scanned rows over all cores if their files would leave half of them idle.
 
     Parquet splits only between row groups. Tables that have enough of them are not shuffled.
     """
@@ -60,7 +64,7 @@ def deal_out(rows: DataFrame, parquet_files: Sequence[str]) -> DataFrame:
     if 0 < len(parquet_files) <= cores / 2:
         tasks = len(parquet_files) * files.row_groups(spark, parquet_files[0])
         if tasks <= cores / 2:
-            return rows.repartition(cores)
+            return rows.repartition(cores, F.shiftright("_metadata.row_index", _RUN_BITS))
     return rows
 
 

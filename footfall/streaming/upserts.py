@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.operators import messages, sessions
 from footfall.operators.joins import stack
 from footfall.operators.sessions import GAP, SESSION_COLUMNS
-from footfall.runtime import materialize
+from footfall.runtime import materialize_and_measure
 from footfall.sources import files, topics
 from footfall.sources.tables import SessionTable
 from footfall.sources.topics import Topic
@@ -47,7 +47,7 @@ def upsert_sessions(
         own = applied.pop(batch.stream_id, {})
         if not _is_journaled(batch):
             unseen = topics.starting_at(batch.rows, topics.furthest(*applied.values()))
-            fresh = materialize(sessions.sessionize(messages.events(unseen), gap))
+            fresh = sessions.sessionize(messages.events(unseen), gap)
             _write_journal(batch, _plan_change(fresh, table, batch.load_id, gap, compacted))
         _apply(_read_journal(batch.spark, table, batch.checkpoint), table)
         applied[batch.stream_id] = topics.furthest(own, topics.end_offsets(batch.rows))
@@ -67,10 +67,11 @@ def _plan_change(
     fresh: DataFrame, table: SessionTable, load_id: str, gap: timedelta, compacted: bool
 ) -> DataFrame:
     """The rows to insert, and those to keep or delete in the partitions that lose any."""
+    fresh, (oldest,) = materialize_and_measure(fresh, F.min(F.unix_micros("session_start")))
     stored = nearby = table.read(fresh.sparkSession)
     if compacted:
-        oldest = F.lit(fresh.agg(F.min(F.unix_micros("session_start"))).first()[0])
-        nearby = stored.where(F.col("session_end") >= F.timestamp_micros(oldest.cast("bigint")))
+        since = F.timestamp_micros(F.lit(oldest).cast("bigint"))
+        nearby = stored.where(F.col("session_end") >= since)
     upsert = sessions.fold_in(nearby, fresh, gap)
 
     partition = F.concat_ws("/", *table.partition_by)
