@@ -1 +1,4 @@
-"""Transformations from DataFrame to DataFrame, which know nothing of paths or table names."""
+"""Transformations from DataFrame to DataFrame, which know nothing of paths or table names.
+
+Most are lazy. One that needs a costly intermediate result twice computes it at once, into scratch.
+"""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from footfall.operators.joins import stack
 from footfall.operators.ranking import top_k
 from footfall.runtime import materialize
 
+_LABEL = ("section", "label")
 _FIELD_TYPES = {field.name: field.dataType.simpleString().upper() for field in PAGEVIEW_SCHEMA}
 
 
@@ -32,28 +37,24 @@ def profile(parsed: DataFrame, projects: int = 5, pages: int = 10) -> DataFrame:
     """Record count, field completeness, most frequent projects and pages, and mean bytes.
 
     A member that is null counts as present. Ties go to the value seen first, by ``source_file``
-    and ``line_pos``. The null page takes its place in the ranking but is not shown. The logs are
-    parsed once: the totals are sums over the per-project counts.
+    and ``line_pos``. The null page takes its place in the ranking but is not shown. One pass yields
+    all counts, and the totals are sums over those per project.
     """
     presence = {f"has_{name}": _member_type(name).isNotNull() for name in FIELD_NAMES}
     labels = F.stack(F.lit(2), F.lit("project"), F.col("project"), F.lit("page"), F.col("page"))
-    counts = materialize(
+    sightings = (
         parsed.where(logs.is_record())
         .withColumns({**presence, "seen": F.struct("source_file", "line_pos")})
-        .select(labels.alias("section", "label"), "seen", "bytes", *presence)
-        .groupBy("section", "label")
-        .agg(
+        .select(labels.alias(*_LABEL), "seen", "bytes", *presence)
+    )
+    counts = materialize(
+        sightings.groupBy(*_LABEL).agg(
             F.count("*").alias("records"),
-            F.min("seen").alias("seen"),
             sum_or_zero("bytes").alias("bytes"),
             *(F.count_if(name).alias(name) for name in presence),
         )
     )
-
-    def most_frequent(section: str, k: int) -> DataFrame:
-        ranked = top_k(counts.where(F.col("section") == section), k, [F.desc("records"), "seen"])
-        amount = F.col("records").cast("double").alias("amount")
-        return ranked.select("section", "position", "label", amount)
+    ranked = _most_frequent(counts, sightings, {"project": projects, "page": pages})
 
     totals = counts.where(F.col("section") == "project").agg(
         *(sum_or_zero(name).alias(name) for name in ("records", "bytes", *presence))
@@ -66,10 +67,46 @@ def profile(parsed: DataFrame, projects: int = 5, pages: int = 10) -> DataFrame:
         ),
         _figure("bytes", F.try_divide("bytes", "records")),
     )
-    return stack(
-        totals.select(F.inline(figures)),
-        most_frequent("project", projects),
-        most_frequent("page", pages).where(F.col("label").isNotNull()),
+    shown = ranked.where(F.col("label").isNotNull() | (F.col("section") == "project"))
+    return stack(totals.select(F.inline(figures)), shown)
+
+
+def _most_frequent(counts: DataFrame, sightings: DataFrame, places: dict[str, int]) -> DataFrame:
+    """Each section's most frequent labels, for as many places as it has.
+
+    Keeping every label's first sighting would make the counting pass sort all records. So the
+    logs are read again only if leaders tie, which in large logs they seldom do, and only for them.
+    """
+    top = max(places.values())
+    leaders = top_k(counts.select("section", "records"), top + 1, [F.desc("records")], ["section"])
+    scores = Counter(
+        (section, records)
+        for section, position, records in leaders.collect()
+        if position <= places[section] + 1
+    )
+    ties = [
+        (F.col("section") == section) & (F.col("records") == records)
+        for (section, records), labels in scores.items()
+        if labels > 1
+    ]
+    order = [F.desc("records")]
+    if ties:
+        # Inside a struct, the null label equals itself.
+        key = F.struct(*_LABEL).alias("key")
+        tied = counts.where(reduce(or_, ties)).select(key)
+        first_seen = materialize(
+            sightings.select(key, "seen")
+            .join(tied, "key")
+            .groupBy("key")
+            .agg(F.min("seen").alias("seen"))
+        )
+        counts = counts.select("*", key).join(first_seen, "key", "left")
+        order.append(F.col("seen"))
+
+    limit = F.create_map(*(F.lit(item) for entry in places.items() for item in entry))
+    ranked = top_k(counts, top, order, ["section"])
+    return ranked.where(F.col("position") <= limit[F.col("section")]).select(
+        "section", "position", "label", F.col("records").cast("double").alias("amount")
     )
 
 

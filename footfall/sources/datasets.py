@@ -34,13 +34,16 @@ SCHEMAS = {
     "funnel_defs": "funnel_id bigint, steps array<string>",
 }
 
+# By default a stream would silently skip a file dated over a week before the newest it has seen.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 # Rows are dealt out in runs of 128, which needs no sort and keeps neighbours together.
 _RUN_BITS = 7
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,7 +79,7 @@ def stream_parquet(
         # The file source wants a folder or a pattern; this pattern matches just the one file.
         folder, _, name = files.qualify(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**WATCH_OPTIONS)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from footfall.operators.running import block_of
 from footfall.runtime import materialize, materialize_and_measure, settings
 from footfall.sources import files
+from footfall.sources.datasets import WATCH_OPTIONS
 
 EVEN_TASKS = {"spark.sql.files.openCostInBytes": "128k"}
 """Settings under which to run a scan of lines.
@@ -25,6 +26,7 @@ Parsing costs far more than opening a file, so tasks should get equal bytes. Spa
 give them equal numbers of small files, and all the largest of those to the same task.
 """
 
+_FILE_URI = "_metadata.file_path"
 _TOLERATED_BYTES = 4 * 1024 * 1024
 _TOLERATED_LINES = 200_000
 # Spark's increasing ids count a task's rows in their lower 33 bits.
@@ -43,7 +45,7 @@ def read_lines(spark: SparkSession, source: str, only: Sequence[str] | None = No
     if _is_lopsided(spark, *sizes, tolerated=_TOLERATED_BYTES):
         lines = lines.repartition("_path", block_of("_serial"))
     line_pos = F.struct("_path", "_split", "_serial").alias("line_pos")
-    return lines.select("source_file", line_pos, "line_text")
+    return lines.select(_file_name(spark, source, "_path"), line_pos, "line_text")
 
 
 def read_numbered_lines(spark: SparkSession, source: str, counts: Column) -> DataFrame:
@@ -53,7 +55,7 @@ def read_numbered_lines(spark: SparkSession, source: str, counts: Column) -> Dat
     per split. The lines are decompressed once, into a scratch table. They are shuffled only if it
     turns out that one task got far more than its share.
     """
-    split = ["source_file", "_path", "_split"]
+    split = ["_path", "_split"]
     counted = _scan(spark, source).where(counts)
     with settings(spark, EVEN_TASKS):
         lines, sizes = materialize_and_measure(
@@ -65,7 +67,8 @@ def read_numbered_lines(spark: SparkSession, source: str, counts: Column) -> Dat
     corrections = materialize(
         lines.groupBy(*split)
         .agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
-        .select(*split, (lines_so_far - F.col("_last")).alias("_correction"))
+        .withColumn("source_file", _file_name(spark, source, "_path"))
+        .select(*split, "source_file", (lines_so_far - F.col("_last")).alias("_correction"))
     )
     line_number = (F.col("_serial") + F.col("_correction")).alias("line_number")
     numbered = lines.join(corrections, split).select("source_file", line_number, "line_text")
@@ -79,16 +82,15 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A batch is often a single gzip file, so its lines are always dealt out.
     """
-    lines = spark.readStream.text(folder, recursiveFileLookup=True).select(
-        _file_name(spark, folder).alias("source_file"), F.col("value").alias("line_text")
-    )
+    arriving = spark.readStream.options(**WATCH_OPTIONS).text(folder)
+    lines = arriving.select(_file_name(spark, folder), F.col("value").alias("line_text"))
     return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``source_file``, ``path`` and ``length`` of each file of a source. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    return listing.select(_file_name(spark, source).alias("source_file"), "path", "length")
+    return listing.select(_file_name(spark, source), "path", "length")
 
 
 def _is_lopsided(spark: SparkSession, largest: int | None, total: int, tolerated: int) -> bool:
@@ -97,35 +99,35 @@ def _is_lopsided(spark: SparkSession, largest: int | None, total: int, tolerated
     return largest is not None and largest > max(tolerated, 2 * total / cores)
 
 
-def folder_value(key: str) -> Column:
-    """The ``VALUE`` of the folder ``key=VALUE`` that a scanned file lies under."""
-    return _unescaped(F.substring_index(F.substring_index(_path(), f"/{key}=", -1), "/", 1))
+def folder_value(key: str, uri: str = _FILE_URI) -> Column:
+    """The ``VALUE`` of the folder ``key=VALUE`` that a file lies under.
+
+    It was escaped once to make the folder's name, and again to make the URI.
+    """
+    escaped = F.substring_index(F.substring_index(uri, f"/{key}=", -1), "/", 1)
+    return _unescaped(_unescaped(escaped))
 
 
 def _scan(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
     paths = [source] if only is None else list(map(files.exact_pattern, only))
     return spark.read.text(paths, recursiveFileLookup=True).select(
-        _file_name(spark, source).alias("source_file"),
-        F.col("_metadata.file_path").alias("_path"),
+        F.col(_FILE_URI).alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("value").alias("line_text"),
     )
 
 
-def _file_name(spark: SparkSession, source: str) -> Column:
-    root, path = files.qualify(spark, source), _path()
+def _file_name(spark: SparkSession, source: str, uri: str = _FILE_URI) -> Column:
+    root, escaped = files.qualify(spark, source), F.col(uri)
+    path = F.when(escaped.contains("%"), _unescaped(escaped)).otherwise(escaped)
     return (
-        F.when(path.contains("/source_file="), folder_value("source_file"))
+        F.when(escaped.contains("/source_file="), folder_value("source_file", uri))
         .when(path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
         .when(path == root, source)
         .otherwise(path)
+        .alias("source_file")
     )
 
 
-def _path() -> Column:
-    return _unescaped(F.col("_metadata.file_path"))
-
-
 def _unescaped(text: Column) -> Column:
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby
@@ -261,7 +262,10 @@ def test_each_log_file_is_counted_once(spark, odd_dir, table, run, tmp_path):
     hours = iter([13, 2, 7])
 
     def deliver(part):
-        write_gzip(folder / f"pageviews-20240130-{next(hours):02}0000.gz", [row[2] for row in part])
+        hour = next(hours)
+        path = write_gzip(folder / f"pageviews-20240130-{hour:02}0000.gz", [row[2] for row in part])
+        # Later deliveries are dated months before the first, and must still count.
+        os.utime(path, (0, at(hour * 50_000).timestamp()))
 
     replay(
         thirds(odd_dir, "line_pos, source_file", "pageview_lines"),
