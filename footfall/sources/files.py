@@ -97,10 +97,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that is either complete or absent after a crash."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that is either complete or absent after a crash."""
     system, draft = _locate(spark, f"{path}.draft")
     stream = system.create(draft)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, f"{path}.draft", path)
