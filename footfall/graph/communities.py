@@ -6,6 +6,8 @@ are then merged into the nodes of a smaller graph, on which the same is done aga
 
 from __future__ import annotations
 
+import itertools
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,12 +30,12 @@ class _Level(NamedTuple):
     modularity: float
 
 
-def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.05) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Each page's ``community``, named by its busiest page, with its size and ``stay_share``.
 
     The stay share is the part of the community's outgoing link traffic that remains inside it.
     Links count by the square root of their traffic, so that a few very heavy ones do not decide
-    everything. Merging ends with the first level that adds less than ``min_gain`` modularity.
+    everything. Sweeps and levels go on for as long as modularity rises by over ``tolerance``.
     """
     links = materialize(navigation.links(edges))
     damped = links.withColumn("weight", (F.sqrt("weight") * 16).cast("bigint"))
@@ -41,9 +43,9 @@ def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.05) -> Da
     level = _level(stack(both_ways(damped), loops))
     members = _nodes(level).select(F.col("node").alias("page"), "strength", "node")
 
-    gain = min_gain
-    while level.total_weight and gain >= min_gain:
-        moves = _move_nodes(level, sweeps)
+    gain = math.inf
+    while level.total_weight and gain > tolerance:
+        moves = _move_nodes(level, tolerance)
         merged = _level(_merge(level.arcs, moves))
         gain = merged.modularity - level.modularity
         if gain > 0:
@@ -70,8 +72,11 @@ def _nodes(level: _Level) -> DataFrame:
     return loops.select(F.col("src").alias("node"), "strength")
 
 
-def _move_nodes(level: _Level, sweeps: int) -> DataFrame:
-    """Each node's ``community`` after some sweeps. A node's loop stands for staying where it is."""
+def _move_nodes(level: _Level, tolerance: float) -> DataFrame:
+    """Each node's ``community`` once sweeps no longer help. A node's loop stands for staying.
+
+    The gains of staying add up to the modularity before the sweep, but for a constant.
+    """
     on_loop, strength = F.col("src") == F.col("dst"), F.col("strength")
     option = [
         F.sum(F.when(on_loop, 0).otherwise(F.col("weight"))).alias("ties"),
@@ -79,22 +84,30 @@ def _move_nodes(level: _Level, sweeps: int) -> DataFrame:
     ]
     others = F.col("volume") - F.when(F.col("is_home"), strength).otherwise(0)
     gain = F.col("ties") - others / level.total_weight * strength
-    choice = F.max(F.struct(gain, "is_home", "community"))["community"].alias("community")
 
-    placed = _nodes(level).withColumn("community", F.xxhash64("node"))
-    for sweep in range(sweeps):
+    placed = best = _nodes(level).withColumn("community", F.xxhash64("node"))
+    reached = -math.inf
+    for sweep in itertools.count():
         volumes = placed.groupBy("community").agg(F.sum(strength).alias("volume"))
-        offers = lookup(placed.drop("strength"), volumes, ["community"], "inner")
-        may_move = F.pmod(F.xxhash64(F.lit(sweep), "dst"), F.lit(100)) < _MOVING_PERCENT
-        placed = materialize(
-            level.arcs.where(on_loop | may_move)
-            .join(offers.withColumnRenamed("node", "src"), "src")
+        offers = lookup(placed.select("node", "community"), volumes, ["community"], "inner")
+        may_move = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(100)) < _MOVING_PERCENT
+        allowed = F.when(F.col("is_home") | may_move, F.struct(gain, "is_home", "community"))
+        moved, (staying,) = materialize_and_measure(
+            level.arcs.join(offers.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"), strength, "community", "volume")
             .agg(*option)
             .groupBy("node", strength)
-            .agg(choice)
+            .agg(
+                F.max(allowed)["community"].alias("community"),
+                F.max(F.when(F.col("is_home"), gain)).alias("staying"),
+            ),
+            F.sum("staying") / level.total_weight,
         )
-    return placed.select("node", "community")
+        if staying > reached:
+            best = placed
+        if staying <= reached + tolerance:
+            return best.select("node", "community")
+        placed, reached = moved, staying
 
 
 def _merge(arcs: DataFrame, moves: DataFrame) -> DataFrame:

@@ -7,18 +7,21 @@ larger side, are partitioned once and stay in place, so that each hop shuffles o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import stack
-from footfall.runtime import materialize_and_measure, settings
+from footfall.operators.joins import lookup, stack
+from footfall.runtime import materialize, materialize_and_measure, settings
 
 FEWEST_ARCS_PER_TASK = 10_000
 MOST_ARCS_PER_TASK = 2_000_000
+_HOPS_PER_JOB = 3
+
+Combine = Callable[[Column, Column], Column]
 
 # Let all hops share one compiled class, and spare the optimizer the constraints of a long chain.
 _REPEATED_STAGES = {
@@ -99,22 +102,71 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.stack(F.lit(2), one, other, other, one).alias("src", "dst"), *rest)
 
 
-def cheapest_paths(arcs: DataFrame, starts: DataFrame, extend: Column, hops: int = 8) -> DataFrame:
+def cheapest_paths(arcs: DataFrame, starts: DataFrame, combine: Combine) -> DataFrame:
     """The least ``cost`` at which each ``node`` is reached from the starts, over any distance.
 
-    ``extend`` gives a path's cost after one more arc, and must never lower it. Only nodes that have
-    just improved send anything on. The state is stored, and tested for its end, every few ``hops``.
+    ``combine`` gives the cost of two stretches in a row, such as a path and an arc's ``length``.
+    It must be associative and never give less than either.
+
+    Only the *frontier*, the nodes that have just improved, sends anything on. The search runs in
+    phases of doubling length, whose hops shuffle only the nodes met in that phase. Between phases
+    the arcs are thinned to those that can still matter, and chains are shortened by half.
+    """
+    best = starts.withColumn("improved", F.lit(True))
+    arcs, jobs = arcs.withColumn("to_beat", F.lit(None).cast("bigint")), 2
+    while True:
+        recent = best.where("improved")
+        with network(arcs) as graph:
+            for _ in range(jobs):
+                for _ in range(_HOPS_PER_JOB):
+                    recent = _relax(graph, recent, combine)
+                recent, (moving,) = materialize_and_measure(recent, F.count_if("improved"))
+                if not moving:
+                    return _cheapest(stack(best, recent)).drop("improved")
+        frontier_cost = F.min(F.when(F.col("improved"), F.col("cost")))
+        best, (floor,) = materialize_and_measure(_cheapest(stack(best, recent)), frontier_cost)
+        arcs, jobs = _remaining(graph.arcs, best, floor, combine), 2 * jobs
+
+
+def _relax(graph: Network, known: DataFrame, combine: Combine) -> DataFrame:
+    cost = combine(F.col("cost"), F.col("length"))
+    offers = graph.send(known.where("improved")).where(_beats(cost))
+    offers = offers.select("node", cost.alias("cost"), "improved")
+    return _cheapest(stack(known.withColumn("improved", F.lit(False)), offers))
+
+
+def _beats(cost: Column) -> Column:
+    return F.col("to_beat").isNull() | (cost < F.col("to_beat"))
+
+
+def _cheapest(costs: DataFrame) -> DataFrame:
+    """Each node's least cost. It has ``improved`` unless a row that has not is just as cheap."""
+    standing = F.min(F.when(~F.col("improved"), F.col("cost")))
+    improved = F.coalesce(F.min("cost") < standing, F.lit(True))
+    return costs.groupBy("node").agg(F.min("cost").alias("cost"), improved.alias("improved"))
+
+
+def _remaining(arcs: DataFrame, best: DataFrame, floor: int, combine: Combine) -> DataFrame:
+    """The arcs over which a frontier that costs at least ``floor`` can still improve a node.
+
+    An unreached node with a single way in can only be reached that way, so the arcs that leave it
+    are made to start one node earlier.
     """
-    cost, on_loop = F.col("cost"), F.col("src") == F.col("node")
-    cheapest = F.min(F.when(on_loop, cost).otherwise(extend))
-    improved = F.coalesce(cheapest < F.min(F.when(on_loop, cost)), F.lit(True))
-    outcome = [cheapest.alias("cost"), improved.alias("improved")]
-    worth_sending = on_loop | F.col("improved")
-
-    best, unsettled = starts.withColumn("improved", F.lit(True)), True
-    with network(with_loops(arcs)) as graph:
-        while unsettled:
-            for _ in range(hops):
-                best = graph.send(best).where(worth_sending).groupBy("node").agg(*outcome)
-            best, (unsettled,) = materialize_and_measure(best, F.count_if("improved"))
-    return stack(best, starts).groupBy("node").agg(F.min(cost).alias("cost"))
+    useful = materialize(
+        arcs.select("src", "dst", "length")
+        .join(best.select("node", "cost").toDF("dst", "to_beat"), "dst", "left")
+        .where(_beats(combine(F.lit(floor), F.col("length"))) & (F.col("src") != F.col("dst")))
+    )
+    ways_in = (
+        useful.where(F.col("to_beat").isNull())
+        .groupBy("dst")
+        .agg(F.count("*"), F.min("src"), F.min("length"))
+        .toDF("src", "ways", "earlier", "lead")
+    )
+    length = F.when(F.col("lead").isNotNull(), combine(F.col("lead"), F.col("length")))
+    return lookup(useful, ways_in.where("ways = 1"), ["src"]).select(
+        F.coalesce("earlier", "src").alias("src"),
+        "dst",
+        F.coalesce(length, "length").alias("length"),
+        "to_beat",
+    )

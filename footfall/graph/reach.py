@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ def click_depth(edges: DataFrame, entries: int = 15) -> DataFrame:
     titles = entry_pages(edges, entries)
     cost = F.col("cost")
     starts = _nodes(edges, titles).select("node", F.col("index").cast("bigint").alias("cost"))
-    reached = cheapest_paths(_link_arcs(edges), starts, cost + entries).select(
+    arcs = _link_arcs(edges).select("src", "dst", F.lit(entries).cast("bigint").alias("length"))
+    reached = cheapest_paths(arcs, starts, operator.add).select(
         F.col("node").alias("page"),
         (cost / entries).cast("int").alias("depth"),
         F.get(_listed(titles), (cost % entries).cast("int")).alias("entry_page"),
@@ -64,7 +67,7 @@ def widest_funnels(edges: DataFrame) -> DataFrame:
     start = F.lit(titles[0] if titles else None).cast("string")
     arcs = _link_arcs(edges)
     starts = _nodes(edges, titles).select("node", F.lit(-(2**63) + 1).alias("cost"))
-    reached = cheapest_paths(arcs, starts, F.greatest("cost", -F.col("weight")))
+    reached = cheapest_paths(arcs.selectExpr("src", "dst", "-weight AS length"), starts, F.greatest)
     direct = arcs.where(F.col("src") == start).select(F.col("dst").alias("node"), "weight")
     return (
         reached.where(F.col("node") != start)

@@ -57,7 +57,8 @@ def hyperlink_probability(links: DataFrame, unseen: Column) -> DataFrame:
     probability = F.lit((hyperlinks + 1) / (examples + 2))
     if 0 < hyperlinks < examples:
         vectors = links.select("label", array_to_vector(F.col("features")).alias("features"))
-        model = LogisticRegression(maxIter=15, regParam=1e-3, tol=1e-4).fit(vectors.dropna())
+        # The penalty makes the loss strictly convex, so the tolerance always ends the fit.
+        model = LogisticRegression(maxIter=2**31 - 1, regParam=1e-3, tol=1e-6).fit(vectors.dropna())
         slopes = model.coefficients.toArray().tolist()
         terms = (F.col("features")[index] * slope for index, slope in enumerate(slopes))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from footfall.functions import times
 from footfall.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 Centres = dict[int, list[float]]
 
 _HOURS = range(24)
@@ -35,17 +38,21 @@ def cluster_rhythms(sessions: DataFrame, k: int = 4, max_iterations: int = 100)
 
     The clusters start as the ``k`` parts of the day in which projects peak, a start that Spark's
     own k-means does not accept. It makes the result repeatable and never worse than that grouping.
-    Each iteration is one aggregation, which returns ``k`` rows.
+    Each iteration is one aggregation, which returns ``k`` rows. If ``max_iterations`` of them do
+    not settle the clusters, a warning says so.
     """
     rhythms = materialize(daily_rhythms(sessions))
     cluster = (F.col("peak_hour") * k / 24).cast("int")
     centres = _means(rhythms, cluster)
-    for _ in range(max_iterations if centres else 0):
+    settled = not centres
+    for _ in range(0 if settled else max_iterations):
         earlier = _with_empty_clusters_refilled(rhythms, centres, k)
         cluster = _nearest(earlier)["cluster_id"]
         centres = _means(rhythms, cluster)
-        if _settled(earlier, centres):
+        if settled := _settled(earlier, centres):
             break
+    if not settled:
+        log.warning("The rhythm clusters are still moving after %d iterations", max_iterations)
     own_centre = F.try_element_at(_literal(centres), "cluster_id")
     return rhythms.withColumn("cluster_id", cluster).select(
         "project", "peak_hour", "cluster_id", _distance_from(own_centre).alias("distance")

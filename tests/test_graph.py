@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from footfall.graph import communities, components, embeddings, reach
+from footfall.graph import communities, components, embeddings, propagation, reach
 from footfall.plans import graph
 from footfall.plans.sql_terms import MARKERS
 from footfall.sources.datasets import SCHEMAS
@@ -105,6 +105,24 @@ def test_a_very_long_chain_is_one_component(spark):
     assert_rows(found.drop("page").distinct(), [("p0000", 3001), ("x", 2), ("z", 1)])
 
 
+def test_a_long_tail_is_walked_in_strides_and_without_the_bulk(spark, monkeypatch):
+    bulk = [("other-search", "hub"), *(("hub", f"b{n}") for n in range(500))]
+    bulk += [(f"b{n}", f"b{7 * n % 500}") for n in range(1, 500)]
+    tail = [("b1", "t0"), *((f"t{n}", f"t{n + 1}") for n in range(200)), ("t200", "b2")]
+    states, store = [], propagation.materialize_and_measure
+
+    def noting_store(rows, *measures):
+        stored, values = store(rows, *measures)
+        if "count_if" in str(measures):
+            states.append(stored.count())
+        return stored, values
+
+    monkeypatch.setattr(propagation, "materialize_and_measure", noting_store)
+    depths = reach.click_depth(edges_of(spark, bulk + tail)).where("page LIKE 't%'")
+    assert_rows(depths, [(f"t{n}", n + 2, "hub") for n in range(201)])
+    assert len(states) < 20 and max(states[2:]) < 200
+
+
 def test_a_start_or_goal_without_links_reaches_only_itself(spark):
     edges = edges_of(spark, [("other-search", "Lone"), ("a", "b")])
     assert_rows(reach.click_depth(edges).dropna(), [("Lone", 0, "Lone")])
