@@ -20,6 +20,12 @@ PAGEVIEW_SCHEMA = StructType(
 )
 FIELD_NAMES = tuple(PAGEVIEW_SCHEMA.names)
 
+_PARSED, _SOURCE = "$[0]", "$[2][0]"
+# A variant respells numbers and sorts members, so a text field that holds any needs its source.
+_NAME_IS_NO_STRING = r'"(?:project|page|title)"\s*+:\s*+[-0-9\[{]'
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)'
+_NUMBER_MARK = "number-b7e151628aed2a6a:"
+
 
 @dataclass(frozen=True, eq=False)
 class Json:
@@ -31,7 +37,7 @@ class Json:
     @classmethod
     def parsed(cls, name: str) -> Json:
         """The value in a column that :func:`parse_strictly` added."""
-        return cls(F.col(name), "$[0]")
+        return cls(F.col(name), _PARSED)
 
     def __getitem__(self, member: str) -> Json:
         return Json(self.variant, f"{self.path}.{member}")
@@ -54,8 +60,17 @@ class Json:
         return F.when(self.value().isNotNull(), _kind_or_number(initials, kinds))
 
     def text(self) -> Column:
-        """A string's content, or the JSON text of any other value but null."""
-        return self._as("string")
+        """A string's content, or the JSON text of any other value but null.
+
+        Where :func:`parse_strictly` has kept the source, numbers are spelled as they are there.
+        """
+        if not self.path.startswith(f"{_PARSED}."):
+            return self._as("string")
+        source = F.try_variant_get(self.variant, _SOURCE, "string")
+        as_strings = F.regexp_replace(source, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+        member = F.get_json_object(as_strings, f"${self.path.removeprefix(_PARSED)}")
+        as_written = F.regexp_replace(member, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+        return F.coalesce(as_written, self._as("string"))
 
     def integer(self) -> Column:
         """A JSON integer within 64 bits. ``"7"``, ``2.5`` and ``true`` give null."""
@@ -63,7 +78,7 @@ class Json:
 
     def lenient_integer(self) -> Column:
         """The integer nearest to a number or plain decimal string, halves going away from zero."""
-        text = self.text()
+        text = self._as("string")
         numeric = text.rlike(r"\A[+-]?[0-9]++(\.[0-9]++)?\z") | (self.type_name() == "DOUBLE")
         return F.when(numeric, text.try_cast("decimal(38,0)").try_cast("bigint"))
 
@@ -86,10 +101,13 @@ def parse_strictly(rows: DataFrame, text: Column, name: str) -> DataFrame:
 
     Spark's parser stops after the first value, so it takes ``"" Title 1 0`` for a string. The
     text is therefore parsed as the first element of an array whose second is the text's own hash:
-    only a text that is exactly one value leaves the hash in second place.
+    only a text that is exactly one value leaves the hash in second place. The rare text whose
+    project, page or title is no string is also kept as it is, in third place.
     """
     value, seal = F.col(name), F.col("_seal")
-    sealed = F.concat(F.lit("["), value, F.lit(","), seal.cast("string"), F.lit("]"))
+    source = F.when(value.rlike(_NAME_IS_NO_STRING), F.to_json(F.array(value))).otherwise("0")
+    comma = F.lit(",")
+    sealed = F.concat(F.lit("["), value, comma, seal.cast("string"), comma, source, F.lit("]"))
     intact = F.try_variant_get(value, "$[1]", "bigint") == seal
     return (
         rows.withColumn(name, text)

@@ -11,7 +11,8 @@ from footfall.functions import times
 
 # 2 ** 14 registers: at most about 8 KB per summary, and a standard error under 1%.
 _DISTINCT_PRECISION = 14
-_QUANTILE_ACCURACY = 1000
+# A rank error of about 0.15%.
+_QUANTILE_ACCURACY = 2000
 _MERGE_TASKS = 256
 
 
@@ -70,9 +71,13 @@ def heavy_pages(records: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def session_quantiles(sessions: DataFrame) -> DataFrame:
-    """Per project, the median and tail of session length, events and views."""
+    """Per project, the median and tail of session length, events and views.
+
+    The sketch keeps whole 64-bit values, so every estimate is one of the group's own.
+    """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("value", list(quantiles.values()), _QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("value", _QUANTILE_ACCURACY)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(quantiles.values())))
     return (
         sessions.withColumn("duration_ms", times.millis_between("session_start", "session_end"))
         .unpivot("project", ["duration_ms", "events", "total_views"], "measure", "value")
