@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs import dumps, end_to_end, logs, raw, sessions, topic
 from footfall.operators.sessions import GAP, WATERMARK_DELAY
 from footfall.plans.catalog import named_queries
 from footfall.runtime import build_session
+from footfall.sources.datasets import Tables
+from footfall.sources.tables import RawTable, SessionTable
+from footfall.sources.text_files import Rooted
 from footfall.sources.topics import FolderTopic, KafkaTopic, Topic
-from footfall.streaming import resends, silences, staging, totals, upserts, windows
+from footfall.streaming import modelled, resends, silences, staging, totals, upserts, windows
 from footfall.streaming.runs import Run, await_all
 from footfall.streaming.sessions import capture_late_events, sessionize_topic
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
@@ -35,36 +45,67 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, **options: object) -> DataFrame:
-    """Run a named query on a data folder."""
+def run_query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str | None = None,
+    edges: str | None = None,
+    site: str | None = None,
+    month: date | None = None,
+    raw_table: str | None = None,
+    session_table: str | None = None,
+    topic_folder: str | None = None,
+    **options: object,
+) -> DataFrame:
+    """Run a named query on a data folder, on what the jobs have stored, or on both."""
     query = named_queries()[name]
     for option in options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"The query {name} takes no --{option}")
-    return query(spark, data_dir, **options)
+    stored = {
+        "nav_edges": edges and dumps.read_site(spark, edges, site, month),
+        "pageviews_raw": raw_table and RawTable(raw_table).read(spark),
+        "session_metrics": session_table and SessionTable(session_table).read(spark),
+        "topic_messages": topic_folder,
+    }
+    given = {table: place for table, place in stored.items() if place is not None}
+    return query(spark, Tables(given, data_dir), **options)
 
 
-# Each command is a function with the names of the arguments that it takes after the session.
+# Each command is a function with the names of the arguments that it takes after the session. A
+# name that is usually required becomes an option with two dashes before it.
 COMMANDS: dict[str, tuple[Callable, str]] = {
-    "query": (run_query, "name data_dir output now day"),
-    "load-dumps": (dumps.load_dumps, "source target"),
+    "query": (
+        run_query,
+        "name data_dir edges site month --raw_table --session_table topic_folder output now day",
+    ),
+    "load-dumps": (dumps.load_dumps, "source target dated_only"),
+    "monthly-reports": (dumps.monthly_reports, "target"),
     "stage-dumps": (dumps.stage_dumps, "source table_name"),
     "navigation-dashboard": (dumps.navigation_dashboard, "source row_cap steps cache"),
     "profile-logs": (logs.profile_logs, "source record_cap"),
-    "publish-logs": (logs.publish_logs, "source topic record_cap"),
+    "publish-logs": (logs.publish_logs, "source topic record_cap --quarantine"),
     "stage-logs": (logs.stage_logs, "source table_name"),
     "restage-logs": (logs.restage_logs, "source table_name"),
-    "watch-logs": (totals.watch_log_folder, "folder table_name run"),
+    "watch-logs": (totals.watch_log_folder, "folder table_name file_run"),
     "export-topic": (topic.export_topic, "topic target start message_cap"),
+    "export-group": (topic.export_for_group, "topic group target commit_log start no_commit"),
     "stage-topic": (staging.stage_topic, "topic table_name run"),
     "merge-topic": (raw.merge_topic, "topic table_name message_cap"),
+    "inspect-raw": (raw.inspect, "raw_table limit"),
+    "compact-raw": (raw.compact_batches, "raw_table age"),
+    "model-raw": (modelled.model_raw_table, "raw_table table_name totals_table file_run"),
     "sessionize": (sessionize_topic, "topic table_name run gap delay"),
     "late-events": (capture_late_events, "topic table_name run gap delay"),
-    "upsert-sessions": (upserts.upsert_sessions, "topic table_name run gap compacted"),
+    "upsert-sessions": (upserts.upsert_sessions, "topic table_name run gap"),
     "hourly-traffic": (windows.hourly_traffic, "topic table_name run delay"),
     "sliding-top-pages": (windows.sliding_top_pages, "topic table_name run delay"),
     "drop-resends": (resends.drop_resends, "topic table_name run"),
@@ -72,28 +113,42 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "backfill-sessions": (sessions.backfill, "raw_table session_table gap before"),
     "rebuild-sessions": (
         sessions.rebuild,
-        "topic session_table checkpoints empty_first seed_from gap delay",
+        "topic session_table checkpoints empty_first seed_from before batch_size gap delay",
     ),
     "session-dashboard": (sessions.session_dashboard, "session_table hours limit now"),
+    "session-detail": (sessions.session_detail, "session_table hours limit now"),
     "logs-to-sessions": (
         end_to_end.logs_to_sessions,
-        "source topic raw_table session_table checkpoints",
+        "source topic raw_table session_table checkpoints batch_size",
     ),
+    "load-check": (end_to_end.load_both_ways, "source topic raw_table checkpoints quarantine"),
 }
 
 _REQUIRED = {
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
-    "data_dir": {"help": "a folder of <table>.parquet"},
+    "data_dir": {"nargs": "?", "help": "a folder of <table>.parquet"},
     "source": {"help": "a text file, a folder of them or a pattern"},
     "folder": {"help": "the folder in which log files arrive"},
-    "target": {"help": "the folder to write into"},
+    "target": {"help": "the folder of the stored dumps or exports"},
     "table_name": {"help": "the table to write, created if missing"},
     "raw_table": {"help": "the raw table's name"},
     "session_table": {"help": "the session table's name"},
+    "totals_table": {"help": "the table of daily totals, created if missing"},
+    "group": {"help": "the consumer group's name"},
+    "commit_log": {"help": "a shared folder for the offsets of consumer groups"},
+    "quarantine": {"help": "a new folder for the rejected lines"},
     "checkpoints": {"help": "a shared folder for the streams' checkpoints"},
 }
 _OPTIONAL = {
-    "row_cap": {"type": int, "help": "read only so many rows of each dump"},
+    "root": {"help": "name files by their path under this folder, not by their full path"},
+    "edges": {"help": "a folder that load-dumps has filled, to read as nav_edges"},
+    "site": {"help": "the site to take from --edges"},
+    "month": {"type": _month, "help": "the one dump to take from --edges, such as 2023-11"},
+    "topic_folder": {"help": "a folder of stored messages, to read as topic_messages"},
+    "dated_only": {"action": "store_true", "help": "refuse names without -YYYY-MM.tsv.gz"},
+    "no_commit": {"action": "store_true", "help": "leave the group's offsets as they are"},
+    "age": {"type": _hours, "help": "hours after which a batch is old (6)"},
+    "row_cap": {"type": int, "help": "use only so many rows of each dump"},
     "record_cap": {"type": int, "help": "stop after so many records"},
     "message_cap": {"type": int, "help": "stop after so many messages"},
     "steps": {"nargs": "+", "help": "the funnel; by default the three most visited names"},
@@ -101,16 +156,15 @@ _OPTIONAL = {
     "start": {"choices": ["earliest", "latest"], "help": "where to begin; by default earliest"},
     "gap": {"type": _minutes, "help": f"minutes of inactivity that end a session ({GAP})"},
     "delay": {"type": _minutes, "help": f"minutes that the watermark trails ({WATERMARK_DELAY})"},
-    "compacted": {"action": "store_true", "help": "no two stored sessions of a project touch"},
     "before": {"type": _instant, "help": "use only rows staged before this ISO time"},
     "empty_first": {"action": "store_true", "help": "empty the session table first"},
     "seed_from": {"metavar": "RAW_TABLE", "help": "backfill from this table before streaming"},
     "hours": {"type": int, "help": "the lookback (24)"},
-    "limit": {"type": int, "help": "the most sessions to cover (500)"},
+    "limit": {"type": int, "help": "the most rows to cover; 0 takes all sessions"},
     "now": {"type": _instant, "help": "the ISO time that a report takes for the present"},
     "day": {"type": _instant, "help": "the ISO date to forecast"},
     "output": {"help": "where a query that writes a table keeps it; by default in scratch"},
-    "batch_size": {"type": int, "help": "the most messages per micro-batch"},
+    "batch_size": {"type": int, "help": "the most messages, or else files, per micro-batch"},
     "interval": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
 }
 _RUN_OPTIONS = ("start", "batch_size", "interval")
@@ -140,14 +194,24 @@ def _add_argument(command: ArgumentParser, name: str) -> None:
         where.add_argument("--bootstrap", help="the Kafka brokers")
         where.add_argument("--topic-folder", help="a folder of stored messages, in place of Kafka")
         command.add_argument("--topic", default="pageviews", help="the topic's name (pageviews)")
-    elif name == "run":
+    elif name in ("run", "file_run"):
         command.add_argument("--checkpoint", required=True, help="a shared folder for progress")
         for option in _RUN_OPTIONS:
-            _add_argument(command, option)
+            if name == "run" or option != "start":
+                _add_argument(command, option)
     elif name in _REQUIRED:
         command.add_argument(name, **_REQUIRED[name])
+        if name == "source":
+            _add_argument(command, "root")
     else:
-        command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONAL[name])
+        name = name.removeprefix("--")
+        command.add_argument(f"--{name.replace('_', '-')}", **(_REQUIRED | _OPTIONAL)[name])
+
+
+def parameters(command: str) -> list[str]:
+    """The names under which a command's arguments reach its function."""
+    names = COMMANDS[command][1].split()
+    return [name.removeprefix("--").removeprefix("file_") for name in names]
 
 
 def _given(options: Namespace, names: Sequence[str]) -> dict[str, object]:
@@ -162,22 +226,43 @@ def _topic(options: Namespace) -> Topic:
 
 def execute(spark: SparkSession, options: Namespace) -> None:
     """Run a parsed command: wait for a stream, and save or show rows."""
-    function, arguments = COMMANDS[options.command]
-    values = _given(options, arguments.split())
+    values = _given(options, parameters(options.command))
+    if "root" in options:
+        values["source"] = Rooted(options.source, options.root)
     if "topic" in options:
         values["topic"] = _topic(options)
     if "checkpoint" in options:
         values["run"] = Run(options.checkpoint, **_given(options, _RUN_OPTIONS))
 
-    result = function(spark, **values)
+    result = COMMANDS[options.command][0](spark, **values)
     if isinstance(result, dumps.LoadedDumps):
         result = result.failed
     if isinstance(result, StreamingQuery):
         await_all(result)
-    elif isinstance(result, DataFrame) and "save" in options:
-        result.write.parquet(options.save)
+    else:
+        _deliver(result, getattr(options, "save", None))
+
+
+def _deliver(result: object, folder: str | None) -> None:
+    if isinstance(result, DataFrame) and folder:
+        result.write.parquet(folder)
     elif isinstance(result, DataFrame):
-        result.show(100, truncate=60)
+        _print(result)
+    elif isinstance(result, tuple):
+        for name, part in result._asdict().items():
+            print(f"{name}:", end="\n" if isinstance(part, DataFrame) else " ")
+            _deliver(part, folder and f"{folder}/{name}")
+    elif result is not None:
+        print(result)
+
+
+def _print(rows: DataFrame) -> None:
+    """Print all rows whole, sorted and with tabs, while holding only one partition of them."""
+    ordered = rows.orderBy([name for name, kind in rows.dtypes if kind != "variant"])
+    as_text = [F.col(name).cast("string") for name in rows.columns]
+    output = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    output.writerow(rows.columns)
+    output.writerows(ordered.select(as_text).toLocalIterator())
 
 
 def main(argv: Sequence[str] | None = None) -> None:

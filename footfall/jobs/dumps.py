@@ -1,84 +1,123 @@
-"""Jobs on navigation dumps: load them, cache them, stage them and chart them."""
+"""Jobs on navigation dumps: load them, cache them, stage them and report on them.
+
+A dump is unzipped and parsed once, into scratch, where each line shows whether it is valid. Only
+the rows of sound files go on from there.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import logging
+from datetime import date
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.raw import Load, append_rows
-from footfall.operators import dashboards, dumps
+from footfall.operators import dashboards, dumps, navigation
 from footfall.runtime import WRITE_SETTINGS, materialize, materialize_and_measure, settings
-from footfall.sources import files, text_files
+from footfall.sources import datasets, files, text_files
+from footfall.sources.text_files import Rooted, Source
 
 log = logging.getLogger(__name__)
 
+_EDGES = "source_file string, prev string, curr string, type string, n bigint"
+_STORED = f"{_EDGES}, site string, dump_month date, edge_id bigint"
+_FILES_PER_LOAD = 10_000
+
 
 class LoadedDumps(NamedTuple):
     """The outcome of loading a source of dumps."""
 
     edges: DataFrame
-    """The edges of the files that passed, with their ``source_file``."""
+    """The edges of the files that passed in this run, with their ``source_file``."""
     failed: DataFrame
     """The other files, with their number of ``invalid_lines``."""
 
 
-def load_dumps(spark: SparkSession, source: str, target: str) -> LoadedDumps:
+def load_dumps(
+    spark: SparkSession, source: Source, target: str, dated_only: bool = False
+) -> LoadedDumps:
     """Validate the dumps of a source and store each as Parquet in place of its earlier copy.
 
-    A file with an invalid line stores nothing, and does not hold up the others.
+    A name such as ``en-2023-11.tsv.gz`` gives a dump its site and month; ``dated_only`` refuses
+    all others. A file that fails stores nothing, leaves any earlier copy as it is, and does not
+    hold up the others.
     """
-    checked = _validated(text_files.read_lines(spark, source))
-    _store(checked.edges, target)
-    return LoadedDumps(read_stored(spark, target), checked.failed)
+    checked = _validated(_numbered(spark, source), dated_only)
+    _store(dumps.placed(checked.edges), target)
+    passed = checked.edges.select("source_file").distinct()
+    stored = datasets.read_parquet(spark, target, _EDGES)
+    return LoadedDumps(stored.join(passed, "source_file", "left_semi"), checked.failed)
 
 
 def read_stored(spark: SparkSession, target: str) -> DataFrame:
-    """The edges of all dumps that were loaded into a folder."""
-    stored = spark.read.schema(f"{dumps.EDGE_SCHEMA.toDDL()}, source_file string").parquet(target)
-    return stored.select("source_file", *dumps.EDGE_SCHEMA.names)
+    """The edges of all dumps that were loaded into a folder, with site, month and file order."""
+    return datasets.read_parquet(spark, target, _STORED)
 
 
-def read_dumps(spark: SparkSession, source: str, row_cap: int | None = None) -> LoadedDumps:
-    """Validate the dumps of a source without storing them. A cap stops each file early."""
+def read_site(
+    spark: SparkSession, target: str, site: str | None = None, month: date | None = None
+) -> DataFrame:
+    """The stored dumps of one site, or just one month's. A sole site need not be named."""
+    stored = read_stored(spark, target)
+    if site is None:
+        sites = [row.site for row in stored.select("site").distinct().take(2)]
+        if len(sites) != 1 or sites == [None]:
+            raise ValueError(f"Name a site whose dumps are dated; {target} holds {sites}")
+        (site,) = sites
+    # The name is the partition key, so this leaves the files of other dumps unopened.
+    name = site if month is None else f"{site}-{month:%Y-%m}"
+    chosen = stored.where(F.col("source_file").startswith(name) & (F.col("site") == site))
+    if chosen.isEmpty():
+        raise ValueError(f"{target} holds no dump of {name}")
+    return chosen
+
+
+def monthly_reports(spark: SparkSession, target: str) -> DataFrame:
+    """Summarize each stored site and month, and compare it with the site's month before."""
+    return navigation.monthly_summary(read_stored(spark, target).dropna(subset=["dump_month"]))
+
+
+def read_dumps(spark: SparkSession, source: Source, row_cap: int | None = None) -> LoadedDumps:
+    """Validate whole dumps without storing them. A cap then keeps each one's first rows."""
     if row_cap is None:
-        return _validated(text_files.read_lines(spark, source))
+        return _validated(_unnumbered(spark, source))
     if row_cap <= 0:
         raise ValueError(f"A cap must be positive, not {row_cap}; leave it out to read everything")
-    lines = text_files.read_numbered_lines(spark, source, dumps.has_content())
-    return _validated(lines.where(F.col("line_number") <= row_cap))
+    edges, failed = _validated(_numbered(spark, source))
+    return LoadedDumps(edges.where(F.col("line_number") <= row_cap).drop("line_number"), failed)
 
 
 def load_cached(
-    spark: SparkSession, source: str, cache: str, row_cap: int | None = None
+    spark: SparkSession, source: Source, cache: str, row_cap: int | None = None
 ) -> DataFrame:
     """The edges of a source, each marked by whether its file came ``from_cache``.
 
     The cache is nothing but a folder, so it survives restarts. It has a part for each source
-    location, and in it one data set per file. A capped load neither uses nor fills it.
+    location or root, and in it one data set per file. A capped load neither uses nor fills it.
     """
     if row_cap is not None:
         return read_dumps(spark, source, row_cap).edges.withColumn("from_cache", F.lit(False))
 
-    shelf = f"{cache}/{hashlib.sha256(files.qualify(spark, source).encode()).hexdigest()}"
+    origin = files.qualify(spark, source.root if isinstance(source, Rooted) else source)
+    shelf = f"{cache}/{hashlib.sha256(origin.encode()).hexdigest()}"
     files.make_folder(spark, shelf)
     held = text_files.list_files(spark, shelf).select("source_file").distinct()
     requested = materialize(
-        text_files.list_files(spark, source)
+        text_files.paths_by_name(spark, source)
         .join(held.withColumn("from_cache", F.lit(True)), "source_file", "left")
         .fillna(False, ["from_cache"])
     )
-    unread = [row.path for row in requested.where(~F.col("from_cache")).collect()]
-    if unread:
-        _store(_validated(text_files.read_lines(spark, source, only=unread)).edges, shelf)
-    origins = requested.select("source_file", "from_cache").distinct()
-    return read_stored(spark, shelf).join(origins, "source_file")
+    unread = requested.where(~F.col("from_cache")).toLocalIterator()
+    while paths := [path for row in islice(unread, _FILES_PER_LOAD) for path in row.paths]:
+        _store(_validated(_unnumbered(spark, source, paths)).edges, shelf)
+    return datasets.read_parquet(spark, shelf, _EDGES).join(requested.drop("paths"), "source_file")
 
 
-def stage_dumps(spark: SparkSession, source: str, table_name: str) -> Load:
+def stage_dumps(spark: SparkSession, source: Source, table_name: str) -> Load:
     """Append the valid lines of a source to a raw table. Invalid lines are skipped."""
     lines = text_files.read_numbered_lines(spark, source, dumps.has_content())
     return append_rows(dumps.to_raw_rows(lines), table_name)
@@ -86,32 +125,39 @@ def stage_dumps(spark: SparkSession, source: str, table_name: str) -> Load:
 
 def navigation_dashboard(
     spark: SparkSession,
-    source: str,
+    source: Source,
     row_cap: int | None = None,
     steps: list[str] | None = None,
     cache: str | None = None,
 ) -> DataFrame:
     """The navigation dashboard of every dump in a source that passes validation."""
-    if cache is not None and row_cap is None:
-        edges = load_cached(spark, source, cache)
-    else:
-        with settings(spark, text_files.EVEN_TASKS):
-            edges = materialize(read_dumps(spark, source, row_cap).edges)
-    return dashboards.navigation_dashboard(edges, steps)
+    if cache is None:
+        return dashboards.navigation_dashboard(read_dumps(spark, source, row_cap).edges, steps)
+    return dashboards.navigation_dashboard(load_cached(spark, source, cache, row_cap), steps)
+
 
+def _numbered(spark: SparkSession, source: Source) -> DataFrame:
+    return text_files.read_numbered_lines(spark, source, dumps.has_content(), dumps.typed_lines)
 
-def _validated(lines: DataFrame) -> LoadedDumps:
-    with settings(lines.sparkSession, text_files.EVEN_TASKS):
-        failed, (count, first) = materialize_and_measure(
-            dumps.failed_files(lines), F.count("*"), F.min("source_file")
-        )
-    if count:
-        log.warning("%d dumps have invalid lines and were left out, among them %s", count, first)
-    return LoadedDumps(dumps.sound_edges(lines, failed), failed)
+
+def _unnumbered(spark: SparkSession, source: Source, only: list[str] | None = None) -> DataFrame:
+    lines = text_files.read_lines(spark, source, only).where(dumps.has_content())
+    with settings(spark, text_files.EVEN_TASKS):
+        return materialize(dumps.typed_lines(lines.drop("line_pos")))
+
+
+def _validated(typed: DataFrame, dated_only: bool = False) -> LoadedDumps:
+    failed, (count, first) = materialize_and_measure(
+        dumps.failed_files(typed, dated_only), F.count("*"), F.min("source_file")
+    )
+    if not count:
+        return LoadedDumps(typed, failed)
+    log.warning("%d dumps failed validation and were left out, among them %s", count, first)
+    return LoadedDumps(typed.join(failed, "source_file", "left_anti"), failed)
 
 
 def _store(edges: DataFrame, target: str) -> None:
     files.make_folder(edges.sparkSession, target)
     writer = edges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with settings(edges.sparkSession, text_files.EVEN_TASKS | WRITE_SETTINGS):
+    with settings(edges.sparkSession, WRITE_SETTINGS):
         writer.partitionBy("source_file").parquet(target)

@@ -1,4 +1,4 @@
-"""The whole chain in one job: log files, topic, raw table and session table."""
+"""Whole chains in one job: from log files through the topic into tables, and a check on those."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions import times
 from footfall.functions.columns import sum_or_zero
-from footfall.jobs.logs import publish_logs
+from footfall.jobs.logs import publish_logs, stage_logs
 from footfall.operators import raw
 from footfall.operators.joins import stack
 from footfall.operators.sessions import MEASURES, SESSION_COLUMNS
-from footfall.sources.tables import RawTable, SessionTable
+from footfall.sources import text_files
+from footfall.sources.tables import DIRECT_LOAD, RawTable, SessionTable
+from footfall.sources.text_files import Source
 from footfall.sources.topics import Topic
 from footfall.streaming.runs import Run, await_all
 from footfall.streaming.sessions import sessionize_topic
@@ -24,23 +26,25 @@ UNDATED_FILE_HOUR = datetime(2024, 1, 1, tzinfo=UTC)
 
 def logs_to_sessions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     topic: Topic,
     raw_table: str,
     session_table: str,
     checkpoints: str,
     undated: datetime = UNDATED_FILE_HOUR,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Publish logs, drain the topic into both tables side by side, and reconcile the two.
 
-    A folder topic times each message at the hour in its file's name, or at ``undated`` if there
-    is none. Kafka times it as it is sent.
+    Each message is timed at the hour in its file's name, or at ``undated`` if there is none.
     """
     sent_at = F.coalesce(times.file_hour("source_file"), F.lit(undated))
     publish_logs(spark, source, topic, sent_at=sent_at)
+    staging = Run(f"{checkpoints}/staging", batch_size=batch_size)
+    sessions = Run(f"{checkpoints}/sessions", batch_size=batch_size)
     await_all(
-        stage_topic(spark, topic, raw_table, Run(f"{checkpoints}/staging")),
-        sessionize_topic(spark, topic, session_table, Run(f"{checkpoints}/sessions")),
+        stage_topic(spark, topic, raw_table, staging),
+        sessionize_topic(spark, topic, session_table, sessions),
     )
     return reconcile(RawTable(raw_table).read(spark), SessionTable(session_table).read(spark))
 
@@ -58,3 +62,53 @@ def reconcile(raw_rows: DataFrame, sessions: DataFrame) -> DataFrame:
             F.max("session_end").alias("last_session_end"),
         )
     )
+
+
+def load_both_ways(
+    spark: SparkSession,
+    source: Source,
+    topic: Topic,
+    raw_table: str,
+    checkpoints: str,
+    quarantine: str,
+) -> DataFrame:
+    """Load logs into one raw table directly and through a topic, and compare the two routes."""
+    stage_logs(spark, source, raw_table)
+    publish_logs(spark, source, topic, quarantine=quarantine)
+    await_all(stage_topic(spark, topic, raw_table, Run(f"{checkpoints}/staging")))
+    delivered, rejects = text_files.list_files(spark, source), spark.read.parquet(quarantine)
+    return compare_routes(delivered, RawTable(raw_table).read(spark), rejects)
+
+
+def compare_routes(delivered: DataFrame, raw_rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What a raw table holds of each file, and of all that came through topics, beside the rejects.
+
+    Views are read leniently. Files without any record have a row too, and so has the topic.
+    """
+    rows, value = raw.opened(raw_rows)
+    is_direct, source = F.col("load_id") == DIRECT_LOAD, F.col("source_file")
+    staged = rows.select(
+        F.when(is_direct, source).alias("source_file"),
+        F.when(is_direct, F.col("line_number")).alias("line_number"),
+        F.lit(1).alias("loaded"),
+        value["project"].text().alias("project"),
+        value["page"].text().alias("page"),
+        value["views"].lenient_integer().alias("views"),
+    )
+    no_file = F.lit(None).cast("string").alias("source_file")
+    reject = F.struct("line_number", F.substring("line_text", 1, 100).alias("text")).alias("reject")
+    rejected = rejects.select(F.explode(F.array(source, no_file)).alias("source_file"), reject)
+    routes = delivered.select(source).union(raw_rows.sparkSession.range(1).select(no_file))
+    return (
+        stack(staged, rejected, routes)
+        .groupBy(F.when(source.isNull(), "topic").otherwise("file").alias("route"), source)
+        .agg(
+            F.count("loaded").alias("rows_loaded"),
+            F.count_distinct("project").alias("projects"),
+            F.count_distinct("page").alias("pages"),
+            sum_or_zero("views").alias("total_views"),
+            F.count("reject").alias("rejects"),
+            F.max("line_number").alias("max_line_number"),
+            F.when(source.isNotNull(), F.min("reject")["text"]).alias("first_reject"),
+        )
+    )

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.raw import Load, append_rows, replace_sources
 from footfall.operators import logs, messages, profiles
+from footfall.operators.joins import stack
 from footfall.runtime import save, settings
 from footfall.sources import text_files
+from footfall.sources.text_files import Source
 from footfall.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+_REJECTS_SHOWN = 3
+
 
 class Published(NamedTuple):
     """The counters of one run of :func:`publish_logs`."""
@@ -25,13 +31,44 @@ class Published(NamedTuple):
     parse_errors: int
 
 
-def read_logs(spark: SparkSession, source: str, record_cap: int | None = None) -> DataFrame:
+def read_logs(spark: SparkSession, source: Source, record_cap: int | None = None) -> DataFrame:
     """The numbered, parsed lines of a source. A cap stops the reading after so many records."""
-    parsed = logs.parse_lines(text_files.read_numbered_lines(spark, source, logs.has_content()))
-    return parsed if record_cap is None else logs.stop_after(parsed, record_cap)
+    if record_cap is None:
+        return logs.parse_lines(text_files.read_numbered_lines(spark, source, logs.has_content()))
+    return _stored_lines(spark, source, logs.parse_lines, record_cap)
 
 
-def profile_logs(spark: SparkSession, source: str, record_cap: int | None = None) -> DataFrame:
+def _stored_lines(
+    spark: SparkSession,
+    source: Source,
+    parse: Callable[[DataFrame], DataFrame],
+    record_cap: int | None,
+) -> DataFrame:
+    """Parse lines once, into scratch. Under a cap, files are opened by name until it is met.
+
+    Each wave opens as many files as seem to be missing, but no more than all waves before it.
+    """
+
+    def read(only: list[str] | None) -> DataFrame:
+        return text_files.read_numbered_lines(spark, source, logs.has_content(), parse, only)
+
+    if record_cap is None:
+        return read(None)
+    if record_cap <= 0:
+        raise ValueError(f"A cap must be positive, not {record_cap}; leave it out to read all")
+    unopened = text_files.paths_by_name(spark, source).orderBy("source_file").toLocalIterator()
+    waves, records, opened = [], 0, 0
+    while records < record_cap:
+        size = max(1, min(opened, (record_cap - records) * opened // max(records, 1)))
+        paths = [path for file in islice(unopened, size) for path in file.paths]
+        if not paths:
+            break
+        waves.append(read(paths))
+        records, opened = records + waves[-1].where(logs.is_record()).count(), opened + size
+    return logs.stop_after(stack(*waves), record_cap) if waves else read(None)
+
+
+def profile_logs(spark: SparkSession, source: Source, record_cap: int | None = None) -> DataFrame:
     """The profile of all files of a source, taken together."""
     if record_cap is None:
         with settings(spark, text_files.EVEN_TASKS):
@@ -42,34 +79,36 @@ def profile_logs(spark: SparkSession, source: str, record_cap: int | None = None
 
 def publish_logs(
     spark: SparkSession,
-    source: str,
+    source: Source,
     topic: Topic,
     record_cap: int | None = None,
     sent_at: Column | None = None,
+    quarantine: str | None = None,
 ) -> Published:
     """Send every record of a source to a topic as a JSON message keyed by page.
 
-    Messages are timed now, unless ``sent_at`` computes a time from the parsed line.
+    Messages are timed now, unless ``sent_at`` computes a time from the file's name. The first few
+    rejects are logged with their reasons, and all of them go to the new folder ``quarantine``.
     """
-    counters = Observation()
-    parsed = read_logs(spark, source, record_cap).observe(
-        counters,
-        F.count("*").alias("lines_read"),
-        F.count_if(logs.is_record()).alias("records_sent"),
-        F.count_if(logs.is_reject()).alias("parse_errors"),
-    )
-    topic.publish(messages.encode(parsed, F.current_timestamp() if sent_at is None else sent_at))
-    published = Published(**counters.get)
+    lines = _stored_lines(spark, source, messages.keyed, record_cap)
+    rejects = logs.rejects(lines) if quarantine is None else save(logs.rejects(lines), quarantine)
+    topic.publish(messages.encode(lines, F.current_timestamp() if sent_at is None else sent_at))
+
+    counts = F.count("*"), F.count_if(logs.is_record()), F.count_if(logs.is_reject())
+    published = Published(*lines.agg(*counts).first())
     log.info("Read %d lines: %d records sent, %d parse errors", *published)
+    if published.parse_errors:
+        for reject in rejects.orderBy("source_file", "line_number").take(_REJECTS_SHOWN):
+            log.warning("Rejected %s, line %d, as %s: %.100s", *reject)
     return published
 
 
-def stage_logs(spark: SparkSession, source: str, table_name: str) -> Load:
+def stage_logs(spark: SparkSession, source: Source, table_name: str) -> Load:
     """Append every record of a source to a raw table, even if its file was loaded before."""
     return append_rows(logs.to_raw_rows(read_logs(spark, source)), table_name)
 
 
-def restage_logs(spark: SparkSession, source: str, table_name: str) -> DataFrame:
+def restage_logs(spark: SparkSession, source: Source, table_name: str) -> DataFrame:
     """Load redelivered files in place of their earlier rows, unless they hold no record."""
     return replace_sources(logs.to_raw_rows(read_logs(spark, source)), table_name)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ def rebuild(
     *,
     empty_first: bool = False,
     seed_from: str | None = None,
+    before: datetime | None = None,
+    batch_size: int | None = None,
     gap: timedelta = GAP,
     delay: timedelta = WATERMARK_DELAY,
 ) -> str:
@@ -54,27 +57,61 @@ def rebuild(
 
     The progress of earlier runs would skip messages whose sessions are gone, so the stream gets a
     new checkpoint under ``checkpoints``. Its path is returned for later runs to go on from.
+    ``before`` is the cutoff of :func:`backfill`.
     """
     target = SessionTable(session_table)
     target.create(spark)
     if empty_first:
         target.truncate(spark)
     if seed_from is not None:
-        backfill(spark, seed_from, session_table, gap)
-    run = Run(checkpoint=f"{checkpoints}/rebuild-{uuid.uuid4().hex}", start="earliest")
+        backfill(spark, seed_from, session_table, gap, before)
+    run = Run(f"{checkpoints}/rebuild-{uuid.uuid4().hex}", "earliest", batch_size)
     sessionize_topic(spark, topic, session_table, run, gap, delay).awaitTermination()
     return run.checkpoint
 
 
 def session_dashboard(
+    spark: SparkSession,
+    session_table: str,
+    hours: int = 24,
+    limit: int | None = 500,
+    now: datetime | None = None,
+) -> DataFrame:
+    """The session dashboard, over the newest ``limit`` rows of the lookback or else over all."""
+    return dashboards.session_dashboard(_shown(spark, session_table, hours, limit, now))
+
+
+class SessionDetail(NamedTuple):
+    """A session table as it was at one moment."""
+
+    recent: DataFrame
+    """The rows behind the dashboard."""
+    latest: DataFrame
+    """The 20 newest sessions, however old they are."""
+    table_rows: int
+
+
+def session_detail(
     spark: SparkSession,
     session_table: str,
     hours: int = 24,
     limit: int = 500,
     now: datetime | None = None,
+) -> SessionDetail:
+    """The dashboard's session rows, the latest sessions and the size of a session table."""
+    everything = SessionTable(session_table).read(spark)
+    return SessionDetail(
+        _shown(spark, session_table, hours, limit, now),
+        materialize(session_reports.newest(everything)),
+        everything.count(),
+    )
+
+
+def _shown(
+    spark: SparkSession, session_table: str, hours: int, limit: int | None, now: datetime | None
 ) -> DataFrame:
-    """The session dashboard. Its figures cover only the newest ``limit`` rows of the lookback."""
     now = now or datetime.now(UTC)
     stored = SessionTable(session_table).read_days_from(spark, now - timedelta(hours=hours))
-    shown = materialize(session_reports.recent(stored, now, hours, limit))
-    return dashboards.session_dashboard(shown)
+    if not limit:
+        return session_reports.within_lookback(stored, now, hours).select(*sessions.SESSION_COLUMNS)
+    return materialize(session_reports.recent(stored, now, hours, limit))

@@ -6,15 +6,18 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import sum_or_zero
 from footfall.operators import consumers, messages
+from footfall.operators.messages import PARTITION
 from footfall.runtime import WRITE_SETTINGS, materialize, settings
 from footfall.sources import datasets, files
 from footfall.sources.text_files import folder_value
-from footfall.sources.topics import Start, Topic
+from footfall.sources.topics import Offsets, Start, Topic
 
 log = logging.getLogger(__name__)
 
@@ -46,12 +49,10 @@ def export_topic(
     counted = decoded.observe(
         counters,
         F.count("value").alias("messages"),
-        F.collect_set(F.concat_ws(":", *messages.PARTITION)).alias("partitions"),
+        F.collect_set(F.concat_ws(":", *PARTITION)).alias("partitions"),
     )
     path = f"{target}/{topic.name}.jsonl"
-    writer = messages.export_lines(counted).write.option("partitionOverwriteMode", "static")
-    with settings(spark, WRITE_SETTINGS):
-        writer.mode("overwrite").partitionBy("topic").text(path)
+    _write_lines(counted, path)
 
     seen = (entry.rpartition(":") for entry in counters.get["partitions"])
     partitions = sorted((name, int(number)) for name, _, number in seen)
@@ -59,6 +60,53 @@ def export_topic(
     return Exported(path, counters.get["messages"], partitions)
 
 
+def export_for_group(
+    spark: SparkSession,
+    topic: Topic,
+    group: str,
+    target: str,
+    commit_log: str,
+    start: str = "earliest",
+    no_commit: bool = False,
+) -> DataFrame:
+    """Export what a consumer group has not read as JSON Lines, and store how far it has come.
+
+    Each export is a folder in ``target`` that is named after the offsets that it starts from. So a
+    run that is repeated after a stop, or after one with ``no_commit``, replaces its own lines.
+    ``start`` applies to partitions without a stored offset. Returns, for each partition that had
+    messages, its offsets, the messages ``skipped`` as not JSON, and the export as read back.
+    """
+    ranges, unread, stored = _unread(spark, topic, group, commit_log, start)
+    progress = sum(sum(offsets.values()) for offsets in stored.values())
+    path = f"{target}/{topic.name}-{quote(group, safe='')}-{progress:020d}.jsonl"
+    _write_lines(messages.decode(unread), path)
+
+    written = read_export(spark, path).groupBy(*PARTITION)
+    written = written.agg(F.count("*").alias("exported"), sum_or_zero("views").alias("total_views"))
+    report = materialize(
+        ranges.join(unread.groupBy(*PARTITION).count(), list(PARTITION))
+        .join(written, list(PARTITION), "left")
+        .fillna(0, ["exported", "total_views"])
+        .select(
+            *PARTITION,
+            F.col("stored_offset").alias("start_offset"),
+            "next_offset",
+            (F.col("count") - F.col("exported")).alias("skipped"),
+            "exported",
+            "total_views",
+        )
+    )
+    if not no_commit:
+        _commit(ranges, commit_log)
+    return report
+
+
+def _write_lines(decoded: DataFrame, path: str) -> None:
+    writer = messages.export_lines(decoded).write.option("partitionOverwriteMode", "static")
+    with settings(decoded.sparkSession, WRITE_SETTINGS):
+        writer.mode("overwrite").partitionBy("topic").text(path)
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The messages of an export, as typed columns."""
     lines = spark.read.text(path, recursiveFileLookup=True).select(folder_value("topic"), "value")
@@ -68,7 +116,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def read_commits(spark: SparkSession, commit_log: str) -> DataFrame:
     """The commits in a folder, which is made if it is missing."""
     files.make_folder(spark, commit_log)
-    return spark.read.schema(datasets.SCHEMAS["group_offsets"]).parquet(commit_log)
+    return spark.read.schema(datasets.COMMITS).parquet(commit_log)
 
 
 @contextmanager
@@ -79,11 +127,26 @@ def consume(
 
     ``reset_policy`` says where to begin in a partition for which the group has no stored offset.
     """
-    retained = topic.read(spark)
-    commits = read_commits(spark, commit_log)
-    ranges = materialize(consumers.unread_ranges(commits, retained, group, reset_policy))
-    yield consumers.within(retained, ranges)
-    ranges.drop("start").write.mode("append").parquet(commit_log)
+    ranges, unread, _ = _unread(spark, topic, group, commit_log, reset_policy)
+    yield unread
+    _commit(ranges, commit_log)
+
+
+def _unread(
+    spark: SparkSession, topic: Topic, group: str, commit_log: str, reset_policy: str
+) -> tuple[DataFrame, DataFrame, Offsets]:
+    """A group's unread ranges, their messages, and the offsets from which the topic was read."""
+    commits = read_commits(spark, commit_log).where(F.col("group_name") == group)
+    stored, start = consumers.stored_offsets(commits), {}
+    for row in stored.collect():
+        start.setdefault(row.topic, {})[row.msg_partition] = row.stored_offset
+    onward = topic.read(spark, start or "earliest")
+    ranges = materialize(consumers.unread_ranges(stored, onward, group, reset_policy))
+    return ranges, consumers.within(onward, ranges), start
+
+
+def _commit(ranges: DataFrame, commit_log: str) -> None:
+    ranges.drop("stored_offset", "start").write.mode("append").parquet(commit_log)
 
 
 def resume_groups(commits: DataFrame, topic_messages: DataFrame, commit_log: str) -> DataFrame:

@@ -36,11 +36,10 @@ def end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("end_offset"))
 
 
-def unread_ranges(commits: DataFrame, messages: DataFrame, group: str, policy: str) -> DataFrame:
-    """The offsets from ``start`` up to ``next_offset`` that one group has yet to read."""
+def unread_ranges(stored: DataFrame, messages: DataFrame, group: str, policy: str) -> DataFrame:
+    """What is left after a group's :func:`stored_offsets`: from ``start`` up to ``next_offset``."""
     if policy not in RESET_POLICIES:
         raise ValueError(f"A reset policy is one of {RESET_POLICIES}, not {policy!r}")
-    stored = stored_offsets(commits.where(F.col("group_name") == group))
     fallback = F.col("end_offset") if policy == "latest" else F.lit(0)
     return (
         end_offsets(messages)
@@ -48,6 +47,7 @@ def unread_ranges(commits: DataFrame, messages: DataFrame, group: str, policy: s
         .select(
             F.lit(group).alias("group_name"),
             *PARTITION,
+            "stored_offset",
             F.coalesce("stored_offset", fallback).alias("start"),
             F.greatest("stored_offset", "end_offset").alias("next_offset"),
             _after_last_commit().alias("committed_at"),

@@ -10,18 +10,28 @@ from pyspark.sql import functions as F
 from footfall.functions import times
 from footfall.operators import funnels, navigation, session_reports
 from footfall.operators.joins import stack
+from footfall.operators.ranking import top_k
 from footfall.runtime import materialize
 
 DEFAULT_FUNNEL_STEPS = 3
+_RANKED_NAMES = 15
 _DUMP = ["source_file"]
 
 
 def navigation_dashboard(edges: DataFrame, steps: Sequence[str] | None = None) -> DataFrame:
     """Totals, top entries, drop-offs and transitions, and one funnel for each ``source_file``.
 
-    Without ``steps``, a dump's funnel runs through its three most visited names.
+    Without ``steps``, a dump's funnel runs through its three most visited names. One aggregate per
+    name serves all sections but the two that are about pairs.
     """
-    dumps = materialize(_with_steps(navigation.overview(edges, _DUMP), edges, steps))
+    names = materialize(_traffic_by_name(edges))
+    overview = names.groupBy(*_DUMP).agg(
+        F.sum("edges").alias("edges"),
+        F.count(F.when(F.col("visits").isNotNull(), F.col("label"))).alias("pages"),
+        F.count(F.when(F.col("refers"), F.col("label"))).alias("referrers"),
+        F.sum("visits").alias("transitions"),
+    )
+    dumps = materialize(_with_steps(overview, names, steps))
     pairs = funnels.step_pairs(dumps.select(*_DUMP, "steps"))
     on_funnel = edges.join(pairs, [*_DUMP, "prev", "curr"], "left_semi")
     funnel = funnels.count_steps(pairs, on_funnel, _DUMP)
@@ -32,12 +42,8 @@ def navigation_dashboard(edges: DataFrame, steps: Sequence[str] | None = None) -
     )
     sections = {
         "overview": _figures(dumps, ["edges", "pages", "referrers", "transitions"], _DUMP),
-        "entry": navigation.top_entries(edges, by=_DUMP).withColumnsRenamed(
-            {"curr": "label", "visits": "amount"}
-        ),
-        "dropoff": navigation.top_dropoffs(edges, by=_DUMP).withColumnsRenamed(
-            {"prev": "label", "exits": "amount"}
-        ),
+        "entry": _leaders(names, "entries", _RANKED_NAMES),
+        "dropoff": _leaders(names, "exits", _RANKED_NAMES),
         "transition": navigation.top_transitions(edges, by=_DUMP).withColumnsRenamed(
             {"prev": "label", "curr": "target", "n": "amount"}
         ),
@@ -49,11 +55,28 @@ def navigation_dashboard(edges: DataFrame, steps: Sequence[str] | None = None) -
     return _joined(sections).select(*_DUMP, "section", "position", "label", "target", "amount")
 
 
-def _with_steps(dumps: DataFrame, edges: DataFrame, steps: Sequence[str] | None) -> DataFrame:
+def _traffic_by_name(edges: DataFrame) -> DataFrame:
+    prev, curr, n, is_target = F.col("prev"), F.col("curr"), F.col("n"), F.col("end") == 1
+    ends = edges.select("*", F.posexplode(F.array(prev, curr)).alias("end", "label"))
+    return ends.groupBy(*_DUMP, "label").agg(
+        F.count_if(is_target).alias("edges"),
+        F.bool_or(~is_target).alias("refers"),
+        F.sum(F.when(is_target, n)).alias("visits"),
+        F.sum(F.when(is_target & prev.isin(*navigation.ENTRY_MARKERS), n)).alias("entries"),
+        F.sum(F.when(~is_target & (curr == navigation.EXIT_MARKER), n)).alias("exits"),
+    )
+
+
+def _leaders(names: DataFrame, amount: str, k: int) -> DataFrame:
+    amounts = names.select(*_DUMP, "label", F.col(amount).alias("amount")).dropna()
+    return top_k(amounts, k, [F.desc("amount"), "label"], _DUMP)
+
+
+def _with_steps(dumps: DataFrame, names: DataFrame, steps: Sequence[str] | None) -> DataFrame:
     if steps is not None:
         return dumps.withColumn("steps", F.lit(list(steps)).cast("array<string>"))
-    in_order = F.array_sort(F.collect_list(F.struct("position", "curr")))["curr"]
-    most_visited = navigation.candidate_pages(edges, DEFAULT_FUNNEL_STEPS, _DUMP)
+    in_order = F.array_sort(F.collect_list(F.struct("position", "label")))["label"]
+    most_visited = _leaders(names, "visits", DEFAULT_FUNNEL_STEPS)
     return dumps.join(most_visited.groupBy(*_DUMP).agg(in_order.alias("steps")), _DUMP, "left")
 
 

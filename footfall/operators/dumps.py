@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from footfall.functions import text
 from footfall.functions.columns import evaluated_once
-from footfall.functions.json_values import Json, evaluated_once
+from footfall.functions.json_values import Json
 
 EDGE_SCHEMA = StructType(
     [
@@ -23,6 +23,8 @@ EDGE_SCHEMA = StructType(
     ]
 )
 _FIELD_READERS = {StringType(): text.non_empty, LongType(): text.whole_number}
+_DATED_ENDING = "-YYYY-MM.tsv.gz"
+_LINE_NUMBER_BITS = 44
 
 
 def has_content() -> Column:
@@ -50,16 +52,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def failed_files(lines: DataFrame) -> DataFrame:
-    """The files that must not be loaded, with their number of ``invalid_lines``."""
-    invalid = parse_lines(lines.where(has_content())).where(~is_valid())
-    return invalid.groupBy("source_file").agg(F.count("*").alias("invalid_lines"))
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Put the columns of ``EDGE_SCHEMA`` in place of the text. An invalid line has no ``n``."""
+    return parse_lines(lines).drop("line_text", "field_count")
 
 
-def sound_edges(lines: DataFrame, failed: DataFrame) -> DataFrame:
-    """The edges of all files but the failed ones."""
-    kept = lines.where(has_content()).join(failed, "source_file", "left_anti")
-    return parse_lines(kept).select("source_file", *EDGE_SCHEMA.names)
+def failed_files(typed: DataFrame, dated_only: bool = False) -> DataFrame:
+    """From typed, non-empty lines: the files that must not load, with their ``invalid_lines``."""
+    counted = typed.groupBy("source_file").agg(F.count_if(~is_valid()).alias("invalid_lines"))
+    return counted.where((F.col("invalid_lines") > 0) | (dump_month().isNull() & dated_only))
+
+
+def dump_month() -> Column:
+    """The first day of the month in a name that ends like ``-2023-11.tsv.gz``; else null."""
+    ending = F.right("source_file", F.lit(len(_DATED_ENDING)))
+    is_dated = ending.rlike(r"\A-(?!0000)[0-9]{4}-(0[1-9]|1[0-2])\.tsv\.gz\z")
+    return F.when(is_dated, F.concat(ending.substr(2, 7), F.lit("-01")).try_cast("date"))
+
+
+def placed(numbered: DataFrame) -> DataFrame:
+    """Add ``site``, ``dump_month`` and ``edge_id``, which is unique in a site and in file order."""
+    month = F.col("dump_month")
+    site = F.left("source_file", F.length("source_file") - len(_DATED_ENDING))
+    month_number = F.zeroifnull(F.year(month) * 12 + F.month(month)).cast("bigint")
+    place = {
+        "site": F.when(month.isNotNull(), site),
+        "edge_id": F.shiftleft(month_number, _LINE_NUMBER_BITS) + F.col("line_number"),
+    }
+    return numbered.withColumn("dump_month", dump_month()).withColumns(place).drop("line_number")
 
 
 def validation_report(lines: DataFrame) -> DataFrame:

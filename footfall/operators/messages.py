@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import text, times
 from footfall.functions.columns import evaluated_once
-from footfall.functions.json_values import Json, kind_of_text, parse_strictly
+from footfall.functions.json_values import FIELD_NAMES, Json, kind_of_text, parse_strictly
 from footfall.operators import logs, running
 
 PARTITION = ("topic", "msg_partition")
@@ -24,19 +24,29 @@ def key_for(page: Column, title: Column) -> Column:
     return F.coalesce(text.non_empty(page), text.non_empty(title))
 
 
-def encode(parsed: DataFrame, sent_at: Column) -> DataFrame:
-    """One message per record of numbered, parsed log lines.
+def keyed(lines: DataFrame) -> DataFrame:
+    """Parse log lines into ``outcome``, ``msg_key`` and ``msg_value``. Rejects keep their text."""
+    key = key_for(F.col("page"), logs.document()["title"].text())
+    content = {
+        "msg_key": key.cast("binary"),
+        "msg_value": F.when(logs.is_record(), logs.record_json()).cast("binary"),
+        "line_text": F.when(logs.is_reject(), F.col("line_text")),
+    }
+    return logs.parse_lines(lines).withColumns(content).drop("document", *FIELD_NAMES)
+
+
+def encode(lines: DataFrame, sent_at: Column) -> DataFrame:
+    """One message per record of numbered and :func:`keyed` log lines.
 
     The headers say which file and line it came from.
     """
-    key = key_for(F.col("page"), logs.document()["title"].text())
     headers = (
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in ("source_file", "line_number")
     )
-    return parsed.where(logs.is_record()).select(
-        key.cast("binary").alias("msg_key"),
-        logs.record_json().cast("binary").alias("msg_value"),
+    return lines.where(logs.is_record()).select(
+        "msg_key",
+        "msg_value",
         sent_at.alias("msg_time"),
         F.array(*headers).alias("headers"),
         "source_file",

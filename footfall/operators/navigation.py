@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import sum_or_zero
 from footfall.operators.ranking import top_k
 from footfall.operators.running import leading_rows
+from footfall.runtime import materialize
 
 # The names that dumps use for the world outside the site's pages.
 ENTRY_MARKERS = ("other-search", "other-empty", "other-external", "other-internal")
@@ -151,6 +152,55 @@ def traffic_balance(edges: DataFrame) -> DataFrame:
     )
 
 
+def _movement() -> Column:
+    before, after = F.col("n_before"), F.col("n_after")
+    return (
+        F.when(before.isNull(), "new")
+        .when(after.isNull(), "gone")
+        .when(after > before, "up")
+        .when(after < before, "down")
+    )
+
+
+def monthly_summary(edges: DataFrame) -> DataFrame:
+    """Per ``site`` and month: totals, first and busiest page, and the change from the month before.
+
+    That is the site's nearest earlier dump; without one, the counts of changed pairs are null.
+    """
+    dump, in_order = ["site", "dump_month"], Window.partitionBy("site").orderBy("dump_month")
+    busiest = F.when(F.col("curr").isNotNull(), F.struct(F.bitwise_not("n"), "curr"))
+    dumps = materialize(
+        edges.groupBy(*dump, "curr")
+        .agg(F.count("*").alias("edges"), F.sum("n").alias("n"), F.min("edge_id").alias("first"))
+        .groupBy(*dump)
+        .agg(
+            F.sum("edges").alias("edges"),
+            F.sum("n").alias("transitions"),
+            F.min(F.struct("first", "curr"))["curr"].alias("first_curr"),
+            F.min(busiest)["curr"].alias("top_candidate"),
+        )
+        .withColumn("previous_month", F.lag("dump_month").over(in_order))
+        .withColumn("next_month", F.lead("dump_month").over(in_order))
+    )
+    n, nothing = F.col("n"), F.lit(None).cast("bigint")
+    has_earlier = F.col("previous_month").isNotNull()
+    compared = F.when(has_earlier, F.col("dump_month"))
+    roles = F.stack(F.lit(2), compared, nothing, n, F.col("next_month"), n, nothing)
+    movements = {f"{name}_pairs": _movement() == name for name in ("new", "gone", "up", "down")}
+    changes = (
+        edges.dropna(subset=["prev", "curr"])
+        .join(dumps, dump)
+        .select("site", roles.alias("dump_month", "n_before", "n_after"), "prev", "curr")
+        .where(F.col("dump_month").isNotNull())
+        .groupBy(*dump, "prev", "curr")
+        .agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+        .groupBy(*dump)
+        .agg(*(F.count_if(moved).alias(name) for name, moved in movements.items()))
+    )
+    counts = {name: F.when(has_earlier, F.zeroifnull(name)) for name in movements}
+    return dumps.drop("next_month").join(changes, dump, "left").withColumns(counts)
+
+
 def month_movers(edges: DataFrame, k: int = 25) -> DataFrame:
     """The paths that appeared, vanished, rose or fell most between consecutive dumps.
 
@@ -163,19 +213,13 @@ def month_movers(edges: DataFrame, k: int = 25) -> DataFrame:
     n, nothing = F.col("n"), F.lit(None).cast("bigint")
     roles = F.stack(F.lit(2), F.col("dump_month"), nothing, n, next_month, n, nothing)
     before, after = F.col("n_before"), F.col("n_after")
-    movement = (
-        F.when(before.isNull(), "new")
-        .when(after.isNull(), "gone")
-        .when(after > before, "up")
-        .when(after < before, "down")
-    )
     moves = (
         edges.dropna(subset=["prev", "curr"])
         .select(roles.alias("dump_month", "n_before", "n_after"), "prev", "curr")
         .where(F.array_contains(later, F.col("dump_month")))
         .groupBy("dump_month", "prev", "curr")
         .agg(F.sum(before).alias("n_before"), F.sum(after).alias("n_after"))
-        .withColumn("movement", movement)
+        .withColumn("movement", _movement())
         .where(F.col("movement").isNotNull())
         .fillna(0, ["n_before", "n_after"])
     )

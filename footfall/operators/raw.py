@@ -46,11 +46,11 @@ def projection(raw_rows: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(raw_rows: DataFrame) -> DataFrame:
-    """The lineage, number of top-level members and four pageview fields of every row."""
+def typed_rows(raw_rows: DataFrame, *carried: str) -> DataFrame:
+    """Every row's lineage, ``carried`` columns, number of members and four pageview fields."""
     rows, raw = opened(raw_rows)
     fields = (field.alias(name) for name, field in raw.fields().items())
-    return rows.select(*LINEAGE, raw.member_count().alias("members"), *fields)
+    return rows.select(*LINEAGE, *carried, raw.member_count().alias("members"), *fields)
 
 
 def load_summary(raw_rows: DataFrame, ingested_at: datetime) -> DataFrame:
@@ -69,7 +69,17 @@ def load_summary(raw_rows: DataFrame, ingested_at: datetime) -> DataFrame:
 def load_audit(
     raw_rows: DataFrame, raw_name: str, sessions: DataFrame, sessions_name: str
 ) -> DataFrame:
-    """Rows, highest offset, distinct positions and newest load, by source and by table."""
+    """The :func:`audit` of a raw table, and the size and newest load of a session table."""
+    size = F.count("*").alias("rows_loaded"), F.max("loaded_at").alias("last_load")
+    return stack(audit(raw_rows, raw_name), sessions.agg(*_whole_table(sessions_name), *size))
+
+
+def _whole_table(name: str) -> list[Column]:
+    return [F.lit("table").alias("scope"), F.lit(name).alias("name")]
+
+
+def audit(raw_rows: DataFrame, name: str) -> DataFrame:
+    """Rows, highest offset, distinct positions and newest load, by source and in all."""
 
     def totals(positions: Column) -> list[Column]:
         return [
@@ -79,9 +89,6 @@ def load_audit(
             F.max("last_load").alias("last_load"),
         ]
 
-    def table(name: str) -> list[Column]:
-        return [F.lit("table").alias("scope"), F.lit(name).alias("name")]
-
     sources = (
         raw_rows.groupBy(*LINEAGE)
         .agg(F.count("*").alias("rows_loaded"), F.max("ingested_at").alias("last_load"))
@@ -89,31 +96,31 @@ def load_audit(
         .groupBy(F.lit("raw_source").alias("scope"), "name")
         .agg(*totals(F.count("*")))
     )
-    return stack(
-        sources,
-        sources.agg(*table(raw_name), *totals(F.sum("positions"))),
-        sessions.agg(
-            *table(sessions_name),
-            F.count("*").alias("rows_loaded"),
-            F.max("loaded_at").alias("last_load"),
-        ),
-    )
+    return stack(sources, sources.agg(*_whole_table(name), *totals(F.sum("positions"))))
 
 
-def drop_replays(raw_rows: DataFrame) -> DataFrame:
-    """Keep the newest load of each line or offset, with the number of its ``copies``.
+def text_of(raw_rows: DataFrame) -> Column:
+    """The JSON text of the rows' ``raw`` value."""
+    return F.to_json("raw") if _holds_variants(raw_rows) else F.col("raw")
+
+
+def identity(content: Column) -> Column:
+    """What two rows must share beyond their lineage to be loads of the same pageview.
 
     A topic row without a partition could be any partition's message of that offset, so it is a
     copy only of rows with the same content.
     """
-    as_variant = _holds_variants(raw_rows)
-    content = F.to_json("raw") if as_variant else F.col("raw")
     from_topic = F.col("source_file").startswith(TOPIC_SOURCE_PREFIX)
-    identity = F.when(from_topic & F.col("source_partition").isNull(), content)
+    return F.when(from_topic & F.col("source_partition").isNull(), content).alias("identity")
+
+
+def drop_replays(raw_rows: DataFrame) -> DataFrame:
+    """Keep the newest load of each line or offset, with the number of its ``copies``."""
+    as_variant, content = _holds_variants(raw_rows), text_of(raw_rows)
     recency = F.struct("ingested_at", content.alias("content"))
     newest = F.max_by("raw", recency) if as_variant else F.max(recency)["content"]
     return (
-        raw_rows.groupBy(*LINEAGE, identity.alias("identity"))
+        raw_rows.groupBy(*LINEAGE, identity(content))
         .agg(
             newest.alias("raw"),
             F.max("ingested_at").alias("ingested_at"),

@@ -29,9 +29,14 @@ def newest(sessions: DataFrame, limit: int = 20) -> DataFrame:
     return top_k(sessions.select(*SESSION_COLUMNS), limit, order)
 
 
+def within_lookback(sessions: DataFrame, now: datetime, hours: int) -> DataFrame:
+    """The sessions that began within the lookback. Starts after ``now`` count too."""
+    return sessions.where(_began_within(hours, now))
+
+
 def recent(sessions: DataFrame, now: datetime, hours: int = 24, limit: int = 500) -> DataFrame:
-    """The newest sessions that began within the lookback. Starts after ``now`` count too."""
-    return newest(sessions.where(_began_within(hours, now)), limit)
+    """The newest of the sessions :func:`within_lookback`."""
+    return newest(within_lookback(sessions, now, hours), limit)
 
 
 def _totals(counted: Column) -> list[Column]:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import times
@@ -18,13 +18,17 @@ from footfall.operators import raw, spans
 from footfall.operators.joins import lookup, stack
 from footfall.operators.messages import POSITION
 from footfall.operators.traffic import UNKNOWN_PROJECT
-from footfall.runtime import materialize
+from footfall.runtime import materialize, materialize_and_measure
 
 GAP = timedelta(minutes=10)
 WATERMARK_DELAY = timedelta(minutes=15)
 
 MEASURES = ("events", "total_views", "total_bytes")
 SESSION_COLUMNS = ("project", "session_start", "session_end", *MEASURES)
+SESSION_SCHEMA = (
+    "project string, session_start timestamp, session_end timestamp, events bigint, "
+    "total_views bigint, total_bytes bigint"
+)
 _PROJECT = ("project",)
 
 
@@ -88,6 +92,8 @@ class Upsert(NamedTuple):
     anchors: DataFrame
     """The anchors that those sessions cover, by project."""
     gap: timedelta
+    days: Sequence[int | None]
+    """The :func:`day_bounds` of those sessions."""
 
     def mark_replaced(self, stored: DataFrame) -> DataFrame:
         """Add to stored rows whether a written session has ``replaced`` them."""
@@ -100,6 +106,12 @@ class Upsert(NamedTuple):
         )
 
 
+def day_bounds() -> list[Column]:
+    """The first and the last day, counted from 1970, that some sessions touch."""
+    bounds = F.min("session_start"), F.max("session_end")
+    return [F.unix_date(times.utc_day(bound)) for bound in bounds]
+
+
 def fold_in(stored: DataFrame, fresh: DataFrame, gap: timedelta = GAP) -> Upsert:
     """Merge the sessions of new events with the stored rows that they chain to, and no others."""
     sums = [*MEASURES, "new_events", "replaced_rows"]
@@ -107,11 +119,10 @@ def fold_in(stored: DataFrame, fresh: DataFrame, gap: timedelta = GAP) -> Upsert
     new = fresh.withColumn("new_events", F.col("events"))
     pieces = spans.pieces(stack(old, new).fillna(0, sums), _PROJECT, sums, gap)
     has_news = F.max("new_events").over(Window.partitionBy("project", "chain_start")) > 0
-    touched = materialize(
-        spans.mark_chains(pieces, _PROJECT).withColumn("has_news", has_news).where("has_news")
-    )
+    chains = spans.mark_chains(pieces, _PROJECT).withColumn("has_news", has_news)
+    touched, days = materialize_and_measure(chains.where("has_news"), *day_bounds())
     written = spans.close_chains(touched, _PROJECT, sums)
-    return Upsert(written, touched.select("project", "anchor"), gap)
+    return Upsert(written, touched.select("project", "anchor"), gap, days)
 
 
 def mark_open(

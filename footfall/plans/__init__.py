@@ -1,5 +1,7 @@
 """Named queries: each takes a session and a data folder and returns a DataFrame.
 
+In place of the folder, ``datasets.Tables`` points a query at the tables that the jobs keep.
+
 Where plain SQL can state a query's result, a ``*_SQL`` constant beside it does so in DuckDB's
 dialect. The library never runs that SQL; the tests hold the query to it.
 """

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import funnels
 from footfall.plans.sql_terms import FUNNEL_STEPS, LINKS
-from footfall.sources.datasets import read_table
+from footfall.sources.datasets import DataDir, read_table
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "funnel_defs"), read_table(spark, data_dir, "nav_edges")
 
 
-def funnel_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_step_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The transitions between the consecutive steps of every saved funnel, and their minimum."""
     return funnels.step_counts(*_inputs(spark, data_dir))
 
@@ -26,7 +26,7 @@ FROM funnel_steps
 """
 
 
-def funnel_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_completions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One verdict per saved funnel: its completions, its bottleneck, or why it has no traffic."""
     return funnels.verdicts(*_inputs(spark, data_dir))
 
@@ -42,7 +42,7 @@ QUALIFY row_number() OVER (PARTITION BY funnel_id ORDER BY transitions, step) =
 """
 
 
-def funnel_dropoffs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_dropoffs_by_month(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The completions, drop-offs and conversion of every saved funnel from month to month."""
     return funnels.monthly_dropoffs(*_inputs(spark, data_dir))
 
@@ -62,7 +62,7 @@ FROM (SELECT funnel_id, dump_month, arg_min(transitions, step) AS entered,
 """
 
 
-def top_three_step_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_three_step_funnels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 100 funnels of three pages with the most completions, among all possible ones."""
     return funnels.best_three_step_funnels(read_table(spark, data_dir, "nav_edges"))
 
@@ -79,7 +79,7 @@ FROM (SELECT a.prev AS first_page, a.curr AS second_page, b.curr AS third_page,
 """
 
 
-def funnel_unknown_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_unknown_steps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The saved steps that no dump knows, each with the title that was probably meant."""
     return funnels.unknown_steps(*_inputs(spark, data_dir))
 

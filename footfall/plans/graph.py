@@ -7,50 +7,50 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.graph import communities, components, embeddings, rank, reach, similarity
 from footfall.operators import navigation
 from footfall.plans.sql_terms import LINKS
-from footfall.sources.datasets import read_table
+from footfall.sources.datasets import DataDir, read_table
 
 
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+def _links(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return navigation.links(read_table(spark, data_dir, "nav_edges"))
 
 
-def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_rank(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Pages ranked by where a reader who follows the observed traffic would spend time."""
     return rank.page_rank(_links(spark, data_dir))
 
 
-def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_depth(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many clicks every page lies from the top entry pages, if it can be reached at all."""
     return reach.click_depth(read_table(spark, data_dir, "nav_edges"))
 
 
-def widest_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+def widest_funnels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For every goal page, the most completions of any funnel from the top entry page."""
     return reach.widest_funnels(read_table(spark, data_dir, "nav_edges"))
 
 
-def goal_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_reach_probability(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """From every page, the chance of reaching the most saved funnel goal within ten clicks."""
     goal = reach.favourite_goal(read_table(spark, data_dir, "funnel_defs"))
     return reach.goal_reach(read_table(spark, data_dir, "nav_edges"), goal)
 
 
-def navigation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def navigation_components(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The islands of pages that no observed navigation connects with each other."""
     return components.components(read_table(spark, data_dir, "nav_edges"))
 
 
-def navigation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def navigation_communities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Pages grouped into subject communities within which readers mostly stay."""
     return communities.communities(read_table(spark, data_dir, "nav_edges"))
 
 
-def page_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_embeddings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A vector for each linked page, close to those of the pages used in similar journeys."""
     return embeddings.page_embeddings(_links(spark, data_dir))
 
 
-def similar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The pairs of pages that readers reach from nearly the same pages."""
     return similarity.similar_pages(_links(spark, data_dir))
 

@@ -9,24 +9,24 @@ from footfall.jobs.logs import quarantine_rejects
 from footfall.operators import logs, profiles, sketches, traffic
 from footfall.plans.sql_terms import ENTRY_MARKERS, FILE_HOUR, LOG_LINES, MARKERS
 from footfall.runtime import save
-from footfall.sources.datasets import read_for_parsing, read_table
+from footfall.sources.datasets import DataDir, read_for_parsing, read_table
 
 RECORD_CAPS = (100, 20_000, 50_000)
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return logs.parse_lines(read_for_parsing(spark, data_dir, "pageview_lines"))
 
 
-def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
+def _numbered(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return logs.parse_lines(logs.number_lines(read_table(spark, data_dir, "pageview_lines")))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return logs.records(read_for_parsing(spark, data_dir, "pageview_lines"))
 
 
-def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_parse(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every non-blank log line with its number, its outcome and its typed fields."""
     return _numbered(spark, data_dir).select("source_file", "line_number", "outcome", *FIELD_NAMES)
 
@@ -37,7 +37,7 @@ SELECT source_file, line_number, outcome, project, page, views, bytes FROM log_l
 """
 
 
-def log_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_ingest_counters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The lines read, records accepted and parse errors of each log file."""
     return logs.ingest_counters(_parsed(spark, data_dir))
 
@@ -56,7 +56,7 @@ FROM pageview_lines LEFT JOIN log_lines USING (source_file, line_pos) GROUP BY s
 
 
 def log_reject_samples(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
 ) -> DataFrame:
     """Quarantine all unparseable lines in ``output``, and show the first three of each file."""
     return quarantine_rejects(_numbered(spark, data_dir), output)
@@ -71,7 +71,7 @@ QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY line_number) <= 3
 """
 
 
-def log_record_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_record_cap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far the reading of each log file gets when it stops after a number of records."""
     return logs.progress_under_caps(_parsed(spark, data_dir), RECORD_CAPS)
 
@@ -91,7 +91,7 @@ WHERE accepted < record_cap GROUP BY ALL
 """
 
 
-def log_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_field_quality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per log file and field, how often it is missing, null or mistyped."""
     return profiles.field_quality(_parsed(spark, data_dir))
 
@@ -116,7 +116,7 @@ FROM typed GROUP BY source_file, field_name
 """
 
 
-def log_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_feed_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each log feed's hours, with those marked that are missing, unusable or unusually thin."""
     return profiles.feed_coverage(_parsed(spark, data_dir))
 
@@ -140,7 +140,7 @@ FROM (SELECT feed, hour_start, count(DISTINCT source_file) AS files,
 """
 
 
-def pageview_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pageview_rollup(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Write the traffic table to ``output``: by project and hour, day or all time, and in total."""
     return save(traffic.rollup(_records(spark, data_dir)), output)
 
@@ -158,7 +158,7 @@ WHERE file_hour IS NOT NULL OR grain IN ('project', 'total') GROUP BY 1, 2, 3
 """
 
 
-def top_pages_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pages_per_project(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each project's ten most viewed pages of each day."""
     return traffic.top_pages_per_project(_records(spark, data_dir))
 
@@ -177,7 +177,7 @@ QUALIFY position <= 10
 """
 
 
-def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 50 pages whose views rose most from one day to the next."""
     return traffic.trending_pages(_records(spark, data_dir))
 
@@ -198,7 +198,7 @@ FROM gains WHERE gain > 0 QUALIFY position <= 50
 """
 
 
-def views_versus_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_versus_navigation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each page's logged views beside its navigation traffic, whichever side knows the page."""
     edges = read_table(spark, data_dir, "nav_edges")
     return traffic.views_versus_navigation(_records(spark, data_dir), edges)
@@ -221,6 +221,6 @@ FROM logged FULL JOIN navigated USING (page)
 """
 
 
-def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The pages with at least 0.2% of all records, found without counting every title."""
     return sketches.heavy_pages(_records(spark, data_dir))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models import forecast, link_types, next_page, recommendations, rhythms
 from footfall.plans.sql_terms import MARKERS
-from footfall.sources.datasets import read_table
+from footfall.sources.datasets import DataDir, read_table
 
 SMOOTHING_ALPHAS = (1, 10, 100, 1000, 10_000)
 FORECAST_DAY = datetime(2024, 1, 30, tzinfo=UTC)
 
 
-def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_page_model(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The log loss of a next-page model on the latest month, under several smoothings."""
     return next_page.choose_smoothing(read_table(spark, data_dir, "nav_edges"), SMOOTHING_ALPHAS)
 
@@ -40,24 +40,24 @@ SELECT *, row_number() OVER (ORDER BY round(log_loss, 9), alpha) = 1 AS best FRO
 """
 
 
-def link_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_recommendations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Ten new links for every page, checked against a tenth of the links that was held out."""
     return recommendations.evaluate_on_held_out(read_table(spark, data_dir, "nav_edges"))
 
 
-def link_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_type_classifier(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The chance that a link is a hyperlink, for a fifth of the links that was held out."""
     return link_types.evaluate_on_held_out(read_table(spark, data_dir, "nav_edges"))
 
 
 def hourly_traffic_forecast(
-    spark: SparkSession, data_dir: str, day: datetime = FORECAST_DAY
+    spark: SparkSession, data_dir: DataDir, day: datetime = FORECAST_DAY
 ) -> DataFrame:
     """Each project's forecast events for every hour of a day, beside the actual ones."""
     return forecast.hourly_forecast(read_table(spark, data_dir, "session_metrics"), day)
 
 
-def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_anomalies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The days on which a project's traffic departs sharply from its own usual level."""
     return forecast.unusual_days(read_table(spark, data_dir, "session_metrics"))
 
@@ -81,6 +81,6 @@ FROM spreads WHERE abs(score) > 5
 """
 
 
-def project_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_rhythm_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Projects grouped into four audiences by the shape of their daily traffic."""
     return rhythms.cluster_rhythms(read_table(spark, data_dir, "session_metrics"))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from footfall.operators import dumps, navigation
 from footfall.operators.dashboards import DEFAULT_FUNNEL_STEPS
 from footfall.plans.sql_terms import DUMP_LINES, ENTRY_MARKERS, LINKS, MARKERS, PAGES
-from footfall.sources.datasets import read_table
+from footfall.sources.datasets import DataDir, read_table
 
 ROW_CAPS = (5_000, 50_000, 200_000)
 _MONTH = ("dump_month",)
 
 
-def edge_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_overview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Edges, distinct pages, distinct referrers and total transitions of each monthly dump."""
     return navigation.overview(read_table(spark, data_dir, "nav_edges"), _MONTH)
 
@@ -26,7 +26,7 @@ FROM nav_edges GROUP BY ALL
 """
 
 
-def edge_row_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_row_cap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each dump's headline figures under the smallest, the default and the largest row cap."""
     edges = read_table(spark, data_dir, "nav_edges")
     return navigation.overview_under_caps(edges, ROW_CAPS, _MONTH)
@@ -42,7 +42,7 @@ WHERE place <= row_cap GROUP BY ALL
 """
 
 
-def edge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The first 20 rows of each dump, in file order."""
     return navigation.preview(read_table(spark, data_dir, "nav_edges"), by=_MONTH)
 
@@ -54,7 +54,7 @@ FROM nav_edges QUALIFY position <= 20
 """
 
 
-def top_entry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_entry_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each month's 15 landing pages with the most visits from outside the site."""
     return navigation.top_entries(read_table(spark, data_dir, "nav_edges"), by=_MONTH)
 
@@ -68,7 +68,7 @@ GROUP BY dump_month, curr QUALIFY position <= 15
 """
 
 
-def top_dropoff_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_dropoff_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each month's 15 pages from which readers most often leave the site."""
     return navigation.top_dropoffs(read_table(spark, data_dir, "nav_edges"), by=_MONTH)
 
@@ -82,7 +82,7 @@ GROUP BY dump_month, prev QUALIFY position <= 15
 """
 
 
-def top_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each month's 20 heaviest edges."""
     return navigation.top_transitions(read_table(spark, data_dir, "nav_edges"), by=_MONTH)
 
@@ -96,7 +96,7 @@ FROM nav_edges QUALIFY position <= 20
 """
 
 
-def funnel_candidate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_candidate_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 1,000 most visited names to build funnels from, with the default steps marked."""
     candidates = navigation.candidate_pages(read_table(spark, data_dir, "nav_edges"))
     return candidates.withColumn("default_step", F.col("position") <= DEFAULT_FUNNEL_STEPS)
@@ -111,7 +111,7 @@ WHERE position <= 1000
 """
 
 
-def top_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_next_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For every page, the three that readers most often open next."""
     return navigation.top_next_pages(read_table(spark, data_dir, "nav_edges"))
 
@@ -126,7 +126,7 @@ FROM links QUALIFY position <= 3
 """
 
 
-def page_traffic_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_traffic_balance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For every page, where its readers come from, how many go on, and its exit rate."""
     return navigation.traffic_balance(read_table(spark, data_dir, "nav_edges"))
 
@@ -150,7 +150,7 @@ SELECT *, exits / nullif(exits + to_pages, 0) AS exit_rate FROM inbound JOIN out
 """
 
 
-def edge_month_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_month_movers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The paths that appeared, vanished, rose or fell most from each monthly dump to the next."""
     return navigation.month_movers(read_table(spark, data_dir, "nav_edges"))
 
@@ -178,12 +178,12 @@ FROM moves WHERE movement IS NOT NULL QUALIFY position <= 25
 """
 
 
-def edge_weighted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_weighted_sample(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A small, repeatable sample of edges whose ``scaled_n`` preserves traffic totals."""
     return navigation.weighted_sample(read_table(spark, data_dir, "nav_edges"))
 
 
-def edge_dump_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_dump_validation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What is wrong with each dump file and where, before it is loaded."""
     return dumps.validation_report(read_table(spark, data_dir, "edge_lines"))
 

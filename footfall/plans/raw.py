@@ -15,10 +15,10 @@ from footfall.plans.sql_terms import (
     value_kind,
 )
 from footfall.runtime import save
-from footfall.sources.datasets import read_for_parsing, read_table
+from footfall.sources.datasets import DataDir, read_for_parsing, read_table
 
 
-def raw_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_projection(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Typed project, page and views of every staged row."""
     return raw.projection(read_for_parsing(spark, data_dir, "pageviews_raw"))
 
@@ -31,7 +31,7 @@ FROM raw_rows
 """
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Row counts and highest offsets of the raw table, and the size of the session table."""
     return raw.load_audit(
         read_table(spark, data_dir, "pageviews_raw"),
@@ -53,7 +53,7 @@ SELECT 'table', 'session_metrics', count(*), NULL, NULL, max(loaded_at) FROM ses
 """
 
 
-def raw_replay_dedupe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def raw_replay_dedupe(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Write the raw table to ``output`` with only the newest load of each line or offset."""
     return save(raw.drop_replays(read_table(spark, data_dir, "pageviews_raw")), output)
 
@@ -68,7 +68,7 @@ QUALIFY row_number() OVER (copies ORDER BY ingested_at DESC, raw DESC) = 1
 """
 
 
-def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_schema_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which members and value kinds were staged each day, and when each first appeared."""
     return raw.schema_drift(read_for_parsing(spark, data_dir, "pageviews_raw"))
 
@@ -86,7 +86,7 @@ SELECT *, load_day = min(load_day) OVER (PARTITION BY member_name, value_kind) A
 """
 
 
-def raw_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_offset_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The offset ranges of the topic that the raw table lacks and a replay must fill."""
     return raw.offset_gaps(
         read_for_parsing(spark, data_dir, "topic_messages"),
@@ -109,7 +109,7 @@ FROM marked WHERE staged IS NULL GROUP BY topic, msg_partition, ahead
 """
 
 
-def raw_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_log_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each log file, whether the raw table holds exactly its records, and what to do if not."""
     records = logs.records(logs.number_lines(read_table(spark, data_dir, "pageview_lines")))
     return raw.reconcile_logs(records, read_for_parsing(spark, data_dir, "pageviews_raw"))

@@ -11,7 +11,7 @@ from footfall.operators import session_reports, sessions, sketches
 from footfall.plans.sql_terms import MESSAGES, SESSIONS, chained
 from footfall.plans.topic import topic_typed_events
 from footfall.runtime import save
-from footfall.sources.datasets import read_table
+from footfall.sources.datasets import DataDir, read_table
 from footfall.sources.tables import temporary_view
 
 REPORT_TIME = datetime(2024, 1, 31, tzinfo=UTC)
@@ -29,7 +29,7 @@ _NEWEST_FIRST = """ranked AS (
     FROM session_metrics)"""
 
 
-def sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_batch(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All sessions of the retained topic, with late events and still open sessions."""
     return sessions.sessionize(topic_typed_events(spark, data_dir))
 
@@ -40,7 +40,7 @@ SELECT * FROM sessions
 """
 
 
-def session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_gap_sweep(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Session counts and lengths under several inactivity gaps, to help choose one."""
     return sessions.gap_sweep(topic_typed_events(spark, data_dir), GAP_MINUTES)
 
@@ -61,7 +61,7 @@ FROM sized GROUP BY ALL
 """
 
 
-def session_page_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_page_detail(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each session's entry page, exit page, most viewed page and number of pages."""
     return sessions.page_detail(topic_typed_events(spark, data_dir))
 
@@ -80,7 +80,7 @@ GROUP BY project, chain
 """
 
 
-def latest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 20 newest stored sessions, however old they are."""
     return session_reports.newest(read_table(spark, data_dir, "session_metrics"))
 
@@ -91,7 +91,7 @@ SELECT * FROM ranked WHERE position <= 20
 """
 
 
-def recent_sessions(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+def recent_sessions(spark: SparkSession, data_dir: DataDir, now: datetime = REPORT_TIME) -> DataFrame:
     """The 500 newest stored sessions of the last 24 hours."""
     return session_reports.recent(read_table(spark, data_dir, "session_metrics"), now)
 
@@ -102,7 +102,7 @@ SELECT * FROM ranked WHERE position <= 500 AND session_start >= {_NOW} - INTERVA
 """
 
 
-def session_summary(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+def session_summary(spark: SparkSession, data_dir: DataDir, now: datetime = REPORT_TIME) -> DataFrame:
     """The dashboard's totals under each lookback and row limit, beside the unlimited ones."""
     stored = read_table(spark, data_dir, "session_metrics")
     return session_reports.totals_by_setting(stored, now, LOOKBACK_HOURS, ROW_LIMITS)
@@ -123,7 +123,7 @@ GROUP BY ALL
 """
 
 
-def session_dashboard(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+def session_dashboard(spark: SparkSession, data_dir: DataDir, now: datetime = REPORT_TIME) -> DataFrame:
     """The totals, hourly trend and top projects of the newest stored sessions."""
     with temporary_view(read_table(spark, data_dir, "session_metrics")) as name:
         return session_jobs.session_dashboard(spark, name, now=now)
@@ -149,7 +149,7 @@ FROM shown GROUP BY project QUALIFY place <= 10
 """
 
 
-def project_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_hourly_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A gap-free hourly series of session events for every project."""
     return session_reports.project_trends(read_table(spark, data_dir, "session_metrics"))
 
@@ -168,7 +168,7 @@ FROM (SELECT project, hour_start, count(events) AS sessions,
 """
 
 
-def session_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def session_compaction(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Write the session table to ``output`` without retried writes and with overlaps merged."""
     return save(sessions.compact(read_table(spark, data_dir, "session_metrics")), output)
 
@@ -185,7 +185,7 @@ FROM ({chained("stored")}) GROUP BY project, chain
 """
 
 
-def session_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_concurrency(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each hour, how many projects had a session running, and how many at one moment."""
     return session_reports.concurrency(read_table(spark, data_dir, "session_metrics"))
 
@@ -212,7 +212,7 @@ FROM active JOIN levels ON date_trunc('hour', instant) = hour_start GROUP BY ALL
 """
 
 
-def session_write_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_write_delays(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per day, how long finished sessions took to reach the table, and how many were rewritten."""
     return session_reports.write_delays(read_table(spark, data_dir, "session_metrics"))
 
@@ -229,6 +229,6 @@ GROUP BY end_day
 """
 
 
-def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_session_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each project's estimated median and tail of session length, events and views."""
     return sketches.session_quantiles(read_table(spark, data_dir, "session_metrics"))

@@ -16,14 +16,14 @@ from footfall.operators.sessions import SESSION_COLUMNS
 from footfall.plans.sql_terms import FINAL_WATERMARK, MESSAGES, SESSIONS, TOPIC_ROWS
 from footfall.plans.topic import retained_topic
 from footfall.runtime import scratch_folder
-from footfall.sources.datasets import SCHEMAS, stream_parquet, table_path
+from footfall.sources.datasets import SCHEMAS, DataDir, stream_parquet, table_path
 from footfall.sources.tables import read_current, scratch_schema
 from footfall.streaming import resends, sessions, silences, staging, windows
 from footfall.streaming.runs import Run
 
 
 def _catch_up(
-    job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, **inputs: DataFrame
+    job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: DataDir, **inputs: DataFrame
 ) -> DataFrame:
     table_name = f"{scratch_schema(spark)}.output"
     run = Run(checkpoint=scratch_folder(spark, "checkpoint"))
@@ -32,7 +32,7 @@ def _catch_up(
     return read_current(spark, table_name).drop("load_id", "day")
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sessions that the session stream has closed by the end of the topic."""
     return _catch_up(sessions.sessionize_topic, spark, data_dir).select(*SESSION_COLUMNS)
 
@@ -43,7 +43,7 @@ SELECT * FROM sessions WHERE session_end <= {FINAL_WATERMARK}
 """
 
 
-def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_traffic(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each project's traffic in every closed hour, straight from the topic."""
     return _catch_up(windows.hourly_traffic, spark, data_dir)
 
@@ -57,7 +57,7 @@ FROM typed_events WHERE hour_start + INTERVAL 1 HOUR <= {FINAL_WATERMARK} GROUP
 """
 
 
-def stream_sliding_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_top_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ten most viewed pages of the past hour, at every quarter of an hour."""
     return _catch_up(windows.sliding_top_pages, spark, data_dir)
 
@@ -76,7 +76,7 @@ GROUP BY window_start, page QUALIFY position <= 10
 """
 
 
-def stream_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resend_dedupe(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The messages that remain once a producer's resends are filtered out."""
     kept = _catch_up(resends.drop_resends, spark, data_dir)
     return kept.select(*POSITION, "msg_time", "arrived_at")
@@ -90,7 +90,7 @@ QUALIFY coalesce(lag(arrived_at) OVER (PARTITION BY topic, msg_key, msg_value, m
 """
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The times when a project sent nothing for over an hour, and when it came back."""
     return _catch_up(silences.alert_on_silence, spark, data_dir)
 
@@ -105,7 +105,7 @@ WHERE silent_since + INTERVAL 60 MINUTE < coalesce(resumed_at, {FINAL_WATERMARK}
 """
 
 
-def stream_staging_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_staging_latency(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per partition and hour, how many messages reached the raw table within 30 minutes."""
     staged = stream_parquet(spark, table_path(data_dir, "pageviews_raw"), SCHEMAS["pageviews_raw"])
     ledger = _catch_up(staging.watch_staging, spark, data_dir, raw_stream=staged)

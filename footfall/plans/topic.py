@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.topic import export_topic, read_commits, read_export, resume_groups
-from footfall.operators import consumers, messages, sketches, topic_health
-from footfall.plans.sql_terms import MESSAGES, integer_member, value_kind
+from footfall.operators import consumers, messages, rewinds, sketches, topic_health
+from footfall.plans.sql_terms import MESSAGES, TOPIC_ROWS, integer_member, value_kind
 from footfall.runtime import save, scratch_folder
-from footfall.sources.datasets import read_for_parsing, read_table, table_path
+from footfall.sources.datasets import DataDir, read_for_parsing, read_table, table_path
 from footfall.sources.topics import FolderTopic
 
 DELAY_MINUTES = (1, 5, 15, 60, 360, 1440)
 
 
-def retained_topic(data_dir: str) -> FolderTopic:
+def retained_topic(data_dir: DataDir) -> FolderTopic:
     """The messages of a data folder as a topic."""
     return FolderTopic(table_path(data_dir, "topic_messages"))
 
 
-def topic_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_typed_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The typed, timed pageview events that sessions are built from."""
     return messages.events(read_for_parsing(spark, data_dir, "topic_messages"))
 
@@ -30,7 +30,7 @@ SELECT * EXCLUDE (arrived_at) FROM typed_events
 """
 
 
-def topic_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def topic_dead_letters(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Quarantine in ``output`` the messages that never reach a session, and list them."""
     dead = messages.dead_letters(read_for_parsing(spark, data_dir, "topic_messages"))
     return save(dead, output).drop("msg_key", "msg_value")
@@ -49,7 +49,7 @@ FROM messages ANTI JOIN typed_events USING (topic, msg_partition, msg_offset)
 """
 
 
-def topic_export_jsonl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def topic_export_jsonl(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Export the topic to ``output`` as JSON Lines, and read the export back."""
     output = output or scratch_folder(spark, "export")
     return read_export(spark, export_topic(spark, retained_topic(data_dir), output).path)
@@ -65,7 +65,7 @@ FROM messages WHERE doc IS NOT NULL
 """
 
 
-def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The message count, offset range, holes and key skew of each partition."""
     return topic_health.partition_audit(read_table(spark, data_dir, "topic_messages"))
 
@@ -81,7 +81,7 @@ GROUP BY topic, msg_partition
 """
 
 
-def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_key_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per partition and day, how many payloads are not keyed by their own page or title."""
     return topic_health.key_audit(read_for_parsing(spark, data_dir, "topic_messages"))
 
@@ -99,7 +99,7 @@ GROUP BY ALL
 """
 
 
-def topic_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_outages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The times when the topic received less than a fifth of its usual traffic."""
     return topic_health.outages(read_table(spark, data_dir, "topic_messages"))
 
@@ -125,7 +125,7 @@ GROUP BY topic, run
 """
 
 
-def topic_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_lateness_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much traffic each of several watermark delays would leave behind."""
     events = messages.events(read_for_parsing(spark, data_dir, "topic_messages"), "arrived_at")
     return topic_health.lateness_profile(events, DELAY_MINUTES)
@@ -145,7 +145,7 @@ LEFT JOIN lags ON lag_ms > delay_minutes * 60000 GROUP BY delay_minutes
 """
 
 
-def topic_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_group_lag(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far each consumer group is behind the topic now, and how far it was at its worst."""
     commits = read_table(spark, data_dir, "group_offsets")
     return consumers.group_lag(commits, read_table(spark, data_dir, "topic_messages"))
@@ -171,8 +171,40 @@ GROUP BY group_name, topic, msg_partition, end_offset
 """
 
 
+def group_rewinds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The commits that moved a group backwards, with what it read and staged twice after them."""
+    groups, loader, retained, staged = (
+        read_table(spark, data_dir, name)
+        for name in ("group_offsets", "bridge_commits", "topic_messages", "pageviews_raw")
+    )
+    return rewinds.rewinds(groups.union(loader), retained, staged)
+
+
+GROUP_REWINDS_SQL = f"""
+WITH {TOPIC_ROWS},
+moves AS (
+    SELECT group_name, topic, msg_partition, committed_at,
+           lag(next_offset) OVER reader AS from_offset, next_offset AS to_offset,
+           max(next_offset) OVER (reader ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
+    FROM (FROM group_offsets UNION FROM bridge_commits)
+    WINDOW reader AS (PARTITION BY group_name, topic, msg_partition
+                      ORDER BY committed_at, next_offset)
+    QUALIFY to_offset < from_offset),
+loaded AS (
+    SELECT topic, msg_partition, msg_offset, list(ingested_at) AS loads
+    FROM topic_messages LEFT JOIN topic_rows USING (topic, msg_partition, msg_offset) GROUP BY ALL)
+SELECT m.* EXCLUDE (later), count(msg_offset) AS rewound_messages,
+       count(*) FILTER (msg_offset < later) AS reread_messages,
+       coalesce(sum(len([t FOR t IN loads IF t >= committed_at]))
+                FILTER (list_min(loads) < committed_at), 0)::BIGINT AS replayed_rows
+FROM moves m LEFT JOIN loaded l ON l.topic = m.topic AND l.msg_partition = m.msg_partition
+ AND msg_offset >= to_offset AND msg_offset < from_offset
+GROUP BY ALL
+"""
+
+
 def topic_resume_from_offsets(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
 ) -> DataFrame:
     """Restart each consumer group, and say what it consumes under either reset policy.
 
@@ -201,7 +233,7 @@ GROUP BY ALL
 
 
 def approx_distinct_pages(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
 ) -> DataFrame:
     """Store daily page summaries in ``output``, and estimate distinct pages from them."""
     summaries = sketches.daily_page_sketches(topic_typed_events(spark, data_dir))

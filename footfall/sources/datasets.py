@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +16,16 @@ MESSAGES = (
     "msg_key binary, msg_value binary, topic string, msg_partition bigint, msg_offset bigint, "
     "msg_time timestamp, arrived_at timestamp"
 )
+COMMITS = (
+    "group_name string, topic string, msg_partition bigint, next_offset bigint, "
+    "committed_at timestamp"
+)
 SCHEMAS = {
     "pageview_lines": LINES,
     "edge_lines": LINES,
     "topic_messages": MESSAGES,
-    "group_offsets": (
-        "group_name string, topic string, msg_partition bigint, next_offset bigint, "
-        "committed_at timestamp"
-    ),
+    "group_offsets": COMMITS,
+    "bridge_commits": COMMITS,
     "pageviews_raw": (
         "raw string, source_file string, line_number bigint, source_partition bigint, "
         "ingested_at timestamp"
@@ -41,38 +45,92 @@ WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _RUN_BITS = 7
 
 
-def table_path(data_dir: str, name: str) -> str:
+class Tables(NamedTuple):
+    """Tables that lie elsewhere, such as those that the jobs keep, in front of a data folder."""
+
+    given: Mapping[str, DataFrame | str]
+    """By table name, its rows or the path of its Parquet files."""
+    folder: str | None = None
+
+
+DataDir = str | Tables
+
+
+def _place(data_dir: DataDir, name: str) -> DataFrame | str:
+    given, folder = data_dir if isinstance(data_dir, Tables) else ({}, data_dir)
+    if name in given:
+        return given[name]
+    if folder is None:
+        raise ValueError(f"The table {name} is needed, but was not given")
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
+def table_path(data_dir: DataDir, name: str) -> str:
     """Where a data folder keeps the named table."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    place = _place(data_dir, name)
+    if isinstance(place, DataFrame):
+        raise ValueError(f"The table {name} is needed as Parquet files, to be read as a stream")
+    return place
+
+
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """Scan a table under its declared schema. A missing column is an error."""
+    place = _place(data_dir, name)
+    if isinstance(place, DataFrame):
+        return place.select(*column_names(SCHEMAS[name]))
+    return read_parquet(spark, place, SCHEMAS[name])
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan files under a schema. A missing column is an error, where Spark would give nulls.
+
+    ``raw`` may be stored as a variant instead of text, as the staging jobs do.
+    """
+    names = column_names(schema)
+    footer = require_columns(spark, path, names)
+    if footer is not None and footer.is_nested.get("raw"):
+        schema = schema.replace("raw string", "raw variant")
+    return spark.read.schema(schema).parquet(path).select(*names)
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in a schema whose types hold no comma."""
+    return [column.split()[0] for column in schema.split(", ")]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def require_columns(spark: SparkSession, path: str, names: Iterable[str]) -> files.Footer | None:
+    """Check the first file under a path for some columns, and give its footer."""
+    file = next(files.data_files(spark, path), None)
+    if file is None:
+        return None
+    footer = files.parquet_footer(spark, file)
+    missing = [name for name in names if name not in footer.is_nested and f"/{name}=" not in file]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return footer
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_for_parsing(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Scan a table whose rows cost far more to parse than to read."""
-    rows = read_table(spark, data_dir, name)
-    return deal_out(rows, rows.inputFiles())
+    rows, place = read_table(spark, data_dir, name), _place(data_dir, name)
+    return rows if isinstance(place, DataFrame) else deal_out(rows, place)
 
 
-def deal_out(rows: DataFrame, parquet_files: Sequence[str]) -> DataFrame:
-    """Spread scanned rows over all cores if their files would leave half of them idle.
+def deal_out(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows scanned from a path over all cores if its files would leave half idle.
 
     Parquet splits only between row groups. Tables that have enough of them are not shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if 0 < len(parquet_files) <= cores / 2:
-        tasks = len(parquet_files) * files.row_groups(spark, parquet_files[0])
-        if tasks <= cores / 2:
-            return rows.repartition(cores, F.shiftright("_metadata.row_index", _RUN_BITS))
+    some = list(islice(files.data_files(spark, path), cores // 2 + 1))
+    if some and len(some) * files.parquet_footer(spark, some[0]).row_groups <= cores / 2:
+        return rows.repartition(cores, F.shiftright("_metadata.row_index", _RUN_BITS))
     return rows
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+    spark: SparkSession, path: str, schema: str, batch_files: int | None = None
 ) -> DataFrame:
     """Read one Parquet file, or all that arrive under a folder, as a stream."""
     if files.is_file(spark, path):
@@ -80,6 +138,6 @@ def stream_parquet(
         folder, _, name = files.qualify(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
     reader = spark.readStream.schema(schema).options(**WATCH_OPTIONS)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if batch_files is not None:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
     return reader.parquet(path)

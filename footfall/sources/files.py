@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
-from urllib.parse import unquote
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -36,14 +38,38 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def row_groups(spark: SparkSession, uri: str) -> int:
-    """The number of row groups in a Parquet file, read from its footer."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files that a scan of the path would read, listed only as far as they are asked for."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        found = entry.getPath().toString()
+        if not found.rpartition("/")[2].startswith(("_", ".")):
+            yield from data_files(spark, found) if entry.isDirectory() else [found]
+
+
+class Footer(NamedTuple):
+    """What a Parquet file says about itself."""
+
+    row_groups: int
+    is_nested: dict[str, bool]
+    """For each column, whether it has parts, as a list or a variant does."""
+
+
+def parquet_footer(spark: SparkSession, path: str) -> Footer:
+    """Read one file's footer, which unlike schema inference takes no Spark job."""
     parquet = spark._jvm.org.apache.parquet.hadoop
-    _, location = _locate(spark, unquote(uri))
+    _, location = _locate(spark, path)
     file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
     reader = parquet.ParquetFileReader.open(file)
     try:
-        return reader.getRowGroups().size()
+        schema = reader.getFileMetaData().getSchema()
+        columns = map(schema.getType, range(schema.getFieldCount()))
+        is_nested = {column.getName(): not column.isPrimitive() for column in columns}
+        return Footer(reader.getRowGroups().size(), is_nested)
     finally:
         reader.close()
 
@@ -102,10 +128,40 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that is either complete or absent after a crash."""
+    move(spark, _write_draft(spark, path, content), path)
+
+
+def _write_draft(spark: SparkSession, path: str, content: bytes) -> str:
     system, draft = _locate(spark, f"{path}.draft")
     stream = system.create(draft)
     try:
         stream.write(bytearray(content))
     finally:
         stream.close()
-    move(spark, f"{path}.draft", path)
+    return f"{path}.draft"
+
+
+class Note:
+    """A small JSON value in a file. After a crash it is either the old value or the new one."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, qualify(spark, path)
+
+    def read(self) -> object:
+        """The value, or ``None`` if there has never been one."""
+        if exists(self._spark, self._path):
+            return json.loads(read_text(self._spark, self._path))
+        # Some file systems replace a file in two steps, between which only the draft is there.
+        draft = f"{self._path}.draft"
+        text = read_text(self._spark, draft) if exists(self._spark, draft) else ""
+        return json.loads(text) if text.endswith("\n") else None
+
+    def write(self, value: object) -> None:
+        """Replace the value."""
+        draft = _write_draft(self._spark, self._path, f"{json.dumps(value)}\n".encode())
+        hadoop, target = self._spark._jvm.org.apache.hadoop.fs, _locate(self._spark, self._path)[1]
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        configuration = self._spark._jsc.hadoopConfiguration()
+        context = hadoop.FileContext.getFileContext(target.toUri(), configuration)
+        context.rename(_locate(self._spark, draft)[1], target, options)

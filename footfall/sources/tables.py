@@ -8,11 +8,11 @@ replaces its partitions instead of doubling its rows.
 from __future__ import annotations
 
 import atexit
-import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
+from itertools import islice
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions import times
 from footfall.runtime import WRITE_SETTINGS, no_rows, scratch_folder, settings
-from footfall.sources import files
-from footfall.sources.topics import Offsets
+from footfall.sources import datasets, files
 
 DIRECT_LOAD = "direct"
 """The ``load_id`` of rows that no stream wrote."""
 
-_APPLIED_OFFSETS = "footfall.applied_offsets"
+WRITE, DELETE = "write", "delete"
+"""The values of the column ``action`` in a :class:`Journal`."""
+
+_DROPS_PER_STATEMENT = 1000
 
 
 def read_current(spark: SparkSession, name: str) -> DataFrame:
@@ -60,6 +62,7 @@ class Table:
         if folder is None:
             spark.sql(statement, [self.name])
             return
+        datasets.require_columns(spark, folder, datasets.column_names(self.columns))
         spark.sql(f"{statement} LOCATION ?", [self.name, folder])
         if self.partition_by:
             spark.catalog.recoverPartitions(self.name)
@@ -92,32 +95,43 @@ class Table:
         """
         self._replace_where(rows, {"load_id": load_id})
 
-    def drop_partition(self, spark: SparkSession, values: Mapping[str, object]) -> None:
-        """Drop a partition. It is emptied first, as an external table would keep its files."""
-        self._replace_where(no_rows(spark, self.columns), values)
-        spark.sql(
-            f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS PARTITION ({self._spec(values)})",
-            [self.name, *self._spec_values(values)],
-        )
+    def drop_partitions(self, spark: SparkSession, many: Sequence[Mapping[str, object]]) -> None:
+        """Drop partitions at once. An external table would keep their files, so empty those."""
+        if self.details(spark)["Type"] == "EXTERNAL":
+            for values in many:
+                self._replace_where(no_rows(spark, self.columns), values)
+        arguments = {"table": self.name}
+        specs = ", ".join(self._spec(values, arguments) for values in many)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {specs}", arguments)
+
+    def details(self, spark: SparkSession) -> dict[str, str]:
+        """What the catalog knows of the table, such as its ``Type`` and ``Location``."""
+        described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name]).collect()
+        return {name: value for name, value, _ in described}
 
     def truncate(self, spark: SparkSession) -> None:
         """Empty the table. Unlike ``TRUNCATE TABLE``, this also works on an external one."""
         self.replace_all(no_rows(spark, self.columns))
 
     def _replace_where(self, rows: DataFrame, values: Mapping[str, object]) -> None:
-        target = f"IDENTIFIER(?) PARTITION ({self._spec(values)})"
+        arguments = {"table": self.name}
+        target = f"IDENTIFIER(:table) {self._spec(values, arguments)}"
         with _overwriting(rows.sparkSession, "static"):
             rows.sparkSession.sql(
                 f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}",
-                [self.name, *self._spec_values(values)],
+                arguments,
                 rows=self._conformed(rows).drop(*values),
             )
 
-    def _spec(self, values: Mapping[str, object]) -> str:
-        return ", ".join(f"{name} = ?" if name in values else name for name in self.partition_by)
-
-    def _spec_values(self, values: Mapping[str, object]) -> list[str]:
-        return [str(values[name]) for name in self.partition_by if name in values]
+    def _spec(self, values: Mapping[str, object], arguments: dict[str, str]) -> str:
+        """A ``PARTITION`` clause. Its values are added to the statement's named ``arguments``."""
+        keys = []
+        for name in self.partition_by:
+            marker = f"value_{len(arguments)}"
+            keys.append(f"{name} = :{marker}" if name in values else name)
+            if name in values:
+                arguments[marker] = str(values[name])
+        return f"PARTITION ({', '.join(keys)})"
 
     def _forgotten_folder(self, spark: SparkSession) -> str | None:
         """The table's folder from an earlier process, which an in-memory catalog has forgotten."""
@@ -134,6 +148,56 @@ class Table:
         return rows.withColumns(missing).select(*rows.sparkSession.table(self.name).columns)
 
 
+class Journal:
+    """Changes to several partitions of a table that must happen together, by one writer at a time.
+
+    A change is first stored whole in the table's own folder, and then noted as pending along with
+    the writer's new state. Applying it is repeatable, so whoever comes next, in any process, can
+    finish it. Emptying the table also clears its journal.
+    """
+
+    def __init__(self, spark: SparkSession, table: Table) -> None:
+        folder = f"{table.details(spark)['Location']}/_journal"
+        self._spark, self._table, self._rows = spark, table, f"{folder}/rows"
+        self._note = files.Note(spark, f"{folder}/state.json")
+
+    def recover(self) -> dict:
+        """Finish any change that was cut short, and give the state of the last one."""
+        entry = self._note.read() or {"pending": False, "state": {}}
+        if entry["pending"]:
+            self._apply(entry["state"])
+        return entry["state"]
+
+    def commit(self, change: DataFrame, state: dict) -> None:
+        """Replace partitions by the rows whose ``action`` is to write.
+
+        A partition that only has rows to delete is dropped. Rows without an action, and further
+        columns, are just kept for :meth:`last_change`.
+        """
+        with settings(self._spark, WRITE_SETTINGS):
+            change.write.mode("overwrite").parquet(self._rows)
+        self._note.write({"pending": True, "state": state})
+        self._apply(state)
+
+    def last_change(self, *more_columns: str) -> DataFrame:
+        """The rows of the latest commit."""
+        schema = ", ".join([self._table.columns, "action string", *more_columns])
+        return self._spark.read.schema(schema).parquet(self._rows)
+
+    def release(self) -> None:
+        """Free the space of the latest commit's rows."""
+        no_rows(self._spark, "action string").write.mode("overwrite").parquet(self._rows)
+
+    def _apply(self, state: dict) -> None:
+        change, keys = self.last_change(), self._table.partition_by
+        self._table.replace_partitions(change.where(F.col("action") == WRITE))
+        emptied = change.groupBy(*keys).agg(F.every(F.col("action") == DELETE).alias("emptied"))
+        names = emptied.where("emptied").drop("emptied").toLocalIterator()
+        while some := [row.asDict() for row in islice(names, _DROPS_PER_STATEMENT)]:
+            self._table.drop_partitions(self._spark, some)
+        self._note.write({"pending": False, "state": state})
+
+
 def _overwriting(spark: SparkSession, mode: str) -> AbstractContextManager[None]:
     return settings(spark, {**WRITE_SETTINGS, "spark.sql.sources.partitionOverwriteMode": mode})
 
@@ -169,15 +233,19 @@ class RawTable(Table):
 
 
 class SessionTable(Table):
-    """The session table. ``origin`` names the kind of job that wrote a row; there is no key."""
+    """The session table. ``origin`` names the kind of job that wrote a row; there is no key.
+
+    It is laid out by the days on which a session starts and ends, so that the sessions around an
+    instant can be found without reading others, however long some of them are.
+    """
 
     def __init__(self, name: str) -> None:
         super().__init__(
             name,
             "project string, session_start timestamp, session_end timestamp, events bigint, "
             "total_views bigint, total_bytes bigint, loaded_at timestamp, origin string, "
-            "load_id string, session_day date",
-            ["load_id", "session_day"],
+            "load_id string, session_day date, last_day date",
+            ["load_id", "session_day", "last_day"],
         )
 
     def defaults(self) -> dict[str, Column]:
@@ -185,24 +253,9 @@ class SessionTable(Table):
             **super().defaults(),
             "loaded_at": F.current_timestamp(),
             "session_day": times.utc_day("session_start"),
+            "last_day": times.utc_day(F.greatest("session_start", "session_end")),
         }
 
-    def applied_offsets(self, spark: SparkSession) -> dict[str, Offsets]:
-        """How far each stream that upserts into the table has got in its topic."""
-        properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [self.name])
-        return json.loads(dict(properties.collect()).get(_APPLIED_OFFSETS, "{}"))
-
-    def set_applied_offsets(self, spark: SparkSession, offsets: dict[str, Offsets]) -> None:
-        """Replace what :meth:`applied_offsets` gives."""
-        spark.sql(
-            f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ('{_APPLIED_OFFSETS}' = ?)",
-            [self.name, json.dumps(offsets)],
-        )
-
-    def truncate(self, spark: SparkSession) -> None:
-        super().truncate(spark)
-        self.set_applied_offsets(spark, {})
-
     def read_days_from(self, spark: SparkSession, instant: datetime) -> DataFrame:
         """Skip the partitions of earlier days, if the table or view is laid out by day."""
         rows = self.read(spark)

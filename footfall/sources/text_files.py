@@ -1,7 +1,7 @@
 """Lines of text files, plain or compressed, with the name of the file that each came from.
 
-A *source* is a file, a folder or a pattern; a missing one is an error. A single file is named as
-it was given, a file in a folder by its path within that folder, and any other by its full path.
+A *source* is a file, a folder or a pattern; a missing one is an error. However it is given, a file
+is named by its full path, or by its path under the root of a :class:`Rooted` source.
 
 A gzip file can only be read by one task, so a very large one may be delivered in parts: all files
 under a folder ``source_file=NAME`` count as the one file ``NAME``, in the order of their paths.
@@ -9,7 +9,8 @@ under a folder ``source_file=NAME`` count as the one file ``NAME``, in the order
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,17 @@ _TOLERATED_LINES = 200_000
 _SERIALS_PER_TASK = 2**33
 
 
-def read_lines(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
+class Rooted(NamedTuple):
+    """A source whose files are named by their paths under ``root``, so that it can be moved."""
+
+    location: str
+    root: str
+
+
+Source = str | Rooted
+
+
+def read_lines(spark: SparkSession, source: Source, only: Sequence[str] | None = None) -> DataFrame:
     """The lines of a source, or of ``only`` some of its paths.
 
     ``line_pos`` sorts a file's lines into their order, but is no number and holds within one
@@ -41,25 +52,31 @@ def read_lines(spark: SparkSession, source: str, only: Sequence[str] | None = No
     the lines are dealt out, so that its task only has to decompress it.
     """
     lines = _scan(spark, source, only).withColumn("_serial", F.monotonically_increasing_id())
-    sizes = list_files(spark, source).agg(F.max("length"), F.sum("length")).first()
-    if _is_lopsided(spark, *sizes, tolerated=_TOLERATED_BYTES):
-        lines = lines.repartition("_path", block_of("_serial"))
     line_pos = F.struct("_path", "_split", "_serial").alias("line_pos")
-    return lines.select(_file_name(spark, source, "_path"), line_pos, "line_text")
+    name = _file_name(spark, source, "_path")
+    return _evened(lines, source, only).select(name, line_pos, "line_text")
 
 
-def read_numbered_lines(spark: SparkSession, source: str, counts: Column) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession,
+    source: Source,
+    counts: Column,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    only: Sequence[str] | None = None,
+) -> DataFrame:
     """The lines for which ``counts`` holds, with a ``line_number`` from 1 in each file.
 
     A task numbers the lines of a split consecutively, so all that is missing is one correction
-    per split. The lines are decompressed once, into a scratch table. They are shuffled only if it
-    turns out that one task got far more than its share.
+    per split. The lines are decompressed once, into a scratch table. ``prepare`` may add columns
+    and drop ``line_text`` on the way there, for a job that reads its parsed lines more than once.
+    Lines are shuffled only if one task would get far more than its share.
     """
     split = ["_path", "_split"]
-    counted = _scan(spark, source).where(counts)
+    lines = _scan(spark, source, only).where(counts)
+    lines = lines.withColumn("_serial", F.monotonically_increasing_id())
     with settings(spark, EVEN_TASKS):
         lines, sizes = materialize_and_measure(
-            counted.withColumn("_serial", F.monotonically_increasing_id()),
+            prepare(_evened(lines, source, only)) if prepare else lines,
             F.max(F.col("_serial") % _SERIALS_PER_TASK),
             F.count("*"),
         )
@@ -71,26 +88,49 @@ def read_numbered_lines(spark: SparkSession, source: str, counts: Column) -> Dat
         .select(*split, "source_file", (lines_so_far - F.col("_last")).alias("_correction"))
     )
     line_number = (F.col("_serial") + F.col("_correction")).alias("line_number")
-    numbered = lines.join(corrections, split).select("source_file", line_number, "line_text")
-    if _is_lopsided(spark, *sizes, tolerated=_TOLERATED_LINES):
+    content = lines.drop(*split, "_serial").columns
+    numbered = lines.join(corrections, split).select("source_file", line_number, *content)
+    if not prepare and _is_lopsided(spark, *sizes, tolerated=_TOLERATED_LINES):
         return numbered.repartition("source_file", block_of("line_number"))
     return numbered
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_files: int | None = None) -> DataFrame:
     """The lines of the files that arrive in a folder. Each file must be moved in whole.
 
     A batch is often a single gzip file, so its lines are always dealt out.
     """
-    arriving = spark.readStream.options(**WATCH_OPTIONS).text(folder)
-    lines = arriving.select(_file_name(spark, folder), F.col("value").alias("line_text"))
+    reader = spark.readStream.options(**WATCH_OPTIONS)
+    if batch_files is not None:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
+    lines = reader.text(folder).select(_file_name(spark, folder), F.col("value").alias("line_text"))
     return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def list_files(spark: SparkSession, source: str) -> DataFrame:
+def list_files(spark: SparkSession, source: Source, only: Sequence[str] | None = None) -> DataFrame:
     """The ``source_file``, ``path`` and ``length`` of each file of a source. No file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    return listing.select(_file_name(spark, source), "path", "length")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(_paths(source, only)).select(_file_name(spark, source), "path", "length")
+
+
+def paths_by_name(spark: SparkSession, source: Source) -> DataFrame:
+    """Each ``source_file`` with its ``paths``, of which one delivered in parts has several."""
+    by_name = list_files(spark, source).groupBy("source_file")
+    return by_name.agg(F.collect_list("path").alias("paths"))
+
+
+def _paths(source: Source, only: Sequence[str] | None) -> list[str]:
+    if only is not None:
+        return list(map(files.exact_pattern, only))
+    return [source.location if isinstance(source, Rooted) else source]
+
+
+def _evened(lines: DataFrame, source: Source, only: Sequence[str] | None) -> DataFrame:
+    spark = lines.sparkSession
+    sizes = list_files(spark, source, only).agg(F.max("length"), F.sum("length")).first()
+    if _is_lopsided(spark, *sizes, tolerated=_TOLERATED_BYTES):
+        return lines.repartition("_path", block_of("_serial"))
+    return lines
 
 
 def _is_lopsided(spark: SparkSession, largest: int | None, total: int, tolerated: int) -> bool:
@@ -108,25 +148,22 @@ def folder_value(key: str, uri: str = _FILE_URI) -> Column:
     return _unescaped(_unescaped(escaped))
 
 
-def _scan(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
-    paths = [source] if only is None else list(map(files.exact_pattern, only))
-    return spark.read.text(paths, recursiveFileLookup=True).select(
+def _scan(spark: SparkSession, source: Source, only: Sequence[str] | None) -> DataFrame:
+    return spark.read.text(_paths(source, only), recursiveFileLookup=True).select(
         F.col(_FILE_URI).alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("value").alias("line_text"),
     )
 
 
-def _file_name(spark: SparkSession, source: str, uri: str = _FILE_URI) -> Column:
-    root, escaped = files.qualify(spark, source), F.col(uri)
+def _file_name(spark: SparkSession, source: Source, uri: str = _FILE_URI) -> Column:
+    escaped = F.col(uri)
     path = F.when(escaped.contains("%"), _unescaped(escaped)).otherwise(escaped)
-    return (
-        F.when(escaped.contains("/source_file="), folder_value("source_file", uri))
-        .when(path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
-        .when(path == root, source)
-        .otherwise(path)
-        .alias("source_file")
-    )
+    name = F.when(escaped.contains("/source_file="), folder_value("source_file", uri))
+    if isinstance(source, Rooted):
+        root = f"{files.qualify(spark, source.root).rstrip('/')}/"
+        name = name.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+    return name.otherwise(path).alias("source_file")
 
 
 def _unescaped(text: Column) -> Column:

@@ -6,24 +6,26 @@ Both give their messages in the schema ``datasets.MESSAGES``, so every job runs
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import consumers, running
-from footfall.runtime import materialize
 from footfall.sources import datasets, files
 
+log = logging.getLogger(__name__)
+
 Offsets = Mapping[str, Mapping[int, int]]
 """The first offset to read, by topic and partition."""
 
 Start = Literal["earliest", "latest"] | Offsets
 
 _STORED_MESSAGES = f"{datasets.MESSAGES}, headers array<struct<key: string, value: binary>>"
-_STORED_BYTES_PER_MESSAGE = 32
+_TIME_HEADER = "msg_time_ms"
 
 
 class Topic(Protocol):
@@ -40,7 +42,10 @@ class Topic(Protocol):
         """The messages as a stream. ``start`` applies only to a new checkpoint."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the output of ``messages.encode``, keeping equal keys in one partition."""
+        """Append the output of ``messages.encode``, keeping equal keys in one partition.
+
+        The messages may be read twice, so they should come straight from stored rows.
+        """
 
 
 @dataclass(frozen=True)
@@ -92,22 +97,27 @@ class KafkaTopic:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages. Their one timestamp serves as both times."""
+    """Rows of Spark's Kafka source as messages, timed by their header or else by the record."""
+    header = F.get(F.filter("headers", lambda header: header["key"] == _TIME_HEADER), 0)
+    sent_at = F.timestamp_millis(header["value"].cast("string").try_cast("bigint"))
     return records.select(
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
         "topic",
         F.col("partition").cast("bigint").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("msg_time"),
+        F.coalesce(sent_at, "timestamp").alias("msg_time"),
         F.col("timestamp").alias("arrived_at"),
         "headers",
     )
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink, which times each one as it is sent."""
-    return messages.select("msg_key", "msg_value", "headers").toDF("key", "value", "headers")
+    """Messages as rows for Spark's Kafka sink. It cannot set a time, so a header carries that."""
+    millis = F.unix_millis("msg_time").cast("string").cast("binary")
+    header = F.struct(F.lit(_TIME_HEADER).alias("key"), millis.alias("value"))
+    headers = F.array_append("headers", header)
+    return messages.select("msg_key", "msg_value", headers).toDF("key", "value", "headers")
 
 
 @dataclass(frozen=True)
@@ -121,48 +131,77 @@ class FolderTopic:
     path: str
     name: str = "pageviews"
     partitions: int = 3
+    messages_per_file: int = 250_000
+    """The most that :meth:`publish` puts into one file. A batch cannot take less than a file."""
 
     def read(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         messages = self._scan(spark)
         if start == "latest":
             return messages.limit(0)
-        return datasets.deal_out(starting_at(messages, start), messages.inputFiles())
+        return datasets.deal_out(starting_at(messages, start), self.path)
 
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
     ) -> DataFrame:
-        """Batches are made of whole files, so ``batch_size`` is met only roughly."""
+        """A batch takes as many whole files as are certain to stay within ``batch_size``."""
         if start == "latest":
             start = self._end_at_first_start(spark, checkpoint)
-        batch_bytes = None if batch_size is None else batch_size * _STORED_BYTES_PER_MESSAGE
-        messages = datasets.stream_parquet(spark, self.path, _STORED_MESSAGES, batch_bytes)
-        return datasets.deal_out(starting_at(messages, start), self._scan(spark).inputFiles())
+        batch_files = None if batch_size is None else self._files_within(spark, batch_size)
+        messages = datasets.stream_parquet(spark, self.path, _STORED_MESSAGES, batch_files)
+        return datasets.deal_out(starting_at(messages, start), self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Offsets follow time, file and line. Messages without a key go to any partition."""
+        """Offsets follow time, file and line. Messages without a key go to any partition.
+
+        The end offsets are noted beside the messages. Only after a publisher has crashed, or on
+        files that came from elsewhere, are they found by a scan.
+        """
         spark = messages.sparkSession
         files.make_folder(spark, self.path)
-        first_free = _offset_in(end_offsets(self._scan(spark)))
+        note = files.Note(spark, f"{self.path}/_end_offsets.json")
+        ends = note.read()
+        if ends is None:
+            ends = end_offsets(self._scan(spark)) if any(files.data_files(spark, self.path)) else {}
+        note.write(None)
+
+        counter, partition = Observation(), F.col("msg_partition")
+        reached = [
+            F.max(F.when(partition == number, F.col("msg_offset") + 1)).alias(str(number))
+            for number in range(self.partitions)
+        ]
+        placed = self._placed(messages, ends).observe(counter, *reached)
+        writer = placed.write.option("maxRecordsPerFile", self.messages_per_file)
+        writer.mode("append").parquet(self.path)
+        new_ends = {number: end for number, end in counter.get.items() if end is not None}
+        note.write(furthest(ends, {self.name: new_ends}))
+
+    def _placed(self, messages: DataFrame, ends: Offsets) -> DataFrame:
         route = F.when(F.col("msg_key").isNull(), F.hash("source_file", "line_number"))
         partition = F.pmod(route.otherwise(F.hash("msg_key")), F.lit(self.partitions))
-        routed = materialize(messages.withColumn("msg_partition", partition.cast("bigint")))
         numbered = running.over_earlier_rows(
-            routed,
+            messages.withColumn("msg_partition", partition.cast("bigint")),
             ["msg_partition"],
             "line_number",
             {"sent_before": running.total(F.lit(1))},
             block=F.struct("msg_time", "source_file", running.block_of("line_number")),
         )
-        numbered.withColumn("topic", F.lit(self.name)).select(
+        return numbered.withColumn("topic", F.lit(self.name)).select(
             "msg_key",
             "msg_value",
             "topic",
             "msg_partition",
-            (first_free + F.col("sent_before")).alias("msg_offset"),
+            (_offset_in(ends) + F.col("sent_before")).alias("msg_offset"),
             "msg_time",
             F.current_timestamp().alias("arrived_at"),
             "headers",
-        ).write.mode("append").parquet(self.path)
+        )
+
+    def _files_within(self, spark: SparkSession, batch_size: int) -> int:
+        last_row = self._scan(spark).select("_metadata.row_index").agg(F.max("row_index")).first()
+        largest = 0 if last_row[0] is None else last_row[0] + 1
+        if largest > batch_size:
+            log.warning("A file in %s holds %d messages, more than a batch", self.path, largest)
+        return max(1, batch_size // max(largest, self.messages_per_file))
 
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(_STORED_MESSAGES).parquet(self.path, recursiveFileLookup=True)

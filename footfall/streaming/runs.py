@@ -8,8 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
@@ -38,32 +37,14 @@ class Run:
     start: Start = "earliest"
     """Where a new checkpoint begins in the topic."""
     batch_size: int | None = None
-    """The most topic messages per micro-batch; by default a batch takes all that are waiting."""
+    """The most messages, or files of a watched folder, per micro-batch; by default all."""
     interval: timedelta | None = None
     """The time between micro-batches. Without one, the run ends once it has caught up."""
 
-    @property
-    def is_single_batch(self) -> bool:
-        """Whether the run takes everything that is waiting at once, and then ends."""
-        return self.batch_size is None and self.interval is None
-
     def messages(self, spark: SparkSession, topic: Topic) -> DataFrame:
         """The topic as this run's input stream."""
         return topic.stream(spark, self.checkpoint, self.start, self.batch_size)
 
-    def watermark(self, spark: SparkSession) -> Column:
-        """The watermark that the finished batches have left for the next; null if there is none.
-
-        Spark offers no function for it, but records it with each batch in the checkpoint.
-        """
-        commits = f"{self.checkpoint}/commits"
-        batches = [int(name) for name in files.list_names(spark, commits) if name.isdigit()]
-        millis = 0
-        if batches:
-            record = files.read_text(spark, f"{commits}/{max(batches)}").splitlines()[-1]
-            millis = json.loads(record)["nextBatchWatermarkMs"]
-        return F.timestamp_millis(F.lit(millis or None).cast("bigint"))
-
 
 @dataclass(frozen=True)
 class Batch:

@@ -1,49 +1,38 @@
-"""The session stream, which writes each session once it is over, and its late events."""
+"""The session stream, which writes each session once it is over, and its late events.
+
+Both jobs keep their own watermark, by one rule in every mode of running: a batch meets the newest
+event time of all earlier batches, less the delay. Given the same batches, every event is therefore
+either in a session or among the late ones, and never in both.
+"""
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
-from footfall.functions.columns import evaluated_once
-from footfall.operators import messages
-from footfall.operators.sessions import GAP, SESSION_COLUMNS, WATERMARK_DELAY
+from footfall.operators import messages, sessions, spans
+from footfall.operators.joins import stack
+from footfall.operators.sessions import GAP, MEASURES, SESSION_SCHEMA, WATERMARK_DELAY
 from footfall.sources.tables import SessionTable, StreamTable
 from footfall.sources.topics import Topic
 from footfall.streaming.runs import Batch, Run, launch
 
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
+log = logging.getLogger(__name__)
 
-def closed_sessions(
-    events: DataFrame, gap: timedelta = GAP, delay: timedelta = WATERMARK_DELAY
-) -> DataFrame:
-    """The sessions of a stream of events, each given out when the watermark reaches its end.
 
-    The bounds are aggregated rather than read off the window, because Spark would push a filter on
-    the window's start below the merge and so cut sessions short.
-    """
-    return (
-        events.withWatermark("event_ts", times.duration(delay))
-        .groupBy("project", F.session_window("event_ts", times.duration(gap)))
-        .agg(
-            F.min("event_ts").alias("session_start"),
-            times.shift(F.max("event_ts"), gap).alias("session_end"),
-            F.count("*").alias("events"),
-            F.sum("views").alias("total_views"),
-            F.sum("bytes").alias("total_bytes"),
-        )
-        .select(*SESSION_COLUMNS)
-    )
+def _watermark(seen: DataFrame, gap: timedelta, delay: timedelta) -> Column:
+    """The watermark after the sessions seen so far; null if there are none."""
+    return seen.agg(times.shift(F.max("session_end"), -gap - delay)).scalar()
 
 
-def is_late(watermark: Column, gap: timedelta) -> Column:
-    """Whether an event's own session would be over by the watermark. Being behind is not enough."""
-    return F.coalesce(times.shift("event_ts", gap) <= watermark, F.lit(False))
+def _is_over(watermark: Column) -> Column:
+    """Whether the watermark has reached a session's end. For an event's own one, that is late."""
+    return F.coalesce(F.col("session_end") <= watermark, F.lit(False))
 
 
 def sessionize_topic(
@@ -56,23 +45,27 @@ def sessionize_topic(
 ) -> StreamingQuery:
     """Append each closed session to the session table once. Open ones wait in the checkpoint.
 
-    A run that takes a whole backlog as one batch merges events into partial sessions before the
-    shuffle, so that a busy project does not land in one task. Spark would then test those partial
-    sessions for lateness instead of the events, so late events are dropped beforehand; such a run
-    has a single watermark, known when it starts. Other runs should bound their ``batch_size``.
+    Spark's ``session_window`` would send all events of a busy project through one task. Here every
+    task first reduces its events to one piece per project and gap, whatever the batch's size, and
+    only those pieces are chained with the open sessions.
     """
     table = SessionTable(table_name)
     table.create(spark)
-    events = messages.events(run.messages(spark, topic)).drop("page", *messages.POSITION)
-    if run.is_single_batch:
-        late = is_late(run.watermark(spark), gap)
-        events = events.observe("events", F.count_if(late).alias("late")).where(~late)
-    return launch(
-        closed_sessions(events, gap, delay).withColumn("origin", F.lit("stream")),
-        run,
-        lambda batch: table.replace_load(batch.rows, batch.load_id),
-        {_MERGE_BEFORE_SHUFFLE: run.is_single_batch},
-    )
+
+    def advance(batch: Batch) -> None:
+        earlier, counter = batch.carried_in(SESSION_SCHEMA), Observation()
+        was_over = _is_over(_watermark(earlier, gap, delay))
+        pending = stack(batch.rows, earlier.where(~was_over)).withColumn("late", was_over)
+        chains = spans.chain(pending, ["project", "late"], MEASURES, gap).observe(
+            counter, F.sum(F.when(F.col("late"), F.col("events"))).alias("late")
+        )
+        known = batch.carry_on(chains.where("NOT late").drop("late"))
+        closed = known.where(_is_over(_watermark(known, gap, delay)))
+        table.replace_load(closed.withColumn("origin", F.lit("stream")), batch.load_id)
+        log.info("Batch %d dropped %d late events", batch.number, counter.get["late"] or 0)
+
+    events = sessions.event_spans(messages.events(run.messages(spark, topic)), gap)
+    return launch(events.select(*sessions.SESSION_COLUMNS), run, advance)
 
 
 def capture_late_events(
@@ -94,18 +87,16 @@ def capture_late_events(
     table.create(spark)
 
     def keep_late(batch: Batch) -> None:
-        watermark = run.watermark(batch.spark)
-        # The batch's scan also advances the watermark, so its filter must not fold to a constant.
-        met = batch.rows.withColumn("watermark", evaluated_once(watermark))
-        late = met.where(is_late(F.col("watermark"), gap)).withColumn(
-            "behind_ms", times.millis_between("event_ts", "watermark")
+        earlier, newest = batch.carried_in("session_end timestamp"), Observation()
+        late = (
+            batch.rows.observe(newest, F.max(F.unix_micros("session_end")).alias("end"))
+            .withColumn("watermark", _watermark(earlier, gap, delay))
+            .where(_is_over(F.col("watermark")))
+            .withColumn("behind_ms", times.millis_between("event_ts", "watermark"))
         )
         table.replace_load(late, batch.load_id)
+        end = F.timestamp_micros(F.lit(newest.get["end"]).cast("bigint"))
+        batch.carry_on(earlier.agg(F.greatest(F.max("session_end"), end).alias("session_end")))
 
     events = messages.events(run.messages(spark, topic), "msg_key", "msg_value")
-    return launch(
-        events.withWatermark("event_ts", times.duration(delay)),
-        run,
-        keep_late,
-        {"spark.sql.adaptive.streaming.stateless.enabled": False},
-    )
+    return launch(events.withColumn("session_end", times.shift("event_ts", gap)), run, keep_late)

@@ -10,9 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
 from footfall.operators import messages, raw
-from footfall.operators.joins import stack
 from footfall.operators.messages import PARTITION, POSITION
-from footfall.operators.sessions import WATERMARK_DELAY
 from footfall.sources.tables import RawTable, StreamTable
 from footfall.sources.topics import Topic
 from footfall.streaming.runs import Run, launch
@@ -41,61 +39,39 @@ def stage_topic(spark: SparkSession, topic: Topic, table_name: str, run: Run) ->
 
 
 def watch_staging(
-    spark: SparkSession,
-    topic: Topic,
-    raw_stream: DataFrame,
-    table_name: str,
-    run: Run,
-    deadline: timedelta = STAGING_DEADLINE,
-    delay: timedelta = WATERMARK_DELAY,
+    spark: SparkSession, topic: Topic, raw_stream: DataFrame, table_name: str, run: Run
 ) -> StreamingQuery:
-    """Keep a ledger of stageable messages, and of the raw rows that matched them in time.
+    """Keep a ledger of when each stageable message arrived, and when each position was staged.
 
-    A message is entered once as it arrives, and again with a ``latency_ms`` for each match. An
-    outer join would report a miss only once the watermark has passed, which for the newest messages
-    may be never. :func:`latency_report` adds the ledger up.
+    The two streams only append, so they hold no state and neither can be too late for the other.
+    :func:`latency_report` matches them.
     """
     table = StreamTable(
         table_name,
-        "topic string, msg_partition bigint, msg_offset bigint, arrived_at timestamp, "
-        "latency_ms bigint",
-        dated_by="arrived_at",
+        "topic string, msg_partition bigint, msg_offset bigint, is_arrival boolean, at timestamp",
+        dated_by="at",
     )
     table.create(spark)
-    arrivals = (
-        messages.unwrap(run.messages(spark, topic))
-        .where(messages.has_payload())
-        .select(*POSITION, "arrived_at")
-    )
-    # Copies of a row are thinned to one per input partition before they meet in the join's state.
-    loads = (
-        raw.topic_rows(raw_stream)
-        .withColumn("salt", F.spark_partition_id())
-        .withWatermark("ingested_at", times.duration(delay))
-        .dropDuplicates()
-        .alias("load")
-    )
-    arrived = F.col("arrived_at")
-    in_time = F.col("ingested_at").between(arrived, arrived + F.lit(deadline))
-    same_position = [F.col(f"sent.{name}") == F.col(f"load.{name}") for name in POSITION]
-    matches = (
-        arrivals.withWatermark("arrived_at", times.duration(delay))
-        .alias("sent")
-        .join(loads, [*same_position, in_time])
-        .select("sent.*", times.millis_between(arrived, "ingested_at").alias("latency_ms"))
-    )
+    stageable = messages.unwrap(run.messages(spark, topic)).where(messages.has_payload())
+    arrivals = stageable.select(*POSITION, F.lit(True), "arrived_at")
+    loads = raw.topic_rows(raw_stream).select(*POSITION, F.lit(False), "ingested_at")
     return launch(
-        stack(arrivals, matches),
+        arrivals.union(loads).toDF(*POSITION, "is_arrival", "at"),
         run,
         lambda batch: table.replace_load(batch.rows, batch.load_id),
     )
 
 
-def latency_report(ledger: DataFrame) -> DataFrame:
+def latency_report(ledger: DataFrame, deadline: timedelta = STAGING_DEADLINE) -> DataFrame:
     """Per partition and hour of arrival: the messages staged in time, the rest, and the slowest."""
+    arrivals = ledger.where("is_arrival").select(*POSITION, F.col("at").alias("arrived_at"))
+    loads = ledger.where("NOT is_arrival").select(*POSITION, F.col("at").alias("ingested_at"))
+    latency = times.millis_between("arrived_at", "ingested_at")
+    in_time = latency.between(0, deadline // times.MILLISECOND)
     return (
-        ledger.groupBy(*POSITION, "arrived_at")
-        .agg(F.min("latency_ms").alias("latency_ms"))
+        arrivals.join(loads.distinct(), list(POSITION), "left")
+        .groupBy(*POSITION, "arrived_at")
+        .agg(F.min(F.when(in_time, latency)).alias("latency_ms"))
         .groupBy(*PARTITION, times.floor_to("arrived_at", times.HOUR).alias("arrival_hour"))
         .agg(
             F.count("*").alias("messages"),

@@ -18,7 +18,12 @@ from footfall.streaming.runs import Batch, Run, launch
 
 
 def watch_log_folder(spark: SparkSession, folder: str, table_name: str, run: Run) -> StreamingQuery:
-    """Keep each project's totals over the log files that arrive in a folder, however late."""
+    """Keep each project's totals over the log files that arrive in a folder, however late.
+
+    The run's ``batch_size`` counts files. A folder has no offsets, so it is read from its start.
+    """
+    if run.start != "earliest":
+        raise ValueError(f"A watched folder cannot start at {run.start!r}")
     table = Table(
         table_name,
         "project string, files bigint, records bigint, total_views bigint, total_bytes bigint, "
@@ -31,7 +36,7 @@ def watch_log_folder(spark: SparkSession, folder: str, table_name: str, run: Run
         totals = traffic.add_project_totals(so_far, traffic.project_totals(batch.rows))
         table.replace_all(batch.carry_on(totals))
 
-    records = logs.records(text_files.stream_lines(spark, folder))
+    records = logs.records(text_files.stream_lines(spark, folder, run.batch_size))
     counts = records.select("source_file", "project", "views", "bytes")
     return launch(counts, run, add_files, text_files.EVEN_TASKS)
 

@@ -1,8 +1,7 @@
 """A session table that is corrected in place: no event is too late, and open sessions show at once.
 
-An upsert rewrites several partitions, which Parquet cannot do atomically. Each batch therefore
-first writes its whole change to a journal and only then applies it. Applying is repeatable, and a
-retry that finds its journal applies that again instead of counting its events twice.
+An upsert rewrites several partitions, which Parquet cannot do atomically. Each batch therefore goes
+through the table's journal, together with the offsets that it has taken in.
 """
 
 from __future__ import annotations
@@ -13,107 +12,93 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators import messages, sessions
+from footfall.operators import messages, sessions, spans
 from footfall.operators.joins import stack
-from footfall.operators.sessions import GAP, SESSION_COLUMNS
+from footfall.operators.sessions import GAP, SESSION_COLUMNS, SESSION_SCHEMA, Upsert
 from footfall.runtime import materialize_and_measure
 from footfall.sources import files, topics
-from footfall.sources.tables import SessionTable
+from footfall.sources.tables import DELETE, WRITE, Journal, SessionTable
 from footfall.sources.topics import Topic
 from footfall.streaming.runs import Batch, Run, launch
 
+_WRITTEN = f"{SESSION_SCHEMA}, new_events bigint, replaced_rows bigint, batch bigint"
+
 
 def upsert_sessions(
-    spark: SparkSession,
-    topic: Topic,
-    table_name: str,
-    run: Run,
-    gap: timedelta = GAP,
-    compacted: bool = False,
+    spark: SparkSession, topic: Topic, table_name: str, run: Run, gap: timedelta = GAP
 ) -> StreamingQuery:
     """Fold each event into the session table once, extending or joining the sessions it touches.
 
-    The table remembers the offsets that it has taken in, so applying the same messages again
-    changes nothing even under a new checkpoint.
-
-    ``compacted`` promises that no two stored rows of a project touch, as holds for a table that
-    only this job writes. A batch then reads just the sessions that end after its oldest event.
+    The table keeps the offsets that it has taken in within its own folder, so applying the same
+    messages again changes nothing, even in another process and under a new checkpoint. A batch
+    reads only the days that the sessions of its events reach.
     """
     table = SessionTable(table_name)
     table.create(spark)
 
     def upsert(batch: Batch) -> None:
-        applied = table.applied_offsets(batch.spark)
-        own = applied.pop(batch.stream_id, {})
-        if not _is_journaled(batch):
-            unseen = topics.starting_at(batch.rows, topics.furthest(*applied.values()))
-            fresh = sessions.sessionize(messages.events(unseen), gap)
-            _write_journal(batch, _plan_change(fresh, table, batch.load_id, gap, compacted))
-        _apply(_read_journal(batch.spark, table, batch.checkpoint), table)
-        applied[batch.stream_id] = topics.furthest(own, topics.end_offsets(batch.rows))
-        table.set_applied_offsets(batch.spark, applied)
+        journal = Journal(batch.spark, table)
+        streams = journal.recover()
+        own = streams.pop(batch.stream_id, {"batch": None, "offsets": {}})
+        if own["batch"] == batch.number:
+            return
+        taken_in = topics.furthest(*(other["offsets"] for other in streams.values()))
+        events = messages.events(topics.starting_at(batch.rows, taken_in))
+        folded, nearby = _fold_into(table, sessions.sessionize(events, gap), gap)
+        log = f"{batch.checkpoint}/written/batch={batch.number}"
+        folded.written.write.mode("overwrite").parquet(log)
+
+        offsets = topics.furthest(own["offsets"], topics.end_offsets(batch.rows))
+        streams[batch.stream_id] = {"batch": batch.number, "offsets": offsets}
+        journal.commit(_change(table, folded, nearby, batch.load_id), streams)
 
     return launch(run.messages(spark, topic).drop("msg_key", "arrived_at", "headers"), run, upsert)
 
 
-def last_written(spark: SparkSession, table_name: str, checkpoint: str) -> DataFrame:
-    """The sessions that the latest batch wrote, with their new events and replaced rows."""
-    change = _read_journal(spark, SessionTable(table_name), checkpoint)
-    inserted = change.where(F.col("action") == "insert")
-    return inserted.select(*SESSION_COLUMNS, "new_events", "replaced_rows")
+def written_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What all batches of a checkpoint have written, as if they had been one.
 
-
-def _plan_change(
-    fresh: DataFrame, table: SessionTable, load_id: str, gap: timedelta, compacted: bool
-) -> DataFrame:
-    """The rows to insert, and those to keep or delete in the partitions that lose any."""
-    fresh, (oldest,) = materialize_and_measure(fresh, F.min(F.unix_micros("session_start")))
-    stored = nearby = table.read(fresh.sparkSession)
-    if compacted:
-        since = F.timestamp_micros(F.lit(oldest).cast("bigint"))
-        nearby = stored.where(F.col("session_end") >= since)
-    upsert = sessions.fold_in(nearby, fresh, gap)
-
-    partition = F.concat_ws("/", *table.partition_by)
-    losing = upsert.mark_replaced(nearby).where("replaced").select(partition).distinct().collect()
-    rewritten = upsert.mark_replaced(
-        stored.where(partition.isin([row[0] for row in losing]))
-    ).withColumn("action", F.when(F.col("replaced"), "delete").otherwise("keep"))
-    inserted = upsert.written.withColumns(
-        {
-            **table.defaults(),
-            "load_id": F.lit(load_id),
-            "origin": F.lit("upsert"),
-            "action": F.lit("insert"),
-        }
+    Each session has its ``new_events``, and as ``replaced_rows`` those that others had stored.
+    """
+    files.make_folder(spark, f"{checkpoint}/written")
+    versions = spark.read.schema(_WRITTEN).parquet(f"{checkpoint}/written")
+    return (
+        spans.mark_chains(versions.withColumn("anchor", F.col("batch")), ["project"])
+        .groupBy("project", "chain_start")
+        .agg(
+            F.max_by(F.struct(*SESSION_COLUMNS), "batch").alias("latest"),
+            F.sum("new_events").alias("new_events"),
+            (F.sum("replaced_rows") - F.count("*") + 1).alias("replaced_rows"),
+        )
+        .select("latest.*", "new_events", "replaced_rows")
     )
-    return stack(inserted, rewritten.drop("replaced"))
-
-
-def _apply(change: DataFrame, table: SessionTable) -> None:
-    deleted = F.col("action") == "delete"
-    table.replace_partitions(change.where(~deleted))
-    emptied = change.groupBy(*table.partition_by).agg(F.every(deleted).alias("emptied"))
-    for partition in emptied.where("emptied").drop("emptied").collect():
-        table.drop_partition(change.sparkSession, partition.asDict())
 
 
-def _journal_path(checkpoint: str) -> str:
-    return f"{checkpoint}/journal"
+def _fold_into(table: SessionTable, fresh: DataFrame, gap: timedelta) -> tuple[Upsert, DataFrame]:
+    """Fold sessions into the stored ones of their days, widening those while chains reach beyond.
 
-
-def _write_journal(batch: Batch, change: DataFrame) -> None:
-    writer = change.withColumn("batch", F.lit(batch.number)).write.partitionBy("batch")
-    writer.option("partitionOverwriteMode", "static").parquet(
-        _journal_path(batch.checkpoint), mode="overwrite"
+    Also gives all stored rows of the days that were read in the end.
+    """
+    fresh, (first, last) = materialize_and_measure(fresh, *sessions.day_bounds())
+    stored = table.read(fresh.sparkSession)
+    while True:
+        since, until = (F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last))
+        nearby = stored.where((F.col("last_day") >= since) & (F.col("session_day") <= until))
+        folded = sessions.fold_in(nearby.join(fresh, "project", "left_semi"), fresh, gap)
+        earliest, latest = folded.days
+        if first is None or first <= earliest <= latest <= last:
+            return folded, nearby
+        width = last - first
+        first = first if first <= earliest else earliest - width
+        last = last if latest <= last else latest + width
+
+
+def _change(table: SessionTable, folded: Upsert, nearby: DataFrame, load_id: str) -> DataFrame:
+    """The rows to insert, and those to keep or delete in the partitions that lose any."""
+    marked, partition = folded.mark_replaced(nearby), list(table.partition_by)
+    losing = marked.where("replaced").select(*partition).distinct()
+    rewritten = marked.join(losing, partition, "left_semi").withColumn(
+        "action", F.when(F.col("replaced"), DELETE).otherwise(WRITE)
     )
-
-
-def _is_journaled(batch: Batch) -> bool:
-    entries = files.list_names(batch.spark, _journal_path(batch.checkpoint))
-    return {"_SUCCESS", f"batch={batch.number}"} <= set(entries)
-
-
-def _read_journal(spark: SparkSession, table: SessionTable, checkpoint: str) -> DataFrame:
-    schema = f"{table.columns}, new_events bigint, replaced_rows bigint, action string"
-    return spark.read.schema(schema).parquet(_journal_path(checkpoint))
+    stamps = {"load_id": F.lit(load_id), "origin": F.lit("upsert"), "action": F.lit(WRITE)}
+    return stack(folded.written.withColumns({**table.defaults(), **stamps}), rewritten)

@@ -81,13 +81,14 @@ def generate(seed: int) -> dict[str, list[tuple]]:
     messages = _messages(draw)
     return {
         "pageview_lines": _log_lines(draw),
-        "edge_lines": _dump_lines(draw),
+        "edge_lines": _dump_lines(draw) + _dated_dump_lines(random.Random(seed)),
         "topic_messages": messages,
         "group_offsets": _commits(draw, messages),
         "pageviews_raw": _raw_rows(draw, messages),
         "session_metrics": _sessions(draw),
         "nav_edges": _edges(draw),
         "funnel_defs": _funnels(draw),
+        "bridge_commits": _commits(draw, messages[:500]),
     }
 
 
@@ -153,6 +154,23 @@ def _dump_lines(draw: random.Random) -> list[tuple]:
     return _numbered(files, draw)
 
 
+def _dated_dump_lines(draw: random.Random) -> list[tuple]:
+    def lines(count: int) -> list[str]:
+        ends = (f"{_name(draw) or ''}\t{_name(draw) or ''}" for _ in range(count))
+        return [f"{pair}\tlink\t{draw.choice([0, 5, 5, -2])}" for pair in ends]
+
+    files = {
+        "en-2022-12.tsv.gz": lines(200),
+        "en-2023-01.tsv.gz": [*lines(9), "cut off"],
+        "en-2023-02.tsv.gz": ["", "a\t\tlink\t1", *lines(200)],
+        "en-2023-13.tsv.gz": lines(5),
+        "feed/de-1-2023-02.tsv.gz": ["\t\t\t1"],
+        "feed/de-1-2023-09.tsv.gz": ["a\t\t\t1"],
+        "-2023-02.tsv.gz": lines(3),
+    }
+    return _numbered(files, draw)
+
+
 def _messages(draw: random.Random) -> list[tuple]:
     def value() -> bytes | None:
         text = _pageview(draw)

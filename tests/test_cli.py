@@ -18,8 +18,8 @@ def call(spark, *words):
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_each_command_fits_its_function_and_has_help(command, capsys):
-    function, arguments = cli.COMMANDS[command]
-    inspect.signature(function).bind("spark", **dict.fromkeys(arguments.split()))
+    function, _ = cli.COMMANDS[command]
+    inspect.signature(function).bind("spark", **dict.fromkeys(cli.parameters(command)))
     with pytest.raises(SystemExit):
         cli.main([command, "--help"])
     assert command in capsys.readouterr().out
@@ -49,3 +49,49 @@ def test_durations_are_given_in_minutes(spark, feed, tmp_path, new_table):
     places = ["--topic-folder", feed.folder, "--checkpoint", tmp_path / "state"]
     call(spark, "sessionize", table, *places, "--gap", 2, "--delay", 1)
     assert_rows(read_current(spark, table).select("session_start", "session_end"), [(at(0), at(2))])
+
+
+def test_long_reports_are_printed_whole_and_in_order(spark, odd_dir, capsys):
+    call(spark, "query", "recent_sessions", odd_dir)
+    positions = [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()]
+    assert positions == ["position", *map(str, range(1, 501))]
+
+
+def test_reports_read_what_the_jobs_have_written(spark, tmp_path, new_table, capsys):
+    def shown(*words):
+        capsys.readouterr()
+        call(spark, *words)
+        return [line.split("\t") for line in capsys.readouterr().out.splitlines()[1:]]
+
+    dumps, edges = tmp_path / "dumps", tmp_path / "edges"
+    write_gzip(dumps / "en-2023-11.tsv.gz", ["Z\tB\tlink\t5", "A\tC\tlink\t9"])
+    write_gzip(dumps / "en-2023-12.tsv.gz", ["Z\tB\tlink\t7"])
+    write_gzip(dumps / "de-2023-12.tsv.gz", ["X\tY\tlink\t1"])
+    call(spark, "load-dumps", dumps, edges, "--root", dumps)
+    english = ("--edges", edges, "--site", "en")
+    assert shown("query", "edge_month_movers", *english) == [
+        ["2023-12-01", "gone", "1", "A", "C", "9", "0", "1"],
+        ["2023-12-01", "up", "1", "Z", "B", "5", "7", "1"],
+    ]
+    assert [row[3] for row in shown("query", "edge_preview", *english)] == ["Z", "A", "Z"]
+    candidates = shown("query", "funnel_candidate_pages", *english, "--month", "2023-11")
+    assert [row[:3] for row in candidates] == [["1", "C", "9"], ["2", "B", "5"]]
+    assert shown("monthly-reports", edges)[-1][-5:] == ["2023-11-01", "0", "1", "1", "0"]
+    with pytest.raises(ValueError, match="Name a site"):
+        call(spark, "query", "edge_overview", "--edges", edges)
+
+    staged, sessions = new_table(), new_table()
+    for hour in (1, 2):
+        write_gzip(tmp_path / "logs" / f"pageviews-20240131-0{hour}0000.gz", [f"en Home {hour} 9"])
+    logs, topic = (tmp_path / "logs", "--root", tmp_path), ("--topic-folder", tmp_path / "topic")
+    call(spark, "stage-logs", *logs, staged)
+    call(spark, "logs-to-sessions", *logs, new_table(), sessions, tmp_path / "state", *topic)
+    tables = ("--raw-table", staged, "--session-table", sessions)
+    projected = ["logs/pageviews-20240131-010000.gz", "1", "en", "Home", "1"]
+    assert shown("query", "raw_projection", *tables)[0] == projected
+    assert projected in shown("inspect-raw", staged)
+    assert [row[2] for row in shown("query", "load_audit", *tables)] == ["1", "1", "2", "1"]
+    (latest,) = shown("query", "latest_sessions", *tables)
+    assert latest[:2] + latest[4:] == ["1", "en", "1", "1", "9"]
+    detail = shown("session-detail", sessions, "--now", "2024-01-31T12:00")
+    assert detail.count(latest) == 2 and detail[-1] == ["table_rows: 1"]

@@ -14,6 +14,7 @@ from footfall.operators import messages, raw
 from footfall.runtime import settings
 from footfall.sources import text_files
 from footfall.sources.tables import read_current
+from footfall.sources.text_files import Rooted
 from footfall.sources.topics import FolderTopic
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import at, write_gzip
@@ -47,25 +48,36 @@ LOG = [
 ]
 
 
+def within(folder):
+    return Rooted(str(folder), root=str(folder))
+
+
 @pytest.fixture
 def log_folder(tmp_path):
     write_gzip(tmp_path / "logs" / "hour.gz", LOG)
-    return str(tmp_path / "logs")
+    return within(tmp_path / "logs")
 
 
 def section(rows, name):
     return [row[2:] for row in rows if row[0] == name]
 
 
-def test_files_are_named_by_how_the_source_was_given(spark, tmp_path):
-    path = write_gzip(tmp_path / "in box" / "feed 1" / "a+b%20c.gz", ["x"])
+def test_a_file_has_one_name_however_the_source_is_given(spark, tmp_path):
+    root = tmp_path / "in box"
+    path = write_gzip(root / "feed 1" / "a+b%20c.gz", ["x"])
+    for source in map(str, (root, root / "feed 1", path, tmp_path / "*" / "*" / "*.gz")):
+        assert text_files.read_lines(spark, source).first().source_file == f"file:{path}"
+        rooted = text_files.read_lines(spark, Rooted(source, str(root)))
+        assert rooted.first().source_file == "feed 1/a+b%20c.gz"
 
-    def name(source):
-        return text_files.read_lines(spark, str(source)).first().source_file
 
-    assert name(tmp_path / "in box") == "feed 1/a+b%20c.gz"
-    assert name(path) == path
-    assert name(tmp_path / "*" / "*" / "*.gz") == f"file:{path}"
+def test_restaging_neither_harms_another_feed_nor_doubles_a_file(spark, tmp_path, new_table):
+    table = new_table()
+    paths = [write_gzip(tmp_path / feed / "hour.gz", [f"{feed} Home 1 1"]) for feed in "ab"]
+    logs.stage_logs(spark, str(tmp_path / "a"), table)
+    for source in (tmp_path / "b", paths[0], tmp_path):
+        logs.restage_logs(spark, str(source), table)
+        assert_rows(raw.projection(read_current(spark, table)).select("project"), [("a",), ("b",)])
 
 
 def test_lines_keep_their_order_across_splits_and_parts(spark, tmp_path):
@@ -74,7 +86,7 @@ def test_lines_keep_their_order_across_splits_and_parts(spark, tmp_path):
         lines = [str(n) for n in range(100 * part + 1, 100 * part + 101)]
         write_gzip(tmp_path / "source_file=big%2Fone.gz" / f"part-{part}.gz", lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        lines = text_files.read_numbered_lines(spark, str(tmp_path), log_lines.has_content())
+        lines = text_files.read_numbered_lines(spark, within(tmp_path), log_lines.has_content())
     sizes = {"plain.txt": 3000, "big/one.gz": 300}
     assert_rows(lines, [(f, n, str(n)) for f, size in sizes.items() for n in range(1, size + 1)])
 
@@ -119,15 +131,21 @@ def test_profile(spark, log_folder):
 
 def test_a_record_cap_runs_through_the_files_in_order(spark, tmp_path, log_folder, small_blocks):
     write_gzip(tmp_path / "logs" / "earlier.gz", ["en First 1 1", "junk"])
+    (tmp_path / "logs" / "later.gz").write_bytes(b"not gzip, so opening it would fail")
     read = logs.read_logs(spark, log_folder, record_cap=5).select("source_file", "line_number")
     second_file = [("hour.gz", number) for number in range(1, 7)]
     assert_rows(read, [("earlier.gz", 1), ("earlier.gz", 2), *second_file])
     assert section(rows_of(logs.profile_logs(spark, log_folder, 5)), "records") == [(None, 5)]
 
 
-def test_publishing_keys_messages_and_continues_the_offsets(spark, tmp_path, log_folder):
-    topic = FolderTopic(str(tmp_path / "topic"))
-    assert logs.publish_logs(spark, log_folder, topic) == (11, 7, 4)
+def test_publishing_keys_messages_and_continues_the_offsets(
+    spark, tmp_path, log_folder, caplog, monkeypatch
+):
+    monkeypatch.setattr("footfall.sources.topics.end_offsets", lambda _: pytest.fail("a scan"))
+    topic, quarantine = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "quarantine")
+    assert logs.publish_logs(spark, log_folder, topic, quarantine=quarantine) == (11, 7, 4)
+    assert spark.read.parquet(quarantine).count() == 4
+    assert "hour.gz, line 4, as too_few_fields: en Short 5" in caplog.text
     sent = {row[1]: row[2:4] for row in rows_of(messages.published_records(topic.read(spark)))}
     keys = [key for key, _ in sent.values()]
     assert keys == ["Home", "Orphan", "New York City", "Home", "Alt", None, "Num"]
@@ -188,20 +206,38 @@ def test_a_bad_dump_fails_alone_and_a_reload_replaces(spark, tmp_path):
     source, target = tmp_path / "dumps", str(tmp_path / "edges")
     write_gzip(source / "a.gz", ['"Hi"_there\tNaN\t\t+5', "", 'null\t a\\\tlink\t0'])
     write_gzip(source / "b.gz", [*EDGES, "Home\tCart\tlink\t1.5"])
-    loaded = dumps.load_dumps(spark, str(source), target)
+    loaded = dumps.load_dumps(spark, within(source), target)
     assert_rows(loaded.failed, [("b.gz", 1)])
     literal = [("a.gz", '"Hi"_there', "NaN", None, 5), ("a.gz", "null", " a\\", "link", 0)]
     assert_rows(loaded.edges, literal)
 
     write_gzip(source / "a.gz", EDGES[:1])
     write_gzip(source / "b.gz", EDGES)
-    reloaded = dumps.load_dumps(spark, str(source), target).edges
+    reloaded = dumps.load_dumps(spark, within(source), target).edges
     assert_rows(reloaded.groupBy("source_file").count(), [("a.gz", 1), ("b.gz", 11)])
 
+    write_gzip(source / "a.gz", ["junk"])
+    reloaded = dumps.load_dumps(spark, within(source), target)
+    assert_rows(reloaded.failed, [("a.gz", 1)])
+    assert_rows(reloaded.edges.groupBy("source_file").count(), [("b.gz", 11)])
+    assert dumps.read_stored(spark, target).count() == 12
+
+
+def test_a_cap_does_not_hide_a_bad_line_beyond_it(spark, tmp_path):
+    source = write_gzip(tmp_path / "dump.gz", [*EDGES[:2], "junk"])
+    assert dumps.navigation_dashboard(spark, source, row_cap=2).isEmpty()
+
+
+def test_a_dump_is_not_opened_again_once_it_is_validated(spark, tmp_path):
+    checked = dumps.read_dumps(spark, write_gzip(tmp_path / "dump.gz", EDGES))
+    (tmp_path / "dump.gz").write_bytes(b"no longer gzip, so reading it would fail")
+    assert (checked.edges.count(), checked.failed.count()) == (11, 0)
+
 
 def test_the_cache_holds_only_full_loads_of_their_own_source(spark, tmp_path):
     def load(folder, row_cap=None):
-        edges = dumps.load_cached(spark, str(tmp_path / folder), str(tmp_path / "cache"), row_cap)
+        source, cache = within(tmp_path / folder), str(tmp_path / "cache")
+        edges = dumps.load_cached(spark, source, cache, row_cap)
         return rows_of(edges.groupBy("source_file", "from_cache").count())
 
     write_gzip(tmp_path / "one" / "dump.gz", EDGES)
@@ -221,7 +257,7 @@ def test_staged_dumps_skip_invalid_lines_but_count_them(spark, tmp_path, new_tab
     source = write_gzip(tmp_path / "dump.gz", ["prev\tcurr\ttype\tn", "", "007\t\tlink\t3"])
     assert dumps.stage_dumps(spark, source, table).rows == 1
     staged = read_current(spark, table)
-    assert_rows(dump_lines.from_raw_rows(staged), [(source, 2, "007", None, "link", 3)])
+    assert_rows(dump_lines.from_raw_rows(staged), [(f"file:{source}", 2, "007", None, "link", 3)])
     assert raw.typed_rows(staged).first().members == 4
 
 

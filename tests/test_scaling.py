@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import random
 from datetime import timedelta
 
@@ -18,30 +16,12 @@ from footfall.plans.catalog import named_queries
 from footfall.plans.sessions import recent_sessions
 from footfall.runtime import settings
 from tests.comparison import assert_rows
+from tests.plans import NO_BROADCAST, assert_plans_scale, plan_of
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
-
-def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
-
-
-@pytest.mark.parametrize("name", [name for name in named_queries() if "stream" not in name])
-def test_no_plan_needs_python_a_cross_join_or_a_broadcast(spark, odd_dir, monkeypatch, name):
-    plans, frame_type = [], type(spark.range(0))
-    write = frame_type.write.fget
-
-    def noting_write(frame):
-        plans.append(plan_of(frame))
-        return write(frame)
-
-    monkeypatch.setattr(frame_type, "write", property(noting_write))
-    with settings(spark, NO_BROADCAST):
-        plans.append(plan_of(named_queries()[name](spark, odd_dir)))
-    for operator in ("Python", "Pandas", "CartesianProduct", "Broadcast"):
-        assert not any(operator in plan for plan in plans)
+@pytest.mark.parametrize("name", named_queries())
+def test_no_plan_needs_python_a_cross_join_or_a_broadcast(spark, odd_dir, name):
+    assert_plans_scale(spark, named_queries()[name], odd_dir)
 
 
 def test_rankings_filter_at_the_scan_and_trim_before_the_shuffle(spark, odd_dir):

@@ -57,6 +57,8 @@ def test_emptying_and_seeding_are_separate_switches(spark, raw_table, new_table,
     assert origins() == {"backfill": 3, "stream": 1}
     rebuild()
     assert origins() == {"backfill": 3, "stream": 2}
+    rebuild(empty_first=True, seed_from=raw_table, before=at(1))
+    assert origins() == {"backfill": 2, "stream": 1}
     checkpoint = rebuild(empty_first=True)
     assert origins() == {"stream": 1}
 
@@ -81,6 +83,7 @@ def test_the_dashboard_limits_rows_before_it_adds_them_up(spark, new_table):
 
     assert shown("summary") == {"sessions": 3, "events": 7, "views": 15, "bytes": 150}
     assert list(shown("summary", limit=2).values()) == [2, 5, 5, 50]
+    assert shown("summary", limit=None) == shown("summary")
     assert list(shown("summary", hours=1, now=at(720)).values()) == [0, 0, 0, 0]
     assert shown("trend") == {f"2024-01-31 0{h}:00": n for h, n in enumerate([3, 0, 0, 4])}
     assert list(shown("project").items()) == [("en", 6), ("de", 1)]

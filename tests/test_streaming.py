@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
 from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
+from footfall.jobs.logs import publish_logs
 from footfall.operators import funnels, logs, messages, raw, traffic
 from footfall.operators.messages import POSITION
 from footfall.operators.sessions import SESSION_COLUMNS, mark_open
@@ -16,7 +19,17 @@ from footfall.plans import sql_terms, streams
 from footfall.sources import text_files
 from footfall.sources.datasets import SCHEMAS, read_table, stream_parquet
 from footfall.sources.tables import SessionTable, Table, read_current
-from footfall.streaming import resends, sessions, silences, staging, totals, upserts, windows
+from footfall.sources.topics import FolderTopic
+from footfall.streaming import (
+    modelled,
+    resends,
+    sessions,
+    silences,
+    staging,
+    totals,
+    upserts,
+    windows,
+)
 from footfall.streaming.runs import Run
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
@@ -69,7 +82,8 @@ def spans(spark, table):
 )
 def test_batches_and_retries_do_not_matter(spark, odd_dir, feed, table, run, job, order, sql):
     replay(thirds(odd_dir, order), feed.add, lambda: job(spark, feed.topic, table, run))
-    extras = ["load_id", "day", "loaded_at", "origin", "session_day", "msg_key", "msg_value"]
+    layout = ["load_id", "day", "session_day", "last_day"]
+    extras = [*layout, "loaded_at", "origin", "msg_key", "msg_value"]
     assert_matches_sql(read_current(spark, table).drop(*extras), sql, odd_dir)
 
 
@@ -124,18 +138,24 @@ def test_sessions_in_arrival_order_drop_late_events(spark, odd_dir, feed, table,
     assert_rows(read_current(spark, table).select(*SESSION_COLUMNS), expected)
 
 
-def test_late_events_are_exactly_those_that_sessions_lose(spark, feed, new_table, tmp_path):
+@pytest.mark.parametrize("in_one_run", [False, True])
+def test_late_events_are_exactly_those_that_sessions_lose(
+    spark, feed, new_table, tmp_path, in_one_run
+):
     closed, late = new_table(), new_table()
     jobs = {closed: sessions.sessionize_topic, late: sessions.capture_late_events}
-    for events in [
+    batches = [
         [("en", 0), ("en", 10), ("de", 5)],
         [("en", 40)],
         [("fr", 1), ("it", 15), ("it", 20), ("en", 18)],
         [("zz", 120)],
-    ]:
+    ]
+    for events in batches:
         feed.send(*events)
         for name, job in jobs.items():
-            job(spark, feed.topic, name, Run(str(tmp_path / name))).awaitTermination()
+            if not in_one_run or events is batches[-1]:
+                run = Run(str(tmp_path / name), batch_size=4 if in_one_run else None)
+                job(spark, feed.topic, name, run).awaitTermination()
 
     expected = [("de", 5, 15, 1), ("en", 0, 20, 2), ("en", 18, 28, 1), ("en", 40, 50, 1)]
     expected.append(("it", 20, 30, 1))
@@ -168,14 +188,33 @@ def test_a_running_stream_writes_nothing_until_a_session_closes(spark, feed, tab
     assert_rows(spans(spark, table), [("en", at(0), at(2), 1)])
 
 
-def test_on_a_cluster_open_sessions_are_kept_on_disk(spark, feed, table, run, monkeypatch):
+def test_on_a_cluster_open_windows_are_kept_on_disk(spark, feed, table, run, monkeypatch):
     monkeypatch.setattr("footfall.streaming.runs.is_single_machine", lambda _: False)
-    for events in ([("en", 0)], [("en", 10), ("de", 60)]):
+    for events in ([("en", 0)], [("en", 10), ("de", 90)]):
         feed.send(*events)
-        query = sessions.sessionize_topic(spark, feed.topic, table, run)
+        query = windows.hourly_traffic(spark, feed.topic, table, run)
         query.awaitTermination()
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
-    assert_rows(spans(spark, table), [("en", at(0), at(20), 2)])
+    assert_rows(read_current(spark, table).select("project", "events"), [("en", 2)])
+
+
+def test_batches_stay_within_their_size_or_say_why_not(spark, tmp_path, new_table, caplog):
+    topic = FolderTopic(str(tmp_path / "topic"), messages_per_file=10)
+    publish_logs(spark, write_gzip(tmp_path / "log.gz", [f"en P{n} 1 1" for n in range(95)]), topic)
+
+    def batch_sizes(size, topic):
+        run = Run(str(tmp_path / f"state-{size}"), batch_size=size)
+        query = staging.stage_topic(spark, topic, new_table(), run)
+        query.awaitTermination()
+        return [progress.observedMetrics["staging"].staged for progress in query.recentProgress]
+
+    sizes = batch_sizes(39, topic)
+    assert sum(sizes) == 95 and 20 < max(sizes) <= 39
+    assert "more than a batch" not in caplog.text
+    coarse = Feed(tmp_path / "coarse")
+    coarse.send(*[("en", 0)] * 5)
+    assert batch_sizes(4, coarse.topic) == [5]
+    assert "holds 5 messages, more than a batch" in caplog.text
 
 
 def test_an_alert_is_raised_first_and_completed_later(spark, feed, table, run):
@@ -193,7 +232,7 @@ def test_live_sessions_end_up_as_the_batch_ones(spark, odd_dir, feed, table, run
     replay(
         thirds(odd_dir, BY_ARRIVAL),
         feed.add,
-        lambda: upserts.upsert_sessions(spark, feed.topic, table, run, compacted=True),
+        lambda: upserts.upsert_sessions(spark, feed.topic, table, run),
         "replace_partitions",
     )
     sql = f"""WITH {sql_terms.SESSIONS}
@@ -220,12 +259,77 @@ def test_an_upsert_touches_only_the_rows_that_new_events_reach(spark, feed, tabl
     afresh = Run(f"{run.checkpoint}-new")
     for attempt, written in ((run, [(*joined, 1, 4)]), (run, [(*joined, 1, 4)]), (afresh, [])):
         upserts.upsert_sessions(spark, feed.topic, table, attempt).awaitTermination()
-        assert_rows(upserts.last_written(spark, table, attempt.checkpoint), written)
+        assert_rows(upserts.written_sessions(spark, attempt.checkpoint), written)
         rows = target.read(spark)
         assert_rows(rows.where("project = 'en'").select(*SESSION_COLUMNS), [joined])
         assert_rows(rows.where("project = 'de'").select(*seed.columns), stored[-2:])
 
 
+def folder_of(spark, table):
+    return Path(SessionTable(table).details(spark)["Location"].removeprefix("file:"))
+
+
+def test_the_files_of_a_table_alone_finish_a_crashed_upsert_and_stop_a_second(
+    spark, feed, table, run
+):
+    feed.send(("en", 0))
+    upserts.upsert_sessions(spark, feed.topic, table, run).awaitTermination()
+    feed.send(("en", 5))
+    with crash_after(Table, "replace_partitions"):
+        upserts.upsert_sessions(spark, feed.topic, table, run).awaitTermination()
+
+    # A copy of the folder is what a later process finds: files that its catalog does not know.
+    shutil.copytree(folder_of(spark, table), f"{folder_of(spark, table)}_later")
+    afresh = Run(f"{run.checkpoint}-new")
+    upserts.upsert_sessions(spark, feed.topic, f"{table}_later", afresh).awaitTermination()
+    assert_rows(spans(spark, f"{table}_later"), [("en", at(0), at(15), 2)])
+
+
+def test_an_upsert_follows_chains_but_leaves_other_days_unread(spark, feed, table, run):
+    day = 24 * 60
+    bounds = [(-20 * day, -20 * day), (-9 * day, -4 * day), (-4 * day, -day), (-day, 30)]
+    stored = [("en", at(start), at(end), 1, 1, 1, at(0)) for start, end in [*bounds, (day, day)]]
+    target = SessionTable(table)
+    target.create(spark)
+    seed = spark.createDataFrame(stored, SCHEMAS["session_metrics"])
+    target.append(seed.selectExpr("*", "'stream' AS origin"))
+    for unrelated in ("2024-01-11", "2024-02-01"):
+        (file,) = folder_of(spark, table).glob(f"*/session_day={unrelated}/*/*.parquet")
+        file.write_bytes(b"damaged on purpose, so that reading it would fail")
+
+    feed.send(("en", 30))
+    feed.send(("en", 35), ("de", 35))
+    upserts.upsert_sessions(spark, feed.topic, table, replace(run, batch_size=2)).awaitTermination()
+    assert_rows(
+        upserts.written_sessions(spark, run.checkpoint),
+        [("en", at(-9 * day), at(45), 5, 5, 23, 2, 3), ("de", at(35), at(45), 1, 1, 10, 1, 0)],
+    )
+
+
+def test_reloaded_lines_take_back_what_they_added(spark, feed, new_table, run):
+    typed, daily, day = new_table(), new_table(), 24 * 60
+
+    def start():
+        rows = stream_parquet(spark, str(feed.folder), SCHEMAS["pageviews_raw"])
+        return modelled.model_pageviews(rows, typed, daily, run)
+
+    def line(source, number, minute, project=None, views=None):
+        text = "[]" if project is None else f'{{"project":"{project}","views":{views}}}'
+        return text, source, number, None, at(minute)
+
+    parts = [
+        [line("a", 1, 0, "en", 1), line("a", 2, 0, "en", 2), line("b", 1, 0, "fr", 4)],
+        [line("a", 1, day, "de", 8), line("a", 1, day, "da", 9), line("b", 1, day)],
+        [line("b", 1, 5, "it", 3), line("kafka:t", 1, day, "en", 5), line("kafka:t", 1, 0, "en", 6)],
+    ]
+    replay(parts, lambda part: feed.add(part, "pageviews_raw"), start, "replace_partitions")
+    first, second = at(0).date(), at(day).date()
+    expected = [("en", first, 2, 8, 0), ("de", first, 1, 8, 0), ("en", second, 1, 5, 0)]
+    assert_rows(read_current(spark, daily), expected)
+    held = read_current(spark, typed).select("source_file", "line_number", "views")
+    assert_rows(held, [("a", 1, 8), ("a", 2, 2), ("kafka:t", 1, 5), ("kafka:t", 1, 6)])
+
+
 def test_staging_latency_matches_rows_across_batches(spark, odd_dir, feed, table, run, tmp_path):
     loads = Feed(tmp_path / "loads")
 

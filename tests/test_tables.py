@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from footfall.sources.tables import StreamTable
+from footfall.jobs import raw
+from footfall.sources.datasets import read_table
+from footfall.sources.tables import RawTable, StreamTable, Table
 from tests.comparison import assert_rows
 from tests.odd_tables import at
 
@@ -40,7 +43,7 @@ def test_the_files_of_an_earlier_process_are_found_and_can_be_changed(spark, tab
     left_behind.write.partitionBy(*table.partition_by).parquet(folder)
     assert_rows(table.read(spark), rows)
 
-    table.drop_partition(spark, {"day": date(2024, 1, 31), "load_id": "a"})
+    table.drop_partitions(spark, [{"day": date(2024, 1, 31), "load_id": "a"}])
     assert_rows(table.read(spark), rows[1:])
     assert_rows(spark.read.schema(table.columns).parquet(folder), rows[1:])
     table.truncate(spark)
@@ -50,3 +53,37 @@ def test_the_files_of_an_earlier_process_are_found_and_can_be_changed(spark, tab
 def test_reading_a_table_that_never_existed_is_an_error(spark, table):
     with pytest.raises(AnalysisException, match="NOT_FOUND"):
         table.read(spark)
+
+
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    spark.sql("SELECT 'a' AS prev, 'b' AS curr, 'link' AS type, 1L AS n").write.parquet(
+        str(tmp_path / "nav_edges.parquet")
+    )
+    with pytest.raises(ValueError, match="lacks the columns edge_id, dump_month"):
+        read_table(spark, str(tmp_path), "nav_edges")
+
+
+@pytest.mark.parametrize("stopped_before", ["replace_partitions", "drop_partitions"])
+def test_compaction_survives_a_stop_and_adds_to_its_day(spark, new_table, stopped_before):
+    table = RawTable(new_table())
+    table.create(spark)
+
+    def stage(*loads):
+        rows = spark.createDataFrame([(name, minute, at(minute)) for name, minute in loads])
+        rows = rows.toDF("load_id", "line_number", "ingested_at")
+        table.append(rows.selectExpr("*", "parse_json('[1]') AS raw", "'kafka:t' AS source_file"))
+
+    stage(("direct", -9), ("a", -1), ("b", 0), ("b", 0), ("c", 15), ("d", 375))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, stopped_before, lambda *_: 1 / 0)
+        raw.compact_batches(spark, table.name)
+    assert raw.compact_batches(spark, table.name) == 0
+
+    stage(("e", 390))
+    assert raw.compact_batches(spark, table.name) == 1
+    days = [("day-2024-01-30", -1), *(("day-2024-01-31", minute) for minute in (0, 0, 15))]
+    expected = [("direct", -9), *days, ("d", 375), ("e", 390)]
+    assert_rows(table.read(spark).select("load_id", "line_number"), expected)
+    folder = Path(table.details(spark)["Location"].removeprefix("file:"))
+    on_disk = {file.parents[1].name for file in folder.glob("load_id=*/*/*.parquet")}
+    assert on_disk == {f"load_id={name}" for name, _ in expected}

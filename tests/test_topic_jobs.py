@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs import raw, topic
-from footfall.operators import logs, messages
+from footfall.operators import messages
 from footfall.plans import topic as plans
 from footfall.sources import topics
 from footfall.sources.datasets import read_table
@@ -95,6 +95,32 @@ def test_a_group_commits_only_what_it_has_handled(spark, feed, tmp_path, policy,
             assert_rows(unread.select("msg_offset"), expected)
 
 
+def test_a_group_exports_each_line_once_and_reads_only_new_offsets(
+    spark, feed, tmp_path, monkeypatch
+):
+    target, starts, read = tmp_path / "export", [], topics.FolderTopic.read
+
+    def noting_read(self, spark, start):
+        starts.append(start)
+        return read(self, spark, start)
+
+    def export(group="audit", **switches):
+        places = str(target / group), str(tmp_path / "commits")
+        return rows_of(topic.export_for_group(spark, feed.topic, group, *places, **switches))
+
+    monkeypatch.setattr(topics.FolderTopic, "read", noting_read)
+    feed.send(("en", 0), ("en", 1))
+    assert export() == [("views", 0, None, 2, 0, 2, 2)]
+    assert export() == []
+    feed.send(("en", 2))
+    assert export(no_commit=True) == [("views", 0, 2, 3, 0, 1, 1)]
+    feed.add([(None, b"{bad", "views", 0, 7, at(3), at(3))])
+    assert export() == [("views", 0, 2, 8, 1, 1, 1)]
+    assert [entry["offset"] for entry in exported(target / "audit")] == [0, 1, 2]
+    assert starts == ["earliest", *[{"views": {0: 2}}] * 3]
+    assert export("other") == [("views", 0, None, 8, 1, 3, 3)]
+
+
 def test_dead_letters_and_events_are_all_the_messages(spark, odd_dir, tmp_path):
     plans.topic_dead_letters(spark, odd_dir, str(tmp_path / "quarantine"))
     everything = read_table(spark, odd_dir, "topic_messages")
@@ -129,8 +155,9 @@ def test_kafka_options():
 
 def test_records_pass_through_the_kafka_schemas_intact(spark):
     lines = spark.sql("SELECT 'hour.gz' AS source_file, 1L AS line_number, 'en Home 2 3' line_text")
-    sent = topics.to_kafka(messages.encode(logs.parse_lines(lines), F.lit(at(0))))
+    sent = topics.to_kafka(messages.encode(messages.keyed(lines), F.lit(at(0))))
     position = {"topic": "views", "partition": 2, "offset": 2**33, "timestamp": at(5)}
     received = topics.from_kafka(sent.withColumns({k: F.lit(v) for k, v in position.items()}))
-    assert_rows(messages.events(received), [("views", 2, 2**33, at(5), "en", "Home", 2, 3)])
+    assert_rows(messages.events(received), [("views", 2, 2**33, at(0), "en", "Home", 2, 3)])
+    assert_rows(received.select("arrived_at"), [(at(5),)])
     assert rows_of(messages.published_records(received))[0][:3] == ("hour.gz", 1, "Home")
