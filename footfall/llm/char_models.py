@@ -1,6 +1,7 @@
 """Interpolated character n-gram models: counted by Spark, then stored in sorted hash arrays.
 
-A *gram* is a binary of 32-bit code points. Every smoothing here has the form
+A *gram* is a binary of 32-bit code points. Layout says nothing about a text's kind, so it is read in
+lower case with single spaces between its words. Every smoothing here has the form
 
     P(c | context) = weight(context c) + backoff(context) * P(c | shorter context)
 
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from footfall.llm import arrays, tasks
 
 SYMBOL_BYTES = 4
+MODEL = ("label", "half")
+"""The columns that tell the grams of one model from those of another."""
+
 _START = 0x110000
 # The share of a character that no context has seen.
 _UNSEEN = 1 / _START
@@ -30,41 +34,45 @@ _BATCH_BYTES = 8 << 20
 _SYMBOLS_AT_ONCE = 1 << 21
 
 
-def order_of(gram: str = "gram") -> Column:
-    """The number of symbols in a gram."""
-    return (F.length(gram) / SYMBOL_BYTES).cast("int")
+def order_of() -> Column:
+    """The number of symbols in a ``gram``."""
+    return (F.length("gram") / SYMBOL_BYTES).cast("int")
+
+
+def context_of() -> Column:
+    """A ``gram`` without its last symbol."""
+    return F.substring("gram", 1, F.length("gram") - SYMBOL_BYTES)
 
 
-def context_of(gram: str = "gram") -> Column:
-    """A gram without its last symbol."""
-    return F.substring(gram, 1, F.length(gram) - SYMBOL_BYTES)
+def endings(lengths: Sequence[int]) -> Column:
+    """In place of a ``gram``, one row for each of its endings of the given lengths."""
+    sizes = [length * SYMBOL_BYTES for length in lengths]
+    return F.explode(F.array(*(F.substring("gram", -size, size) for size in sizes))).alias("gram")
 
 
-def endings(lengths: Sequence[int], gram: str = "gram") -> Column:
-    """One row for each of a gram's endings of the given lengths."""
-    return F.explode(F.array(*(F.substring(gram, -n * SYMBOL_BYTES, 1 << 20) for n in lengths)))
+def half_of(text: Column) -> Column:
+    """Whether a text lies in the second of two halves. Its copies lie in the same one."""
+    return F.xxhash64(text) < 0
 
 
 def count_grams(rows: DataFrame, order: int) -> DataFrame:
-    """Count the grams that end at each character of ``text``, by ``label`` and ``held_back``.
+    """The ``count`` of each ``gram`` that ends at a character of ``text``, by ``label``.
 
-    The result holds ``model``, ``label``, ``gram`` and ``count`` for two models: ``all`` has seen
-    every row and ``fit`` only those not held back, so that the others can calibrate it.
+    Each ``half`` of the texts is counted apart, so that every text can be judged by a model that
+    has not seen it. Otherwise junk among the examples would vouch for itself.
     """
-    schema = "label string, held_back boolean, gram binary, count bigint"
-    partial = tasks.map_batches(rows.select("label", "held_back", "text"), _count, schema, order)
-    totals = partial.groupBy("label", "gram").agg(
-        F.sum("count").alias("all"), F.sum(F.when(~F.col("held_back"), F.col("count"))).alias("fit")
-    )
-    by_model = totals.unpivot(["label", "gram"], ["all", "fit"], "model", "count")
-    return tasks.checkpoint(by_model.where(F.col("count") > 0))
+    halved = rows.select("label", half_of(F.col("text")).alias("half"), "text")
+    schema = "label string, half boolean, gram binary, count bigint"
+    partial = tasks.map_batches(halved, _count, schema, order)
+    return tasks.checkpoint(partial.groupBy(*MODEL, "gram").agg(F.sum("count").alias("count")))
 
 
 def _symbols(texts: arrays.Values, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Code points with ``order - 1`` start marks before each text, and the offsets of the texts."""
-    decoded = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
-    offsets = arrays.offsets_of(np.fromiter(map(len, decoded), np.int64) + order - 1)
-    padded = (" " * (order - 1)).join(["", *decoded])
+    decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
+    folded = [" ".join(text.lower().split()) for text in decoded]
+    offsets = arrays.offsets_of(np.fromiter(map(len, folded), np.int64) + order - 1)
+    padded = (" " * (order - 1)).join(["", *folded])
     symbols = np.frombuffer(bytearray(padded, "utf-32-le"), "<u4")
     symbols[offsets[:-1, None] + np.arange(order - 1)] = _START
     return symbols, offsets
@@ -90,10 +98,13 @@ def _distinct_grams(symbols: np.ndarray, order: int) -> Iterator[tuple[int, np.n
         yield first, codes, grams[places]
 
 
+def _by_model(rows: pa.Table | pa.RecordBatch) -> list[tuple[tuple[str, bool], np.ndarray]]:
+    return sorted(rows.select(MODEL).to_pandas().groupby(list(MODEL)).indices.items())
+
+
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in arrays.by_text_size(batches, _BATCH_BYTES):
-        classes = batch.select(["label", "held_back"]).to_pandas()
-        for (label, held_back), members in classes.groupby(list(classes)).indices.items():
+        for (label, half), members in _by_model(batch):
             symbols, _ = _symbols(batch["text"].take(members), order)
             for _, codes, grams in _distinct_grams(symbols, order):
                 real = grams[:, -1] != _START
@@ -101,7 +112,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 yield pa.record_batch(
                     {
                         "label": pa.repeat(label, count),
-                        "held_back": pa.repeat(bool(held_back), count),
+                        "half": pa.repeat(bool(half), count),
                         "gram": arrays.binary(grams[real].ravel(), np.arange(count + 1) * order),
                         "count": np.bincount(codes)[real],
                     }
@@ -129,8 +140,12 @@ class Model(NamedTuple):
     backoffs: HashArray
 
 
-def collect_models(estimates: DataFrame, max_grams: int) -> dict[str, dict[str, Model]]:
-    """Build the models ``all`` and ``fit`` by label, from each gram's ``count`` and ``weight``.
+Models = dict[str, tuple[Model, Model]]
+"""By label, the models of the two halves. One serves twice if the other half has no example."""
+
+
+def collect_models(estimates: DataFrame, max_grams: int) -> Models:
+    """Build the models from each gram's ``count`` and ``weight``.
 
     Beyond single characters, at most ``max_grams`` grams reach the driver: the rarest are pruned.
     """
@@ -143,12 +158,11 @@ def collect_models(estimates: DataFrame, max_grams: int) -> dict[str, dict[str,
             pruned_up_to = octave
             break
     chosen = estimates.where((order_of() == 1) | (F.col("octave") > pruned_up_to))
-    table = chosen.select("model", "label", "gram", "weight").toArrow().combine_chunks()
-    models: dict[str, dict[str, Model]] = {"all": {}, "fit": {}}
-    names = table.select(["model", "label"]).to_pandas()
-    for (model, label), members in sorted(names.groupby(list(names)).indices.items()):
-        models[model][label] = _model(table.take(members).sort_by("gram"))
-    return models
+    table = chosen.select(*MODEL, "gram", "weight").toArrow().combine_chunks()
+    halves: dict[str, list[Model]] = {}
+    for (label, _), members in _by_model(table):
+        halves.setdefault(label, []).append(_model(table.take(members).sort_by("gram")))
+    return {label: (models[0], models[-1]) for label, models in halves.items()}
 
 
 def _model(grams: pa.Table) -> Model:
@@ -187,17 +201,22 @@ def _cross_entropies(models: Sequence[Model], order: int, texts: pa.Array) -> np
     return (totals / np.maximum(np.diff(offsets) - order + 1, 1)).T
 
 
-def cross_entropies(spark: SparkSession, models: Sequence[Model], order: int, text: Column) -> Column:
-    """An array with the bits per character of a whole text under each model; 0 if it is empty."""
+def cross_entropies(spark: SparkSession, models: Models, order: int, text: Column) -> Column:
+    """An array with the bits per character of a whole text for each label; 0 if it is empty.
+
+    A text is scored by the models of the half that it does not belong to.
+    """
     tasks.supply_executors(spark)
-    shared = spark.sparkContext.broadcast(list(models))
+    shared = spark.sparkContext.broadcast(list(models.values()))
 
-    def score(texts: pa.Array) -> pa.Array:
-        parts = [
-            _cross_entropies(shared.value, order, texts[first:past]).ravel()
-            for first, past in arrays.slices(arrays.raw(texts)[1], _BATCH_BYTES)
-        ]
-        return arrays.lists(np.concatenate(parts), np.arange(len(texts) + 1) * len(shared.value))
+    def score(texts: pa.Array, halves: pa.Array) -> pa.Array:
+        bits = np.zeros((len(texts), len(shared.value)))
+        for first, past in arrays.slices(arrays.raw(texts)[1], _BATCH_BYTES):
+            for half in (False, True):
+                rows = first + np.flatnonzero(halves[first:past].to_numpy(False) == half)
+                judges = [both[not half] for both in shared.value]
+                bits[rows] = _cross_entropies(judges, order, texts.take(rows))
+        return arrays.lists(bits.ravel(), np.arange(len(texts) + 1) * bits.shape[1])
 
     # The mark keeps the optimizer from copying the call into each filter on its result.
-    return F.arrow_udf(score, "array<double>").asNondeterministic()(text)
+    return F.arrow_udf(score, "array<double>").asNondeterministic()(text, half_of(text))

@@ -1,9 +1,9 @@
 """Language identification by interpolated Kneser-Ney character models.
 
-Each language's model is estimated from the counts of all its labelled texts (Chen and Goodman,
+Each language's models are estimated from the counts of all its labelled texts (Chen and Goodman,
 1998). A text gets the language under which it costs the fewest bits per character. It is rejected
-if even that is far above what unseen texts of the language cost, which is measured on a part of
-the labelled texts that a second model has not seen.
+if even that is far above what the language's own texts cost. No text is ever scored by a model that
+has seen it, so this holds for labelled texts just as for new ones.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import char_models, tasks
-from footfall.llm.char_models import SYMBOL_BYTES, context_of, order_of
+from footfall.llm.char_models import MODEL, SYMBOL_BYTES, context_of, order_of
 
 UNDETERMINED = "und"
 
-_CALIBRATION_FOLDS = 8
 _FEWEST_TO_CALIBRATE = 10
 # Below this many characters, chance outweighs subject matter in a text's cross-entropy.
 _STEADY_LENGTH = 400
@@ -37,7 +36,7 @@ class LanguageModels(NamedTuple):
     """The result of :func:`train`."""
 
     order: int
-    models: dict[str, char_models.Model]
+    models: char_models.Models
     norms: dict[str, Norm]
 
 
@@ -49,17 +48,10 @@ def train(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> Langua
     """
     if order < 2:
         raise ValueError(f"Kneser-Ney smoothing needs an order of at least 2, not {order}")
-    # Copies of a text share a fold, so that none is calibrated on a model that has seen it.
-    held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    labelled = (
-        docs.select(F.col("lang").cast("string").alias("label"), tasks.whole_text())
-        .where(F.col("label").isNotNull())
-        .withColumn("held_back", held_back)
-    )
+    labelled = docs.select(F.col("lang").cast("string").alias("label"), tasks.whole_text()).dropna()
     estimates = kneser_ney(char_models.count_grams(labelled, order), order)
     models = char_models.collect_models(estimates, max_grams)
-    norms = _norms(labelled.where("held_back"), models["fit"], order)
-    return LanguageModels(order, models["all"], norms)
+    return LanguageModels(order, models, _norms(labelled, models, order))
 
 
 def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
@@ -68,17 +60,16 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
     A shorter gram counts once for each distinct symbol that it follows. Each order's discount is
     ``n1 / (n1 + 2 n2)`` over its grams seen once and twice, with one of each added.
     """
-    keys = ("model", "label")
-    longer = counts.select(*keys, char_models.endings(range(2, order + 1)).alias("gram")).distinct()
+    longer = counts.select(*MODEL, char_models.endings(range(2, order + 1))).distinct()
     without_first = F.substring("gram", SYMBOL_BYTES + 1, order * SYMBOL_BYTES).alias("gram")
-    grams = counts.unionByName(longer.groupBy(*keys, without_first).count())
+    grams = counts.unionByName(longer.groupBy(*MODEL, without_first).count())
     grams = grams.withColumn("order", order_of())
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    discounts = grams.groupBy(*keys, "order").agg((once / (once + 2 * twice)).alias("discount"))
-    in_context = F.sum("count").over(Window.partitionBy(*keys, context_of()))
+    discounts = grams.groupBy(*MODEL, "order").agg((once / (once + 2 * twice)).alias("discount"))
+    in_context = F.sum("count").over(Window.partitionBy(*MODEL, context_of()))
     weight = (F.col("count") - F.col("discount")) / in_context
-    return grams.join(F.broadcast(discounts), [*keys, "order"]).select(
-        *keys, "gram", "count", weight.alias("weight")
+    return grams.join(F.broadcast(discounts), [*MODEL, "order"]).select(
+        *MODEL, "gram", "count", weight.alias("weight")
     )
 
 
@@ -91,14 +82,14 @@ def _leeway(text: Column) -> Column:
     return F.sqrt(1 + _STEADY_LENGTH / F.greatest(F.length(text), F.lit(1)))
 
 
-def _norms(unseen: DataFrame, models: dict[str, char_models.Model], order: int) -> dict[str, Norm]:
+def _norms(labelled: DataFrame, models: char_models.Models, order: int) -> dict[str, Norm]:
     if not models:
         return {}
     text, labels = F.col("text"), list(models)
-    bits = char_models.cross_entropies(unseen.sparkSession, list(models.values()), order, text)
+    bits = char_models.cross_entropies(labelled.sparkSession, models, order, text)
     own = F.get(bits, F.array_position(F.lit(labels), F.col("label")).cast("int") - 1)
     scored = tasks.checkpoint(
-        unseen.where(F.col("label").isin(labels) & _has_letter(text)).select(
+        labelled.where(_has_letter(text)).select(
             "label", own.alias("bits"), _leeway(text).alias("leeway")
         )
     )
@@ -117,7 +108,7 @@ def _norms(unseen: DataFrame, models: dict[str, char_models.Model], order: int)
     }
 
 
-def identify(docs: DataFrame, trained: LanguageModels, tolerance: float = 10.0) -> DataFrame:
+def identify(docs: DataFrame, trained: LanguageModels, tolerance: float = 5.0) -> DataFrame:
     """Give each row's ``doc_id``, ``lang_pred``, ``cross_entropy``, ``score`` and ``rejected``.
 
     ``score``, from 0 to 1, is the best language's share of the likelihood, tempered so that the
@@ -131,7 +122,7 @@ def identify(docs: DataFrame, trained: LanguageModels, tolerance: float = 10.0)
     return _judged(tasks.id_and_text(docs), trained, tolerance).select("row.doc_id", "verdict.*")
 
 
-def drop_rejected(docs: DataFrame, trained: LanguageModels, tolerance: float = 10.0) -> DataFrame:
+def drop_rejected(docs: DataFrame, trained: LanguageModels, tolerance: float = 5.0) -> DataFrame:
     """The rows that :func:`identify` does not reject, with all their columns unchanged."""
     return _judged(docs, trained, tolerance).where(~F.col("verdict.rejected")).select("row.*")
 
@@ -139,10 +130,8 @@ def drop_rejected(docs: DataFrame, trained: LanguageModels, tolerance: float = 1
 def _judged(docs: DataFrame, trained: LanguageModels, tolerance: float) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"))
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
-    models = list(trained.models.values())
-    rows = rows.withColumn(
-        "bits", char_models.cross_entropies(docs.sparkSession, models, trained.order, text)
-    )
+    bits = char_models.cross_entropies(docs.sparkSession, trained.models, trained.order, text)
+    rows = rows.withColumn("bits", bits)
     rows = rows.withColumn("least", F.when(_has_letter(text), F.array_min("bits")))
     least = F.col("least")
     best = F.array_position("bits", least).cast("int") - 1
@@ -154,7 +143,8 @@ def _judged(docs: DataFrame, trained: LanguageModels, tolerance: float) -> DataF
     median, spread = (of_best([norm[part] for norm in norms], "double") for part in (0, 1))
     is_strange = least > median + tolerance * spread * _leeway(text)
     evidence = F.sqrt(F.length(text))
-    odds = F.aggregate("bits", F.lit(0.0), lambda total, b: total + F.pow(2.0, (least - b) * evidence))
+    shares = F.transform("bits", lambda other: F.pow(2.0, (least - other) * evidence))
+    odds = F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
     verdict = F.struct(
         F.coalesce(of_best(list(trained.models), "string"), F.lit(UNDETERMINED)).alias("lang_pred"),
         least.alias("cross_entropy"),

@@ -3,7 +3,8 @@
 The URLs that the rules allow and block train one variable-order Markov model each. Witten-Bell
 smoothing blends all context lengths, and a rare context is left out, so each character is predicted
 from as long a history as the data supports. A URL's ``log_ratio`` is the difference of its two
-log-likelihoods per character. Platt scaling on held-back URLs turns that into a probability.
+log-likelihoods per character. Platt scaling turns that into a probability, fitted on the examples
+as scored by models that have not seen them.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import char_models, tasks
+from footfall.llm.char_models import MODEL
 
 ALLOW, BLOCK = "allow", "block"
 
-_CALIBRATION_FOLDS = 5
 _NEWTON_STEPS = 50
 
 
@@ -77,36 +78,29 @@ def judge(
     is, if it has neither host nor path, or if the rules gave no example of one class. Null and
     repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
-    spark = pages.sparkSession
-    ruled = tasks.checkpoint(apply_rules(pages, rules)).withColumn("text", F.concat("host", "path"))
-    examples = ruled.where(F.col("verdict").isNotNull()).select(
-        F.col("verdict").alias("label"),
-        "text",
-        (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("held_back"),
-    )
+    ruled = apply_rules(pages, rules).withColumn("text", F.concat("host", "path"))
+    examples = ruled.select(F.col("verdict").alias("label"), "text").dropna()
     estimates = witten_bell(char_models.count_grams(examples, order), order, min_context)
     models = char_models.collect_models(estimates, max_grams)
-    slope, shift = _calibrate(examples.where("held_back"), _log_ratio(spark, models["fit"], order))
+    scored = ruled.withColumn("log_ratio", _log_ratio(pages.sparkSession, models, order))
+    scored = tasks.checkpoint(scored.drop("text"))
+    slope, shift = _calibrate(scored)
 
     ratio = F.col("log_ratio")
     probability = F.when(ratio == 0, 0.5).otherwise(1 / (1 + F.exp(-slope * ratio - shift)))
     guess = F.when((ratio != 0) & (probability > threshold), BLOCK).otherwise(ALLOW)
-    return (
-        ruled.withColumn("log_ratio", _log_ratio(spark, models["all"], order))
-        .withColumns({"verdict": F.coalesce("verdict", guess), "block_probability": probability})
-        .drop("text")
-    )
+    decided = {"verdict": F.coalesce("verdict", guess), "block_probability": probability}
+    return scored.withColumns(decided)
 
 
 def witten_bell(counts: DataFrame, order: int, min_context: int) -> DataFrame:
     """The ``weight`` of the grams of all orders. A context escapes once per distinct successor."""
-    keys = ("model", "label")
     grams = (
-        counts.select(*keys, "count", char_models.endings(range(1, order + 1)).alias("gram"))
-        .groupBy(*keys, "gram")
+        counts.select(*MODEL, "count", char_models.endings(range(1, order + 1)))
+        .groupBy(*MODEL, "gram")
         .agg(F.sum("count").alias("count"))
     )
-    context = Window.partitionBy(*keys, char_models.context_of())
+    context = Window.partitionBy(*MODEL, char_models.context_of())
     seen, successors = F.sum("count").over(context), F.count("*").over(context)
     return (
         grams.withColumns({"seen": seen, "weight": F.col("count") / (seen + successors)})
@@ -115,18 +109,19 @@ def witten_bell(counts: DataFrame, order: int, min_context: int) -> DataFrame:
     )
 
 
-def _log_ratio(spark: SparkSession, models: dict[str, char_models.Model], order: int) -> Column:
+def _log_ratio(spark: SparkSession, models: char_models.Models, order: int) -> Column:
     """Bits per character by which ``text`` looks more like a blocked than an allowed URL."""
     if not {ALLOW, BLOCK} <= set(models):
         return F.lit(0.0)
-    bits = char_models.cross_entropies(spark, [models[BLOCK], models[ALLOW]], order, F.col("text"))
+    in_turn = {label: models[label] for label in (BLOCK, ALLOW)}
+    bits = char_models.cross_entropies(spark, in_turn, order, F.col("text"))
     return F.aggregate(bits, F.lit(0.0), lambda earlier, later: later - earlier)
 
 
-def _calibrate(unseen: DataFrame, log_ratio: Column) -> tuple[float, float]:
+def _calibrate(scored: DataFrame) -> tuple[float, float]:
     """Slope and shift of a logistic fit to a histogram of the ratios; the identity if none."""
-    histogram = unseen.select("label", F.round(log_ratio, 2).alias("ratio"))
-    cells = sorted(histogram.groupBy("label", "ratio").count().collect())
+    examples = scored.where(F.col("verdict").isNotNull())
+    cells = sorted(examples.groupBy("verdict", F.round("log_ratio", 2)).count().collect())
     if len({label for label, _, _ in cells}) < 2:
         return 1.0, 0.0
     labels, ratios, counts = map(np.array, zip(*cells))

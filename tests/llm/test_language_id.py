@@ -8,8 +8,9 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.llm import language_id, queries
+from footfall.llm import char_models, language_id, queries
 from tests.llm import samples
 from tests.llm.samples import bag, frame
 
@@ -48,19 +49,23 @@ def trained(labelled):
     return language_id.train(labelled)
 
 
-def test_cross_entropy_follows_the_textbook_formula(spark):
-    training = [samples.prose(n, 30, "bb") for n in range(8)]
-    models = language_id.train(frame(spark, enumerate(training), lang=pa.array(["bb"] * 8)))
-    texts = [samples.prose(99, 20, "bb"), "x", "unseen 😀 é"]
-    for row in language_id.identify(frame(spark, enumerate(texts)), models).collect():
-        assert row.cross_entropy == pytest.approx(kneser_ney_bits(training, texts[row.doc_id], 4))
+def test_cross_entropy_follows_the_textbook_formula_on_the_other_half(spark):
+    training = [samples.prose(n, 30, "bb") for n in range(12)]
+    models = language_id.train(frame(spark, enumerate(training), lang=pa.array(["bb"] * 12)))
+    texts = [samples.prose(99, 20, "bb"), "x", "unseen 😀 é", *training]
+    docs = frame(spark, enumerate(texts))
+    half = dict(docs.select("text", char_models.half_of(F.col("text"))).collect())
+    for row in language_id.identify(docs, models).where("doc_id < 6").collect():
+        text = texts[row.doc_id]
+        others = [one for one in training if half[one] != half[text]]
+        assert row.cross_entropy == pytest.approx(kneser_ney_bits(others, text, 4))
 
 
 def test_unseen_texts_get_their_language_even_from_pruned_models(spark, labelled, trained):
     langs = [*samples.SYLLABLES] * 40
     docs = frame(spark, [(n, samples.prose(-n, 6 + n, lang)) for n, lang in enumerate(langs)])
     pruned = language_id.train(labelled, max_grams=3000)
-    assert sum(len(model.weights.hashes) for model in pruned.models.values()) < 3000
+    assert sum(len(model.weights.hashes) for both in pruned.models.values() for model in both) < 3000
     for models in (trained, pruned):
         rows = language_id.identify(docs, models).collect()
         assert all(row.lang_pred == langs[row.doc_id] and not row.rejected for row in rows)
