@@ -65,9 +65,9 @@ class DedupStream:
         for table in ("ledger", "state", "collisions"):
             files.make_folder(spark, f"{folder}/{table}")
 
-    def catch_up(self, batch_bytes: int | None = None) -> DedupStream:
-        """Take in the files that have arrived since the last run, ``batch_bytes`` at a time."""
-        docs = stream_parquet(self._spark, self._source, _SOURCE, batch_bytes)
+    def catch_up(self, batch_files: int | None = None) -> DedupStream:
+        """Take in the files that have arrived since the last run, ``batch_files`` at a time."""
+        docs = stream_parquet(self._spark, self._source, _SOURCE, batch_files)
         arrivals = docs.select(
             "doc_id",
             F.sha2(normalised(tasks.whole_text()), 256).alias("text_sha256"),

@@ -57,7 +57,7 @@ def test_colliding_digests_drop_nothing(spark, tmp_path):
     for part in range(3):
         pq.write_table(table[300 * part : 300 * part + 300], source / f"{part}.parquet")
     stream = DedupStream(spark, str(source), str(tmp_path / "state"), digest_bytes=1)
-    assert bag(stream.catch_up(batch_bytes=1).decisions()) == stated(table)
+    assert bag(stream.catch_up(batch_files=1).decisions()) == stated(table)
 
 
 def test_kept_rows_have_all_their_columns(spark):
