@@ -53,7 +53,9 @@ SELECT 'table', 'session_metrics', count(*), NULL, NULL, max(loaded_at) FROM ses
 """
 
 
-def raw_replay_dedupe(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+def raw_replay_dedupe(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
+) -> DataFrame:
     """Write the raw table to ``output`` with only the newest load of each line or offset."""
     return save(raw.drop_replays(read_table(spark, data_dir, "pageviews_raw")), output)
 

@@ -91,7 +91,9 @@ SELECT * FROM ranked WHERE position <= 20
 """
 
 
-def recent_sessions(spark: SparkSession, data_dir: DataDir, now: datetime = REPORT_TIME) -> DataFrame:
+def recent_sessions(
+    spark: SparkSession, data_dir: DataDir, now: datetime = REPORT_TIME
+) -> DataFrame:
     """The 500 newest stored sessions of the last 24 hours."""
     return session_reports.recent(read_table(spark, data_dir, "session_metrics"), now)
 
@@ -102,7 +104,9 @@ SELECT * FROM ranked WHERE position <= 500 AND session_start >= {_NOW} - INTERVA
 """
 
 
-def session_summary(spark: SparkSession, data_dir: DataDir, now: datetime = REPORT_TIME) -> DataFrame:
+def session_summary(
+    spark: SparkSession, data_dir: DataDir, now: datetime = REPORT_TIME
+) -> DataFrame:
     """The dashboard's totals under each lookback and row limit, beside the unlimited ones."""
     stored = read_table(spark, data_dir, "session_metrics")
     return session_reports.totals_by_setting(stored, now, LOOKBACK_HOURS, ROW_LIMITS)
@@ -123,7 +127,9 @@ GROUP BY ALL
 """
 
 
-def session_dashboard(spark: SparkSession, data_dir: DataDir, now: datetime = REPORT_TIME) -> DataFrame:
+def session_dashboard(
+    spark: SparkSession, data_dir: DataDir, now: datetime = REPORT_TIME
+) -> DataFrame:
     """The totals, hourly trend and top projects of the newest stored sessions."""
     with temporary_view(read_table(spark, data_dir, "session_metrics")) as name:
         return session_jobs.session_dashboard(spark, name, now=now)
@@ -168,7 +174,9 @@ FROM (SELECT project, hour_start, count(events) AS sessions,
 """
 
 
-def session_compaction(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+def session_compaction(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
+) -> DataFrame:
     """Write the session table to ``output`` without retried writes and with overlaps merged."""
     return save(sessions.compact(read_table(spark, data_dir, "session_metrics")), output)
 

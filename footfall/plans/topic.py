@@ -30,7 +30,9 @@ SELECT * EXCLUDE (arrived_at) FROM typed_events
 """
 
 
-def topic_dead_letters(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+def topic_dead_letters(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
+) -> DataFrame:
     """Quarantine in ``output`` the messages that never reach a session, and list them."""
     dead = messages.dead_letters(read_for_parsing(spark, data_dir, "topic_messages"))
     return save(dead, output).drop("msg_key", "msg_value")
@@ -49,7 +51,9 @@ FROM messages ANTI JOIN typed_events USING (topic, msg_partition, msg_offset)
 """
 
 
-def topic_export_jsonl(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+def topic_export_jsonl(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
+) -> DataFrame:
     """Export the topic to ``output`` as JSON Lines, and read the export back."""
     output = output or scratch_folder(spark, "export")
     return read_export(spark, export_topic(spark, retained_topic(data_dir), output).path)

@@ -81,7 +81,7 @@ def test_counts_are_read_strictly_or_leniently(spark):
 
 def test_a_name_that_is_no_string_keeps_its_spelling(spark):
     names = ["1.0", "1e400", "-0", "1" * 42, "true", '{"b":2.50,"a":["1.0",1E2]}']
-    documents = [f'{{"x":{{"page":7}},"t":"\\"3","page" : {name},"project":"1.0"}}' for name in names]
+    documents = [f'{{"x":{{"page":7}},"t":"\\"3","page" : {n},"project":"1.0"}}' for n in names]
     parsed = parse_strictly(texts(spark, documents), F.col("line_text"), "value")
     fields = Json.parsed("value").fields()
     assert_rows(parsed.select(fields["page"], fields["project"]), [(name, "1.0") for name in names])

@@ -320,7 +320,8 @@ def test_reloaded_lines_take_back_what_they_added(spark, feed, new_table, run):
     parts = [
         [line("a", 1, 0, "en", 1), line("a", 2, 0, "en", 2), line("b", 1, 0, "fr", 4)],
         [line("a", 1, day, "de", 8), line("a", 1, day, "da", 9), line("b", 1, day)],
-        [line("b", 1, 5, "it", 3), line("kafka:t", 1, day, "en", 5), line("kafka:t", 1, 0, "en", 6)],
+        [line("b", 1, 5, "it", 3), line("kafka:t", 1, day, "en", 5)],
+        [line("kafka:t", 1, 0, "en", 6)],
     ]
     replay(parts, lambda part: feed.add(part, "pageviews_raw"), start, "replace_partitions")
     first, second = at(0).date(), at(day).date()
