@@ -124,7 +124,7 @@ class DedupStream:
             arrivals = self._table("ledger", _LEDGER)
             if checked is not None:
                 arrivals = arrivals.where(F.col("seen") > F.timestamp_micros(F.lit(checked)))
-            hits = arrivals.join(changes.where("group_size > 1"), "digest")
+            hits = lookup(arrivals, changes.where("group_size > 1"), ["digest"], "inner")
             self._unequal(hits).write.mode("append").parquet(f"{self._folder}/collisions")
             changes.write.mode("append").parquet(f"{self._folder}/state")
 
@@ -149,8 +149,8 @@ class DedupStream:
         gone = F.raise_error(F.concat(F.lit("A source file has changed: "), F.col("at.file")))
         fetched = requests.join(docs.select(_locator(docs), tasks.whole_text()), "at", "left")
         fetched = fetched.withColumn("text", normalised(F.coalesce("text", gone)))
-        first = F.first("text").over(Window.partitionBy("digest", "lot").orderBy(F.desc("is_first")))
-        compared = fetched.withColumn("differs", F.col("text") != first)
+        lot = Window.partitionBy("digest", "lot").orderBy(F.desc("is_first"))
+        compared = fetched.withColumn("differs", F.col("text") != F.first("text").over(lot))
         return compared.where("differs").select("at", "digest", "text")
 
     def _decided(self) -> DataFrame:
