@@ -1,10 +1,11 @@
 """Pack documents into training sequences of a fixed length, cutting only those that exceed it.
 
 Pieces are dealt at random into partitions of bounded size, and each is packed by best-fit
-decreasing. A lower bound from dual feasible functions (Fekete and Schepers, 2001) certifies a
-partition whose number of sequences reaches it. The others meet in small random groups, pool the
-pieces of their unfilled sequences and pack them again, for as long as that pays. Only lengths take
-part in all this; the ids join their places at the end.
+decreasing; the odd pieces that only start its last sequence go on to further partitions. A lower
+bound from dual feasible functions (Fekete and Schepers, 2001) certifies a partition whose number of
+sequences reaches it. The others meet in small random groups, pool the pieces of their unfilled
+sequences and pack them again, for as long as that pays. Only lengths take part in all this; the ids
+join their places at the end.
 """
 
 from __future__ import annotations
@@ -96,9 +97,7 @@ def pack(
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length between 1 and {capacity}")
 
-    parts = max(1, math.ceil(count / partition_pieces))
-    dealt = rows.select("key", "length", F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part"))
-    packed = tasks.map_groups(dealt, ["part"], _pack_partition, _PLACES, capacity)
+    packed = _pack_partitions(rows.select("key", "length"), count, partition_pieces, capacity)
     places = _exchange_until_settled(packed, capacity, min_gain)
 
     sequence_id = F.shiftleft("part", 32) + F.col("bin")
@@ -113,16 +112,24 @@ def pack(
 def sequences(placements: DataFrame) -> DataFrame:
     """One row per sequence: its ``doc_ids`` and ``offsets`` in order, and all its ``ids``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return (
-        placements.groupBy("sequence_id")
-        .agg(pieces)
-        .select(
-            "sequence_id",
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        )
-    )
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    gathered = placements.groupBy("sequence_id").agg(pieces)
+    columns = gathered.select("sequence_id", "pieces.doc_id", "pieces.offset", ids)
+    return columns.toDF("sequence_id", "doc_ids", "offsets", "ids")
+
+
+def _pack_partitions(waiting: DataFrame, count: int, size: int, capacity: int) -> DataFrame:
+    """Pack partitions, and then their leftovers in ever fewer new ones, until one takes all."""
+    packed, used, is_left = [], 0, F.col("bin").isNull()
+    while True:
+        parts = max(1, math.ceil(count / size))
+        dealt = waiting.withColumn("part", used + F.pmod(F.xxhash64("key"), F.lit(parts)))
+        places = tasks.map_groups(dealt, ["part"], _pack_partition, _PLACES, capacity, parts > 1)
+        if parts == 1:
+            return stack(places, *packed)
+        places, (count,) = tasks.checkpoint_and_measure(places, F.count_if(is_left))
+        packed.append(places.where(~is_left))
+        waiting, used = places.where(is_left).select("key", "length"), used + parts
 
 
 def _exchange_until_settled(places: DataFrame, capacity: int, min_gain: float) -> DataFrame:
@@ -208,10 +215,15 @@ def _certify(pieces: pa.Table, part: int, bins: np.ndarray, capacity: int) -> pa
     )
 
 
-def _pack_partition(pieces: pa.Table, capacity: int) -> pa.Table:
+def _pack_partition(pieces: pa.Table, capacity: int, may_leave: bool) -> pa.Table:
+    """Pieces without a place are those of the emptiest bin, if they are few and it has room."""
     pieces = pieces.sort_by("key")
-    bins = best_fit_decreasing(pieces["length"].to_numpy(), capacity)
-    return _certify(pieces, pieces["part"][0].as_py(), bins, capacity)
+    lengths = pieces["length"].to_numpy()
+    bins = best_fit_decreasing(lengths, capacity)
+    left = bins == np.bincount(bins, lengths).argmin()
+    left &= may_leave and lengths[left].sum() < capacity and left.mean() <= 0.5
+    placed = _certify(pieces.filter(~left), pieces["part"][0].as_py(), bins[~left], capacity)
+    return pa.concat_tables([placed, pieces.filter(left)], promote_options="default")
 
 
 def _exchange(places: pa.Table, capacity: int) -> pa.Table:

@@ -59,7 +59,8 @@ def test_pieces_hold_the_ids_of_whole_documents(spark, tmp_path):
         for piece, start in enumerate(range(0, len(ids), 4096)):
             part = ids[start : start + 4096]
             expected[doc_id, piece, start, len(part), zlib.crc32(part)] += 1
-    result = queries.packed_pieces(spark, samples.store(tmp_path, documents=samples.doc_table(docs)))
+    folder = samples.store(tmp_path, documents=samples.doc_table(docs))
+    result = queries.packed_pieces(spark, folder)
     assert bag(result, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     rows = result.collect()
     assert count_sound_sequences(rows, 4096) == math.ceil(sum(row.length for row in rows) / 4096)
@@ -76,11 +77,33 @@ def test_uncertified_partitions_gain_by_exchange(spark, monkeypatch):
     used = count_sound_sequences(placed, 100)
     assert used == sum(row.n_sequences for row in certificates)
 
+    by_itself = packing._pack_partition
+    monkeypatch.setattr(packing, "_pack_partition", lambda rows, *_: by_itself(rows, 100, False))
     monkeypatch.setattr(packing, "_exchange_until_settled", lambda places, *_: places)
     alone = packing.pack(pieces, capacity=100, partition_pieces=30).placements.collect()
     assert used < count_sound_sequences(alone, 100)
 
 
+def test_only_partitions_with_a_gap_exchange_pieces(spark):
+    # Each piece starts in a sequence of its own, and the last partition is certified.
+    given = {0: ([60, 60, 10], 2), 1: ([40, 30], 1), 2: ([55, 55], 2)}
+    rows = [
+        (10 * part + number, length, part, number, 0, len(lengths), bound)
+        for part, (lengths, bound) in given.items()
+        for number, length in enumerate(lengths)
+    ]
+    settled = packing._exchange_until_settled(spark.createDataFrame(rows, packing._PLACES), 100, 0)
+    loads = settled.groupBy("part", "bin", "n_sequences", "lower_bound").sum("length")
+    expected = [(0, 0, 1, 1, 100), (1, 0, 1, 1, 100), (2, 0, 2, 2, 55), (2, 1, 2, 2, 55)]
+    assert sorted(bag(loads)) == expected
+
+
+def test_partitions_do_not_each_waste_a_last_sequence(spark):
+    pieces = spark.range(1000).selectExpr("10 AS length")
+    placed = packing.pack(pieces, capacity=100, partition_pieces=70).placements.collect()
+    assert len(placed) == 1000 and count_sound_sequences(placed, 100) == 100
+
+
 def test_sequences_lay_the_pieces_end_to_end(spark):
     docs = [(n, samples.prose(n, 3 * n)) for n in range(12)]
     placements = packing.pack(packing.cut_pieces(frame(spark, docs), WORDS, 32), 32).placements
