@@ -1,7 +1,7 @@
 """Interpolated character n-gram models: counted by Spark, then stored in sorted hash arrays.
 
-A *gram* is a binary of 32-bit code points. Layout says nothing about a text's kind, so it is read in
-lower case with single spaces between its words. Every smoothing here has the form
+A *gram* is a binary of 32-bit code points. Layout says nothing about a text's kind, so it is read
+in lower case with single spaces between its words. Every smoothing here has the form
 
     P(c | context) = weight(context c) + backoff(context) * P(c | shorter context)
 
@@ -87,7 +87,9 @@ def _hash(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _distinct_grams(symbols: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _distinct_grams(
+    symbols: np.ndarray, order: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each stretch of symbols: its position, the code of each gram, and the grams by code."""
     for first in range(0, len(symbols) - order + 1, _SYMBOLS_AT_ONCE):
         stretch = symbols[first : first + _SYMBOLS_AT_ONCE + order - 1]
@@ -147,7 +149,7 @@ Models = dict[str, tuple[Model, Model]]
 def collect_models(estimates: DataFrame, max_grams: int) -> Models:
     """Build the models from each gram's ``count`` and ``weight``.
 
-    Beyond single characters, at most ``max_grams`` grams reach the driver: the rarest are pruned.
+    Beyond single characters, at most ``max_grams`` grams are collected: the rarest are pruned.
     """
     estimates = tasks.checkpoint(estimates.withColumn("octave", F.floor(F.log2("count"))))
     octaves = estimates.where(order_of() > 1).groupBy("octave").count().collect()

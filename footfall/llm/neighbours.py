@@ -117,7 +117,7 @@ class VectorIndex:
             self.postings.join(F.broadcast(layout), "list")
             .withColumn("shard", F.col("first") + F.pmod(F.xxhash64("vec_id"), "shards"))
             .join(blocks, "shard")
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+            .withColumn("block", tasks.each_below("blocks"))
             .select("shard", "block", "list", "vec_id", "embedding")
         )
         found = tasks.map_cogroups(
@@ -125,7 +125,9 @@ class VectorIndex:
         )
         return _ranked(found, self._k).drop("query")
 
-    def calibrate(self, queries: DataFrame, recall: float = 0.97, sample_size: int = 256) -> Pruning:
+    def calibrate(
+        self, queries: DataFrame, recall: float = 0.97, sample_size: int = 256
+    ) -> Pruning:
         """The least pruning ratio at which a sample of the queries reaches ``recall``.
 
         Their true neighbours come from one pass over all rows.
@@ -235,7 +237,8 @@ def _route(
     for whole in batches:
         for first in range(0, len(whole), _QUERIES_PER_BLOCK // 8):
             batch = whole.slice(first, _QUERIES_PER_BLOCK // 8)
-            lists, distances = graph.value.search(space.directions(batch["embedding"]), pruning.beam)
+            points = space.directions(batch["embedding"])
+            lists, distances = graph.value.search(points, pruning.beam)
             sizes = layout.sizes[lists]
             too_few = np.cumsum(sizes, axis=1) - sizes < layout.enough
             chosen = (_ratios(distances) <= pruning.ratio) | too_few
@@ -246,8 +249,9 @@ def _route(
             order = arrays.stable_order(visits)
             offsets = arrays.run_offsets(visits[order])
             queries, shards = np.divmod(visits[order[offsets[:-1]]], shard_limit)
+            to_read = arrays.lists(np.repeat(lists, counts)[order], offsets)
             routed = batch.take(queries).append_column("shard", pa.array(shards))
-            yield routed.append_column("lists", arrays.lists(np.repeat(lists, counts)[order], offsets))
+            yield routed.append_column("lists", to_read)
 
 
 def _scan_lists(visits: pa.Table, postings: pa.Table, space: _Space, k: int) -> pa.Table:

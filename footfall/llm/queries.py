@@ -177,6 +177,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from models that have not seen the ``held_out`` quarter."""
     docs = _table(spark, data_dir, "documents")
     trained = language_id.train(docs.where(~_is_held_out()))
-    return language_id.identify(docs, trained).select(
-        "doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
-    )
+    found = language_id.identify(docs, trained).withColumn("held_out", _is_held_out())
+    return found.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")

@@ -41,11 +41,12 @@ _RESULT = (
 # Working sets of this many positions stay in the processor's cache.
 _POSITIONS_AT_ONCE = 1 << 16
 _INITIAL_GRAM = 5
+_CROWD = 8192
 _LAST_RANK = np.iinfo(np.int64).max
 
 
 def repeated_spans(
-    docs: DataFrame, span: int = 50, crowd: int = 8192, block_bytes: int = blocks.BLOCK_BYTES
+    docs: DataFrame, span: int = 50, crowd: int = _CROWD, block_bytes: int = blocks.BLOCK_BYTES
 ) -> DataFrame:
     """Cut each byte under a ``span``-byte string that also starts in a document of smaller id.
 
@@ -60,18 +61,23 @@ def repeated_spans(
     return _cut(tasks.id_and_text(docs), span, crowd, block_bytes, whole_characters=False)
 
 
-def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = 50, length_column: str | None = None) -> DataFrame:
     """The rows of ``docs`` with the spans of :func:`repeated_spans` taken out of ``text``.
 
     A character that a span covers only in part stays, so the text remains valid. A document that
-    loses everything goes; one that loses nothing is unchanged, as are all other columns.
+    loses everything goes, and one that loses nothing is unchanged. The others get their new number
+    of characters in ``length_column``; no other column changes.
     """
     rest = F.struct("*").withField("text", F.col("text").isNotNull()).alias("rest")
     rows = docs.select(F.col("doc_id").cast("bigint"), tasks.whole_text(), rest)
-    cut = _cut(rows, span, 8192, blocks.BLOCK_BYTES, whole_characters=True)
-    text = F.when(F.col("rest.text"), F.col("kept").cast("string"))
-    left = cut.where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
-    return left.select(F.col("rest").withField("text", text).alias("row")).select("row.*")
+    cut = _cut(rows, span, _CROWD, blocks.BLOCK_BYTES, whole_characters=True)
+
+    text, left = F.when(F.col("rest.text"), F.col("kept").cast("string")), F.length("kept")
+    row, is_whole = F.col("rest").withField("text", text), left == F.col("n_bytes")
+    if length_column is not None:
+        length = F.when(is_whole, F.col("rest")[length_column]).otherwise(F.length(text))
+        row = row.withField(length_column, length)
+    return cut.where(is_whole | (left > 0)).select(row.alias("row")).select("row.*")
 
 
 def _cut(
@@ -243,7 +249,7 @@ def _send_segments(parcels: pa.Table, shared: pa.Table, span: int, shards: int)
 
     known = _joined(settled)
     starts, ends = _merge(known.starts, known.starts + known.sizes)
-    cuts = _Segments(starts, ends - starts, np.zeros_like(starts), np.full(len(starts), block << 32))
+    cuts = _Segments(starts, ends - starts, np.zeros_like(ends), np.full_like(ends, block << 32))
     return pa.concat_tables([_by_shard(_joined(sent), block, data), _by_shard(cuts, block, None)])
 
 

@@ -29,6 +29,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text())
 
 
+def each_below(count: str) -> Column:
+    """One row for each number from 0 up to a positive count."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder, and free the shuffle files that led to them at once."""
     with runtime.settings(rows.sparkSession, _FREE_SHUFFLES):

@@ -217,7 +217,8 @@ class Encoder:
             yield words[~goes_on], symbols[~goes_on]
 
             stays = (np.arange(length) != best[:, None] + 1) & goes_on[:, None]
-            words, best, symbols, ranks = words[goes_on], best[goes_on], symbols[stays], ranks[stays]
+            words, best = words[goes_on], best[goes_on]
+            symbols, ranks = symbols[stays], ranks[stays]
             at = np.arange(len(best)) * (length - 1) + best
             symbols[at], ranks[at] = self._merged[rank[goes_on]], _NO_MERGE
             changed = np.concatenate([at[best > 0] - 1, at[best < length - 2]])

@@ -80,11 +80,12 @@ def read_records(listing: DataFrame) -> DataFrame:
     frames = tasks.map_batches(storage.spread(listing.select("path")), _read_archives, schema)
     head = F.make_valid_utf8(F.col("head").cast("string"))
     rows = frames.withColumn("headers", F.regexp_replace(head, r"\r?\n[ \t]+", " "))
+    named = F.regexp_extract_all("headers", _field_pattern("WARC-Concurrent-To"))
     return rows.select(
         "archive",
         field("headers", "WARC-Record-ID").alias("record_id"),
         F.lower(field("headers", "WARC-Type")).alias("type"),
-        F.regexp_extract_all("headers", _field_pattern("WARC-Concurrent-To")).alias("concurrent_to"),
+        named.alias("concurrent_to"),
         field("headers", "WARC-Refers-To").alias("refers_to"),
         field("headers", "WARC-Target-URI").alias("target_uri"),
         "headers",
@@ -105,21 +106,19 @@ def _field_pattern(name: str) -> Column:
 
 
 def assemble(records: DataFrame) -> DataFrame:
-    """One row per capture, from records with ``record_id``, ``type``, ``concurrent_to`` and
-    ``refers_to``.
-
-    ``response`` is a response, revisit or resource record as a struct of all its columns, and
-    ``original`` the record that a revisit refers to, if it is present. ``request`` and the list
-    ``metadata`` hold the records that it names or that name it, directly or through one another;
-    any further ones are in ``others``. A record that reaches no response gets a row without one.
-    Records of one identifier count once, and those without any are kept apart.
+    """One nested row per capture.
+
+    Records need ``record_id``, ``type``, ``concurrent_to`` and ``refers_to``; leave out whatever
+    else is not wanted, above all the payload. ``response`` is a response, revisit or resource
+    record as a struct, and ``original`` the record that a revisit refers to, if it is present.
+    ``request`` and the list ``metadata`` hold the records that it names or that name it, directly
+    or through one another; any further ones are in ``others``. A record that reaches no response
+    gets a row without one. Records count once per identifier, or per content if they have none.
     """
-    numbered = records.select(F.struct("*").alias("record"), F.monotonically_increasing_id())
-    numbered = numbered.toDF("record", "number")
-    rows = numbered.select(
-        F.coalesce("record.record_id", F.concat(F.lit(" "), "number")).alias("id"),
-        F.coalesce(F.col("record.type").isin(*_ANSWERS), F.lit(False)).alias("answers"),
-        "record",
+    rows = records.select(
+        F.coalesce("record_id", F.hex(F.xxhash64("*"))).alias("id"),
+        F.coalesce(F.col("type").isin(*_ANSWERS), F.lit(False)).alias("answers"),
+        F.struct("*").alias("record"),
     )
     rows = tasks.checkpoint(rows.dropDuplicates(["id"]))
     answers, companions = rows.where("answers"), rows.where("NOT answers")
@@ -212,7 +211,7 @@ def _lines(first: Column, fields: Mapping[str, Column | str]) -> Column:
 def _records(rows: DataFrame, folder: str, stamp: str) -> DataFrame:
     """The three serialized records of each capture."""
     is_revisit = F.col("is_revisit")
-    # Revisits can name their original without meeting it, as its identifier follows from the digest.
+    # Revisits can name their original without meeting it: its identifier follows from the digest.
     original_id = _urn(F.sha2(F.concat(F.lit(folder + stamp), "digest"), 256))
     is_original = F.col("first").isNotNull() & ~is_revisit
 
@@ -260,14 +259,12 @@ def _records(rows: DataFrame, folder: str, stamp: str) -> DataFrame:
         "WARC-Refers-To-Date": F.when(is_revisit, stamp),
         "Content-Type": "application/http; msgtype=response",
     }
+    request_fields = {**with_response, "Content-Type": "application/http; msgtype=request"}
+    metadata_fields = {**with_response, "Content-Type": "application/warc-fields"}
     return rows.select(
-        record(
-            "request",
-            "request",
-            {**with_response, "Content-Type": "application/http; msgtype=request"},
-        ),
+        record("request", "request", request_fields),
         record("response", F.when(is_revisit, "revisit").otherwise("response"), response_fields),
-        record("metadata", "metadata", {**with_response, "Content-Type": "application/warc-fields"}),
+        record("metadata", "metadata", metadata_fields),
     )
 
 

@@ -24,7 +24,8 @@ def stated(documents):
 @pytest.mark.parametrize("docs", [samples.odd_docs(), []], ids=["odd", "empty"])
 def test_report_equals_its_sql(spark, tmp_path, docs):
     table = samples.doc_table(docs)
-    assert bag(queries.exact_copies(spark, samples.store(tmp_path, documents=table))) == stated(table)
+    folder = samples.store(tmp_path, documents=table)
+    assert bag(queries.exact_copies(spark, folder)) == stated(table)
 
 
 def test_report_on_a_data_folder_needs_no_python(spark, sample_dir):
@@ -40,7 +41,7 @@ def test_state_outlives_a_run_and_a_smaller_id_takes_over(spark, tmp_path):
     for number, docs in enumerate(deliveries):
         pq.write_table(samples.doc_table(docs), source / f"{number}.parquet")
         stream = DedupStream(spark, str(source), str(tmp_path / "state")).catch_up()
-    assert sorted(bag(stream.decisions(), "doc_id", "keep_id", "group_size", "kept").elements()) == [
+    assert sorted(bag(stream.decisions().drop("text_sha256")).elements()) == [
         (2, 2, 2, True),
         (5, 2, 2, False),
         (6, 6, 1, True),

@@ -65,7 +65,7 @@ def test_unseen_texts_get_their_language_even_from_pruned_models(spark, labelled
     langs = [*samples.SYLLABLES] * 40
     docs = frame(spark, [(n, samples.prose(-n, 6 + n, lang)) for n, lang in enumerate(langs)])
     pruned = language_id.train(labelled, max_grams=3000)
-    assert sum(len(model.weights.hashes) for both in pruned.models.values() for model in both) < 3000
+    assert sum(len(one.weights.hashes) for both in pruned.models.values() for one in both) < 3000
     for models in (trained, pruned):
         rows = language_id.identify(docs, models).collect()
         assert all(row.lang_pred == langs[row.doc_id] and not row.rejected for row in rows)
@@ -74,7 +74,8 @@ def test_unseen_texts_get_their_language_even_from_pruned_models(spark, labelled
 
 def test_foreign_and_letterless_texts_are_rejected(spark, trained):
     # Made-up junk, and a script that no model knows.
-    junk = [(1, "x9$qz 7#kv&j " * 40), (2, "日本語の文章です。" * 30), (3, "12 + 34"), (4, ""), (5, None)]
+    texts = ["x9$qz 7#kv&j " * 40, "日本語の文章です。" * 30, "12 + 34", "", None]
+    junk = list(enumerate(texts, 1))
     clean = [(None, samples.prose(1, 50)), (6, samples.prose(2, 700_000)), (7, "the"), (7, "the")]
     docs = frame(spark, junk + clean)
     kept = language_id.drop_rejected(docs, trained)
@@ -99,7 +100,8 @@ def test_without_labels_nothing_is_determined(spark, tmp_path, docs):
 
 
 def test_held_out_accuracy_on_a_data_folder(spark, sample_dir):
-    truth = dict(bag(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "lang").keys())
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    truth = dict(docs.select("doc_id", "lang").collect())
     rows = queries.document_languages(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]

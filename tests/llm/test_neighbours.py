@@ -52,7 +52,8 @@ def test_recall_with_unequal_lengths_and_a_hot_vector(spark, monkeypatch):
     matrix = clustered(4000)
     matrix[::3] = matrix[1]
     rows = vectors(spark, enumerate(matrix))
-    index, asked = VectorIndex(rows, k=10, list_size=32, shard_size=50), rows.where("vec_id % 20 = 0")
+    index = VectorIndex(rows, k=10, list_size=32, shard_size=50)
+    asked = rows.where("vec_id % 20 = 0")
     assert recall(index.search(asked), matrix, 10) >= 0.93
     assert recall(index.search(asked, Pruning(beam=1000, ratio=math.inf)), matrix, 10) == 1
     assert index.postings.count() > index.postings.select("vec_id").distinct().count()

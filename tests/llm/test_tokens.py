@@ -30,7 +30,8 @@ FRAGMENTS = [
     *" \n\t\r.,'!<0éÉİıΣß×́ \u0085 　 \x1c\x00日😀",
     *("  ", "'s", "'ll", "the", "The", "ing", "aaaaaaaaaaaaaaa", "Привет", "<|endoftext|>"),
 ]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
+PIECES = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PIECES, max_size=25).map("".join)
 
 
 @functools.cache

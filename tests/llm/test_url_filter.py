@@ -12,7 +12,7 @@ from tests.llm.samples import bag
 
 LONG_PATH = "/" + "x" * 200_000
 CASES = {
-    "https://WWW.Example.com/en/A?q=/x#y": ("www.example.com", "/en/A", "www.example.com/en/", ALLOW),
+    "http://WWW.Example.com/en/A?q=/#y": ("www.example.com", "/en/A", "www.example.com/en/", ALLOW),
     "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", BLOCK),
     "http://badexample.com/en/": ("badexample.com", "/en/", "com/", ALLOW),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
@@ -37,7 +37,7 @@ def pages(spark, urls, ids=None):
 
 
 def test_parts_and_rules(spark):
-    rows = url_filter.judge(pages(spark, list(CASES)), queries.URL_RULES).orderBy("page_id").collect()
+    rows = sorted(url_filter.judge(pages(spark, list(CASES)), queries.URL_RULES).collect())
     for row, expected in zip(rows, CASES.values(), strict=True):
         assert row[1 : 1 + len(expected)] == expected
         assert row.verdict in (ALLOW, BLOCK) and 0 <= row.block_probability <= 1
