@@ -41,8 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document of which nothing is left goes. Null and empty texts stay as they are.
     """
-    cut = suffix_dedup.remove_repeats(docs, span=50)
-    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    return suffix_dedup.remove_repeats(docs, span=50, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
