@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays, tasks
@@ -29,13 +29,23 @@ class Blocks(NamedTuple):
     count: int
 
 
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text``, which spreads both copies and repeated ids."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), tasks.whole_text())
+
+
+def block_of(key: Column, count: int) -> Column:
+    """The block that holds the row with a given :func:`row_key`."""
+    return F.pmod(key, F.lit(count)).cast("int").alias("block")
+
+
 def deal(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal rows by a hash of ``doc_id`` and ``text``, which spreads copies and repeated ids."""
+    """Deal rows into blocks of about ``block_bytes`` of text."""
     size = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
     count = max(1, math.ceil(size / block_bytes), min(4 * cores, size // _SMALLEST_BLOCK_BYTES))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    parcels = tasks.map_batches(rows.withColumn("block", block), _pack, "block int, parcel binary")
+    dealt = rows.select("*", block_of(row_key(), count))
+    parcels = tasks.map_batches(dealt, _pack, "block int, parcel binary")
     return Blocks(parcels.repartition("block"), count)
 
 

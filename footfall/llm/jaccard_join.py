@@ -23,17 +23,15 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm import arrays, components, tasks
+from footfall.llm import arrays, blocks, components, tasks
 from footfall.llm.count_tree import CountTree
-from footfall.llm.shingles import shingle_sets
-from footfall.operators.joins import lookup
+from footfall.llm.shingles import BYTES_AT_ONCE, shingle_sets
+from footfall.operators.joins import lookup, stack
 
-_PROFILES = (
-    "doc_id bigint, text_key bigint, n_shingles bigint, digest binary, cells array<bigint>"
-)
+_PROFILES = "doc_id bigint, text_key bigint, n_shingles bigint, digest binary, cells array<bigint>"
 _LINKS = "node bigint, other bigint, n_shared bigint, n_either bigint"
 _BATCH_BYTES = 4 << 20
 _SLOT_BITS = 22
@@ -58,8 +56,9 @@ class JaccardJoin:
     ) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("The width must be positive, and the percentage from 1 to 100")
-        self._docs, self._width, self._percent, self._tile_weight = docs, width, percent, tile_weight
-        self._texts = tasks.id_and_text(docs).withColumn("text_key", _text_key())
+        self._docs, self._width, self._percent = docs, width, percent
+        self._tile_weight = tile_weight
+        self._texts = tasks.id_and_text(docs).withColumn("text_key", blocks.row_key())
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches."""
@@ -70,15 +69,14 @@ class JaccardJoin:
         """The input rows, with all columns, but of each component only one with the least id."""
         firsts = self._with_first().where(F.col("row") == F.col("first.row"))
         firsts = firsts.select(F.struct("doc_id", "text_key").alias("key"))
-        key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _text_key().alias("text_key"))
-        has_word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-        rows = self._docs.select(key.alias("key"), has_word.alias("has_word"), F.struct("*"))
-        rows = rows.toDF("key", "has_word", "row").join(
-            firsts.withColumn("is_first", F.lit(True)), "key", "left"
-        )
-        place = F.expr("row_number() OVER (PARTITION BY key ORDER BY has_word)")
-        rows = rows.where(F.col("is_first") | ~F.col("has_word")).withColumn("place", place)
-        return rows.where((F.col("place") == 1) | ~F.col("has_word")).select("row.*")
+        key = F.struct(F.col("doc_id").cast("bigint"), blocks.row_key())
+        has_word = tasks.whole_text().rlike(r"[^\x20\x09-\x0D]")
+        rows = self._docs.select(key, has_word, F.struct("*")).toDF("key", "has_word", "row")
+        marked = rows.join(firsts.withColumn("is_first", F.lit(True)), "key", "left")
+        # Rows that agree in id and text share a key, and just one of them may stay.
+        place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        stays = F.col("is_first") & (F.col("place") == 1) | ~F.col("has_word")
+        return marked.withColumn("place", place).where(stays).select("row.*")
 
     def classes(self) -> DataFrame:
         """Each row's ``doc_id`` and ``class_id``, the least id among those with an equal set."""
@@ -92,7 +90,8 @@ class JaccardJoin:
         """
         links = self._within_tiles(merge=False).unionByName(self._across_tiles(None)).distinct()
         names = self._nodes.select("node", "first.doc_id")
-        named = links.join(names.toDF("node", "one"), "node").join(names.toDF("other", "two"), "other")
+        named = links.join(names.toDF("node", "one"), "node")
+        named = named.join(names.toDF("other", "two"), "other")
         ids = F.sort_array(F.array("one", "two"))
         return named.select(
             ids[0].alias("class_id"), ids[1].alias("other_class_id"), "n_shared", "n_either"
@@ -101,7 +100,7 @@ class JaccardJoin:
     def _with_first(self) -> DataFrame:
         """The profiles, each with the ``first`` row of its component."""
         roots = components.roots(self._within_tiles(merge=True).select("node", "other"))
-        if self._tiling[1]:
+        if not self._members.where("tiles > 1").isEmpty():
             more = self._across_tiles(roots).select("node", "other")
             if not more.isEmpty():
                 roots = components.roots(roots.union(more))
@@ -134,44 +133,41 @@ class JaccardJoin:
         return tasks.checkpoint(nodes.withColumn("node", F.col("first.row")))
 
     @cached_property
-    def _tiling(self) -> tuple[DataFrame, int]:
-        """Every ``group``'s nodes with their ``tile``, and how many are in groups of several."""
-        nodes = self._profiles.withColumnRenamed("row", "node")
-        weight = (F.col("n_shingles") + _WEIGHT_PER_SET).alias("weight")
-        entries = nodes.join(self._nodes, "node", "left_semi").select(
-            "node", F.explode("cells").alias("cell")
-        )
+    def _members(self) -> DataFrame:
+        """Every ``group``'s nodes, each with its ``tile`` and its ``shingles``."""
+        rows = self._profiles.withColumnRenamed("row", "node")
+        entries = rows.select("node", F.explode("cells").alias("cell"))
         shared = entries.groupBy("cell").agg(F.min("node").alias("group"), F.count("*").alias("n"))
         members = lookup(entries, shared.where("n > 1"), ["cell"], "inner").select("group", "node")
-        members = tasks.checkpoint(members.distinct().join(nodes.select("node", weight), "node"))
-        tiled, (split,) = tasks.checkpoint_and_measure(
-            self._tiled(members), F.count_if(F.col("tiles") > 1)
+        weight = (F.col("n_shingles") + _WEIGHT_PER_SET).alias("weight")
+        members = tasks.checkpoint(
+            members.distinct()
+            .join(self._nodes, "node", "left_semi")
+            .join(rows.select("node", "doc_id", "text_key", weight), "node")
+        )
+        texts, count = blocks.deal(self._texts)
+        wanted = self._tiled(members, fewest=2)
+        wanted = wanted.select("*", blocks.block_of(F.col("text_key"), count))
+        schema = wanted.withColumn("shingles", F.lit(b"")).schema.toNullable()
+        return tasks.checkpoint(
+            tasks.map_cogroups(texts, wanted, ["block"], _with_shingles, schema, self._width)
         )
-        return tiled, split
 
-    def _tiled(self, members: DataFrame) -> DataFrame:
-        count = F.least(F.ceil(F.sum("weight") / self._tile_weight), F.ceil(F.count("*") / 2))
-        members = lookup(members, members.groupBy("group").agg(count.alias("tiles")), ["group"])
+    def _tiled(self, members: DataFrame, fewest: int = 1) -> DataFrame:
+        size = F.count("*")
+        count = F.least(F.ceil(F.sum("weight") / self._tile_weight), F.ceil(size / 2))
+        counts = members.groupBy("group").agg(F.when(size >= fewest, count).alias("tiles"))
+        members = lookup(members, counts.dropna(), ["group"], "inner")
         return members.withColumn("tile", F.pmod(F.xxhash64("group", "node"), F.col("tiles")))
 
-    @cached_property
-    def _sets(self) -> DataFrame:
-        """The shingles of the nodes that are in any group."""
-        wanted = self._profiles.select(
-            F.col("row").alias("node"), F.struct("doc_id", "text_key").alias("key")
-        ).join(self._tiling[0], "node", "left_semi")
-        texts = self._texts.select(F.struct("doc_id", "text_key").alias("key"), "text")
-        texts = texts.join(wanted, "key").dropDuplicates(["key"]).select("node", "text")
-        sets = tasks.map_batches(texts, _shingle, "node bigint, shingles binary", self._width)
-        return tasks.checkpoint(sets)
-
     def _within_tiles(self, merge: bool) -> DataFrame:
         both = {"indexed": F.lit(True), "probes": F.lit(True), "turn": F.lit(0)}
-        return self._join(self._tiling[0].withColumns({**both, "root": F.col("node")}), merge)
+        return self._join(self._members.withColumns({**both, "root": F.col("node")}), merge)
 
     def _across_tiles(self, roots: DataFrame | None) -> DataFrame:
         """Probe all tiles with the nodes outside their group's main component, or with all."""
-        members = self._tiling[0].where("tiles > 1")
+        split = self._members.where("tiles > 1")
+        members = split.select("group", "node", "weight", "tiles", "tile")
         if roots is None:
             outsiders = members = members.withColumn("root", F.col("node"))
         else:
@@ -182,27 +178,19 @@ class JaccardJoin:
         turns = self._tiled(outsiders.drop("tile").withColumnRenamed("tiles", "targets"))
         turns = tasks.checkpoint(turns.withColumnsRenamed({"tile": "turn", "tiles": "turns"}))
 
-        probes = turns.withColumn("tile", _each_below("targets")).withColumn("probes", F.lit(True))
+        probes = turns.withColumns({"tile": tasks.each_below("targets"), "probes": F.lit(True)})
         targets = lookup(members, turns.select("group", "turns").distinct(), ["group"], "inner")
-        targets = targets.withColumn("turn", _each_below("turns")).withColumn("probes", F.lit(False))
-        meetings = probes.unionByName(targets, allowMissingColumns=True)
-        return self._join(meetings.withColumn("indexed", ~F.col("probes")), roots is not None)
+        targets = targets.withColumns({"turn": tasks.each_below("turns"), "probes": F.lit(False)})
+        meetings = stack(probes, targets).withColumn("indexed", ~F.col("probes"))
+        sets = split.select("group", "node", "shingles")
+        return self._join(meetings.join(sets, ["group", "node"]), roots is not None)
 
     def _join(self, meetings: DataFrame, merge: bool) -> DataFrame:
         keys = ("group", "tile", "turn")
-        rows = meetings.select(*keys, "node", "root", "indexed", "probes").join(self._sets, "node")
+        rows = meetings.select(*keys, "node", "root", "indexed", "probes", "shingles")
         return tasks.checkpoint(tasks.map_groups(rows, keys, _links, _LINKS, self._percent, merge))
 
 
-def _text_key() -> Column:
-    """Tells the rows of one id apart, and finds a row's text again."""
-    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-
-
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-
-
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64((1 << _SLOT_BITS) - 1)).astype(np.int32)
 
@@ -217,16 +205,20 @@ def _count_common(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
         )
 
 
-def _shingle(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.by_text_size(batches, _BATCH_BYTES):
-        shingles = arrays.binary(*shingle_sets(batch["text"], width))
-        yield pa.record_batch({"node": batch["node"], "shingles": shingles})
+def _with_shingles(parcels: pa.Table, wanted: pa.Table, width: int) -> pa.Table:
+    def keys(rows: pa.Table) -> Iterator[tuple]:
+        return zip(rows["doc_id"].to_pylist(), rows["text_key"].to_pylist())
+
+    _, rows = blocks.unpack(parcels)
+    places = {key: place for place, key in enumerate(keys(rows))}
+    texts = rows["text"].take(np.array([places[key] for key in keys(wanted)], np.int64))
+    return wanted.append_column("shingles", arrays.binary(*shingle_sets(texts, width)))
 
 
 def _profile(
     batches: Iterator[pa.RecordBatch], width: int, percent: int, common: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.by_text_size(batches, _BATCH_BYTES):
+    for batch in arrays.by_text_size(batches, BYTES_AT_ONCE):
         shingles, offsets = shingle_sets(batch["text"], width)
         digests = [hashlib.sha256(one).digest()[:16] for one in np.split(shingles, offsets[1:-1])]
         yield pa.record_batch(

@@ -6,6 +6,8 @@ import numpy as np
 
 from footfall.llm import arrays
 
+BYTES_AT_ONCE = 1 << 19
+
 
 def _word_hashes(texts: arrays.Values) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each run between ASCII white space, with A-Z in lower case; offsets by text."""
@@ -33,6 +35,12 @@ def shingle_sets(texts: arrays.Values, width: int) -> tuple[np.ndarray, np.ndarr
 
     A text with fewer words has them all as its one shingle, and one without words has none.
     """
+    runs = [*arrays.slices(arrays.raw(texts)[1], BYTES_AT_ONCE)] or [(0, 0)]
+    hashes, offsets = zip(*(_shingle_sets(texts[first:past], width) for first, past in runs))
+    return np.concatenate(hashes), arrays.offsets_of(np.concatenate([*map(np.diff, offsets)]))
+
+
+def _shingle_sets(texts: arrays.Values, width: int) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = _word_hashes(texts)
     counts = np.diff(offsets)
     padded = np.insert(words, np.repeat(offsets[1:], width - 1), 0)
