@@ -30,6 +30,7 @@ MODEL = ("label", "half")
 _START = 0x110000
 # The share of a character that no context has seen.
 _UNSEEN = 1 / _START
+_NEVER_PRUNED = 64
 _BATCH_BYTES = 8 << 20
 _SYMBOLS_AT_ONCE = 1 << 21
 
@@ -149,17 +150,19 @@ Models = dict[str, tuple[Model, Model]]
 def collect_models(estimates: DataFrame, max_grams: int) -> Models:
     """Build the models from each gram's ``count`` and ``weight``.
 
-    Beyond single characters, at most ``max_grams`` grams are collected: the rarest are pruned.
+    At most ``max_grams`` grams are collected. The rarest are pruned, but no single character.
     """
-    estimates = tasks.checkpoint(estimates.withColumn("octave", F.floor(F.log2("count"))))
-    octaves = estimates.where(order_of() > 1).groupBy("octave").count().collect()
+    octave = F.when(order_of() > 1, F.floor(F.log2("count"))).otherwise(_NEVER_PRUNED)
+    estimates = tasks.checkpoint(estimates.withColumn("octave", octave))
     pruned_up_to, kept = -1, 0
-    for octave, count in sorted(octaves, reverse=True):
+    for level, count in sorted(estimates.groupBy("octave").count().collect(), reverse=True):
         kept += count
         if kept > max_grams:
-            pruned_up_to = octave
+            pruned_up_to = level
             break
-    chosen = estimates.where((order_of() == 1) | (F.col("octave") > pruned_up_to))
+    if pruned_up_to == _NEVER_PRUNED:
+        raise ValueError(f"The labels' alphabets alone hold {kept} grams; raise max_grams")
+    chosen = estimates.where(F.col("octave") > pruned_up_to)
     table = chosen.select(*MODEL, "gram", "weight").toArrow().combine_chunks()
     halves: dict[str, list[Model]] = {}
     for (label, _), members in _by_model(table):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import char_models, tasks
 from footfall.llm.char_models import MODEL, SYMBOL_BYTES, context_of, order_of
+from footfall.operators.joins import lookup
 
 UNDETERMINED = "und"
 
@@ -68,7 +69,7 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
     discounts = grams.groupBy(*MODEL, "order").agg((once / (once + 2 * twice)).alias("discount"))
     in_context = F.sum("count").over(Window.partitionBy(*MODEL, context_of()))
     weight = (F.col("count") - F.col("discount")) / in_context
-    return grams.join(F.broadcast(discounts), [*MODEL, "order"]).select(
+    return lookup(grams, discounts, [*MODEL, "order"]).select(
         *MODEL, "gram", "count", weight.alias("weight")
     )
 
@@ -97,7 +98,7 @@ def _norms(labelled: DataFrame, models: char_models.Models, order: int) -> dict[
     medians = scored.groupBy("label").agg(F.median(F.round("bits", 2)).alias("median"))
     excess = F.round((F.col("bits") - F.col("median")) / F.col("leeway"), 2)
     norms = (
-        scored.join(F.broadcast(medians), "label")
+        lookup(scored, medians, ["label"])
         .groupBy("label", "median")
         .agg(F.percentile(excess, 0.9), F.count("*"))
     )
