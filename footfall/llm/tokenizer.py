@@ -43,7 +43,7 @@ def bundled(name: str) -> str:
 
 def distribute(spark: SparkSession, path: str) -> Broadcast:
     """Broadcast a tokenizer file, whose size is fixed. A path without a scheme is a local one."""
-    location = path if "://" in path else f"file://{os.path.abspath(path)}"
+    location = path if ":/" in path else f"file://{os.path.abspath(path)}"
     return spark.sparkContext.broadcast(files.read_text(spark, location))
 
 
