@@ -6,12 +6,15 @@ the one before kept, and all but the last return the same columns.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import exact_dedup, language_id, packing, suffix_dedup, tasks, tokenizer
 from footfall.llm.jaccard_join import JaccardJoin
 from footfall.llm.queries import WORD_TOKENIZER
+from footfall.runtime import build_session
 from footfall.sources.datasets import table_path
 
 
@@ -70,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = tasks.checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet")
+    parser.add_argument("target", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    with build_session() as spark:
+        run(spark, options.data_dir).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
