@@ -103,7 +103,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "inspect-raw": (raw.inspect, "raw_table limit"),
     "compact-raw": (raw.compact_batches, "raw_table age"),
     "model-raw": (modelled.model_raw_table, "raw_table table_name totals_table file_run"),
-    "sessionize": (sessionize_topic, "topic table_name run gap delay"),
+    "sessionize": (sessionize_topic, "topic table_name run gap delay late_table"),
     "late-events": (capture_late_events, "topic table_name run gap delay"),
     "upsert-sessions": (upserts.upsert_sessions, "topic table_name run gap"),
     "hourly-traffic": (windows.hourly_traffic, "topic table_name run delay"),
@@ -156,6 +156,7 @@ _OPTIONAL = {
     "start": {"choices": ["earliest", "latest"], "help": "where to begin; by default earliest"},
     "gap": {"type": _minutes, "help": f"minutes of inactivity that end a session ({GAP})"},
     "delay": {"type": _minutes, "help": f"minutes that the watermark trails ({WATERMARK_DELAY})"},
+    "late_table": {"help": "a table that keeps the events which come too late"},
     "before": {"type": _instant, "help": "use only rows staged before this ISO time"},
     "empty_first": {"action": "store_true", "help": "empty the session table first"},
     "seed_from": {"metavar": "RAW_TABLE", "help": "backfill from this table before streaming"},

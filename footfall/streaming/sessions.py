@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions import times
 from footfall.operators import messages, sessions, spans
 from footfall.operators.joins import stack
-from footfall.operators.sessions import GAP, MEASURES, SESSION_SCHEMA, WATERMARK_DELAY
+from footfall.operators.sessions import GAP, MEASURES, SESSION_COLUMNS, WATERMARK_DELAY
 from footfall.sources.tables import SessionTable, StreamTable
 from footfall.sources.topics import Topic
 from footfall.streaming.runs import Batch, Run, launch
@@ -35,6 +35,29 @@ def _is_over(watermark: Column) -> Column:
     return F.coalesce(F.col("session_end") <= watermark, F.lit(False))
 
 
+class _LateEvents(StreamTable):
+    """Late events with the watermark that they met, and their messages for a replay."""
+
+    def __init__(self, name: str) -> None:
+        super().__init__(
+            name,
+            "topic string, msg_partition bigint, msg_offset bigint, project string, "
+            "event_ts timestamp, views bigint, watermark timestamp, behind_ms bigint, "
+            "msg_key binary, msg_value binary",
+            dated_by="watermark",
+        )
+
+    def keep(self, events: DataFrame, watermark: Column, load_id: str) -> None:
+        late = events.withColumn("watermark", watermark).where(_is_over(F.col("watermark")))
+        behind = times.millis_between("event_ts", "watermark")
+        self.replace_load(late.withColumn("behind_ms", behind), load_id)
+
+
+def _events(spark: SparkSession, topic: Topic, run: Run, gap: timedelta) -> DataFrame:
+    events = messages.events(run.messages(spark, topic), "msg_key", "msg_value")
+    return sessions.event_spans(events.drop("page"), gap)
+
+
 def sessionize_topic(
     spark: SparkSession,
     topic: Topic,
@@ -42,19 +65,28 @@ def sessionize_topic(
     run: Run,
     gap: timedelta = GAP,
     delay: timedelta = WATERMARK_DELAY,
+    late_table: str | None = None,
 ) -> StreamingQuery:
     """Append each closed session to the session table once. Open ones wait in the checkpoint.
 
     Spark's ``session_window`` would send all events of a busy project through one task. Here every
     task first reduces its events to one piece per project and gap, whatever the batch's size, and
-    only those pieces are chained with the open sessions.
+    only those pieces are chained with the open sessions. Late events are counted, and with a
+    ``late_table`` also kept, at the price of reading each batch twice.
     """
-    table = SessionTable(table_name)
+    table, events = SessionTable(table_name), _events(spark, topic, run, gap)
     table.create(spark)
+    if late_table is None:
+        events = events.select(*SESSION_COLUMNS)
+    else:
+        _LateEvents(late_table).create(spark)
 
     def advance(batch: Batch) -> None:
-        earlier, counter = batch.carried_in(SESSION_SCHEMA), Observation()
-        was_over = _is_over(_watermark(earlier, gap, delay))
+        earlier, counter = batch.carried_in(sessions.SESSION_SCHEMA), Observation()
+        watermark = _watermark(earlier, gap, delay)
+        if late_table is not None:
+            _LateEvents(late_table).keep(batch.rows, watermark, batch.load_id)
+        was_over = _is_over(watermark)
         pending = stack(batch.rows, earlier.where(~was_over)).withColumn("late", was_over)
         chains = spans.chain(pending, ["project", "late"], MEASURES, gap).observe(
             counter, F.sum(F.when(F.col("late"), F.col("events"))).alias("late")
@@ -64,8 +96,7 @@ def sessionize_topic(
         table.replace_load(closed.withColumn("origin", F.lit("stream")), batch.load_id)
         log.info("Batch %d dropped %d late events", batch.number, counter.get["late"] or 0)
 
-    events = sessions.event_spans(messages.events(run.messages(spark, topic)), gap)
-    return launch(events.select(*sessions.SESSION_COLUMNS), run, advance)
+    return launch(events, run, advance)
 
 
 def capture_late_events(
@@ -77,26 +108,14 @@ def capture_late_events(
     delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Keep the events that a session stream with the same batches drops, ready for a replay."""
-    table = StreamTable(
-        table_name,
-        "topic string, msg_partition bigint, msg_offset bigint, project string, "
-        "event_ts timestamp, views bigint, watermark timestamp, behind_ms bigint, "
-        "msg_key binary, msg_value binary",
-        dated_by="watermark",
-    )
+    table = _LateEvents(table_name)
     table.create(spark)
 
     def keep_late(batch: Batch) -> None:
         earlier, newest = batch.carried_in("session_end timestamp"), Observation()
-        late = (
-            batch.rows.observe(newest, F.max(F.unix_micros("session_end")).alias("end"))
-            .withColumn("watermark", _watermark(earlier, gap, delay))
-            .where(_is_over(F.col("watermark")))
-            .withColumn("behind_ms", times.millis_between("event_ts", "watermark"))
-        )
-        table.replace_load(late, batch.load_id)
+        events = batch.rows.observe(newest, F.max(F.unix_micros("session_end")).alias("end"))
+        table.keep(events, _watermark(earlier, gap, delay), batch.load_id)
         end = F.timestamp_micros(F.lit(newest.get["end"]).cast("bigint"))
         batch.carry_on(earlier.agg(F.greatest(F.max("session_end"), end).alias("session_end")))
 
-    events = messages.events(run.messages(spark, topic), "msg_key", "msg_value")
-    return launch(events.withColumn("session_end", times.shift("event_ts", gap)), run, keep_late)
+    return launch(_events(spark, topic, run, gap), run, keep_late)

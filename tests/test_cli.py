@@ -95,3 +95,12 @@ def test_reports_read_what_the_jobs_have_written(spark, tmp_path, new_table, cap
     assert latest[:2] + latest[4:] == ["1", "en", "1", "1", "9"]
     detail = shown("session-detail", sessions, "--now", "2024-01-31T12:00")
     assert detail.count(latest) == 2 and detail[-1] == ["table_rows: 1"]
+
+
+def test_a_raw_table_is_modelled_as_it_grows_and_is_restaged(spark, tmp_path, new_table):
+    staged, typed, totals = new_table(), new_table(), new_table()
+    for command, views in (("stage-logs", 1), ("restage-logs", 5)):
+        source = write_gzip(tmp_path / "hour.gz", [f"en A {views} 1", "en B 2 1"])
+        call(spark, command, source, staged)
+        call(spark, "model-raw", staged, typed, totals, "--checkpoint", tmp_path / "state")
+        assert_rows(read_current(spark, totals).drop("load_day"), [("en", 2, views + 2, 2)])

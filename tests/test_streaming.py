@@ -15,6 +15,7 @@ from footfall.jobs.logs import publish_logs
 from footfall.operators import funnels, logs, messages, raw, traffic
 from footfall.operators.messages import POSITION
 from footfall.operators.sessions import SESSION_COLUMNS, mark_open
+from footfall.operators.spans import mark_chains
 from footfall.plans import sql_terms, streams
 from footfall.sources import text_files
 from footfall.sources.datasets import SCHEMAS, read_table, stream_parquet
@@ -168,6 +169,29 @@ def test_late_events_are_exactly_those_that_sessions_lose(
     assert captured.join(feed.topic.read(spark), [*POSITION, "msg_key", "msg_value"]).count() == 2
 
 
+def test_one_stream_merges_a_busy_project_first_and_keeps_what_it_drops(
+    spark, feed, new_table, run, caplog, monkeypatch
+):
+    caplog.set_level("INFO", logger="footfall")
+    closed, late, sorted_rows = new_table(), new_table(), []
+
+    def noting_mark_chains(pieces, by):
+        sorted_rows.append(pieces.count())
+        return mark_chains(pieces, by)
+
+    monkeypatch.setattr("footfall.operators.spans.mark_chains", noting_mark_chains)
+    feed.send(*(("en", second / 60) for second in range(1800)))
+    feed.send(("de", 100))
+    feed.send(("en", 50), ("de", 200))
+    in_batches = replace(run, batch_size=2000)
+    query = sessions.sessionize_topic(spark, feed.topic, closed, in_batches, late_table=late)
+    query.awaitTermination()
+    assert sorted_rows == [3, 2, 3]
+    assert_rows(read_current(spark, closed).select("project", "events"), [("en", 1800), ("de", 1)])
+    assert_rows(read_current(spark, late).select("event_ts", "watermark"), [(at(50), at(85))])
+    assert "Batch 2 dropped 1 late events" in caplog.text
+
+
 def test_a_running_stream_writes_nothing_until_a_session_closes(spark, feed, table, run):
     feed.send(("en", 0), ("en", 3))
     query = sessions.sessionize_topic(
