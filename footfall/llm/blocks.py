@@ -29,13 +29,8 @@ class Blocks(NamedTuple):
     count: int
 
 
-def row_key() -> Column:
-    """A hash of ``doc_id`` and ``text``, which spreads both copies and repeated ids."""
-    return F.xxhash64(F.col("doc_id").cast("bigint"), tasks.whole_text())
-
-
 def block_of(key: Column, count: int) -> Column:
-    """The block that holds the row with a given :func:`row_key`."""
+    """The block that holds the row with a given ``tasks.row_key``."""
     return F.pmod(key, F.lit(count)).cast("int").alias("block")
 
 
@@ -44,7 +39,7 @@ def deal(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     size = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
     count = max(1, math.ceil(size / block_bytes), min(4 * cores, size // _SMALLEST_BLOCK_BYTES))
-    dealt = rows.select("*", block_of(row_key(), count))
+    dealt = rows.select("*", block_of(tasks.row_key(), count))
     parcels = tasks.map_batches(dealt, _pack, "block int, parcel binary")
     return Blocks(parcels.repartition("block"), count)
 

@@ -21,7 +21,10 @@ from footfall.sources.datasets import stream_parquet
 
 _SOURCE = "doc_id bigint, text string"
 _LOCATOR = "struct<file: string, row: bigint>"
-_LEDGER = f"doc_id bigint, text_sha256 string, digest binary, at {_LOCATOR}, seen timestamp"
+_LEDGER = (
+    f"doc_id bigint, row_key bigint, text_sha256 string, digest binary, at {_LOCATOR}, "
+    "seen timestamp"
+)
 _STATE = (
     f"digest binary, keeper struct<unnamed: boolean, doc_id: bigint, at: {_LOCATOR}>, "
     f"group_size bigint, first struct<seen: timestamp, at: {_LOCATOR}>, last_seen timestamp"
@@ -70,6 +73,7 @@ class DedupStream:
         docs = stream_parquet(self._spark, self._source, _SOURCE, batch_files)
         arrivals = docs.select(
             "doc_id",
+            tasks.row_key(),
             F.sha2(normalised(tasks.whole_text()), 256).alias("text_sha256"),
             _locator(docs),
             F.current_timestamp().alias("seen"),
@@ -93,13 +97,11 @@ class DedupStream:
 
     def decisions(self) -> DataFrame:
         """Every row so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``."""
-        return self._decided().drop("at")
+        return self._decided().drop("row_key")
 
-    def kept_rows(self) -> DataFrame:
-        """The rows of the source that stay, with all their columns."""
-        docs = self._spark.read.option("recursiveFileLookup", True).parquet(self._source)
-        located = docs.select(F.struct("*").alias("row"), _locator(docs))
-        return located.join(self._decided().where("kept"), "at", "left_semi").select("row.*")
+    def kept_keys(self) -> DataFrame:
+        """The ``doc_id`` and ``row_key`` of the rows that stay."""
+        return self._decided().where("kept").select("doc_id", "row_key")
 
     def _run(self, name: str, writer: DataStreamWriter) -> None:
         options = dict(_STATE_ON_DISK)
@@ -172,15 +174,20 @@ class DedupStream:
             "group_size",
             (F.col("at") == F.col("keeper.at")).alias("kept"),
             "text_sha256",
-            "at",
+            "row_key",
         )
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a new :class:`DedupStream` keeps, with all their columns."""
-    folder = runtime.scratch_folder(docs.sparkSession, "dedup")
-    runtime.save(docs, f"{folder}/source")
-    return DedupStream(docs.sparkSession, f"{folder}/source", folder).catch_up().kept_rows()
+    spark = docs.sparkSession
+
+    def decide() -> DataFrame:
+        folder = runtime.scratch_folder(spark, "dedup")
+        runtime.save(tasks.id_and_text(docs), f"{folder}/source")
+        return DedupStream(spark, f"{folder}/source", folder).catch_up().kept_keys()
+
+    return tasks.rows_with(docs, tasks.outcome_of(spark, decide))
 
 
 def _locator(docs: DataFrame) -> Column:

@@ -23,7 +23,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays, blocks, components, tasks
@@ -31,7 +31,7 @@ from footfall.llm.count_tree import CountTree
 from footfall.llm.shingles import BYTES_AT_ONCE, shingle_sets
 from footfall.operators.joins import lookup, stack
 
-_PROFILES = "doc_id bigint, text_key bigint, n_shingles bigint, digest binary, cells array<bigint>"
+_PROFILES = "doc_id bigint, row_key bigint, n_shingles bigint, digest binary, cells array<bigint>"
 _LINKS = "node bigint, other bigint, n_shared bigint, n_either bigint"
 _BATCH_BYTES = 4 << 20
 _SLOT_BITS = 22
@@ -58,7 +58,7 @@ class JaccardJoin:
             raise ValueError("The width must be positive, and the percentage from 1 to 100")
         self._docs, self._width, self._percent = docs, width, percent
         self._tile_weight = tile_weight
-        self._texts = tasks.id_and_text(docs).withColumn("text_key", blocks.row_key())
+        self._texts = tasks.id_and_text(docs).withColumn("row_key", tasks.row_key())
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches."""
@@ -66,17 +66,8 @@ class JaccardJoin:
         return self._with_first().select("doc_id", "n_shingles", first.alias("component_id"))
 
     def representatives(self) -> DataFrame:
-        """The input rows, with all columns, but of each component only one with the least id."""
-        firsts = self._with_first().where(F.col("row") == F.col("first.row"))
-        firsts = firsts.select(F.struct("doc_id", "text_key").alias("key"))
-        key = F.struct(F.col("doc_id").cast("bigint"), blocks.row_key())
-        has_word = tasks.whole_text().rlike(r"[^\x20\x09-\x0D]")
-        rows = self._docs.select(key, has_word, F.struct("*")).toDF("key", "has_word", "row")
-        marked = rows.join(firsts.withColumn("is_first", F.lit(True)), "key", "left")
-        # Rows that agree in id and text share a key, and just one of them may stay.
-        place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-        stays = F.col("is_first") & (F.col("place") == 1) | ~F.col("has_word")
-        return marked.withColumn("place", place).where(stays).select("row.*")
+        """The ``doc_id`` and ``row_key`` of one row with the least id in each component."""
+        return self._with_first().where("row = first.row").select("doc_id", "row_key")
 
     def classes(self) -> DataFrame:
         """Each row's ``doc_id`` and ``class_id``, the least id among those with an equal set."""
@@ -143,11 +134,11 @@ class JaccardJoin:
         members = tasks.checkpoint(
             members.distinct()
             .join(self._nodes, "node", "left_semi")
-            .join(rows.select("node", "doc_id", "text_key", weight), "node")
+            .join(rows.select("node", "doc_id", "row_key", weight), "node")
         )
         texts, count = blocks.deal(self._texts)
         wanted = self._tiled(members, fewest=2)
-        wanted = wanted.select("*", blocks.block_of(F.col("text_key"), count))
+        wanted = wanted.select("*", blocks.block_of(F.col("row_key"), count))
         schema = wanted.withColumn("shingles", F.lit(b"")).schema.toNullable()
         return tasks.checkpoint(
             tasks.map_cogroups(texts, wanted, ["block"], _with_shingles, schema, self._width)
@@ -191,6 +182,12 @@ class JaccardJoin:
         return tasks.checkpoint(tasks.map_groups(rows, keys, _links, _LINKS, self._percent, merge))
 
 
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that represent a component or have no word, with all their columns."""
+    firsts = tasks.outcome_of(docs.sparkSession, JaccardJoin(docs, width, percent).representatives)
+    return tasks.rows_with(docs, firsts, anyway=~tasks.whole_text().rlike(r"[^\x20\x09-\x0D]"))
+
+
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64((1 << _SLOT_BITS) - 1)).astype(np.int32)
 
@@ -207,7 +204,7 @@ def _count_common(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
 
 def _with_shingles(parcels: pa.Table, wanted: pa.Table, width: int) -> pa.Table:
     def keys(rows: pa.Table) -> Iterator[tuple]:
-        return zip(rows["doc_id"].to_pylist(), rows["text_key"].to_pylist())
+        return zip(rows["doc_id"].to_pylist(), rows["row_key"].to_pylist())
 
     _, rows = blocks.unpack(parcels)
     places = {key: place for place, key in enumerate(keys(rows))}
@@ -224,7 +221,7 @@ def _profile(
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "text_key": batch["text_key"],
+                "row_key": batch["row_key"],
                 "n_shingles": np.diff(offsets),
                 "digest": pa.array(digests, pa.binary()),
                 "cells": _leading_cells(shingles, offsets, percent, common.value),

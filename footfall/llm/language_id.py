@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from footfall.llm import char_models, tasks
 from footfall.llm.char_models import MODEL, SYMBOL_BYTES, context_of, order_of
 from footfall.operators.joins import lookup
+from footfall.runtime import short_lived_scratch
 
 UNDETERMINED = "und"
 
@@ -50,9 +51,10 @@ def train(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> Langua
     if order < 2:
         raise ValueError(f"Kneser-Ney smoothing needs an order of at least 2, not {order}")
     labelled = docs.select(F.col("lang").cast("string").alias("label"), tasks.whole_text()).dropna()
-    estimates = kneser_ney(char_models.count_grams(labelled, order), order)
-    models = char_models.collect_models(estimates, max_grams)
-    return LanguageModels(order, models, _norms(labelled, models, order))
+    with short_lived_scratch():
+        estimates = kneser_ney(char_models.count_grams(labelled, order), order)
+        models = char_models.collect_models(estimates, max_grams)
+        return LanguageModels(order, models, _norms(labelled, models, order))
 
 
 def kneser_ney(counts: DataFrame, order: int) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall import runtime
@@ -46,6 +46,30 @@ def checkpoint_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFram
         return runtime.materialize_and_measure(rows, *measures)
 
 
+def outcome_of(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``work`` returns, and remove all scratch that it made on the way."""
+    path = f"{runtime.scratch_folder(spark, 'outcome')}/rows"
+    with runtime.short_lived_scratch():
+        rows = work()
+        with runtime.settings(spark, _FREE_SHUFFLES):
+            return runtime.save(rows, path)
+
+
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text``, which tells the rows of one id apart."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), whole_text()).alias("row_key")
+
+
+def rows_with(docs: DataFrame, keys: DataFrame, anyway: Column | bool = False) -> DataFrame:
+    """One whole row per ``doc_id`` and ``row_key`` of ``keys``, and all those wanted ``anyway``."""
+    key = F.struct(F.col("doc_id").cast("bigint"), row_key())
+    rows = docs.select(key, F.lit(anyway), F.struct("*")).toDF("key", "anyway", "row")
+    chosen = keys.select(F.struct("doc_id", "row_key"), F.lit(True)).toDF("key", "chosen")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    marked = rows.join(chosen, "key", "left").withColumn("place", place)
+    return marked.where("chosen AND place = 1 OR anyway").select("row.*")
+
+
 def supply_executors(spark: SparkSession) -> None:
     """Make the library importable in Python workers, whether or not it is installed there."""
     context = spark.sparkContext

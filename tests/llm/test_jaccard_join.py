@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.llm import components, queries
-from footfall.llm.jaccard_join import JaccardJoin
+from footfall.llm.jaccard_join import JaccardJoin, drop_near_copies
 from tests.llm import samples
 from tests.llm.samples import bag, frame
 
@@ -74,9 +74,9 @@ def test_one_row_of_each_component_stays(spark):
     text = samples.prose(0, 200)
     docs = [(2, text), (7, ""), (8, None), (8, None), (None, "alone")]
     copies = [(2, text), (3, text.upper()), (None, text), (4, samples.edited(text, 0, 1))]
-    join = JaccardJoin(frame(spark, docs + copies))
-    assert bag(join.representatives()) == Counter((*doc, *samples.CLASHING) for doc in docs)
-    assert {(3, 2), (4, 4), (7, 7), (None, 2)} <= set(bag(join.classes()))
+    given = frame(spark, docs + copies)
+    assert bag(drop_near_copies(given)) == Counter((*doc, *samples.CLASHING) for doc in docs)
+    assert {(3, 2), (4, 4), (7, 7), (None, 2)} <= set(bag(JaccardJoin(given).classes()))
 
 
 def test_no_rows(spark):
