@@ -11,8 +11,15 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import exact_dedup, language_id, packing, suffix_dedup, tasks, tokenizer
-from footfall.llm.jaccard_join import JaccardJoin
+from footfall.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    packing,
+    suffix_dedup,
+    tasks,
+    tokenizer,
+)
 from footfall.llm.queries import WORD_TOKENIZER
 from footfall.runtime import build_session
 from footfall.sources.datasets import table_path
@@ -36,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words link with nothing, and all stay.
     """
-    return JaccardJoin(docs, width=5, percent=80).representatives()
+    return jaccard_join.drop_near_copies(docs, width=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +75,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = tasks.checkpoint(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is stored as Parquet in the shared folder, and removed once the next one is there.
+    """
+
+    def after(done: int) -> DataFrame:
+        if not done:
+            return spark.read.parquet(table_path(sf_dir, "documents"))
+        _, stage = STAGES[done - 1]
+        return tasks.outcome_of(spark, lambda: stage(spark, after(done - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def main() -> None:
