@@ -32,7 +32,7 @@ _START = 0x110000
 _UNSEEN = 1 / _START
 _NEVER_PRUNED = 64
 _BATCH_BYTES = 8 << 20
-_SYMBOLS_AT_ONCE = 1 << 21
+_SYMBOLS_AT_ONCE = 1 << 20
 
 
 def order_of() -> Column:
@@ -211,7 +211,7 @@ def cross_entropies(spark: SparkSession, models: Models, order: int, text: Colum
 
     A text is scored by the models of the half that it does not belong to.
     """
-    tasks.supply_executors(spark)
+    tasks.prepare_workers(spark)
     shared = spark.sparkContext.broadcast(list(models.values()))
 
     def score(texts: pa.Array, halves: pa.Array) -> pa.Array:

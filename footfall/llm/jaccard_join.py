@@ -33,7 +33,7 @@ from footfall.operators.joins import lookup, stack
 
 _PROFILES = "doc_id bigint, row_key bigint, n_shingles bigint, digest binary, cells array<bigint>"
 _LINKS = "node bigint, other bigint, n_shared bigint, n_either bigint"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 7 << 20
 _SLOT_BITS = 22
 _COMMON_IN_BATCH = 3
 # What a set adds to a tile besides its shingles; it bounds the number of short sets in one.

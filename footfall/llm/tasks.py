@@ -15,6 +15,7 @@ from footfall import runtime
 from footfall.sources import files
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_applications: set[str] = set()
 
@@ -70,8 +71,14 @@ def rows_with(docs: DataFrame, keys: DataFrame, anyway: Column | bool = False) -
     return marked.where("chosen AND place = 1 OR anyway").select("row.*")
 
 
-def supply_executors(spark: SparkSession) -> None:
-    """Make the library importable in Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable in Python workers, whether or not it is installed there.
+
+    Unless the session has chosen otherwise, Arrow batches are also kept small from now on. Spark's
+    default of 64 MB is held several times over on either side, and outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
         return
@@ -91,7 +98,7 @@ def map_batches(
     rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str, *arguments
 ) -> DataFrame:
     """Apply ``function(batches, *arguments)`` to each partition."""
-    supply_executors(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return _renewed(rows.mapInArrow(lambda batches: function(batches, *arguments), schema))
 
 
@@ -99,7 +106,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[..., pa.Table], schema, *arguments
 ) -> DataFrame:
     """Apply ``function(group, *arguments)`` to each group. The caller bounds their size."""
-    supply_executors(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     groups = rows.groupBy(*keys)
     return _renewed(groups.applyInArrow(lambda group: function(group, *arguments), schema))
 
@@ -113,7 +120,7 @@ def map_cogroups(
     *arguments,
 ) -> DataFrame:
     """Apply ``function(left, right, *arguments)`` to each key. Either side may be empty."""
-    supply_executors(left.sparkSession)
+    prepare_workers(left.sparkSession)
     pairs = _renewed(left).groupBy(*keys).cogroup(_renewed(right).groupBy(*keys))
     return _renewed(pairs.applyInArrow(lambda one, other: function(one, other, *arguments), schema))
 

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from footfall.llm import arrays
 from footfall.sources import files
 
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 7 << 20
 
 # The split patterns of the two families of byte-level tokenizers whose word ends are known.
 _SPLIT_PATTERNS = (
