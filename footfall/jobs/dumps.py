@@ -46,11 +46,11 @@ def load_dumps(
     all others. A file that fails stores nothing, leaves any earlier copy as it is, and does not
     hold up the others.
     """
-    checked = _validated(_numbered(spark, source), dated_only)
-    _store(dumps.placed(checked.edges), target)
-    passed = checked.edges.select("source_file").distinct()
+    lines = _numbered(spark, source)
+    passed, failed = _passed_and_failed(lines, dated_only)
+    _store(dumps.placed(lines, passed), target)
     stored = datasets.read_parquet(spark, target, _EDGES)
-    return LoadedDumps(stored.join(passed, "source_file", "left_semi"), checked.failed)
+    return LoadedDumps(stored.join(passed, "source_file", "left_semi"), failed)
 
 
 def read_stored(spark: SparkSession, target: str) -> DataFrame:
@@ -146,13 +146,18 @@ def _unnumbered(spark: SparkSession, source: Source, only: list[str] | None = No
         return materialize(dumps.typed_lines(lines.drop("line_pos")))
 
 
-def _validated(typed: DataFrame, dated_only: bool = False) -> LoadedDumps:
-    failed, (count, first) = materialize_and_measure(
-        dumps.failed_files(typed, dated_only), F.count("*"), F.min("source_file")
+def _passed_and_failed(typed: DataFrame, dated_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    name_if_failed = F.when(~F.col("passed"), F.col("source_file"))
+    verdicts, (count, first) = materialize_and_measure(
+        dumps.file_verdicts(typed, dated_only), F.count(name_if_failed), F.min(name_if_failed)
     )
-    if not count:
-        return LoadedDumps(typed, failed)
-    log.warning("%d dumps failed validation and were left out, among them %s", count, first)
+    if count:
+        log.warning("%d dumps failed validation and were left out, among them %s", count, first)
+    return verdicts.where("passed"), verdicts.where("NOT passed").drop("passed")
+
+
+def _validated(typed: DataFrame) -> LoadedDumps:
+    _, failed = _passed_and_failed(typed)
     return LoadedDumps(typed.join(failed, "source_file", "left_anti"), failed)
 
 

@@ -57,10 +57,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).drop("line_text", "field_count")
 
 
-def failed_files(typed: DataFrame, dated_only: bool = False) -> DataFrame:
-    """From typed, non-empty lines: the files that must not load, with their ``invalid_lines``."""
+def file_verdicts(typed: DataFrame, dated_only: bool = False) -> DataFrame:
+    """From typed, non-empty lines: each file's ``invalid_lines``, and whether it ``passed``."""
     counted = typed.groupBy("source_file").agg(F.count_if(~is_valid()).alias("invalid_lines"))
-    return counted.where((F.col("invalid_lines") > 0) | (dump_month().isNull() & dated_only))
+    name_fits = dump_month().isNotNull() | (not dated_only)
+    return counted.withColumn("passed", (F.col("invalid_lines") == 0) & name_fits)
 
 
 def dump_month() -> Column:
@@ -70,16 +71,22 @@ def dump_month() -> Column:
     return F.when(is_dated, F.concat(ending.substr(2, 7), F.lit("-01")).try_cast("date"))
 
 
-def placed(numbered: DataFrame) -> DataFrame:
-    """Add ``site``, ``dump_month`` and ``edge_id``, which is unique in a site and in file order."""
-    month = F.col("dump_month")
+def placed(numbered: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen files' lines with ``site``, ``dump_month`` and an ``edge_id`` in file order.
+
+    The id is unique within a site.
+    """
+    month = dump_month()
     site = F.left("source_file", F.length("source_file") - len(_DATED_ENDING))
     month_number = F.zeroifnull(F.year(month) * 12 + F.month(month)).cast("bigint")
-    place = {
-        "site": F.when(month.isNotNull(), site),
-        "edge_id": F.shiftleft(month_number, _LINE_NUMBER_BITS) + F.col("line_number"),
-    }
-    return numbered.withColumn("dump_month", dump_month()).withColumns(place).drop("line_number")
+    dumps = chosen.select(
+        "source_file",
+        F.when(month.isNotNull(), site).alias("site"),
+        month.alias("dump_month"),
+        F.shiftleft(month_number, _LINE_NUMBER_BITS).alias("edge_id"),
+    )
+    edge_id = F.col("edge_id") + F.col("line_number")
+    return numbered.join(dumps, "source_file").withColumn("edge_id", edge_id).drop("line_number")
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
