@@ -11,6 +11,7 @@ its backoff. That also makes pruning safe, as a dropped gram's share goes to the
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -223,5 +224,9 @@ def cross_entropies(spark: SparkSession, models: Models, order: int, text: Colum
                 bits[rows] = _cross_entropies(judges, order, texts.take(rows))
         return arrays.lists(bits.ravel(), np.arange(len(texts) + 1) * bits.shape[1])
 
+    def score_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        yield from itertools.starmap(score, batches)
+        tasks.release_memory()
+
     # The mark keeps the optimizer from copying the call into each filter on its result.
-    return F.arrow_udf(score, "array<double>").asNondeterministic()(text, half_of(text))
+    return F.arrow_udf(score_all, "array<double>").asNondeterministic()(text, half_of(text))

@@ -36,6 +36,7 @@ _STATE_ON_DISK = {
     f"{_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    f"{_STORE}.unloadOnCommit": True,
     f"{_STORE}.rocksdb.boundedMemoryUsage": True,
     f"{_STORE}.rocksdb.maxMemoryUsageMB": 256,
     f"{_STORE}.rocksdb.allowFAllocate": False,

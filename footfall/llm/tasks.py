@@ -94,12 +94,23 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would sit idle on its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str, *arguments
 ) -> DataFrame:
     """Apply ``function(batches, *arguments)`` to each partition."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches, *arguments)
+        release_memory()
+
     prepare_workers(rows.sparkSession)
-    return _renewed(rows.mapInArrow(lambda batches: function(batches, *arguments), schema))
+    return _renewed(rows.mapInArrow(apply, schema))
 
 
 def map_groups(
