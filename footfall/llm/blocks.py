@@ -3,6 +3,9 @@
 Such a job sends small facts about each block away, and gets answers back by block number. The
 texts cross the network once, compressed, and every visit reads that same shuffle. A block's
 content and order depend only on the rows, so a task that is run again sees the same positions.
+
+Rows with the same id and text share a block. Where they are so many that they would swell it, only
+one of them is dealt, and the others get its result afterwards.
 """
 
 from __future__ import annotations
@@ -27,6 +30,19 @@ class Blocks(NamedTuple):
 
     parcels: DataFrame
     count: int
+    repeats: DataFrame | None
+    """All copies, without their text, of the rows that were dealt only once."""
+
+    def for_all_rows(self, results: DataFrame) -> DataFrame:
+        """Turn one result per dealt row, known by its ``row_key``, into one per given row."""
+        if self.repeats is None:
+            return results.drop("row_key")
+        results = tasks.checkpoint(results)
+        keys = tasks.checkpoint(self.repeats.select("row_key").distinct())
+        shared = results.join(keys, "row_key", "left_semi")
+        shared = tasks.checkpoint(shared.drop(*self.repeats.drop("row_key").columns))
+        plain = results.join(keys, "row_key", "left_anti")
+        return plain.unionByName(self.repeats.join(shared, "row_key")).drop("row_key")
 
 
 def block_of(key: Column, count: int) -> Column:
@@ -35,13 +51,25 @@ def block_of(key: Column, count: int) -> Column:
 
 
 def deal(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal rows into blocks of about ``block_bytes`` of text."""
-    size = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+    """Deal rows, with their ``row_key`` added, into blocks of about ``block_bytes`` of text."""
+    rows = rows.withColumn("row_key", tasks.row_key())
+    weight = F.octet_length("text") + _BYTES_PER_ROW
+    is_hot = F.sum(weight) - F.max(weight) > block_bytes // 4
+    keys = rows.groupBy("row_key").agg(
+        is_hot.alias("is_hot"), F.when(is_hot, F.max(weight)).otherwise(F.sum(weight)).alias("size")
+    )
+    size, any_hot = keys.agg(F.zeroifnull(F.sum("size")), F.some("is_hot")).first()
+    repeats = None
+    if any_hot:
+        hot = tasks.checkpoint(keys.where("is_hot").select("row_key"))
+        repeats = rows.join(hot, "row_key", "left_semi").drop("text")
+        rows = tasks.once_each(rows, hot)
+
     cores = rows.sparkSession.sparkContext.defaultParallelism
     count = max(1, math.ceil(size / block_bytes), min(4 * cores, size // _SMALLEST_BLOCK_BYTES))
-    dealt = rows.select("*", block_of(tasks.row_key(), count))
+    dealt = rows.select("*", block_of(F.col("row_key"), count))
     parcels = tasks.map_batches(dealt, _pack, "block int, parcel binary")
-    return Blocks(parcels.repartition("block"), count)
+    return Blocks(parcels.repartition("block"), count, repeats)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from footfall.llm import arrays, blocks, tasks, tokenizer
 from footfall.operators.joins import lookup
 
+_ENCODED = "doc_id bigint, row_key bigint, ids array<int>, n_shared bigint"
 _HASHED_BYTES = 16
 _SHORTEST_CHUNK = 32
 _POSITIONS_AT_ONCE = 1 << 16
@@ -47,7 +48,8 @@ def encode(
     if not tokenizer.load(definition.value).is_lossless:
         raise ValueError(f"{tokenizer_path} is not a lossless byte-level BPE tokenizer")
     rows = tasks.id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    texts = blocks.deal(rows, block_bytes).parcels
+    dealt = blocks.deal(rows, block_bytes)
+    texts = dealt.parcels
 
     listing = "digest binary, copies bigint, block int"
     chunks = tasks.map_groups(texts, ["block"], _list_chunks, listing, chunk_bytes)
@@ -66,9 +68,9 @@ def encode(
         texts, owned, ["block"], _encode_owned, "digest binary, ids binary", *settings
     )
     delivered = lookup(chunks.drop("copies"), encoded, ["digest"], "inner")
-    schema = "doc_id bigint, ids array<int>, n_shared bigint" + ", decoded string" * with_decoded
-    return tasks.map_cogroups(
-        texts, delivered, ["block"], _assemble, schema, *settings, with_decoded
+    schema = _ENCODED + ", decoded string" * with_decoded
+    return dealt.for_all_rows(
+        tasks.map_cogroups(texts, delivered, ["block"], _assemble, schema, *settings, with_decoded)
     )
 
 
@@ -158,7 +160,8 @@ def _assemble(
     data, offsets = arrays.raw(rows["text"])
     ids = _repair(encoder, data, offsets, arrays.flat(by_chunk.take(source))[0], chunks.offsets)
     reused = arrays.offsets_of(~private)[np.searchsorted(chunks.offsets, offsets)]
-    result = pa.table({"doc_id": rows["doc_id"], "ids": ids, "n_shared": np.diff(reused)})
+    keys = {name: rows[name] for name in ("doc_id", "row_key")}
+    result = pa.table({**keys, "ids": ids, "n_shared": np.diff(reused)})
     return result.append_column("decoded", encoder.decode(ids)) if with_decoded else result
 
 

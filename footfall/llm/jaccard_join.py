@@ -136,7 +136,7 @@ class JaccardJoin:
             .join(self._nodes, "node", "left_semi")
             .join(rows.select("node", "doc_id", "row_key", weight), "node")
         )
-        texts, count = blocks.deal(self._texts)
+        texts, count, _ = blocks.deal(self._texts)
         wanted = self._tiled(members, fewest=2)
         wanted = wanted.select("*", blocks.block_of(F.col("row_key"), count))
         schema = wanted.withColumn("shingles", F.lit(b"")).schema.toNullable()
@@ -185,7 +185,8 @@ class JaccardJoin:
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that represent a component or have no word, with all their columns."""
     firsts = tasks.outcome_of(docs.sparkSession, JaccardJoin(docs, width, percent).representatives)
-    return tasks.rows_with(docs, firsts, anyway=~tasks.whole_text().rlike(r"[^\x20\x09-\x0D]"))
+    wordless = docs.where(~tasks.whole_text().rlike(r"[^\x20\x09-\x0D]"))
+    return tasks.rows_with(docs, firsts).union(wordless)
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:

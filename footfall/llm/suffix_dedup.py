@@ -85,13 +85,16 @@ def _cut(
 ) -> DataFrame:
     if span < 1:
         raise ValueError(f"A span must be positive, not {span}")
-    texts, shards = blocks.deal(rows, block_bytes)
+    dealt = blocks.deal(rows, block_bytes)
+    texts, shards = dealt.parcels, dealt.count
     anchors = tasks.map_groups(texts, ["block"], _report_anchors, _ANCHORS, span, shards)
     shared = tasks.map_groups(anchors, ["shard"], _shared_buckets, _SHARED, crowd)
     segments = tasks.map_cogroups(texts, shared, ["block"], _send_segments, _SEGMENTS, span, shards)
     cuts = tasks.map_groups(segments, ["shard"], _find_cuts, _CUTS, span)
     schema = StructType([*StructType.fromDDL(_RESULT), *rows.drop("doc_id", "text").schema])
-    return tasks.map_cogroups(texts, cuts, ["block"], _apply_cuts, schema, whole_characters)
+    schema.add("row_key", "long")
+    cut = tasks.map_cogroups(texts, cuts, ["block"], _apply_cuts, schema, whole_characters)
+    return dealt.for_all_rows(cut)
 
 
 def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:

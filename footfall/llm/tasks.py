@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import runtime
@@ -61,14 +61,21 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), whole_text()).alias("row_key")
 
 
-def rows_with(docs: DataFrame, keys: DataFrame, anyway: Column | bool = False) -> DataFrame:
-    """One whole row per ``doc_id`` and ``row_key`` of ``keys``, and all those wanted ``anyway``."""
+def once_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows, but just one for each of the ``keys``. Copies are reduced before they meet."""
+    single = rows.join(keys, keys.columns, "left_semi").dropDuplicates(keys.columns)
+    return rows.join(keys, keys.columns, "left_anti").unionByName(single).select(*rows.columns)
+
+
+def rows_with(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One whole row per ``doc_id`` and ``row_key`` of ``keys``, however often it is repeated."""
     key = F.struct(F.col("doc_id").cast("bigint"), row_key())
-    rows = docs.select(key, F.lit(anyway), F.struct("*")).toDF("key", "anyway", "row")
-    chosen = keys.select(F.struct("doc_id", "row_key"), F.lit(True)).toDF("key", "chosen")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    marked = rows.join(chosen, "key", "left").withColumn("place", place)
-    return marked.where("chosen AND place = 1 OR anyway").select("row.*")
+    rows = docs.select(key, F.struct("*")).toDF("key", "row")
+    repeated = checkpoint(rows.groupBy("key").count().where("count > 1").select("key"))
+    if not repeated.isEmpty():
+        rows = once_each(rows, repeated)
+    chosen = keys.select(F.struct("doc_id", "row_key").alias("key"))
+    return rows.join(chosen, "key", "left_semi").select("row.*")
 
 
 def prepare_workers(spark: SparkSession) -> None:

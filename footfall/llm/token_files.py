@@ -54,8 +54,10 @@ def write(
     spark = docs.sparkSession
     definition = tokenizer.distribute(spark, tokenizer_path)
     folder = storage.new_folder(spark, folder)
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = tasks.id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The partition that a row comes from splits a mass of equal rows, and is the same in a retry.
+    rows = tasks.id_and_text(docs).withColumn("origin", F.spark_partition_id())
+    order = ("doc_id", F.xxhash64("text"), "origin")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     written = tasks.checkpoint(
         tasks.map_batches(ordered, _write_files, _FILES, folder, definition, end_id, docs_per_file)
     )
