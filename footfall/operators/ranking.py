@@ -13,12 +13,15 @@ def top_k(
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group under ``order``, with a ``position`` from 1.
 
-    Spark trims every input partition to ``k`` rows per group before the shuffle, so a group's
-    size does not matter. Within groups it does so for ``k`` up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1,000.
+    Every input partition is trimmed to ``k`` rows per group before a group meets, so its size does
+    not matter. Spark does that itself up to a threshold; a larger ``k`` costs one more shuffle.
     """
     if not by:
         rows = rows.orderBy(*order).limit(k)
+    elif k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy(*by, "_origin").orderBy(*order))
+        placed = rows.withColumn("_origin", F.spark_partition_id()).withColumn("_place", place)
+        rows = placed.where(F.col("_place") <= k).drop("_origin", "_place")
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     others = [name for name in rows.columns if name not in by]
     return rows.select(*by, position.alias("position"), *others).where(F.col("position") <= k)

@@ -108,7 +108,7 @@ def concurrency(sessions: DataFrame) -> DataFrame:
     number running is then a sum of +1 at starts and -1 at ends, also read at every full hour.
     """
     lasting = sessions.where(F.col("session_end") > F.col("session_start"))
-    busy = materialize(spans.chain(lasting, ["project"], [], GAP))
+    busy = materialize(spans.chain_stored(lasting, ["project"], [], GAP))
     first_hour = times.floor_to("session_start", times.HOUR)
     last_instant = times.shift("session_end", -timedelta(microseconds=1))
     active = (

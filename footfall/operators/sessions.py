@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import times
@@ -81,7 +81,7 @@ def compact(stored: DataFrame) -> DataFrame:
     """Drop retried writes, then merge the rows of a project that overlap or touch."""
     counters = {"merged_rows": F.lit(1), "retries_dropped": F.col("copies") - 1}
     counted = _without_retries(stored).withColumns(counters)
-    return spans.chain(counted, _PROJECT, [*MEASURES, *counters], GAP)
+    return spans.chain_stored(counted, _PROJECT, [*MEASURES, *counters], GAP)
 
 
 class Upsert(NamedTuple):
@@ -118,9 +118,9 @@ def fold_in(stored: DataFrame, fresh: DataFrame, gap: timedelta = GAP) -> Upsert
     old = _without_retries(stored).withColumnRenamed("copies", "replaced_rows")
     new = fresh.withColumn("new_events", F.col("events"))
     pieces = spans.pieces(stack(old, new).fillna(0, sums), _PROJECT, sums, gap)
-    has_news = F.max("new_events").over(Window.partitionBy("project", "chain_start")) > 0
-    chains = spans.mark_chains(pieces, _PROJECT).withColumn("has_news", has_news)
-    touched, days = materialize_and_measure(chains.where("has_news"), *day_bounds())
+    chains, name = spans.mark_chains_by_hour(pieces, _PROJECT), ["project", "chain_start"]
+    with_news = chains.where("new_events > 0").select(*name).distinct()
+    touched, days = materialize_and_measure(lookup(chains, with_news, name, "inner"), *day_bounds())
     written = spans.close_chains(touched, _PROJECT, sums)
     return Upsert(written, touched.select("project", "anchor"), gap, days)
 

@@ -5,8 +5,8 @@ Spans that share an instant certainly belong to one chain. Each span is therefor
 the shuffle. What is left to sort per project is one *piece* per grid step, a number that depends
 on the length of the history and not on how busy the project is.
 
-The grid is one session gap wide, so every session reaches it. Shorter spans are chained correctly
-as well, but are sorted one by one.
+The grid is one session gap wide, so every session reaches it. Stored spans may be shorter and then
+stay apart, so those are sorted within hours, and only one summary per hour is sorted per project.
 
 Spans are rows with ``session_start`` and ``session_end``, the end not before the start.
 """
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import times
+from footfall.operators.joins import lookup
+from footfall.runtime import materialize
 
 
 def anchor(grid: timedelta) -> Column:
@@ -51,6 +53,29 @@ def mark_chains(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def mark_chains_by_hour(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`mark_chains` for groups with too many pieces for one task.
+
+    Each hour is chained alone. Those of its chains that start within the reach of the earlier hours
+    continue the last chain that did not.
+    """
+    hour = F.struct(*by, times.floor_to("session_start", times.HOUR).alias("hour_start"))
+    local = materialize(mark_chains(parts.withColumn("hour", hour), ["hour"]))
+    group = Window.partitionBy(*(F.col("hour")[name] for name in by)).orderBy("hour.hour_start")
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("chain_start")
+    opening = F.when(F.coalesce(start > F.col("reach"), F.lit(True)), start)
+    carried = (
+        local.groupBy("hour")
+        .agg(F.max("session_end").alias("session_end"), F.max(start).alias("chain_start"))
+        .withColumn("reach", F.max("session_end").over(earlier))
+        .select("hour", "reach", F.max(opening).over(earlier).alias("open_since"))
+    )
+    marked = lookup(local, carried, ["hour"], "inner")
+    marked = marked.withColumn("chain_start", F.coalesce(opening, "open_since"))
+    return marked.drop(*carried.columns)
+
+
 def close_chains(marked: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """Reduce marked pieces to one row per chain."""
     return marked.groupBy(*by, "chain_start").agg(*_merged(sums)).drop("chain_start")
@@ -64,6 +89,13 @@ def chain(spans: DataFrame, by: Sequence[str], sums: Sequence[str], grid: timede
     return close_chains(mark_chains(pieces(spans, by, sums, grid), by), by, sums)
 
 
+def chain_stored(
+    spans: DataFrame, by: Sequence[str], sums: Sequence[str], grid: timedelta
+) -> DataFrame:
+    """:func:`chain` for spans that may be far shorter than the ``grid``."""
+    return close_chains(mark_chains_by_hour(pieces(spans, by, sums, grid), by), by, sums)
+
+
 def _merged(sums: Sequence[str]) -> list[Column]:
     return [
         F.min("session_start").alias("session_start"),

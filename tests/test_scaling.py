@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from footfall.graph.propagation import network
 from footfall.operators import running, series, sessions, spans
 from footfall.operators.joins import lookup
+from footfall.operators.ranking import top_k
 from footfall.plans import funnels, navigation
 from footfall.plans.catalog import named_queries
 from footfall.plans.sessions import recent_sessions
 from footfall.runtime import settings
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.plans import NO_BROADCAST, assert_plans_scale, plan_of
 
 
@@ -102,6 +103,35 @@ def test_chains_do_not_depend_on_the_grid(spark, grid_seconds):
     assert_rows(found, [(0, 110, 4), (111, 112, 2), (113, 113, 1)])
 
 
+def test_short_stored_spans_are_sorted_by_the_hour(spark, monkeypatch):
+    draw, sort, largest = random.Random(0), spans.mark_chains, []
+    bounds = [
+        (project, start, start + draw.choice([0, 60, 60, 300] * 20 + [3600, 20_000]))
+        for project in ("en", "", None)
+        for start in draw.choices(range(-86_400, 86_400, 60), k=600)
+    ]
+    frame = spark.createDataFrame(bounds, "project string, a int, b int").select(
+        "project", F.timestamp_seconds("a"), F.timestamp_seconds("b"), F.lit(1)
+    )
+    given = frame.toDF("project", "session_start", "session_end", "n"), ["project"], ["n"]
+    expected = rows_of(spans.chain(*given, sessions.GAP))
+
+    def noting_sort(parts, by):
+        largest.append(parts.groupBy(*by).count().agg(F.max("count")).first()[0])
+        return sort(parts, by)
+
+    monkeypatch.setattr(spans, "mark_chains", noting_sort)
+    assert_rows(spans.chain_stored(*given, sessions.GAP), expected)
+    assert max(largest) < 40
+
+
+def test_a_large_top_k_is_trimmed_before_a_group_meets(spark):
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("id % 2 AS parity", "id")
+    best = top_k(rows, 1500, ["id"], ["parity"])
+    assert "_origin" in plan_of(best)
+    assert_rows(best, [(n % 2, n // 2 + 1, n) for n in range(3000)])
+
+
 def test_a_long_range_unfolds_without_gaps_or_repeats(spark):
     numbers = series.each_number(spark.range(1), F.lit(-4), F.lit(75_000), "n", stride=3)
     assert_rows(numbers.select("n"), [(n,) for n in range(-4, 75_001, 3)])
