@@ -115,6 +115,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
         sessions.rebuild,
         "topic session_table checkpoints empty_first seed_from before batch_size gap delay",
     ),
+    "compact-sessions": (sessions.compact_batches, "session_table age"),
     "session-dashboard": (sessions.session_dashboard, "session_table hours limit now"),
     "session-detail": (sessions.session_detail, "session_table hours limit now"),
     "logs-to-sessions": (

@@ -11,18 +11,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions import times
 from footfall.functions.json_values import Json
+from footfall.jobs import retention
 from footfall.operators import messages, raw
-from footfall.operators.joins import stack
 from footfall.operators.messages import PARTITION, POSITION
-from footfall.runtime import materialize, materialize_and_measure
-from footfall.sources.tables import DELETE, DIRECT_LOAD, WRITE, Journal, RawTable
+from footfall.runtime import materialize
+from footfall.sources.tables import RawTable
 from footfall.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-QUARTER = timedelta(minutes=15)
-_DAILY_LOAD = "day-"
-
 
 class Load(NamedTuple):
     """How many rows a job staged, and the ``ingested_at`` that they all carry."""
@@ -116,46 +113,17 @@ def compact_batches(spark: SparkSession, raw_table: str, age: timedelta = 6 * ti
     going by the table's newest row. No row is changed, and loads of files stay where a redelivery
     will look for them. A stop at any point loses and doubles nothing. Returns the batches moved.
     """
-    table, load_id = RawTable(raw_table), F.col("load_id")
-    is_batch = (load_id != DIRECT_LOAD) & ~load_id.startswith(_DAILY_LOAD)
-    table.create(spark)
-    journal = Journal(spark, table)
-    journal.recover()
-
-    stored = table.read(spark)
-    loads = materialize(stored.groupBy(*table.partition_by).agg(F.max("ingested_at").alias("last")))
-    cutoff = loads.agg(times.shift(F.max("last"), -age)).scalar()
-    old, (count,) = materialize_and_measure(
-        loads.where(is_batch)
-        .groupBy(load_id)
-        .agg(times.shift(times.floor_to(F.max("last"), QUARTER), QUARTER).alias("ended"))
-        .where(F.col("ended") <= cutoff),
-        F.count("*"),
-    )
-    if count:
-        daily = F.concat(F.lit(_DAILY_LOAD), times.utc_day("ingested_at").cast("string"))
-        moved = stored.where(is_batch).join(old, "load_id", "left_semi")
-        moved = moved.withColumn("load_id", daily)
-        days, bounds = materialize_and_measure(
-            moved.select(*table.partition_by).distinct(), F.min(load_id), F.max(load_id)
-        )
-        present = stored.where(load_id.between(*bounds)).join(days, days.columns, "left_semi")
-        written = stack(moved, present).withColumn("action", F.lit(WRITE))
-        expired = loads.join(old, "load_id", "left_semi").withColumn("action", F.lit(DELETE))
-        journal.commit(stack(written.hint("rebalance", *days.columns), expired), {})
-        journal.release()
-    log.info("Compacted %d batches of %s", count, raw_table)
-    return count
+    return retention.fold_old_batches(spark, RawTable(raw_table), "ingested_at", age)
 
 
 def layout(spark: SparkSession, raw_table: str) -> DataFrame:
     """Every typed row of a raw table, with the kind and the start of the load that it lies in."""
-    is_daily = F.col("load_id").startswith(_DAILY_LOAD)
-    start = F.when(is_daily, times.floor_to("ingested_at", times.DAY))
+    is_daily = F.col("load_id").startswith(retention.DAILY_LOAD)
+    day, quarter = (times.floor_to("ingested_at", unit) for unit in (times.DAY, retention.QUARTER))
     return (
         raw.typed_rows(RawTable(raw_table).read(spark), "ingested_at", "load_id")
         .withColumn("partition_kind", F.when(is_daily, "day").otherwise("batch"))
-        .withColumn("partition_start", start.otherwise(times.floor_to("ingested_at", QUARTER)))
+        .withColumn("partition_start", F.when(is_daily, day).otherwise(quarter))
         .drop("load_id")
     )
 

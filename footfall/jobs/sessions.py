@@ -1,4 +1,4 @@
-"""Jobs on the session table: seed it, rebuild it, and report on it."""
+"""Jobs on the session table: seed it, rebuild it, compact it, and report on it."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.jobs import retention
 from footfall.operators import dashboards, session_reports, sessions
 from footfall.operators.sessions import GAP, WATERMARK_DELAY
 from footfall.runtime import materialize
@@ -70,6 +71,17 @@ def rebuild(
     return run.checkpoint
 
 
+def compact_batches(
+    spark: SparkSession, session_table: str, age: timedelta = timedelta(hours=6)
+) -> int:
+    """Move the sessions of old micro-batches into one load per day, and drop their partitions.
+
+    No row is changed, and a stop at any point loses and doubles nothing. The table's journal has
+    one writer at a time, so pause a stream that upserts into it. Returns the batches moved.
+    """
+    return retention.fold_old_batches(spark, SessionTable(session_table), "loaded_at", age)
+
+
 def session_dashboard(
     spark: SparkSession,
     session_table: str,

@@ -12,6 +12,7 @@ from footfall.operators import messages, sessions
 from footfall.sources.tables import RawTable, SessionTable, read_current
 from footfall.streaming.runs import Run
 from footfall.streaming.sessions import sessionize_topic
+from footfall.streaming.upserts import upsert_sessions
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import at
 
@@ -99,3 +100,23 @@ def test_a_filter_on_the_start_never_cuts_a_session_short(spark, feed):
 def test_a_gap_must_be_positive(spark, feed):
     with pytest.raises(ValueError, match="must be positive"):
         sessions.sessionize(messages.events(feed.topic.read(spark)), timedelta(0))
+
+
+def test_compaction_keeps_every_row_and_the_offsets_of_upserts(spark, new_table, feed, tmp_path):
+    table = SessionTable(new_table())
+    table.create(spark)
+    old = [("de", at(n), at(n + 10), 1, None, 5, at(30 + n), "stream", f"old-{n}") for n in (0, 1)]
+    schema = f"{sessions.SESSION_SCHEMA}, loaded_at timestamp, origin string, load_id string"
+    table.append(spark.createDataFrame(old * 2, schema))
+    feed.send(("en", 0), ("en", 3))
+
+    def rows_after_upsert(checkpoint):
+        run = Run(str(tmp_path / checkpoint))
+        upsert_sessions(spark, feed.topic, table.name, run).awaitTermination()
+        return table.read(spark).drop("load_id")
+
+    before = rows_of(rows_after_upsert("first"))
+    assert jobs.compact_batches(spark, table.name) == 2
+    assert jobs.compact_batches(spark, table.name) == 0
+    assert_rows(rows_after_upsert("second"), before)
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 2
