@@ -32,6 +32,7 @@ _START = 0x110000
 # The share of a character that no context has seen.
 _UNSEEN = 1 / _START
 _NEVER_PRUNED = 64
+_ROUNDING_NOISE = 1e-6
 _BATCH_BYTES = 8 << 20
 _SYMBOLS_AT_ONCE = 1 << 20
 
@@ -62,17 +63,25 @@ def count_grams(rows: DataFrame, order: int) -> DataFrame:
 
     Each ``half`` of the texts is counted apart, so that every text can be judged by a model that
     has not seen it. Otherwise junk among the examples would vouch for itself.
+
+    A row counts as much as its ``share``. Sums are rounded up, so that no gram is lost.
     """
-    halved = rows.select("label", half_of(F.col("text")).alias("half"), "text")
-    schema = "label string, half boolean, gram binary, count bigint"
+    halved = rows.select("label", half_of(F.col("text")).alias("half"), "text", "share")
+    schema = "label string, half boolean, gram binary, count double"
     partial = tasks.map_batches(halved, _count, schema, order)
-    return tasks.checkpoint(partial.groupBy(*MODEL, "gram").agg(F.sum("count").alias("count")))
+    count = F.greatest(F.ceil(F.sum("count") - _ROUNDING_NOISE), F.lit(1))
+    return tasks.checkpoint(partial.groupBy(*MODEL, "gram").agg(count.alias("count")))
+
+
+def fold(texts: arrays.Values) -> list[str]:
+    """The texts in lower case, with single spaces between their words."""
+    decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
+    return [" ".join(text.lower().split()) for text in decoded]
 
 
 def _symbols(texts: arrays.Values, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Code points with ``order - 1`` start marks before each text, and the offsets of the texts."""
-    decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
-    folded = [" ".join(text.lower().split()) for text in decoded]
+    folded = fold(texts)
     offsets = arrays.offsets_of(np.fromiter(map(len, folded), np.int64) + order - 1)
     padded = (" " * (order - 1)).join(["", *folded])
     symbols = np.frombuffer(bytearray(padded, "utf-32-le"), "<u4")
@@ -109,8 +118,10 @@ def _by_model(rows: pa.Table | pa.RecordBatch) -> list[tuple[tuple[str, bool], n
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in arrays.by_text_size(batches, _BATCH_BYTES):
         for (label, half), members in _by_model(batch):
-            symbols, _ = _symbols(batch["text"].take(members), order)
-            for _, codes, grams in _distinct_grams(symbols, order):
+            symbols, offsets = _symbols(batch["text"].take(members), order)
+            shares = batch["share"].take(members).to_numpy()
+            for first, codes, grams in _distinct_grams(symbols, order):
+                lengths = np.diff((offsets - first).clip(0, len(codes)))
                 real = grams[:, -1] != _START
                 count = int(real.sum())
                 yield pa.record_batch(
@@ -118,7 +129,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                         "label": pa.repeat(label, count),
                         "half": pa.repeat(bool(half), count),
                         "gram": arrays.binary(grams[real].ravel(), np.arange(count + 1) * order),
-                        "count": np.bincount(codes)[real],
+                        "count": np.bincount(codes, np.repeat(shares, lengths))[real],
                     }
                 )
 

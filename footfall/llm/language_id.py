@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm import char_models, tasks
+from footfall.llm import char_models, copy_shares, tasks
 from footfall.llm.char_models import MODEL, SYMBOL_BYTES, context_of, order_of
 from footfall.operators.joins import lookup
 from footfall.runtime import short_lived_scratch
@@ -24,6 +24,9 @@ _FEWEST_TO_CALIBRATE = 10
 # Below this many characters, chance outweighs subject matter in a text's cross-entropy.
 _STEADY_LENGTH = 400
 _LEAST_SPREAD = 0.1
+# Percentiles take whole frequencies, so shares are counted in this many parts.
+_SHARE_PARTS = 1 << 24
+_BOTH_HALVES = 2
 
 
 class Norm(NamedTuple):
@@ -39,19 +42,22 @@ class LanguageModels(NamedTuple):
 
     order: int
     models: char_models.Models
-    norms: dict[str, Norm]
+    norms: dict[str, tuple[Norm, Norm]]
+    """By language, the norms of the two halves, each of which another model scores."""
 
 
 def train(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageModels:
     """Learn from ``text`` and ``lang`` of all rows that have both.
 
-    ``max_grams`` bounds the size of the models, which are broadcast. Repeated rows count each
-    time. A language with too few texts to measure its norm never causes a rejection.
+    ``max_grams`` bounds the size of the models, which are broadcast. A group of exact or near
+    copies weighs about as much as one text, in the models and in the norms. A language with too few
+    texts to measure its norm never causes a rejection.
     """
     if order < 2:
         raise ValueError(f"Kneser-Ney smoothing needs an order of at least 2, not {order}")
     labelled = docs.select(F.col("lang").cast("string").alias("label"), tasks.whole_text()).dropna()
     with short_lived_scratch():
+        labelled = copy_shares.with_shares(labelled)
         estimates = kneser_ney(char_models.count_grams(labelled, order), order)
         models = char_models.collect_models(estimates, max_grams)
         return LanguageModels(order, models, _norms(labelled, models, order))
@@ -85,7 +91,9 @@ def _leeway(text: Column) -> Column:
     return F.sqrt(1 + _STEADY_LENGTH / F.greatest(F.length(text), F.lit(1)))
 
 
-def _norms(labelled: DataFrame, models: char_models.Models, order: int) -> dict[str, Norm]:
+def _norms(
+    labelled: DataFrame, models: char_models.Models, order: int
+) -> dict[str, tuple[Norm, Norm]]:
     if not models:
         return {}
     text, labels = F.col("text"), list(models)
@@ -93,21 +101,33 @@ def _norms(labelled: DataFrame, models: char_models.Models, order: int) -> dict[
     own = F.get(bits, F.array_position(F.lit(labels), F.col("label")).cast("int") - 1)
     scored = tasks.checkpoint(
         labelled.where(_has_letter(text)).select(
-            "label", own.alias("bits"), _leeway(text).alias("leeway")
+            "label",
+            char_models.half_of(text).cast("int").alias("half"),
+            F.ceil(F.col("share") * _SHARE_PARTS).alias("parts"),
+            own.alias("bits"),
+            _leeway(text).alias("leeway"),
         )
     )
+    scored = scored.withColumn("half", F.explode(F.array("half", F.lit(_BOTH_HALVES))))
     # Rounding bounds the number of distinct values that an exact percentile has to hold.
-    medians = scored.groupBy("label").agg(F.median(F.round("bits", 2)).alias("median"))
+    middle = F.percentile(F.round("bits", 2), 0.5, F.col("parts"))
+    medians = scored.groupBy(*MODEL).agg(middle.alias("median"))
     excess = F.round((F.col("bits") - F.col("median")) / F.col("leeway"), 2)
-    norms = (
-        lookup(scored, medians, ["label"])
-        .groupBy("label", "median")
-        .agg(F.percentile(excess, 0.9), F.count("*"))
+    measured = (
+        lookup(scored, medians, MODEL)
+        .groupBy(*MODEL, "median")
+        .agg(F.percentile(excess, 0.9, F.col("parts")), F.sum("parts"))
     )
+    norms = {
+        (label, half): Norm(median, max(spread, _LEAST_SPREAD))
+        for label, half, median, spread, parts in measured.collect()
+        if parts >= _FEWEST_TO_CALIBRATE * _SHARE_PARTS
+    }
+    # A half with too few texts takes the norm of its whole language.
     return {
-        label: Norm(median, max(spread, _LEAST_SPREAD))
-        for label, median, spread, count in norms.collect()
-        if count >= _FEWEST_TO_CALIBRATE
+        label: (norms.get((label, 0), pooled), norms.get((label, 1), pooled))
+        for (label, half), pooled in norms.items()
+        if half == _BOTH_HALVES
     }
 
 
@@ -142,9 +162,13 @@ def _judged(docs: DataFrame, trained: LanguageModels, tolerance: float) -> DataF
     def of_best(values: list, kind: str) -> Column:
         return F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), best)
 
-    norms = [trained.norms.get(label, Norm(0.0, float("inf"))) for label in trained.models]
-    median, spread = (of_best([norm[part] for norm in norms], "double") for part in (0, 1))
-    is_strange = least > median + tolerance * spread * _leeway(text)
+    norms = [trained.norms.get(label, [Norm(0.0, float("inf"))] * 2) for label in trained.models]
+
+    def limit(half: int) -> Column:
+        median, spread = (of_best([two[half][part] for two in norms], "double") for part in (0, 1))
+        return median + tolerance * spread * _leeway(text)
+
+    is_strange = least > F.when(char_models.half_of(text), limit(1)).otherwise(limit(0))
     evidence = F.sqrt(F.length(text))
     shares = F.transform("bits", lambda other: F.pow(2.0, (least - other) * evidence))
     odds = F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)

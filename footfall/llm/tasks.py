@@ -95,7 +95,9 @@ def prepare_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        path = files.qualify(spark, f"{runtime.scratch_folder(spark, 'code')}/footfall-code.zip")
+        # An executor fetches the file with its first task, however late that comes.
+        folder = runtime.scratch_folder(spark, "code", lasting=True)
+        path = files.qualify(spark, f"{folder}/footfall-code.zip")
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
     _supplied_applications.add(context.applicationId)

@@ -79,7 +79,7 @@ def judge(
     repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     ruled = apply_rules(pages, rules).withColumn("text", F.concat("host", "path"))
-    examples = ruled.select(F.col("verdict").alias("label"), "text").dropna()
+    examples = ruled.select("verdict", "text", F.lit(1.0)).toDF("label", "text", "share").dropna()
     estimates = witten_bell(char_models.count_grams(examples, order), order, min_context)
     models = char_models.collect_models(estimates, max_grams)
     scored = ruled.withColumn("log_ratio", _log_ratio(pages.sparkSession, models, order))

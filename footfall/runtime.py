@@ -85,11 +85,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """Make a new, empty folder in the shared folder. It is removed when the application ends.
+
+    A ``lasting`` one stays until then even if it is made within :func:`short_lived_scratch`.
+    """
     path = f"{shared_folder(spark).rstrip('/')}/footfall-{label}-{uuid.uuid4().hex}"
     folder = files.TemporaryFolder(spark, path)
-    _short_lived.get([]).append(folder)
+    if not lasting:
+        _short_lived.get([]).append(folder)
     return path
 
 

@@ -85,6 +85,35 @@ def test_foreign_and_letterless_texts_are_rejected(spark, trained):
     assert {(rows[n].lang_pred, rows[n].score) for n in (3, 4, 5)} == {("und", 0.0)}
 
 
+@pytest.mark.parametrize("changes", [0, 1, 6], ids=["exact", "near", "edited"])
+def test_clean_texts_stay_when_a_third_of_the_rows_copy_one_of_a_small_language(spark, changes):
+    langs = ["aa"] * 1150 + ["bb"] * 50
+    clean = [samples.prose(n, 40 + n % 90, lang) for n, lang in enumerate(langs)]
+    copies = [samples.edited(samples.prose(-1, 200, "bb"), n, changes) for n in range(600)]
+    # Made-up junk from the small language's letters, which must still go.
+    junk = "çqçè éqçéq èçqq " * 40
+    labels = pa.array([*langs, *["bb"] * len(copies), None])
+    docs = frame(spark, enumerate([*clean, *copies, junk]), lang=labels)
+    rows = sorted(language_id.identify(docs, language_id.train(docs)).collect())
+    assert sum(row.rejected for row in rows[: len(clean)]) == 0
+    assert [row.lang_pred for row in rows[: len(clean)]] == langs
+    assert rows[-1].rejected
+
+
+def test_exact_copies_change_neither_scores_nor_norms(spark):
+    texts = [samples.prose(n, 30, "bb") for n in range(15)]
+    outcomes = []
+    for training in (texts, texts + texts[:1] * 63):
+        docs = frame(spark, enumerate(training), lang=pa.array(["bb"] * len(training)))
+        models = language_id.train(docs)
+        rows = sorted(language_id.identify(docs, models).collect())[: len(texts)]
+        medians = [norm.median for norm in models.norms["bb"]]
+        outcomes.append(([row.cross_entropy for row in rows], medians))
+    (bits, medians), (bits_with_copies, medians_with_copies) = outcomes
+    assert bits_with_copies == pytest.approx(bits)
+    assert medians_with_copies == pytest.approx(medians)
+
+
 def test_ties_go_to_the_first_language(spark):
     docs = frame(spark, [(1, "same"), (2, "same")], lang=pa.array(["zz", "yy"]))
     found = language_id.identify(docs, language_id.train(docs))
