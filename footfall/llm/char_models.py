@@ -6,7 +6,10 @@ in lower case with single spaces between its words. Every smoothing here has the
     P(c | context) = weight(context c) + backoff(context) * P(c | shorter context)
 
 so an estimator only has to give each gram's ``weight``; whatever a context's grams leave of 1 is
-its backoff. That also makes pruning safe, as a dropped gram's share goes to the shorter context.
+its backoff.
+
+No gram is ever dropped. Small models are broadcast. Larger ones stay in a table, from which a join
+hands each block of texts just the entries that it needs. The scores are the same either way.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import arrays, tasks
+from footfall.operators.joins import lookup
 
 SYMBOL_BYTES = 4
 MODEL = ("label", "half")
@@ -31,10 +35,12 @@ MODEL = ("label", "half")
 _START = 0x110000
 # The share of a character that no context has seen.
 _UNSEEN = 1 / _START
-_NEVER_PRUNED = 64
+_LEAST_BACKOFF = float(np.finfo(float).eps)
 _ROUNDING_NOISE = 1e-6
 _BATCH_BYTES = 8 << 20
 _SYMBOLS_AT_ONCE = 1 << 20
+# A block of texts is sized so that it can need about this many entries of the models at most.
+_BLOCK_ENTRIES = 1 << 23
 
 
 def order_of() -> Column:
@@ -155,46 +161,79 @@ class Model(NamedTuple):
     backoffs: HashArray
 
 
-Models = dict[str, tuple[Model, Model]]
-"""By label, the models of the two halves. One serves twice if the other half has no example."""
+class Models(dict[str, tuple[Model, ...]]):
+    """By label, the models of the two halves. One serves twice if the other half has no example.
+
+    Models too large to broadcast are left out, and lie in the table ``entries`` instead.
+    """
+
+    entries: DataFrame | None = None
 
 
-def collect_models(estimates: DataFrame, max_grams: int) -> Models:
-    """Build the models from each gram's ``count`` and ``weight``.
+def build_models(estimates: DataFrame, max_grams: int) -> Models:
+    """Build the models from the stored ``weight`` of each gram.
 
-    At most ``max_grams`` grams are collected. The rarest are pruned, but no single character.
+    They are collected if they have at most ``max_grams`` grams, and else stay in scratch.
+    """
+    sizes = sorted(estimates.groupBy(*MODEL).count().collect())
+    halves: dict[str, list[bool]] = {}
+    for label, half, _ in sizes:
+        halves.setdefault(label, []).append(half)
+    if sum(size for _, _, size in sizes) > max_grams:
+        models = Models.fromkeys(halves, ())
+        lone = [label for label, present in halves.items() if len(present) == 1]
+        models.entries = tasks.checkpoint(_entries(estimates, lone))
+        return models
+    table = estimates.select(*MODEL, "gram", "weight").toArrow().combine_chunks()
+    built = {key: _model(table.take(members).sort_by("gram")) for key, members in _by_model(table)}
+    return Models(
+        (label, (built[label, present[0]], built[label, present[-1]]))
+        for label, present in halves.items()
+    )
+
+
+def _entries(estimates: DataFrame, lone: Sequence[str]) -> DataFrame:
+    """Each ``gram`` with its ``weight``, its ``backoff`` as a context, and the ``half`` it scores.
+
+    The ``lone`` labels have just one model, which scores both halves.
     """
-    octave = F.when(order_of() > 1, F.floor(F.log2("count"))).otherwise(_NEVER_PRUNED)
-    estimates = tasks.checkpoint(estimates.withColumn("octave", octave))
-    pruned_up_to, kept = -1, 0
-    for level, count in sorted(estimates.groupBy("octave").count().collect(), reverse=True):
-        kept += count
-        if kept > max_grams:
-            pruned_up_to = level
-            break
-    if pruned_up_to == _NEVER_PRUNED:
-        raise ValueError(f"The labels' alphabets alone hold {kept} grams; raise max_grams")
-    chosen = estimates.where(F.col("octave") > pruned_up_to)
-    table = chosen.select(*MODEL, "gram", "weight").toArrow().combine_chunks()
-    halves: dict[str, list[Model]] = {}
-    for (label, _), members in _by_model(table):
-        halves.setdefault(label, []).append(_model(table.take(members).sort_by("gram")))
-    return {label: (models[0], models[-1]) for label, models in halves.items()}
+    left_over = F.greatest(1 - F.sum("weight"), F.lit(_LEAST_BACKOFF)).alias("backoff")
+    backoffs = estimates.groupBy(*MODEL, context_of().alias("gram")).agg(left_over)
+    entries = estimates.select(*MODEL, "gram", "weight").join(backoffs, [*MODEL, "gram"], "full")
+    scored = F.when(F.col("label").isin(*lone), F.lit([False, True]))
+    return entries.withColumn("half", F.explode(scored.otherwise(F.array(~F.col("half")))))
 
 
-def _model(grams: pa.Table) -> Model:
-    orders = pc.binary_length(grams["gram"]).to_numpy() // SYMBOL_BYTES
+def _hashes(grams: arrays.Values) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of grams of any orders, and those of their contexts."""
+    orders = pc.binary_length(grams).to_numpy() // SYMBOL_BYTES
     hashes, contexts = np.zeros((2, len(grams)), np.uint64)
-    for order in np.unique(orders):
+    for order, count in zip(*np.unique(orders, return_counts=True)):
         chosen = orders == order
-        symbols = arrays.raw(grams["gram"].filter(chosen))[0].view("<u4").reshape(-1, order)
+        symbols = arrays.raw(grams.filter(chosen))[0].view("<u4").reshape(count, order)
         hashes[chosen], contexts[chosen] = _hash(symbols), _hash(symbols[:, :-1])
+    return hashes, contexts
+
+
+def _model(grams: pa.Table) -> Model:
+    hashes, contexts = _hashes(grams["gram"])
     weights, by_hash = grams["weight"].to_numpy(), np.argsort(hashes)
     contexts, context_of_gram = np.unique(contexts, return_inverse=True)
-    backoffs = (1 - np.bincount(context_of_gram, weights)).clip(min=np.finfo(float).eps)
+    backoffs = (1 - np.bincount(context_of_gram, weights)).clip(min=_LEAST_BACKOFF)
     return Model(HashArray(hashes[by_hash], weights[by_hash]), HashArray(contexts, backoffs))
 
 
+def _excerpt(entries: pa.Table) -> Model:
+    """The part of a model that some of its entries make up."""
+    hashes, _ = _hashes(entries["gram"])
+    by_hash = np.argsort(hashes)
+    weights, backoffs = (
+        HashArray(hashes[by_hash], entries[column].fill_null(default).to_numpy()[by_hash])
+        for column, default in (("weight", 0.0), ("backoff", 1.0))
+    )
+    return Model(weights, backoffs)
+
+
 def gram_bits(models: Sequence[Model], grams: np.ndarray) -> np.ndarray:
     """By model and gram, the bits that the last symbol costs after those before it."""
     chances = np.full((len(models), len(grams)), _UNSEEN)
@@ -218,11 +257,52 @@ def _cross_entropies(models: Sequence[Model], order: int, texts: pa.Array) -> np
     return (totals / np.maximum(np.diff(offsets) - order + 1, 1)).T
 
 
-def cross_entropies(spark: SparkSession, models: Models, order: int, text: Column) -> Column:
-    """An array with the bits per character of a whole text for each label; 0 if it is empty.
+def with_bits(rows: DataFrame, models: Models, order: int, text: Column) -> DataFrame:
+    """Add ``bits``, the bits per character of a whole text for each label; 0 if it is empty.
 
     A text is scored by the models of the half that it does not belong to.
     """
+    if models.entries is None:
+        return rows.withColumn("bits", _broadcast_bits(rows.sparkSession, models, order, text))
+    digest = F.unhex(F.sha2(text, 256))
+    texts = rows.select(digest.alias("_digest"), text.alias("text"))
+    scores = tasks.outcome_of(rows.sparkSession, lambda: _joined_bits(texts, models, order))
+    return rows.withColumn("_digest", digest).join(scores, "_digest", "left").drop("_digest")
+
+
+def _joined_bits(texts: DataFrame, models: Models, order: int) -> DataFrame:
+    """The ``bits`` of each distinct text, by its digest."""
+    texts, (symbols,) = tasks.checkpoint_and_measure(texts.distinct(), F.sum(F.length("text")))
+    blocks = 1 + (symbols or 0) * order * len(models) // _BLOCK_ENTRIES
+    block = F.pmod(F.xxhash64("_digest"), F.lit(blocks))
+    texts = texts.withColumns({"block": block, "half": half_of(F.col("text"))})
+    keys = ["block", "half"]
+    needs = tasks.map_groups(texts, keys, _needs, "block bigint, half boolean, gram binary", order)
+    found = lookup(needs, models.entries, ["half", "gram"], "inner")
+    schema = "_digest binary, bits array<double>"
+    return tasks.map_cogroups(texts, found, keys, _score_block, schema, list(models), order)
+
+
+def _needs(block: pa.Table, order: int) -> pa.Table:
+    """Each ``gram`` that a block's texts look up, as such or as a context, with the empty one."""
+    symbols, _ = _symbols(block["text"], order)
+    parts = [pa.array([b""])]
+    for length in range(1, order + 1):
+        for _, _, grams in _distinct_grams(symbols, length):
+            parts.append(arrays.binary(grams.ravel(), np.arange(len(grams) + 1) * length))
+    needed = pa.chunked_array(parts).unique()
+    keys = {key: pa.repeat(block[key][0], len(needed)) for key in ("block", "half")}
+    return pa.table({**keys, "gram": needed})
+
+
+def _score_block(block: pa.Table, entries: pa.Table, labels: Sequence[str], order: int) -> pa.Table:
+    judges = [_excerpt(entries.filter(pc.equal(entries["label"], label))) for label in labels]
+    bits = _cross_entropies(judges, order, arrays.whole(block["text"]))
+    listed = arrays.lists(bits.ravel(), np.arange(len(block) + 1) * len(labels))
+    return pa.table({"_digest": block["_digest"], "bits": listed})
+
+
+def _broadcast_bits(spark: SparkSession, models: Models, order: int, text: Column) -> Column:
     tasks.prepare_workers(spark)
     shared = spark.sparkContext.broadcast(list(models.values()))
 

@@ -49,17 +49,19 @@ class LanguageModels(NamedTuple):
 def train(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageModels:
     """Learn from ``text`` and ``lang`` of all rows that have both.
 
-    ``max_grams`` bounds the size of the models, which are broadcast. A group of exact or near
-    copies weighs about as much as one text, in the models and in the norms. A language with too few
-    texts to measure its norm never causes a rejection.
+    Models of up to ``max_grams`` grams are broadcast; larger ones give the same scores by a join.
+    A group of exact or near copies weighs about as much as one text, in the models and in the
+    norms. A language with too few texts to measure its norm never causes a rejection.
     """
     if order < 2:
         raise ValueError(f"Kneser-Ney smoothing needs an order of at least 2, not {order}")
     labelled = docs.select(F.col("lang").cast("string").alias("label"), tasks.whole_text()).dropna()
+    labelled = copy_shares.with_shares(labelled)
+    estimates = tasks.outcome_of(
+        docs.sparkSession, lambda: kneser_ney(char_models.count_grams(labelled, order), order)
+    )
+    models = char_models.build_models(estimates, max_grams)
     with short_lived_scratch():
-        labelled = copy_shares.with_shares(labelled)
-        estimates = kneser_ney(char_models.count_grams(labelled, order), order)
-        models = char_models.collect_models(estimates, max_grams)
         return LanguageModels(order, models, _norms(labelled, models, order))
 
 
@@ -78,7 +80,7 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
     in_context = F.sum("count").over(Window.partitionBy(*MODEL, context_of()))
     weight = (F.col("count") - F.col("discount")) / in_context
     return lookup(grams, discounts, [*MODEL, "order"]).select(
-        *MODEL, "gram", "count", weight.alias("weight")
+        *MODEL, "gram", weight.alias("weight")
     )
 
 
@@ -97,10 +99,9 @@ def _norms(
     if not models:
         return {}
     text, labels = F.col("text"), list(models)
-    bits = char_models.cross_entropies(labelled.sparkSession, models, order, text)
-    own = F.get(bits, F.array_position(F.lit(labels), F.col("label")).cast("int") - 1)
+    own = F.get("bits", F.array_position(F.lit(labels), F.col("label")).cast("int") - 1)
     scored = tasks.checkpoint(
-        labelled.where(_has_letter(text)).select(
+        char_models.with_bits(labelled.where(_has_letter(text)), models, order, text).select(
             "label",
             char_models.half_of(text).cast("int").alias("half"),
             F.ceil(F.col("share") * _SHARE_PARTS).alias("parts"),
@@ -153,8 +154,7 @@ def drop_rejected(docs: DataFrame, trained: LanguageModels, tolerance: float = 5
 def _judged(docs: DataFrame, trained: LanguageModels, tolerance: float) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"))
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
-    bits = char_models.cross_entropies(docs.sparkSession, trained.models, trained.order, text)
-    rows = rows.withColumn("bits", bits)
+    rows = char_models.with_bits(rows, trained.models, trained.order, text)
     rows = rows.withColumn("least", F.when(_has_letter(text), F.array_min("bits")))
     least = F.col("least")
     best = F.array_position("bits", least).cast("int") - 1

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import char_models, tasks
@@ -71,8 +71,8 @@ def judge(
     """The columns of :func:`apply_rules`, with a ``verdict`` for every row.
 
     ``block_probability`` is calibrated for equally likely classes, and a URL without a rule is
-    blocked if it exceeds ``threshold``. A context must have been seen ``min_context`` times, and
-    ``max_grams`` bounds the size of the models, which are broadcast.
+    blocked if it exceeds ``threshold``. A context must have been seen ``min_context`` times.
+    Models of up to ``max_grams`` grams are broadcast; larger ones give the same scores by a join.
 
     Without evidence a URL is allowed, with a ``log_ratio`` of 0 and a probability of one half: that
     is, if it has neither host nor path, or if the rules gave no example of one class. Null and
@@ -81,9 +81,8 @@ def judge(
     ruled = apply_rules(pages, rules).withColumn("text", F.concat("host", "path"))
     examples = ruled.select("verdict", "text", F.lit(1.0)).toDF("label", "text", "share").dropna()
     estimates = witten_bell(char_models.count_grams(examples, order), order, min_context)
-    models = char_models.collect_models(estimates, max_grams)
-    scored = ruled.withColumn("log_ratio", _log_ratio(pages.sparkSession, models, order))
-    scored = tasks.checkpoint(scored.drop("text"))
+    models = char_models.build_models(tasks.checkpoint(estimates), max_grams)
+    scored = tasks.checkpoint(_with_log_ratio(ruled, models, order).drop("text"))
     slope, shift = _calibrate(scored)
 
     ratio = F.col("log_ratio")
@@ -109,13 +108,13 @@ def witten_bell(counts: DataFrame, order: int, min_context: int) -> DataFrame:
     )
 
 
-def _log_ratio(spark: SparkSession, models: char_models.Models, order: int) -> Column:
-    """Bits per character by which ``text`` looks more like a blocked than an allowed URL."""
+def _with_log_ratio(rows: DataFrame, models: char_models.Models, order: int) -> DataFrame:
+    """Add the bits per character by which ``text`` is more like a blocked than an allowed URL."""
     if not {ALLOW, BLOCK} <= set(models):
-        return F.lit(0.0)
-    in_turn = {label: models[label] for label in (BLOCK, ALLOW)}
-    bits = char_models.cross_entropies(spark, in_turn, order, F.col("text"))
-    return F.aggregate(bits, F.lit(0.0), lambda earlier, later: later - earlier)
+        return rows.withColumn("log_ratio", F.lit(0.0))
+    allowed, blocked = (F.col("bits")[list(models).index(label)] for label in (ALLOW, BLOCK))
+    scored = char_models.with_bits(rows, models, order, F.col("text"))
+    return scored.withColumn("log_ratio", allowed - blocked).drop("bits")
 
 
 def _calibrate(scored: DataFrame) -> tuple[float, float]:

@@ -61,17 +61,32 @@ def test_cross_entropy_follows_the_textbook_formula_on_the_other_half(spark):
         assert row.cross_entropy == pytest.approx(kneser_ney_bits(others, text, 4))
 
 
-def test_unseen_texts_get_their_language_even_from_pruned_models(spark, labelled, trained):
+def test_unseen_texts_get_their_language_even_from_joined_models(spark, labelled, trained):
     langs = [*samples.SYLLABLES] * 40
     docs = frame(spark, [(n, samples.prose(-n, 6 + n, lang)) for n, lang in enumerate(langs)])
-    pruned = language_id.train(labelled, max_grams=3000)
-    assert sum(len(one.weights.hashes) for both in pruned.models.values() for one in both) < 3000
-    for models in (trained, pruned):
+    joined = language_id.train(labelled, max_grams=3000)
+    assert sum(len(one.weights.hashes) for both in joined.models.values() for one in both) < 3000
+    for models in (trained, joined):
         rows = language_id.identify(docs, models).collect()
         assert all(row.lang_pred == langs[row.doc_id] and not row.rejected for row in rows)
         assert all(0.9 < row.score <= 1 for row in rows)
 
 
+def test_models_too_large_to_broadcast_give_the_same_verdicts(spark, monkeypatch):
+    monkeypatch.setattr(char_models, "_BLOCK_ENTRIES", 50_000)
+    langs = ["aa"] * 60 + ["bb"] * 12 + ["cc"]
+    texts = [samples.prose(n, 40, lang) for n, lang in enumerate(langs)]
+    texts += [None, "", "x", "unseen 😀 é", texts[0]]
+    texts += [samples.prose(n, 9, "cc") for n in range(5)]
+    docs = frame(spark, enumerate(texts), lang=pa.array(langs + [None] * 10))
+    whole, joined = (
+        sorted(language_id.identify(docs, language_id.train(docs, **limit)).collect())
+        for limit in ({}, {"max_grams": 300})
+    )
+    for row, expected in zip(joined, whole, strict=True):
+        assert tuple(row) == pytest.approx(tuple(expected), abs=1e-9)
+
+
 def test_foreign_and_letterless_texts_are_rejected(spark, trained):
     # Made-up junk, and a script that no model knows.
     texts = ["x9$qz 7#kv&j " * 40, "日本語の文章です。" * 30, "12 + 34", "", None]

@@ -56,6 +56,19 @@ def test_urls_without_a_rule_follow_those_they_resemble(spark):
     assert sum(abs(row.block_probability - row.page_id % 2) for row in rows) < 20
 
 
+def test_models_too_large_to_broadcast_give_the_same_verdicts(spark):
+    urls = [
+        f"http://a.{domain}/{samples.prose(n, 1, lang)}"
+        for n in range(40)
+        for domain, lang in (("com", "aa"), ("net", "bb"), ("org", "bb"))
+    ]
+    table, rules = pages(spark, [*urls, "", None]), [Rule(ALLOW, "com"), Rule(BLOCK, "net")]
+    whole = sorted(url_filter.judge(table, rules).collect())
+    joined = sorted(url_filter.judge(table, rules, max_grams=200).collect())
+    for row, expected in zip(joined, whole, strict=True):
+        assert tuple(row) == pytest.approx(tuple(expected), abs=1e-9)
+
+
 @pytest.mark.parametrize("rules", [[], [Rule(BLOCK, "net")]])
 def test_without_both_classes_the_rest_is_allowed(spark, rules):
     urls = ["http://a.org/", "http://a.org/", "http://a.org/", "http://b.net/"]
