@@ -44,6 +44,11 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The host follows the first ``://`` and has A-Z in lower case; the path ends at ``?`` or ``#``.
     Both are empty if the URL is null or has no ``://``. Of equal rules the first one given wins.
     """
+    return _ruled(pages, rules).drop("text")
+
+
+def _ruled(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """:func:`apply_rules`, with the whole URL as ``text``."""
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
@@ -56,8 +61,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     match = F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    return parts.withColumn("match", match).select("page_id", "host", "path", "match.*")
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), url.alias("text"))
+    return parts.withColumn("match", match).select("page_id", "host", "path", "match.*", "text")
 
 
 def judge(
@@ -70,15 +75,18 @@ def judge(
 ) -> DataFrame:
     """The columns of :func:`apply_rules`, with a ``verdict`` for every row.
 
+    Rules see only host and path. The models learn from and score the whole URL, with its query
+    string and fragment, and whether or not it has a scheme.
+
     ``block_probability`` is calibrated for equally likely classes, and a URL without a rule is
     blocked if it exceeds ``threshold``. A context must have been seen ``min_context`` times.
     Models of up to ``max_grams`` grams are broadcast; larger ones give the same scores by a join.
 
     Without evidence a URL is allowed, with a ``log_ratio`` of 0 and a probability of one half: that
-    is, if it has neither host nor path, or if the rules gave no example of one class. Null and
+    is, if it is null or empty, or if the rules gave no example of one class. Null and
     repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
-    ruled = apply_rules(pages, rules).withColumn("text", F.concat("host", "path"))
+    ruled = _ruled(pages, rules)
     examples = ruled.select("verdict", "text", F.lit(1.0)).toDF("label", "text", "share").dropna()
     estimates = witten_bell(char_models.count_grams(examples, order), order, min_context)
     models = char_models.build_models(tasks.checkpoint(estimates), max_grams)

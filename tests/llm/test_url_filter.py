@@ -56,6 +56,18 @@ def test_urls_without_a_rule_follow_those_they_resemble(spark):
     assert sum(abs(row.block_probability - row.page_id % 2) for row in rows) < 20
 
 
+def test_query_strings_fragments_and_urls_without_a_scheme_are_evidence(spark):
+    def url(number, form):
+        return form + samples.prose(number, 6, "bb" if number % 2 else "aa").replace(" ", "+")
+
+    forms = ["http://a.org/p?q="] * 10 + ["http://a.org/p#"] * 10 + ["a.org/"] * 10
+    forms += ["http://a.com/p?q=", "http://a.net/p?q=", "http://a.com/p#", "http://a.net/p#"] * 100
+    table = pages(spark, [url(n, form) for n, form in enumerate(forms)])
+    judged = url_filter.judge(table, [Rule(ALLOW, "com"), Rule(BLOCK, "net")])
+    rows = sorted(judged.where("rule IS NULL").collect())
+    assert [row.verdict for row in rows] == [ALLOW, BLOCK] * 15
+
+
 def test_models_too_large_to_broadcast_give_the_same_verdicts(spark):
     urls = [
         f"http://a.{domain}/{samples.prose(n, 1, lang)}"
