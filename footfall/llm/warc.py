@@ -128,11 +128,8 @@ def assemble(records: DataFrame) -> DataFrame:
     direct = links.join(answers.select(F.col("id").alias("other")), "other", "left_semi")
     direct = tasks.checkpoint(direct.select("id", F.col("other").alias("capture_id")).distinct())
     unplaced = links.join(direct, "id", "left_anti").join(companions, "id", "left_semi")
-    # A record that serves many captures passes its companions on to just one of them.
-    onward = direct.groupBy(F.col("id").alias("other")).agg(F.min("capture_id").alias("capture_id"))
-    indirect = lookup(unplaced, onward, ["other"], "inner").select("id", "capture_id").distinct()
 
-    placed = companions.join(direct.union(indirect), "id", "left")
+    placed = companions.join(_follow_links(direct, unplaced), "id", "left")
     gathered = placed.groupBy(F.coalesce("capture_id", "id").alias("capture_id")).agg(
         F.sort_array(F.collect_list("record")).alias("all")
     )
@@ -160,6 +157,27 @@ def assemble(records: DataFrame) -> DataFrame:
     )
 
 
+def _follow_links(direct: DataFrame, unplaced: DataFrame) -> DataFrame:
+    """The ``direct`` placements, and those that the links of ``unplaced`` records lead to.
+
+    Each step places the records one link further away, so each joins its nearest captures.
+    """
+    steps = [direct]
+    while True:
+        unplaced, (waiting,) = tasks.checkpoint_and_measure(unplaced, F.count("*"))
+        if not waiting:
+            break
+        # A record that serves many captures passes its companions on to just one of them.
+        onward = steps[-1].groupBy("id").agg(F.min("capture_id")).toDF("other", "capture_id")
+        reached = lookup(unplaced, onward, ["other"], "inner").select("id", "capture_id").distinct()
+        reached = tasks.checkpoint(reached)
+        if reached.isEmpty():
+            break
+        steps.append(reached)
+        unplaced = unplaced.join(reached, "id", "left_anti")
+    return stack(*steps)
+
+
 def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add ``first``, the least row of a repeated payload, and whether each row ``is_revisit``."""
     rank = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")

@@ -103,6 +103,26 @@ def test_captures_are_joined_whichever_way_and_wherever_records_point(spark, tmp
     ]
 
 
+def test_chains_of_links_are_followed_to_their_end(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(
+        record("response", "r")
+        + record("request", "q", "r")
+        + record("metadata", "m1", "q")
+        + record("metadata", "m2", "m1", "m3")
+        + record("metadata", "m3")
+        + record("conversion", "c", "m3", "c")
+        + record("metadata", "loop1", "loop2")
+        + record("metadata", "loop2", "loop1")
+    )
+    captures = warc.assemble(warc.read_records(warc.archives(spark, str(tmp_path))))
+    parts = [f"{part}.record_id" for part in ("request", "response", "metadata", "others")]
+    assert sorted(map(tuple, captures.select("capture_id", *parts).collect())) == [
+        ("<loop1>", None, None, ["<loop1>"], []),
+        ("<loop2>", None, None, ["<loop2>"], []),
+        ("<r>", "<q>", "<r>", ["<m1>", "<m2>", "<m3>"], ["<c>"]),
+    ]
+
+
 def test_a_cut_off_archive_is_an_error(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(record("resource", "r", block=b"x" * 50)[:-20])
     with pytest.raises(Exception, match="ends inside a record"):
