@@ -18,27 +18,49 @@ from footfall.llm import arrays, char_models, tasks
 _PASSAGE_BYTES = 24
 _PICKS = 16
 _BATCH_BYTES = 1 << 18
+_BITMAP_WORDS = 1 << 19
 
 
-def with_shares(examples: DataFrame) -> DataFrame:
-    """Every row's ``label`` and ``text``, with a ``share`` of one over its number of copies.
+def count_copies(examples: DataFrame) -> DataFrame:
+    """The stored number of ``copies`` under each ``key`` that has more than one.
 
-    Only rows of one label are copies of each other. Case and layout make no difference.
+    Only rows of one ``label`` are copies of each other. Case and layout of their ``text`` make no
+    difference.
     """
-    copied = tasks.outcome_of(examples.sparkSession, lambda: _copied(examples))
-    share = 1 / F.coalesce("copies", F.lit(1))
-    keyed = examples.select(_key(), "label", "text")
-    return keyed.join(copied, "key", "left").select("label", "text", share.alias("share"))
+    return tasks.outcome_of(examples.sparkSession, lambda: _copied(examples))
 
 
-def _key() -> Column:
+def key() -> Column:
+    """The ``key`` of an example, which stands for its ``label`` and ``text``."""
     return F.xxhash64("label", "text").alias("key")
 
 
+def join_shares(keyed: DataFrame, copied: DataFrame) -> DataFrame:
+    """In place of each row's ``key``, a ``share`` of one over its number of copies."""
+    share = 1 / F.coalesce("copies", F.lit(1))
+    return keyed.join(copied, "key", "left").withColumn("share", share).drop("key", "copies")
+
+
+def with_shares(examples: DataFrame, copied: DataFrame) -> DataFrame:
+    """Every row's ``label``, ``text`` and ``share``, without shuffling texts that have no copy.
+
+    The copied keys are marked in a bitmap of bounded size. An unmarked text has no copy and stays
+    where it is; only marked ones are joined, which also clears those that are marked by chance.
+    """
+    word = F.pmod(F.shiftright("key", 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(key & 63))")
+    bitmap = copied.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
+    keyed = examples.select(key(), "label", "text").withColumn("word", word)
+    keyed = keyed.join(F.broadcast(bitmap), "word", "left")
+    is_marked = F.coalesce("marks", F.lit(0)).bitwiseAND(bit) != 0
+    single = keyed.where(~is_marked).select("label", "text", F.lit(1.0).alias("share"))
+    marked = keyed.where(is_marked).select("key", "label", "text")
+    return single.unionByName(join_shares(marked, copied))
+
+
 def _copied(examples: DataFrame) -> DataFrame:
-    """The number of ``copies`` under each ``key`` that has more than one."""
     schema = "key bigint, label string, picks array<bigint>"
-    picked = tasks.map_batches(examples.select(_key(), "label", "text"), _pick, schema)
+    picked = tasks.map_batches(examples.select(key(), "label", "text"), _pick, schema)
     picks = tasks.checkpoint(picked).select("key", "label", F.explode("picks").alias("pick"))
     picks = picks.select("key", F.xxhash64("label", "pick").alias("pick"))
     shared = tasks.checkpoint(picks.groupBy("pick").count().where("count > 1"))

@@ -56,13 +56,14 @@ def train(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> Langua
     if order < 2:
         raise ValueError(f"Kneser-Ney smoothing needs an order of at least 2, not {order}")
     labelled = docs.select(F.col("lang").cast("string").alias("label"), tasks.whole_text()).dropna()
-    labelled = copy_shares.with_shares(labelled)
+    copied = copy_shares.count_copies(labelled)
+    weighed = copy_shares.with_shares(labelled, copied)
     estimates = tasks.outcome_of(
-        docs.sparkSession, lambda: kneser_ney(char_models.count_grams(labelled, order), order)
+        docs.sparkSession, lambda: kneser_ney(char_models.count_grams(weighed, order), order)
     )
     models = char_models.build_models(estimates, max_grams)
     with short_lived_scratch():
-        return LanguageModels(order, models, _norms(labelled, models, order))
+        return LanguageModels(order, models, _norms(labelled, copied, models, order))
 
 
 def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
@@ -94,7 +95,7 @@ def _leeway(text: Column) -> Column:
 
 
 def _norms(
-    labelled: DataFrame, models: char_models.Models, order: int
+    labelled: DataFrame, copied: DataFrame, models: char_models.Models, order: int
 ) -> dict[str, tuple[Norm, Norm]]:
     if not models:
         return {}
@@ -104,11 +105,14 @@ def _norms(
         char_models.with_bits(labelled.where(_has_letter(text)), models, order, text).select(
             "label",
             char_models.half_of(text).cast("int").alias("half"),
-            F.ceil(F.col("share") * _SHARE_PARTS).alias("parts"),
+            copy_shares.key(),
             own.alias("bits"),
             _leeway(text).alias("leeway"),
         )
     )
+    # Shares are joined to the scores, so that the texts need not move.
+    scored = copy_shares.join_shares(scored, copied)
+    scored = tasks.checkpoint(scored.withColumn("parts", F.ceil(F.col("share") * _SHARE_PARTS)))
     scored = scored.withColumn("half", F.explode(F.array("half", F.lit(_BOTH_HALVES))))
     # Rounding bounds the number of distinct values that an exact percentile has to hold.
     middle = F.percentile(F.round("bits", 2), 0.5, F.col("parts"))

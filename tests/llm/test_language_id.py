@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -10,9 +11,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import char_models, language_id, queries
+from footfall.llm import char_models, copy_shares, language_id, queries
+from footfall.runtime import materialize
 from tests.llm import samples
 from tests.llm.samples import bag, frame
+from tests.plans import shuffled_bytes
 
 
 def kneser_ney_bits(training, text, order):
@@ -129,6 +132,27 @@ def test_exact_copies_change_neither_scores_nor_norms(spark):
     assert medians_with_copies == pytest.approx(medians)
 
 
+def test_training_does_not_shuffle_texts_that_have_no_copy(spark):
+    draw = random.Random(0)
+    # Made-up texts of few letters, whose grams take little room beside them.
+    texts = ["".join(draw.choices("abcd", k=50_000)) for _ in range(100)]
+    docs = materialize(frame(spark, enumerate(texts + texts[:2]), lang=pa.array(["aa"] * 102)))
+    all_texts = shuffled_bytes(spark, docs.repartition("doc_id").collect)
+    assert shuffled_bytes(spark, lambda: language_id.train(docs)) < all_texts / 4
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19], ids=["crowded", "roomy"])
+def test_shares_are_exact_however_full_the_bitmap_is(spark, monkeypatch, words):
+    monkeypatch.setattr(copy_shares, "_BITMAP_WORDS", words)
+    draw = random.Random(0)
+    # Made-up texts that have no passage in common.
+    copies = {draw.randbytes(200).hex(): 1 + n % 3 for n in range(150)}
+    rows = [("aa", text) for text, count in copies.items() for _ in range(count)]
+    examples = spark.createDataFrame(rows, "label string, text string")
+    shares = copy_shares.with_shares(examples, copy_shares.count_copies(examples))
+    assert bag(shares) == {("aa", text, 1 / count): count for text, count in copies.items()}
+
+
 def test_ties_go_to_the_first_language(spark):
     docs = frame(spark, [(1, "same"), (2, "same")], lang=pa.array(["zz", "yy"]))
     found = language_id.identify(docs, language_id.train(docs))
