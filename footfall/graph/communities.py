@@ -2,6 +2,9 @@
 
 Nodes repeatedly move to the neighbouring community that raises modularity most. The communities
 are then merged into the nodes of a smaller graph, on which the same is done again.
+
+The arcs stay in place for all sweeps of a level, and only what each node offers its neighbours is
+shuffled. Pages go by numbers meanwhile, so that their titles need not travel.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.graph.propagation import both_ways
+from footfall.graph.propagation import both_ways, inboxes
 from footfall.operators import navigation
 from footfall.operators.joins import lookup, stack
 from footfall.runtime import materialize, materialize_and_measure
@@ -37,21 +40,24 @@ def communities(edges: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     Links count by the square root of their traffic, so that a few very heavy ones do not decide
     everything. Sweeps and levels go on for as long as modularity rises by over ``tolerance``.
     """
-    links = materialize(navigation.links(edges))
+    pages = materialize(navigation.pages(edges).withColumn("node", F.monotonically_increasing_id()))
+    links = materialize(_renamed(navigation.links(edges).toDF("src", "dst", "weight"), pages))
     damped = links.withColumn("weight", (F.sqrt("weight") * 16).cast("bigint"))
-    loops = navigation.pages(edges).select("page", "page", F.lit(0)).toDF("src", "dst", "weight")
+    loops = pages.select("node", "node", F.lit(0)).toDF("src", "dst", "weight")
     level = _level(stack(both_ways(damped), loops))
-    members = _nodes(level).select(F.col("node").alias("page"), "strength", "node")
+    members = materialize(_nodes(level).join(pages, "node"))
+    nodes = members.withColumnRenamed("page", "name")
+    homes = pages.select(F.col("node").alias("number"), "node")
 
     gain = math.inf
     while level.total_weight and gain > tolerance:
-        moves = _move_nodes(level, tolerance)
-        merged = _level(_merge(level.arcs, moves))
+        moves = _move_nodes(level, nodes, tolerance)
+        merged = _level(_renamed(level.arcs, moves))
         gain = merged.modularity - level.modularity
         if gain > 0:
-            members = members.join(moves, "node").select("page", "strength", "community")
-            members, level = members.withColumnRenamed("community", "node"), merged
-    return _described(materialize(members), links)
+            homes = homes.join(moves, "node").select("number", F.col("community").alias("node"))
+            level, nodes = merged, _nodes(merged).withColumn("name", F.col("node"))
+    return _described(members, materialize(homes), links)
 
 
 def _level(arcs: DataFrame) -> _Level:
@@ -72,59 +78,70 @@ def _nodes(level: _Level) -> DataFrame:
     return loops.select(F.col("src").alias("node"), "strength")
 
 
-def _move_nodes(level: _Level, tolerance: float) -> DataFrame:
-    """Each node's ``community`` once sweeps no longer help. A node's loop stands for staying.
+def _move_nodes(level: _Level, nodes: DataFrame, tolerance: float) -> DataFrame:
+    """Each node's ``community`` once sweeps no longer help.
 
-    The gains of staying add up to the modularity before the sweep, but for a constant.
+    Draws and ties go by a node's ``name``, so the outcome does not depend on its number. The gains
+    of staying add up to the modularity before the sweep, but for a constant.
+    """
+    with inboxes(level.arcs, nodes) as graph:
+        placed = best = graph.nodes.withColumn("community", F.xxhash64("name"))
+        reached = -math.inf
+        for sweep in itertools.count():
+            volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
+            senders = placed.select("node", "community", "readers")
+            offers = lookup(senders, volumes, ["community"], "inner")
+            choices = graph.gather(offers, lambda rows: _choices(rows, level.total_weight))
+            may_move = F.pmod(F.xxhash64(F.lit(sweep), "name"), F.lit(100)) < _MOVING_PERCENT
+            chosen = F.when(may_move, F.col("favourite")).otherwise(F.col("home"))
+            moved, (staying,) = materialize_and_measure(
+                choices.select("node", "strength", "readers", chosen.alias("community"), "staying"),
+                F.sum("staying") / level.total_weight,
+            )
+            if staying > reached:
+                best = placed
+            if staying <= reached + tolerance:
+                return materialize(best.select("node", "community"))
+            placed, reached = moved, staying
+
+
+def _choices(offers: DataFrame, total_weight: int) -> DataFrame:
+    """Each node's ``favourite`` community, its ``home``, and the gain of ``staying`` there.
+
+    A node's loop stands for staying.
     """
-    on_loop, strength = F.col("src") == F.col("dst"), F.col("strength")
-    option = [
-        F.sum(F.when(on_loop, 0).otherwise(F.col("weight"))).alias("ties"),
-        F.bool_or(on_loop).alias("is_home"),
-    ]
+    on_loop, strength = F.col("src") == F.col("node"), F.col("strength")
     others = F.col("volume") - F.when(F.col("is_home"), strength).otherwise(0)
-    gain = F.col("ties") - others / level.total_weight * strength
-
-    placed = best = _nodes(level).withColumn("community", F.xxhash64("node"))
-    reached = -math.inf
-    for sweep in itertools.count():
-        volumes = placed.groupBy("community").agg(F.sum(strength).alias("volume"))
-        offers = lookup(placed.select("node", "community"), volumes, ["community"], "inner")
-        may_move = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(100)) < _MOVING_PERCENT
-        allowed = F.when(F.col("is_home") | may_move, F.struct(gain, "is_home", "community"))
-        moved, (staying,) = materialize_and_measure(
-            level.arcs.join(offers.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"), strength, "community", "volume")
-            .agg(*option)
-            .groupBy("node", strength)
-            .agg(
-                F.max(allowed)["community"].alias("community"),
-                F.max(F.when(F.col("is_home"), gain)).alias("staying"),
-            ),
-            F.sum("staying") / level.total_weight,
+    gain = F.col("ties") - others / total_weight * strength
+    return (
+        offers.groupBy("node", "block", strength, "community", "volume")
+        .agg(
+            F.sum(F.when(on_loop, 0).otherwise(F.col("weight"))).alias("ties"),
+            F.bool_or(on_loop).alias("is_home"),
         )
-        if staying > reached:
-            best = placed
-        if staying <= reached + tolerance:
-            return best.select("node", "community")
-        placed, reached = moved, staying
+        .groupBy("node", "block")
+        .agg(
+            F.max(F.struct(gain, "is_home", "community"))["community"].alias("favourite"),
+            F.max(F.when(F.col("is_home"), F.col("community"))).alias("home"),
+            F.max(F.when(F.col("is_home"), gain)).alias("staying"),
+        )
+    )
 
 
-def _merge(arcs: DataFrame, moves: DataFrame) -> DataFrame:
+def _renamed(arcs: DataFrame, names: DataFrame) -> DataFrame:
+    """The arcs with both ends replaced: the first column of ``names`` by its second."""
     return (
-        arcs.join(moves.toDF("src", "src_community"), "src")
-        .join(moves.toDF("dst", "dst_community"), "dst")
-        .select("src_community", "dst_community", "weight")
+        arcs.join(names.toDF("src", "new_src"), "src")
+        .join(names.toDF("dst", "new_dst"), "dst")
+        .select("new_src", "new_dst", "weight")
         .toDF("src", "dst", "weight")
     )
 
 
-def _described(members: DataFrame, links: DataFrame) -> DataFrame:
-    homes = members.select("page", "node")
+def _described(pages: DataFrame, homes: DataFrame, links: DataFrame) -> DataFrame:
+    members = pages.withColumnRenamed("node", "number").join(homes, "number")
+    flows = _renamed(links, homes).toDF("node", "next_node", "weight")
     staying = F.when(F.col("node") == F.col("next_node"), F.col("weight")).otherwise(0)
-    flows = links.join(homes.toDF("prev", "node"), "prev").join(
-        homes.toDF("curr", "next_node"), "curr"
-    )
     busiest = F.when(F.col("page").isNotNull(), F.struct(-F.col("strength"), "page"))
     summaries = (
         stack(members, flows)
@@ -135,4 +152,4 @@ def _described(members: DataFrame, links: DataFrame) -> DataFrame:
             (F.sum(staying) / F.sum("weight")).alias("stay_share"),
         )
     )
-    return lookup(homes, summaries, ["node"], "inner").drop("node")
+    return lookup(members.select("page", "node"), summaries, ["node"], "inner").drop("node")

@@ -63,15 +63,10 @@ def network(arcs: DataFrame) -> Iterator[Network]:
     too small to occupy all cores.
     """
     spark = arcs.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     arcs, (size,) = materialize_and_measure(arcs, F.count("*"))
-    useful = min(cores, math.ceil(size / FEWEST_ARCS_PER_TASK))
-    partitions = max(1, useful, math.ceil(size / MOST_ARCS_PER_TASK))
+    partitions, hubs = _partitions_and_hubs(arcs, size, "src")
 
-    hubs, keys = [], ["src"]
-    if partitions >= cores:
-        oversized = arcs.groupBy("src").count().where(F.col("count") > size / partitions)
-        hubs = [row.src for row in oversized.collect()]
+    keys = ["src"]
     if hubs:
         shard = F.when(F.col("src").isin(hubs), F.pmod(F.hash("dst"), F.lit(partitions)))
         arcs, keys = arcs.withColumn("shard", shard.otherwise(0)), ["src", "shard"]
@@ -90,6 +85,80 @@ def network(arcs: DataFrame) -> Iterator[Network]:
             placed.unpersist()
 
 
+def _partitions_and_hubs(arcs: DataFrame, size: int, end: str) -> tuple[int, list]:
+    """How many partitions the arcs need, and the nodes at the ``end`` of more than fit one."""
+    cores = arcs.sparkSession.sparkContext.defaultParallelism
+    useful = min(cores, math.ceil(size / FEWEST_ARCS_PER_TASK))
+    partitions = max(1, useful, math.ceil(size / MOST_ARCS_PER_TASK))
+    if partitions < cores:
+        return partitions, []
+    oversized = arcs.groupBy(end).count().where(F.col("count") > size / partitions)
+    return partitions, [row[end] for row in oversized.collect()]
+
+
+@dataclass(frozen=True)
+class Inboxes:
+    """Arcs laid out by their end, so that what a node is sent is summed up where it arrives.
+
+    Each of the ``nodes`` lies in a ``block``, and knows the blocks that its arcs reach, its
+    ``readers``. The arcs into a hub are dealt over all blocks.
+    """
+
+    arcs: DataFrame
+    nodes: DataFrame
+    hubs: Sequence[object]
+    blocks: int
+
+    def gather(self, state: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each node beside a summary of the states that it is sent.
+
+        A state is shuffled once to each of its ``readers``, however many arcs lead there.
+        ``summarize`` gets rows as from :meth:`Network.send`. If it groups by ``node`` and
+        ``block`` throughout, it shuffles nothing but the partial sums of hubs.
+        """
+        sent = state.withColumn("block", F.explode("readers")).drop("readers")
+        sent = sent.withColumnRenamed("node", "src").repartitionById(self.blocks, "block")
+        received = self.arcs.join(sent.hint("shuffle_hash"), ["block", "src"])
+        received = received.withColumnRenamed("dst", "node")
+        parts = [(received, self.nodes)]
+        if self.hubs:
+            is_hub = F.col("node").isin(self.hubs)
+            of_hubs = received.where(is_hub).withColumn("block", _block("node", self.blocks))
+            parts = [(received.where(~is_hub), self.nodes), (of_hubs, self.nodes.where(is_hub))]
+        keys = ["block", "node"]
+        return stack(*(summarize(rows).join(to.hint("shuffle_hash"), keys) for rows, to in parts))
+
+
+@contextmanager
+def inboxes(arcs: DataFrame, nodes: DataFrame) -> Iterator[Inboxes]:
+    """Lay out a stored graph in which every ``node`` has a loop. Nothing is broadcast meanwhile."""
+    spark = arcs.sparkSession
+    blocks, hubs = _partitions_and_hubs(arcs, arcs.count(), "dst")
+    dealt = F.when(F.col("dst").isin(hubs), _block("src", blocks))
+    arcs = arcs.withColumn("block", dealt.otherwise(_block("dst", blocks)))
+    readers = arcs.groupBy(F.col("src").alias("node")).agg(F.collect_set("block").alias("readers"))
+    nodes = nodes.join(readers, "node").withColumn("block", _block("node", blocks))
+
+    fixed_layout = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": blocks,
+        **_REPEATED_STAGES,
+    }
+    with settings(spark, fixed_layout):
+        # Spark knows how a cached table is partitioned only if its plan cannot change.
+        with settings(spark, {"spark.sql.adaptive.enabled": False}):
+            placed = [rows.repartitionById(blocks, "block").persist() for rows in (arcs, nodes)]
+        try:
+            yield Inboxes(*placed, hubs, blocks)
+        finally:
+            for rows in placed:
+                rows.unpersist()
+
+
+def _block(node: str, blocks: int) -> Column:
+    return F.pmod(F.hash(node), F.lit(blocks))
+
+
 def with_loops(arcs: DataFrame) -> DataFrame:
     """Add an arc from every node to itself, over which it keeps its own state."""
     nodes = arcs.select(F.explode(F.array("src", "dst")).alias("src")).distinct()

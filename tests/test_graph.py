@@ -14,6 +14,7 @@ from footfall.plans.sql_terms import MARKERS
 from footfall.sources.datasets import SCHEMAS
 from tests.brute_force import Site, area_under_curve
 from tests.comparison import assert_rows, rows_of, sql_rows
+from tests.plans import shuffled_bytes
 
 
 def edges_of(spark, pairs):
@@ -141,6 +142,25 @@ def test_communities_recover_planted_subjects(spark):
     assert {("a0", 6, 15 / 16), ("d0", 6, 1.0), ("lone", 1, None)} <= set(found)
 
 
+def test_sweeps_do_not_shuffle_the_links_again(spark):
+    draw = random.Random(0)
+    # Made-up titles, in ten densely linked subjects.
+    subjects = [[draw.randbytes(20).hex() for _ in range(60)] for _ in range(10)]
+    pairs = [(a, b) for pages in subjects for a in pages for b in pages if a < b]
+    edges = edges_of(spark, draw.sample(pairs, 12_000))
+    all_links = shuffled_bytes(spark, edges.repartition("edge_id").collect)
+    assert shuffled_bytes(spark, lambda: communities.communities(edges).collect()) < 10 * all_links
+
+
+def test_communities_do_not_depend_on_how_the_arcs_are_laid_out(spark, monkeypatch):
+    draw = random.Random(0)
+    pages = [f"p{n}" for n in range(300)]
+    pairs = [("hub", page) for page in pages] + [draw.sample(pages, 2) for _ in range(100)]
+    in_one_block = rows_of(communities.communities(edges_of(spark, pairs)))
+    monkeypatch.setattr(propagation, "MOST_ARCS_PER_TASK", 200)
+    assert_rows(communities.communities(edges_of(spark, pairs[::-1])), in_one_block)
+
+
 def test_readers_mostly_stay_within_communities(spark, sample_dir):
     site = Site(sample_dir)
     home = {row[0]: row[1] for row in rows_of(graph.navigation_communities(spark, sample_dir))}

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.graph.propagation import network
+from footfall.graph.propagation import inboxes, network, with_loops
 from footfall.operators import running, series, sessions, spans
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import top_k
@@ -73,6 +73,18 @@ def test_the_arcs_of_a_hub_are_dealt_over_all_partitions(spark):
     assert reached == 30_001
 
 
+def test_what_a_hub_is_sent_is_summed_over_all_blocks(spark):
+    arcs = with_loops(spark.range(1, 30_000).selectExpr("id AS src", "0L AS dst"))
+    with inboxes(arcs, spark.range(30_000).toDF("node")) as graph:
+        sizes = [row[1] for row in graph.arcs.groupBy(F.spark_partition_id()).count().collect()]
+        senders = graph.nodes.select("node", "readers")
+        heard = graph.gather(senders, lambda rows: rows.groupBy("node", "block").count())
+        counts = sorted(heard.select("node", "count").collect())
+    assert graph.hubs == [0]
+    assert max(sizes) < 0.3 * sum(sizes)
+    assert counts == [(0, 30_000), *((node, 1) for node in range(1, 30_000))]
+
+
 def test_running_folds_carry_across_blocks(spark, small_blocks):
     draw = random.Random(0)
     rows = [
