@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import sum_or_zero
 from footfall.operators import consumers, messages
 from footfall.operators.messages import PARTITION
-from footfall.runtime import WRITE_SETTINGS, materialize, settings
+from footfall.runtime import WRITE_SETTINGS, materialize, materialize_and_measure, settings
 from footfall.sources import datasets, files
 from footfall.sources.text_files import folder_value
 from footfall.sources.topics import Offsets, Start, Topic
@@ -84,14 +84,14 @@ def export_for_group(
     written = read_export(spark, path).groupBy(*PARTITION)
     written = written.agg(F.count("*").alias("exported"), sum_or_zero("views").alias("total_views"))
     report = materialize(
-        ranges.join(unread.groupBy(*PARTITION).count(), list(PARTITION))
+        ranges.where(F.col("unread") > 0)
         .join(written, list(PARTITION), "left")
         .fillna(0, ["exported", "total_views"])
         .select(
             *PARTITION,
             F.col("stored_offset").alias("start_offset"),
             "next_offset",
-            (F.col("count") - F.col("exported")).alias("skipped"),
+            (F.col("unread") - F.col("exported")).alias("skipped"),
             "exported",
             "total_views",
         )
@@ -135,18 +135,29 @@ def consume(
 def _unread(
     spark: SparkSession, topic: Topic, group: str, commit_log: str, reset_policy: str
 ) -> tuple[DataFrame, DataFrame, Offsets]:
-    """A group's unread ranges, their messages, and the offsets from which the topic was read."""
+    """A group's unread ranges, their messages, and the offsets from which the topic was read.
+
+    One pass over the positions finds the ranges, their sizes and the segments that hold them. Keys
+    and values are then read from those segments only.
+    """
     commits = read_commits(spark, commit_log).where(F.col("group_name") == group)
     stored, start = consumers.stored_offsets(commits), {}
     for row in stored.collect():
         start.setdefault(row.topic, {})[row.msg_partition] = row.stored_offset
-    onward = topic.read(spark, start or "earliest")
-    ranges = materialize(consumers.unread_ranges(stored, onward, group, reset_policy))
+    onward, seen = topic.read(spark, start or "earliest"), Observation()
+    noted = onward.observe(seen, F.collect_set(topic.segment()).alias("segments"))
+    ranges, (partitions,) = materialize_and_measure(
+        consumers.unread_ranges(stored, noted if start else onward, group, reset_policy),
+        F.count("*"),
+    )
+    if start:
+        # Spark drops an observation together with a stage that gave no rows.
+        onward = onward.where(topic.segment().isin(seen.get["segments"] if partitions else []))
     return ranges, consumers.within(onward, ranges), start
 
 
 def _commit(ranges: DataFrame, commit_log: str) -> None:
-    ranges.drop("stored_offset", "start").write.mode("append").parquet(commit_log)
+    ranges.drop("stored_offset", "start", "unread").write.mode("append").parquet(commit_log)
 
 
 def resume_groups(commits: DataFrame, topic_messages: DataFrame, commit_log: str) -> DataFrame:

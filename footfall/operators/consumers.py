@@ -31,18 +31,29 @@ def stored_offsets(commits: DataFrame) -> DataFrame:
     )
 
 
-def end_offsets(messages: DataFrame) -> DataFrame:
-    """The offset after each partition's last message."""
-    return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("end_offset"))
+def end_offsets(messages: DataFrame, *measures: Column) -> DataFrame:
+    """The offset after each partition's last message, beside any further aggregates."""
+    end = (F.max("msg_offset") + 1).alias("end_offset")
+    return messages.groupBy(*PARTITION).agg(end, *measures)
 
 
 def unread_ranges(stored: DataFrame, messages: DataFrame, group: str, policy: str) -> DataFrame:
-    """What is left after a group's :func:`stored_offsets`: from ``start`` up to ``next_offset``."""
+    """What is left after a group's :func:`stored_offsets`: from ``start`` up to ``next_offset``.
+
+    Given the messages from those offsets on, ``unread`` is how many of them :func:`within` keeps.
+    """
     if policy not in RESET_POLICIES:
         raise ValueError(f"A reset policy is one of {RESET_POLICIES}, not {policy!r}")
     fallback = F.col("end_offset") if policy == "latest" else F.lit(0)
+    offset = F.col("msg_offset")
+    counts = F.count(offset).alias("onward"), F.count_if(offset >= 0).alias("from_zero")
+    unread = (
+        F.when(F.col("topic").isNull() | F.col("msg_partition").isNull(), 0)
+        .when(F.col("stored_offset").isNotNull(), F.col("onward"))
+        .otherwise(0 if policy == "latest" else F.col("from_zero"))
+    )
     return (
-        end_offsets(messages)
+        end_offsets(messages, *counts)
         .join(stored, list(PARTITION), "left")
         .select(
             F.lit(group).alias("group_name"),
@@ -50,6 +61,7 @@ def unread_ranges(stored: DataFrame, messages: DataFrame, group: str, policy: st
             "stored_offset",
             F.coalesce("stored_offset", fallback).alias("start"),
             F.greatest("stored_offset", "end_offset").alias("next_offset"),
+            unread.alias("unread"),
             _after_last_commit().alias("committed_at"),
         )
     )

@@ -36,6 +36,9 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         """The messages from ``start`` to the present end."""
 
+    def segment(self) -> Column:
+        """Where a message of :meth:`read` is stored. A filter on it opens no other segment."""
+
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
     ) -> DataFrame:
@@ -82,6 +85,10 @@ class KafkaTopic:
         options = self.source_options(start, spark.sparkContext.defaultParallelism)
         return from_kafka(spark.read.load(format="kafka", **options))
 
+    def segment(self) -> Column:
+        """The broker seeks to an offset by itself, so the whole topic counts as one."""
+        return F.lit(self.name)
+
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
     ) -> DataFrame:
@@ -140,6 +147,9 @@ class FolderTopic:
             return messages.limit(0)
         return datasets.deal_out(starting_at(messages, start), self.path)
 
+    def segment(self) -> Column:
+        return F.col("_metadata.file_path")
+
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_size: int | None
     ) -> DataFrame:

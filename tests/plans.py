@@ -26,18 +26,27 @@ def plan_of(frame: DataFrame) -> str:
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     """How much the jobs of some work shuffle if no table is small enough to broadcast."""
+    with settings(spark, NO_BROADCAST):
+        return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of some work read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        with settings(spark, NO_BROADCAST):
-            work()
+        work()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def assert_plans_scale(spark: SparkSession, query: Query, data_dir: str) -> None:

@@ -18,6 +18,8 @@ from footfall.sources.datasets import read_table
 from footfall.sources.tables import read_current
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import at
+from tests.plans import rows_read
+from tests.topics import Feed
 
 MESSAGES = [
     (b"k", b'{"project":"en",\n"views":1.0,"page":null}', "views", 0, 0, at(0), at(0)),
@@ -121,6 +123,39 @@ def test_a_group_exports_each_line_once_and_reads_only_new_offsets(
     assert export("other") == [("views", 0, None, 8, 1, 3, 3)]
 
 
+def test_a_resumed_export_passes_once_over_what_it_has_consumed(spark, tmp_path):
+    feed, reports = Feed(tmp_path / "views 100% +é"), []
+
+    def export():
+        places = str(tmp_path / "export"), str(tmp_path / "commits")
+        reports.append(rows_of(topic.export_for_group(spark, feed.topic, "audit", *places)))
+
+    feed.send(*[("en", 0)] * 1000)
+    export()
+    feed.send(("en", 1))
+    assert rows_read(spark, export) < 1100
+    assert rows_read(spark, export) < 1100
+    assert reports[1:] == [[("views", 0, 1000, 1001, 0, 1, 1)], []]
+
+
+@pytest.mark.parametrize(
+    ("start", "backlog"), [("earliest", [("views", 0, None, 2, 1, 2, 6)]), ("latest", [])]
+)
+def test_an_export_counts_copies_but_nothing_without_a_place(spark, feed, tmp_path, start, backlog):
+    def export(*positions):
+        feed.add([(None, b'{"views":3}', *position, at(0), at(0)) for position in positions])
+        places = str(tmp_path / "export"), str(tmp_path / "commits")
+        return topic.export_for_group(spark, feed.topic, "audit", *places, start)
+
+    misplaced = [(None, 0, 5), ("views", None, 5), ("views", 0, None), ("views", 1, -9)]
+    feed.add([(None, None, "views", 0, 1, at(0), at(0))])
+    assert_rows(export(*misplaced, ("views", 0, -1), ("views", 0, 0), ("views", 0, 0)), backlog)
+    assert_rows(
+        export(*misplaced, (None, 0, 6), ("views", 0, 0), ("views", 0, 2), ("views", 1, -5)),
+        [("views", 0, 2, 3, 0, 1, 3), ("views", 1, -8, -4, 0, 1, 3)],
+    )
+
+
 def test_dead_letters_and_events_are_all_the_messages(spark, odd_dir, tmp_path):
     plans.topic_dead_letters(spark, odd_dir, str(tmp_path / "quarantine"))
     everything = read_table(spark, odd_dir, "topic_messages")
