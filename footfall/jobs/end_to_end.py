logs_to_load_check: sort far less in each task

Symptom: Two sorts filled a task's memory as the logs grew: the one in the route comparison, and the one that gives published messages their offsets.
Evidence: On 1 million lines a task held 168 MB in the comparison, where finding the first reject made Spark sort three copies of every raw row. The offset sort held 71 MB, in a fixed number of tasks and with headers on every row.
Fix: Rejects get their own aggregate, so raw rows are hashed and not sorted. The offset sort takes one task per 65,536 messages and adds the usual headers afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1140 -> 1044 s, shuffle 1.37 -> 1.93 GB, spill 0.06 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 872 -> 168 MB; at 6 GB of input CPU 4572 -> 3824 s, shuffle 8.41 -> 8.26 GB, spill 2.06 -> 1.44 GB, read 15.52 -> 15.56 GB, longest task 62 -> 53 s, peak JVM execution memory of a task 738 -> 940 MB; with hot keys, at 1 GB of input CPU 975 -> 903 s, shuffle 1.37 -> 1.93 GB, spill 0.06 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 872 -> 168 MB.

@@ -90,25 +90,33 @@ def compare_routes(delivered: DataFrame, raw_rows: DataFrame, rejects: DataFrame
     staged = rows.select(
         F.when(is_direct, source).alias("source_file"),
         F.when(is_direct, F.col("line_number")).alias("line_number"),
-        F.lit(1).alias("loaded"),
         value["project"].text().alias("project"),
         value["page"].text().alias("page"),
         value["views"].lenient_integer().alias("views"),
     )
+    loaded = staged.groupBy(source).agg(
+        F.count("*").alias("rows_loaded"),
+        F.count_distinct("project").alias("projects"),
+        F.count_distinct("page").alias("pages"),
+        F.sum("views").alias("total_views"),
+        F.max("line_number").alias("max_line_number"),
+    )
+    # Spark sorts all the input of an aggregate that keeps a text, so the rejects get their own.
     no_file = F.lit(None).cast("string").alias("source_file")
     reject = F.struct("line_number", F.substring("line_text", 1, 100).alias("text")).alias("reject")
-    rejected = rejects.select(F.explode(F.array(source, no_file)).alias("source_file"), reject)
+    rejected = (
+        rejects.select(F.explode(F.array(source, no_file)).alias("source_file"), reject)
+        .groupBy(source)
+        .agg(F.count("*").alias("rejects"), F.min("reject")["text"].alias("first_reject"))
+    )
     routes = delivered.select(source).union(raw_rows.sparkSession.range(1).select(no_file))
+    counts = ("rows_loaded", "projects", "pages", "total_views", "rejects")
     return (
-        stack(staged, rejected, routes)
+        stack(loaded, rejected, routes)
         .groupBy(F.when(source.isNull(), "topic").otherwise("file").alias("route"), source)
         .agg(
-            F.count("loaded").alias("rows_loaded"),
-            F.count_distinct("project").alias("projects"),
-            F.count_distinct("page").alias("pages"),
-            sum_or_zero("views").alias("total_views"),
-            F.count("reject").alias("rejects"),
-            F.max("line_number").alias("max_line_number"),
-            F.when(source.isNotNull(), F.min("reject")["text"]).alias("first_reject"),
+            *(sum_or_zero(name).alias(name) for name in counts),
+            F.max("max_line_number").alias("max_line_number"),
+            F.when(source.isNotNull(), F.max("first_reject")).alias("first_reject"),
         )
     )

@@ -92,10 +92,11 @@ def publish_logs(
     """
     lines = _stored_lines(spark, source, messages.keyed, record_cap)
     rejects = logs.rejects(lines) if quarantine is None else save(logs.rejects(lines), quarantine)
-    topic.publish(messages.encode(lines, F.current_timestamp() if sent_at is None else sent_at))
-
     counts = F.count("*"), F.count_if(logs.is_record()), F.count_if(logs.is_reject())
     published = Published(*lines.agg(*counts).first())
+    encoded = messages.encode(lines, F.current_timestamp() if sent_at is None else sent_at)
+    topic.publish(encoded, published.records_sent)
+
     log.info("Read %d lines: %d records sent, %d parse errors", *published)
     if published.parse_errors:
         for reject in rejects.orderBy("source_file", "line_number").take(_REJECTS_SHOWN):

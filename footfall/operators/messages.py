@@ -40,20 +40,25 @@ def encode(lines: DataFrame, sent_at: Column) -> DataFrame:
 
     The headers say which file and line it came from.
     """
-    headers = (
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in ("source_file", "line_number")
-    )
     return lines.where(logs.is_record()).select(
         "msg_key",
         "msg_value",
         sent_at.alias("msg_time"),
-        F.array(*headers).alias("headers"),
+        origin_headers().alias("headers"),
         "source_file",
         "line_number",
     )
 
 
+def origin_headers() -> Column:
+    """A row's ``source_file`` and ``line_number`` as the headers of a message."""
+    headers = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in ("source_file", "line_number")
+    )
+    return F.array(*headers)
+
+
 def published_records(messages: DataFrame) -> DataFrame:
     """Messages made by :func:`encode` as a consumer sees them: lineage, key, value and fields."""
     headers = F.map_from_entries("headers")

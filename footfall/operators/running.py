@@ -7,6 +7,7 @@ row per block, which yields what the earlier blocks carry in.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -52,14 +53,19 @@ def over_earlier_rows(
     position: Column | str,
     folds: Mapping[str, Fold],
     block: Column | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Add one column per fold, taken over the rows that come earlier in the same group.
 
     ``position`` is an integer that is unique within a group, whose keys must not be null. Where
     the order has several parts, ``block`` gives the leading ones and ``position`` orders the rest.
+    Given the ``row_count``, a large input is sorted in one task per full block's worth of rows.
     """
     blocked = rows.withColumn("_block", block_of(position) if block is None else block)
-    return _within_blocks(blocked, _carried_in(blocked, by, folds), by, position, folds)
+    carried, tasks = _carried_in(blocked, by, folds), math.ceil(row_count / 2**BLOCK_BITS)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        blocked = blocked.repartition(tasks, *by, "_block")
+    return _within_blocks(blocked, carried, by, position, folds)
 
 
 def leading_rows(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import consumers, running
+from footfall.operators.messages import origin_headers
 from footfall.sources import datasets, files
 
 log = logging.getLogger(__name__)
@@ -44,10 +45,11 @@ class Topic(Protocol):
     ) -> DataFrame:
         """The messages as a stream. ``start`` applies only to a new checkpoint."""
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, count: int = 0) -> None:
         """Append the output of ``messages.encode``, keeping equal keys in one partition.
 
-        The messages may be read twice, so they should come straight from stored rows.
+        The messages may be read twice, so they should come straight from stored rows. Their
+        ``count``, if it is known, only serves to choose the number of tasks.
         """
 
 
@@ -95,7 +97,7 @@ class KafkaTopic:
         options = self.source_options(start, spark.sparkContext.defaultParallelism, batch_size)
         return from_kafka(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, count: int = 0) -> None:
         to_kafka(messages).write.save(format="kafka", **self.sink_options())
 
     def _client(self) -> dict[str, str]:
@@ -160,7 +162,7 @@ class FolderTopic:
         messages = datasets.stream_parquet(spark, self.path, _STORED_MESSAGES, batch_files)
         return datasets.deal_out(starting_at(messages, start), self.path)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, count: int = 0) -> None:
         """Offsets follow time, file and line. Messages without a key go to any partition.
 
         The end offsets are noted beside the messages. Only after a publisher has crashed, or on
@@ -179,21 +181,24 @@ class FolderTopic:
             F.max(F.when(partition == number, F.col("msg_offset") + 1)).alias(str(number))
             for number in range(self.partitions)
         ]
-        placed = self._placed(messages, ends).observe(counter, *reached)
+        placed = self._placed(messages, ends, count).observe(counter, *reached)
         writer = placed.write.option("maxRecordsPerFile", self.messages_per_file)
         writer.mode("append").parquet(self.path)
         new_ends = {number: end for number, end in counter.get.items() if end is not None}
         note.write(furthest(ends, {self.name: new_ends}))
 
-    def _placed(self, messages: DataFrame, ends: Offsets) -> DataFrame:
+    def _placed(self, messages: DataFrame, ends: Offsets, count: int) -> DataFrame:
         route = F.when(F.col("msg_key").isNull(), F.hash("source_file", "line_number"))
         partition = F.pmod(route.otherwise(F.hash("msg_key")), F.lit(self.partitions))
+        # Headers that only repeat the file and line stay out of the sort, and are put back after.
+        slim = messages.withColumn("headers", F.nullif("headers", origin_headers()))
         numbered = running.over_earlier_rows(
-            messages.withColumn("msg_partition", partition.cast("bigint")),
+            slim.withColumn("msg_partition", partition.cast("bigint")),
             ["msg_partition"],
             "line_number",
             {"sent_before": running.total(F.lit(1))},
             block=F.struct("msg_time", "source_file", running.block_of("line_number")),
+            row_count=count,
         )
         return numbered.withColumn("topic", F.lit(self.name)).select(
             "msg_key",
@@ -203,7 +208,7 @@ class FolderTopic:
             (_offset_in(ends) + F.col("sent_before")).alias("msg_offset"),
             "msg_time",
             F.current_timestamp().alias("arrived_at"),
-            "headers",
+            F.coalesce("headers", origin_headers()).alias("headers"),
         )
 
     def _files_within(self, spark: SparkSession, batch_size: int) -> int:

@@ -6,6 +6,7 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from footfall.jobs import dumps, end_to_end, logs
 from footfall.operators import dumps as dump_lines
@@ -18,6 +19,7 @@ from footfall.sources.text_files import Rooted
 from footfall.sources.topics import FolderTopic
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import at, write_gzip
+from tests.plans import NO_BROADCAST, plan_of
 
 EDGES = [
     "other-search\tHome\texternal\t100",
@@ -161,6 +163,57 @@ def test_publishing_keys_messages_and_continues_the_offsets(
         assert offsets == list(range(len(offsets)))
 
 
+def test_a_large_publication_is_numbered_in_small_tasks(spark, tmp_path, small_blocks):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    with settings(spark, NO_BROADCAST):
+        logs.publish_logs(spark, write_gzip(tmp_path / "hour.gz", ["en Home 1 1"] * 100), topic)
+    sent = spark.read.parquet(topic.path)
+    assert sent.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 50
+    line_number = F.map_from_entries("headers")["line_number"].cast("string")
+    assert_rows(sent.select("msg_offset", line_number), [(n, str(n + 1)) for n in range(100)])
+
+
+def test_publishing_keeps_added_headers(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    lines = spark.sql("SELECT 'hour.gz' AS source_file, 1L AS line_number, 'en Home 2 3' line_text")
+    added = F.struct(F.lit("feed").alias("key"), F.lit(b"west").alias("value"))
+    encoded = messages.encode(messages.keyed(lines), F.lit(at(0)))
+    topic.publish(encoded.withColumn("headers", F.array_append("headers", added)))
+    headers = dict(topic.read(spark).first().headers)
+    assert headers == {"source_file": b"hour.gz", "line_number": b"1", "feed": b"west"}
+
+
+def test_routes_are_compared_without_sorting_the_raw_rows(spark):
+    home = '{"project":"en","page":"Home","views":"2.5"}'
+    raw_rows = [
+        *[(home, "a.gz", 1, "direct")] * 2,
+        ('{"project":null,"page":"Cart","views":4}', "a.gz", 5, "direct"),
+        (None, "b.gz", None, "direct"),
+        (home, "kafka:views", 9, "batch-0"),
+        ("[]", None, 3, "batch-0"),
+    ]
+    rejects = [("a.gz", 4, "a"), ("a.gz", 2, "z" * 101), ("c.gz", 1, None), ("c.gz", 2, "b")]
+    compared = end_to_end.compare_routes(
+        spark.createDataFrame([("a.gz",), ("a.gz",), ("d.gz",)], "source_file string"),
+        spark.createDataFrame(
+            raw_rows, "raw string, source_file string, line_number bigint, load_id string"
+        ),
+        spark.createDataFrame(rejects, "source_file string, line_number bigint, line_text string"),
+    )
+    assert_rows(
+        compared,
+        [
+            ("file", "a.gz", 3, 1, 2, 10, 2, 5, "z" * 100),
+            ("file", "b.gz", 1, 0, 0, 0, 0, None, None),
+            ("file", "c.gz", 0, 0, 0, 0, 2, None, None),
+            ("file", "d.gz", 0, 0, 0, 0, 0, None, None),
+            ("topic", None, 2, 1, 1, 3, 4, None, None),
+        ],
+    )
+    sorts = [step for step in plan_of(compared).split("\n\n") if ") Sort" in step]
+    assert sorts and not any("page#" in step for step in sorts)
+
+
 def test_staging_appends_again_and_restaging_replaces(spark, tmp_path, log_folder, new_table):
     table = new_table()
 
