stream_sliding_top_pages: add up events before windowing them

Symptom: The leaderboard spent more CPU on moving and storing rows than on parsing its messages.
Evidence: Each event was copied into four windows before the shuffle, so 1.3 million messages became 2,780,876 shuffled rows. Storing and evicting them took 14 of 33 JVM CPU seconds and most of the GC time.
Fix: Events are summed by page and quarter hour, kept in the checkpoint, and copied into windows only as those close. Spark's watermark still closes each window, with one state row for it. Existing streams need a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 724 -> 615 s, shuffle 0.97 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.86 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 11098 -> 1819 s, shuffle 5.70 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 5.34 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 874 -> 401 s, shuffle 0.97 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.86 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
 from footfall.operators import messages
+from footfall.operators.joins import stack
 from footfall.operators.ranking import top_k
 from footfall.operators.sessions import MEASURES, WATERMARK_DELAY
+from footfall.runtime import materialize_and_measure
 from footfall.sources.tables import StreamTable
 from footfall.sources.topics import Topic
 from footfall.streaming.runs import Batch, Run, launch
 
+_PANES = "pane_ms bigint, page string, events bigint, total_views bigint"
+# Every event is a message, so of those two watermarks the lower is always that of the events.
+_EVENTS_SET_THE_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+
 
 def hourly_traffic(
     spark: SparkSession, topic: Topic, table_name: str, run: Run, delay: timedelta = WATERMARK_DELAY
@@ -64,7 +71,11 @@ def sliding_top_pages(
 ) -> StreamingQuery:
     """Append the most viewed pages of every closed sliding window.
 
-    Events without a page still move the watermark, so they are left out only after the window.
+    Windows overlap, so state per window and page would hold each event several times. Events are
+    instead added up by page and *pane*, the longest stretch that no window's edge cuts, and the
+    panes wait in the checkpoint. Spark's own state has one row per window, and says when it closes.
+
+    Events without a page still move the watermark, so they are left out only after it.
     """
     table = StreamTable(
         table_name,
@@ -72,17 +83,52 @@ def sliding_top_pages(
         dated_by="window_start",
     )
     table.create(spark)
-    per_page = (
-        messages.events(run.messages(spark, topic))
+    stream, tasks = run.messages(spark, topic), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    length_ms, slide_ms = length // times.MILLISECOND, slide // times.MILLISECOND
+    pane_start = times.floor_to("event_ts", math.gcd(length_ms, slide_ms) * times.MILLISECOND)
+    events = (
+        messages.events(stream)
         .withWatermark("event_ts", times.duration(delay))
-        .groupBy(F.window("event_ts", times.duration(length), times.duration(slide)), "page")
-        .agg(F.count("*").alias("events"), F.sum("views").alias("total_views"))
-        .select(F.col("window.start").alias("window_start"), "page", "events", "total_views")
+        .select(F.unix_millis(pane_start).alias("pane_ms"), "page", "views")
+    )
+    closing = (
+        stream.withWatermark("msg_time", times.duration(delay))
+        .groupBy(F.window("msg_time", times.duration(length), times.duration(slide)))
+        .count()
+        .select(F.unix_millis("window.start").alias("closed_ms"))
     )
 
     def store(batch: Batch) -> None:
-        named = batch.rows.where(F.col("page").isNotNull())
-        leaders = top_k(named, k, [F.desc("total_views"), "page"], ["window_start"])
+        summed = batch.rows.groupBy("closed_ms", "pane_ms", "page").agg(
+            F.count("*").alias("events"), F.sum("views").alias("total_views")
+        )
+        summed, closed = materialize_and_measure(summed, F.min("closed_ms"), F.max("closed_ms"))
+        first, last = (F.lit(start).cast("bigint") for start in closed)
+        fresh = summed.where(F.col("page").isNotNull()).drop("closed_ms")
+        earlier, pane = batch.carried_in(_PANES), F.col("pane_ms")
+
+        due = stack(fresh, earlier).where(pane < last + length_ms).repartition(tasks, "page")
+        spread = _in_windows(due, length_ms, slide_ms).where(F.col("start_ms").between(first, last))
+        per_page = _add_up(spread, F.timestamp_millis("start_ms").alias("window_start"))
+        leaders = top_k(per_page, k, [F.desc("total_views"), "page"], ["window_start"])
         table.replace_load(leaders, batch.load_id)
 
-    return launch(per_page, run, store)
+        is_open = last.isNull() | (pane >= last + slide_ms)
+        batch.carry_on(stack(fresh, _add_up(earlier, "pane_ms")).where(is_open))
+
+    return launch(stack(events, closing), run, store, _EVENTS_SET_THE_WATERMARK)
+
+
+def _in_windows(panes: DataFrame, length_ms: int, slide_ms: int) -> DataFrame:
+    """Each row once for every window that holds its pane, with that window's ``start_ms``.
+
+    Unlike ``F.window``, this keeps the rows' partitioning, so that the copies are never shuffled.
+    """
+    pane = F.col("pane_ms")
+    starts = F.sequence(pane - F.pmod(pane, slide_ms), pane - length_ms + 1, F.lit(-slide_ms))
+    return panes.withColumn("start_ms", F.explode(starts))
+
+
+def _add_up(counts: DataFrame, period: Column | str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("events", "total_views"))
+    return counts.groupBy(period, "page").agg(*sums)

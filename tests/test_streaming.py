@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 from dataclasses import replace
@@ -88,6 +89,45 @@ def test_batches_and_retries_do_not_matter(spark, odd_dir, feed, table, run, job
     assert_matches_sql(read_current(spark, table).drop(*extras), sql, odd_dir)
 
 
+def pageview(page, minute, project="en"):
+    """A made-up message with two views."""
+    value = json.dumps({"project": project, "page": page, "views": 2}).encode()
+    return (None, value, "views", 0, 0, None if minute is None else at(minute), at(0))
+
+
+def leaderboards(spark, table):
+    return read_current(spark, table).drop("load_id", "day")
+
+
+def test_the_leaderboard_keeps_one_row_of_state_per_window(spark, feed, table, run):
+    odd = [pageview("P7", 1), pageview("P7", None), pageview("P7", 900, project=None)]
+    feed.add([*(pageview(f"P{n}", 1) for n in range(50)), *odd, pageview(None, 45)])
+    query = windows.sliding_top_pages(spark, feed.topic, table, run, k=2)
+    query.awaitTermination()
+    leaders = [(1, "P7", 2, 4), (2, "P0", 1, 2)]
+    assert_rows(leaderboards(spark, table), [(at(m), *row) for m in (-45, -30) for row in leaders])
+    assert max(batch.stateOperators[0].numRowsTotal for batch in query.recentProgress) == 11
+
+
+@pytest.mark.parametrize(("restarts", "in_closing_window"), [(True, 1), (False, 2)])
+def test_a_late_view_counts_in_the_windows_not_yet_stored(
+    spark, feed, table, run, restarts, in_closing_window
+):
+    def catch_up():
+        shape = {"length": timedelta(minutes=25), "slide": timedelta(minutes=10)}
+        by_file = replace(run, batch_size=1)
+        windows.sliding_top_pages(spark, feed.topic, table, by_file, **shape).awaitTermination()
+
+    feed.add([pageview("Home", 5), pageview(None, 30)])
+    if restarts:
+        catch_up()
+    feed.add([pageview("Home", 14), pageview(None, 50)])
+    catch_up()
+    counts = {-10: in_closing_window, 0: 2, 10: 1}
+    expected = [(at(minute), 1, "Home", count, 2 * count) for minute, count in counts.items()]
+    assert_rows(leaderboards(spark, table), expected)
+
+
 def test_kept_messages_are_unchanged(spark, odd_dir, feed, table, run):
     sent = sql_rows("SELECT * FROM topic_messages", odd_dir)
     feed.add(sent)
